@@ -11,8 +11,8 @@ from itertools import pairwise
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,10 +55,11 @@ def infer_rules(stored: DataFrame, rules: DataFrame, held_out_share: float = 0.2
     proposals = proposals.join(_listed_changes(rules), "game_id", "left").withColumn("listed_change", F.get(is_near, 0))
     proposals = materialize(proposals.drop("changes"))
 
-    model = _learn(proposals.join(training_games, "game_id", "left_semi"))
-    judged = model.transform(proposals.join(training_games, "game_id", "left_anti").withColumn("features", _features()))
-    changes = judged.where(F.col("prediction") == 1).select(
-        "game_id", "valid_from", vector_to_array(F.col("probability"))[1].alias("change_probability"), "listed_change"
+    probability = _learn(proposals.join(training_games, "game_id", "left_semi"))
+    changes = (
+        proposals.join(training_games, "game_id", "left_anti")
+        .select("game_id", "valid_from", probability.alias("change_probability"), "listed_change")
+        .where(F.col("change_probability") >= 0.5)
     )
     periods = (
         counts.join(training_games, "game_id", "left_anti")
@@ -78,19 +79,22 @@ def _listed_changes(rules: DataFrame) -> DataFrame:
     return changed.groupBy("game_id").agg(F.sort_array(F.collect_list("valid_from")).alias("changes"))
 
 
-def _features() -> Column:
+def _features() -> list[Column]:
     gains = [F.greatest(name, F.lit(0.0)) for name in _GAINS]
-    return array_to_vector(F.array(*map(F.log1p, [*gains, sum(gains)])))
+    return [F.log1p(gain) for gain in (*gains, sum(gains))]
 
 
-def _learn(proposals: DataFrame) -> LogisticRegressionModel:
+def _learn(proposals: DataFrame) -> Column:
+    """Fit the model, and return its probability that a proposal is a real change as a plain expression."""
     labelled = proposals.select(F.col("listed_change").isNotNull().cast("double").alias("label"), *_GAINS)
     # One plain example of each kind keeps the model sensible when few games, or none, have rules.
     anchors = proposals.sparkSession.range(2, numPartitions=1).select(
         F.col("id").cast("double"), *(F.col("id") * 30.0 for _ in _GAINS)
     )
-    examples = labelled.union(anchors).select("label", _features().alias("features"))
-    return LogisticRegression(regParam=0.002, tol=1e-4).fit(examples)
+    examples = labelled.union(anchors).select("label", array_to_vector(F.array(*_features())).alias("features"))
+    model = LogisticRegression(regParam=0.002, tol=1e-4).fit(examples)
+    log_odds = sum(weight * feature for weight, feature in zip(model.coefficients.tolist(), _features()))
+    return 1 / (1 + F.exp(-log_odds - model.intercept))
 
 
 class _History:
