@@ -53,9 +53,9 @@ def _array_bytes(numbers: Column) -> Column:
 
 def _int_hex(number: Column) -> Column:
     """The hex of an int's shortest form: zigzag, then seven bits per byte, low bits first."""
-    doubled = number.cast("bigint") * 2
-    zigzag = F.greatest(doubled, -1 - doubled)
-    shortest = F.when(zigzag < 0x80, F.lpad(F.hex(zigzag), 2, "0"))
+    wide = number.cast("bigint")
+    zigzag = F.shiftleft(wide, 1).bitwiseXOR(F.shiftright(wide, 63))
+    shortest = F.when(number.between(-0x40, 0x3F), F.lpad(F.hex(zigzag), 2, "0"))
     leading = zigzag.bitwiseAND(0x7F) + 0x80
     for width in range(2, _MAX_INT_BYTES + 1):
         rest = F.shiftright(zigzag, 7 * (width - 1))

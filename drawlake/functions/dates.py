@@ -49,6 +49,16 @@ def format_upload_date(iso_text: Column) -> Column:
     return F.concat_ws("/", iso_text.substr(6, 2), iso_text.substr(9, 2), iso_text.substr(1, 4))
 
 
+def iso_year(text: Column) -> Column:
+    """The year of a text that is a real YYYY-MM-DD, else null."""
+    return F.year(parse_iso_date(text))
+
+
+def utc_now() -> Column:
+    """The start of the query in UTC, without a time zone."""
+    return F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+
+
 def iso_weekday(day: Column) -> Column:
     """1 for Monday to 7 for Sunday."""
     return F.weekday(day) + 1

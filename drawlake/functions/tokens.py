@@ -11,7 +11,7 @@ ASCII_WHITE_SPACE = " \t\n\v\f\r"
 
 def tokenize(text: Column) -> Column:
     """Strip outer white space and split at every single space. Inner tabs don't split."""
-    return F.split(F.btrim(text, F.lit(ASCII_WHITE_SPACE)), " ")
+    return F.split(_stripped(text), " ")
 
 
 def is_digits(token: Column) -> Column:
@@ -30,8 +30,13 @@ def to_ints(tokens: Column) -> Column:
 
 
 def parse_numbers(text: Column) -> Column:
-    """The numbers in a space-separated list. Empty, signed, decimal and other tokens vanish."""
-    return to_ints(keep_digits(tokenize(text)))
+    """The numbers in a space-separated list. Empty, signed, decimal and other tokens vanish.
+
+    Equals the three steps above, without the lambda that would take the whole stage out of generated code.
+    """
+    is_clean = text.rlike(r"\A[0-9]++(?: [0-9]++)*+\z")
+    digits_between_spaces = F.regexp_extract_all(_stripped(text), F.lit("(?<![^ ])[0-9]++(?![^ ])"), 0)
+    return to_ints(F.when(is_clean, F.split(text, " ")).otherwise(digits_between_spaces))
 
 
 def parse_as(text: Column, data_type: DataType) -> Column:
@@ -41,3 +46,7 @@ def parse_as(text: Column, data_type: DataType) -> Column:
     if isinstance(data_type, IntegralType):
         return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text).try_cast(data_type)
     return text.try_cast(data_type)
+
+
+def _stripped(text: Column) -> Column:
+    return F.btrim(text, F.lit(ASCII_WHITE_SPACE))

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from drawlake.operators.draws import MAINS, each_ball
+from drawlake.operators.draws import MAINS, each_ball, game_by_game
 from drawlake.reports.rules import lawful_draws
 from drawlake.schemas import NUMBER_COLUMNS
 from drawlake.scratch import materialize
@@ -29,6 +29,19 @@ def backtest(stored: DataFrame, rules: DataFrame, folds: int = 5, significance:
 
     `p_value` is one-sided. `beats_chance` holds it to `significance` divided by the number of rows.
     """
+    results = materialize(_hits(stored, rules, folds))
+    hits, expected = F.col("hits"), F.col("expected_hits")
+    return (
+        results.withColumn("z_score", (hits - expected) / F.sqrt("variance"))
+        .withColumn("p_value", _upper_tail(hits, expected, F.col("variance")))
+        .withColumn("beats_chance", F.col("p_value") * results.count() < significance)
+        .drop("variance")
+    )
+
+
+@game_by_game
+def _hits(stored: DataFrame, rules: DataFrame, folds: int) -> DataFrame:
+    """Per game and model, how often its picks came up, and the mean and variance of that in a fair game."""
     periods = _balls_per_period(stored, rules, folds)
     in_time = Window.partitionBy("game_id", "ball").orderBy("fold", "valid_from")
     earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
@@ -58,20 +71,11 @@ def backtest(stored: DataFrame, rules: DataFrame, folds: int = 5, significance:
     # The hits of five fixed balls in one fair draw are hypergeometric; each pick carries a fifth of the variance.
     balls = F.col("main_max").cast("double")
     variance = F.col("expected") * (1 - MAINS / balls) * (balls - MAINS) / (balls - 1)
-    results = materialize(
-        picks.groupBy("game_id", "model").agg(
-            (F.sum("draws") / MAINS).cast("bigint").alias("test_draws"),
-            F.sum("count").alias("hits"),
-            F.sum("expected").alias("expected_hits"),
-            F.sum(variance).alias("variance"),
-        )
-    )
-    hits, expected = F.col("hits"), F.col("expected_hits")
-    return (
-        results.withColumn("z_score", (hits - expected) / F.sqrt("variance"))
-        .withColumn("p_value", _upper_tail(hits, expected, F.col("variance")))
-        .withColumn("beats_chance", F.col("p_value") * results.count() < significance)
-        .drop("variance")
+    return picks.groupBy("game_id", "model").agg(
+        (F.sum("draws") / MAINS).cast("bigint").alias("test_draws"),
+        F.sum("count").alias("hits"),
+        F.sum("expected").alias("expected_hits"),
+        F.sum(variance).alias("variance"),
     )
 
 

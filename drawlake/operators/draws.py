@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import reduce, wraps
 from itertools import combinations
 from operator import and_
 
@@ -12,11 +12,22 @@ from pyspark.sql import functions as F
 
 from drawlake.functions.dates import parse_iso_date
 from drawlake.operators.columns import evaluate_once
+from drawlake.operators.skew import per_key
 from drawlake.schemas import BONUS_COLUMN, MAIN_COLUMNS, NUMBER_COLUMNS
 
 MAINS = len(MAIN_COLUMNS)
 
 
+def game_by_game(report: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Mark a report of stored rows that never mixes games, so that it runs through `per_key`."""
+
+    @wraps(report)
+    def run(stored: DataFrame, *args, **kwargs) -> DataFrame:
+        return per_key(stored, "game_id", lambda games: report(games, *args, **kwargs))
+
+    return run
+
+
 def with_draw_day(stored: DataFrame) -> DataFrame:
     """Add `draw_day`: the date of a `draw_date` that is a real YYYY-MM-DD, else null."""
     return evaluate_once(stored, draw_day=parse_iso_date(F.col("draw_date")))
@@ -27,11 +38,11 @@ def dated_rows(stored: DataFrame) -> DataFrame:
     return with_draw_day(stored).where(F.col("draw_day").isNotNull())
 
 
-def draw_rows(stored: DataFrame) -> DataFrame:
+def draw_rows(stored: DataFrame, *keep: str) -> DataFrame:
     """The game, day and numbers of every stored row that is a draw, repeats included."""
     mains_differ = (F.col(one) != F.col(other) for one, other in combinations(MAIN_COLUMNS, 2))
     is_draw = reduce(and_, mains_differ, F.col(BONUS_COLUMN).isNotNull())
-    return dated_rows(stored.where(is_draw)).select("game_id", "draw_day", *NUMBER_COLUMNS)
+    return dated_rows(stored.where(is_draw)).select(*keep, "game_id", "draw_day", *NUMBER_COLUMNS)
 
 
 def distinct_draws(stored: DataFrame) -> DataFrame:
@@ -59,13 +70,13 @@ def ball_columns(count: int) -> list[str]:
     return [f"ball_{place}" for place in range(1, count + 1)]
 
 
-def each_subset(sets: DataFrame, sizes: Sequence[int]) -> DataFrame:
+def each_subset(sets: DataFrame, sizes: Sequence[int], of: int = MAINS) -> DataFrame:
     """One row per subset of the array `mains` that has one of the sizes, in `ball_columns` padded with null.
 
-    Five numbers have 31 subsets, so this multiplies the rows by a small constant.
+    The array holds `of` numbers. Five have 31 subsets, so this multiplies the rows by a small constant.
     """
     width = max(sizes)
-    choices = [[*places, *[MAINS] * (width - size)] for size in sizes for places in combinations(range(MAINS), size)]
+    choices = [[*places, *[of] * (width - size)] for size in sizes for places in combinations(range(of), size)]
     listed = ", ".join(f"array({', '.join(map(str, choice))})" for choice in choices)
     chosen = sets.select("*", F.explode(F.expr(f"array({listed})")).alias("_places"))
     balls = (F.get("mains", F.get("_places", index)).alias(name) for index, name in enumerate(ball_columns(width)))

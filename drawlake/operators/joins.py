@@ -9,12 +9,15 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
-from drawlake.scratch import materialize
-from drawlake.session import broadcast_rows, task_rows
+from drawlake.operators.skew import hot_keys
+from drawlake.session import broadcast_bytes, task_rows
 
-# A key outside the largest ten thousand holds under 0.01% of the rows, which one task can join.
-_HOT_KEYS = 10_000
+# What one value takes in a broadcast hash table, apart from the characters of a text.
+_VALUE_BYTES = 16
+# Bounds the copies that are made of a hot key's lookup rows.
+_MAX_SALTS = 4096
 # A stream's keys can't be counted ahead, so all of them are split this many ways.
 _STREAM_SALTS = 32
 
@@ -28,26 +31,28 @@ def join_lookup(
     where: Column | None = None,
     lookup_rows: int | None = None,
 ) -> DataFrame:
-    """Join `rows` to a narrow `lookup` that has few rows per key.
+    """Join `rows` to a `lookup` that has few rows per key and no arrays or maps.
 
-    The lookup is counted, unless `lookup_rows` already bounds it, and broadcast only if it is small.
-    Otherwise each hot key of `rows` is split over as many tasks as its size calls for. `how` is
+    The lookup is measured, unless `lookup_rows` already bounds it, and broadcast only if it is small.
+    Otherwise the hot keys of `rows` are salted, so that each is joined by many tasks. `how` is
     `inner`, `left`, `left_semi` or `left_anti`; `where` is a further join condition.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup can't be joined as {how!r}")
-    if (lookup.count() if lookup_rows is None else lookup_rows) <= broadcast_rows(rows.sparkSession):
+    if _fits_broadcast(lookup, lookup_rows):
         return _join(rows, F.broadcast(lookup), keys, how, where)
 
     if rows.isStreaming:
-        rows, lookup = (side.withColumn("_salts", F.lit(_STREAM_SALTS)) for side in (rows, lookup))
+        row_salts = lookup_salts = F.lit(_STREAM_SALTS)
+    elif hot := hot_keys(rows, F.xxhash64(*keys)):
+        salts = min(max(hot.values()), _MAX_SALTS)
+        hashes = F.xxhash64(*keys), F.xxhash64(*(_typed_like(rows, lookup, key) for key in keys))
+        row_salts, lookup_salts = (F.when(key_hash.isin(list(hot)), salts).otherwise(1) for key_hash in hashes)
     else:
-        hot = F.broadcast(_hot_keys(rows, keys))
-        rows, lookup = (_join(side, hot, keys, "left", nulls_match=True) for side in (rows, lookup))
-    salts = F.coalesce("_salts", F.lit(1))
+        return _join(rows, lookup.hint("merge"), keys, how, where)
     # Salting by input partition also splits exact copies, and a retried task salts its rows as before.
-    rows = rows.withColumn("_salt", F.spark_partition_id() % salts).drop("_salts")
-    lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
+    rows = rows.withColumn("_salt", F.spark_partition_id() % row_salts)
+    lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), lookup_salts - 1)))
     return _join(rows, lookup.hint("merge"), [*keys, "_salt"], how, where).drop("_salt")
 
 
@@ -69,23 +74,28 @@ def join_members(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
     return _join(rows, members.hint("merge"), [key, "_tile"], "inner").drop("_tile")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    salts = F.ceil(F.count("*") / task_rows(rows.sparkSession)).cast("int").alias("_salts")
-    oversized = rows.groupBy(*keys).agg(salts).where(F.col("_salts") > 1)
-    return materialize(oversized.orderBy(F.desc("_salts")).limit(_HOT_KEYS))
+def _fits_broadcast(lookup: DataFrame, most_rows: int | None) -> bool:
+    limit = broadcast_bytes(lookup.sparkSession)
+    row_bytes = _VALUE_BYTES * _value_count(lookup.schema)
+    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in lookup.dtypes if kind in ("string", "binary")]
+    if most_rows is not None and (not texts or most_rows * row_bytes > limit):
+        return most_rows * row_bytes <= limit
+    return (lookup.agg(F.sum(sum(texts, F.lit(row_bytes)))).first()[0] or 0) <= limit
 
 
-def _join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    how: str,
-    where: Column | None = None,
-    nulls_match: bool = False,
-) -> DataFrame:
+def _value_count(data_type: DataType) -> int:
+    return sum(_value_count(field.dataType) for field in data_type) if isinstance(data_type, StructType) else 1
+
+
+def _typed_like(rows: DataFrame, lookup: DataFrame, key: str) -> Column:
+    """The lookup's key in the type that it has in `rows`. Equal values of different types hash differently."""
+    wanted = dict(rows.dtypes)[key]
+    return F.col(key) if dict(lookup.dtypes)[key] == wanted else F.col(key).try_cast(wanted)
+
+
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, where: Column | None = None) -> DataFrame:
     renamed = {key: f"_right_{key}" for key in keys}
-    pairs = [(F.col(key), F.col(other)) for key, other in renamed.items()]
-    condition = reduce(and_, (own.eqNullSafe(other) if nulls_match else own == other for own, other in pairs))
+    condition = reduce(and_, (F.col(key) == F.col(other) for key, other in renamed.items()))
     if where is not None:
         condition = condition & where
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drawlake.functions.arrays import exceeds_smallint, has_null_element, head_exceeds_smallint
+from drawlake.functions.dates import iso_year, utc_now
 from drawlake.schemas import NUMBER_COLUMNS, NUMBERS_PER_DRAW
 
 
@@ -55,6 +56,18 @@ def to_stored(records: DataFrame) -> DataFrame:
     return records.withColumns(narrowed).drop("winning_numbers")
 
 
+def with_bookkeeping(rows: DataFrame) -> DataFrame:
+    """Add the columns that maintenance gives a results table, so that new rows fit it before and after."""
+    defaults = {
+        "loaded_at": utc_now(),
+        "file_id": F.lit(None),
+        "copies": F.lit(1),
+        "draw_year": iso_year(F.col("draw_date")),
+    }
+    present = rows.columns
+    return rows.withColumns({name: value for name, value in defaults.items() if name not in present})
+
+
 def storable_records(records: DataFrame) -> DataFrame:
     """The records that fit the table, with its columns."""
     return to_stored(check_records(records).where(F.col("reason").isNull()).drop("reason"))

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from drawlake.functions.digests import set_digest
 from drawlake.operators.joins import join_lookup
 from drawlake.operators.lines import storable_lines
+from drawlake.operators.skew import per_key
+from drawlake.schemas import NUMBER_COLUMNS
 
 # Among uploads, later ones win.
 LANDING_ORDER = ("landed_at", "file_id")
@@ -20,3 +23,14 @@ def filed_uploads(files: DataFrame) -> DataFrame:
 def filed_results(lines: DataFrame, files: DataFrame) -> DataFrame:
     """The storable lines of the uploads that are filed under a game, with that game and the landing time."""
     return storable_lines(join_lookup(lines, filed_uploads(files), ["file_id"]))
+
+
+def date_holdings(lines: DataFrame) -> DataFrame:
+    """Per `file_id` and `draw_day`, a `digest` of the set of results that the file holds for that day."""
+    result = (*NUMBER_COLUMNS, "multiplier")
+
+    def digest(some_lines: DataFrame) -> DataFrame:
+        results = storable_lines(some_lines).select("file_id", "draw_day", *result).distinct()
+        return results.groupBy("file_id", "draw_day").agg(set_digest(*result).alias("digest"))
+
+    return per_key(lines, "file_id", digest)

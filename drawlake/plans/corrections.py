@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from drawlake.functions.digests import set_digest
+from drawlake.functions.dates import format_iso_date
 from drawlake.operators.joins import join_lookup
 from drawlake.operators.lines import numbered_data_lines
+from drawlake.operators.records import with_bookkeeping
 from drawlake.operators.scans import count_before, largest_group_size, max_before, min_before, scan_groups
 from drawlake.operators.selection import top_row
-from drawlake.operators.uploads import LANDING_ORDER, filed_results, filed_uploads
-from drawlake.schemas import RESULT_COLUMNS, STORED_COLUMNS
+from drawlake.operators.uploads import LANDING_ORDER, date_holdings, filed_results, filed_uploads
+from drawlake.schemas import STORED_COLUMNS
 from drawlake.scratch import materialize
 from drawlake.sources.tables import Table
 
@@ -33,7 +34,8 @@ def merge_corrections(table: Table, lines: DataFrame, files: DataFrame) -> None:
     keys = [*_GAME_DATE, "file_id"]
     incoming = join_lookup(offered, winners.select(*keys), keys, "left_semi", lookup_rows=size)
     staying = join_lookup(table.read(), winners.select(*_GAME_DATE), _GAME_DATE, "left_anti", lookup_rows=size)
-    table.replace(staying.unionByName(table.conform(incoming.withColumnRenamed("landed_at", "loaded_at"))))
+    incoming = with_bookkeeping(incoming.withColumnRenamed("landed_at", "loaded_at"))
+    table.replace(staying.unionByName(table.conform(incoming)))
 
 
 def result_versions(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -41,25 +43,20 @@ def result_versions(lines: DataFrame, files: DataFrame) -> DataFrame:
 
     A version is valid from its file's landing until the next version's. Files without the date change nothing.
     """
-    held = [*_GAME_DATE, *LANDING_ORDER]
-    result = [name for name in RESULT_COLUMNS if name not in held]
-    holdings = (
-        filed_results(lines, files)
-        .select(*held, *result)
-        .distinct()
-        .groupBy(*held)
-        .agg(F.count("*").alias("result_count"), set_digest(*result).alias("digest"))
-    )
-    most_files = largest_group_size(filed_uploads(files), ["game_id"])
+    uploads, day = filed_uploads(files), ["game_id", "draw_day"]
+    holdings = join_lookup(materialize(date_holdings(lines)), uploads, ["file_id"])
+    most_files = largest_group_size(uploads, ["game_id"])
     newest_first = [F.desc(name) for name in LANDING_ORDER]
 
     holding = max_before(F.struct(*LANDING_ORDER, "digest"))
-    compared = scan_groups(holdings, _GAME_DATE, LANDING_ORDER, most_files, previous=holding)
-    opening = compared.where(~F.col("digest").eqNullSafe(F.col("previous.digest"))).drop("digest", "previous")
-    numbered = scan_groups(opening, _GAME_DATE, LANDING_ORDER, most_files, earlier=count_before())
-    closed = scan_groups(numbered, _GAME_DATE, newest_first, most_files, valid_to=min_before(F.col("landed_at")))
+    compared = scan_groups(holdings, day, LANDING_ORDER, most_files, previous=holding)
+    opening = compared.where(~F.col("digest").eqNullSafe(F.col("previous.digest")))
+    opening = opening.select(*day, *LANDING_ORDER, F.col("digest.size").alias("result_count"))
+    numbered = scan_groups(opening, day, LANDING_ORDER, most_files, earlier=count_before())
+    closed = scan_groups(numbered, day, newest_first, most_files, valid_to=min_before(F.col("landed_at")))
     return closed.select(
-        *_GAME_DATE,
+        "game_id",
+        format_iso_date(F.col("draw_day")).alias("draw_date"),
         (F.col("earlier") + 1).cast("int").alias("version_no"),
         "file_id",
         "result_count",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from drawlake.functions.fields import is_blank
 from drawlake.operators.lines import STANDARD, UploadFormat, parse_lines
-from drawlake.operators.records import to_stored
+from drawlake.operators.records import to_stored, with_bookkeeping
 from drawlake.operators.routing import routed
 from drawlake.plans.quarantine import set_aside
 from drawlake.schemas import STORED_SCHEMA
@@ -60,5 +60,5 @@ def load_with_figures(lines: DataFrame, table: Table, upload: UploadFormat = STA
     rows = observed(rows.where(F.col("bad_reason").isNull()), stages["normalized"])
     rows = observed(rows.where(F.col("reason").isNull()), stages["stored"])
     table.create_if_absent(STORED_SCHEMA)
-    table.append(to_stored(rows))
+    table.append(with_bookkeeping(to_stored(rows)))
     return [StageFigures(name, **observation.get) for name, observation in stages.items()]

@@ -13,7 +13,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType
 
 from drawlake.operators.joins import join_lookup
 from drawlake.operators.lines import STANDARD, UploadFormat, numbered_data_lines
-from drawlake.operators.records import to_stored
+from drawlake.operators.records import to_stored, with_bookkeeping
 from drawlake.operators.routing import cached
 from drawlake.plans.direct_load import REJECTED_LINE_COLUMNS, checked_lines
 from drawlake.plans.quarantine import set_aside
@@ -84,7 +84,7 @@ class UploadLoader:
             is_stored = F.col("reason").isNull()
             with cached(checked_lines(read_lines(files), "reason", self.upload)) as lines:
                 set_aside(lines.where(~is_stored).select(*REJECTED_LINE_COLUMNS), self.quarantine, batch.commit_id)
-                self.table.append_once(to_stored(lines.where(is_stored)), batch.commit_id)
+                self.table.append_once(with_bookkeeping(to_stored(lines.where(is_stored))), batch.commit_id)
                 counts = lines.groupBy("file_id").agg(
                     F.count_if(is_stored).alias("rows_stored"), F.count_if(~is_stored).alias("lines_rejected")
                 )

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from drawlake.operators.records import check_records, storable_records
+from drawlake.operators.records import check_records, storable_records, with_bookkeeping
 from drawlake.plans.quarantine import set_aside
 from drawlake.schemas import RESULT_COLUMNS, STORED_COLUMNS
 from drawlake.scratch import materialize
@@ -18,7 +18,7 @@ def insert_records(records: DataFrame, table: Table, quarantine: Table | None) -
     """Append every storable record by an SQL insert, and set the others aside. A rerun inserts them again."""
     view = f"flattened_{uuid.uuid4().hex}"
     set_aside(check_records(records).where(F.col("reason").isNotNull()), quarantine, view)
-    table.conform(storable_records(records)).createTempView(view)
+    table.conform(with_bookkeeping(storable_records(records))).createTempView(view)
     try:
         table.spark.sql(f"INSERT INTO {table.name} BY NAME SELECT * FROM {view}")
     finally:
@@ -31,17 +31,19 @@ def append_missing(records: DataFrame, table: Table) -> DataFrame:
     Of several equal new records the lowest `record_id` is taken. A rerun finds nothing to add.
     """
     identity = ["game_id", *RESULT_COLUMNS]
-    offered = (
-        storable_records(records)
+    offered = storable_records(records).select(*identity, "record_id", "source_line_number")
+    held = table.read().select(*identity, F.lit(True).alias("is_held"))
+    # One aggregate over both sides instead of a join: a single shuffle, before which copies combine.
+    new = (
+        offered.unionByName(held, allowMissingColumns=True)
         .groupBy(*identity)
         .agg(
             F.min("record_id").alias("record_id"),
             F.min_by("source_line_number", "record_id").alias("source_line_number"),
+            F.count("is_held").alias("held"),
         )
+        .where(F.col("held") == 0)
     )
-    # Both sides are reduced to one row per result first, so no number of copies can skew the join.
-    held = table.read().select(*identity).distinct()
-    new = offered.join(held, [offered[name].eqNullSafe(held[name]) for name in identity], "left_anti")
     inserted = materialize(new.select("record_id", "game_id", *STORED_COLUMNS))
-    table.append(inserted.withColumn("loaded_at", F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())))
+    table.append(with_bookkeeping(inserted))
     return inserted

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import math
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from drawlake.functions.dates import parse_iso_date
+from drawlake.functions.dates import iso_year
 from drawlake.functions.digests import checksum
 from drawlake.schemas import RESULT_COLUMNS
 from drawlake.sources.tables import Table
 
+# A table too small to keep the cluster busy gets smaller files than asked for, down to this many rows.
+_MIN_FILE_ROWS = 500_000
+
 
 class RowsChanged(RuntimeError):
     """A rewrite doesn't hold the rows that it was given."""
@@ -20,13 +24,15 @@ class RowsChanged(RuntimeError):
 def deduplicate(table: Table) -> None:
     """Keep one row per game and result: the first loaded, then the one with the lowest line number.
 
-    The column `copies` says how many rows it stands for, over all runs of this job.
+    The column `copies` says how many rows it stands for, over all runs of this job. A table without
+    `game_id` or `loaded_at` counts as one game or one load.
     """
     table.add_column_if_absent("copies", "bigint")
     rows = table.read()
-    identity = ["game_id", *RESULT_COLUMNS]
-    others = [name for name in rows.columns if name not in (*identity, "loaded_at", "source_line_number", "copies")]
-    rank = F.struct("loaded_at", F.isnull("source_line_number").alias("_unnumbered"), "source_line_number", *others)
+    identity = [name for name in ("game_id", *RESULT_COLUMNS) if name in rows.columns]
+    load_time = [name for name in rows.columns if name == "loaded_at"]
+    others = [name for name in rows.columns if name not in (*identity, *load_time, "source_line_number", "copies")]
+    rank = F.struct(*load_time, F.isnull("source_line_number").alias("_unnumbered"), "source_line_number", *others)
     copies = F.sum(F.coalesce("copies", F.lit(1))).alias("copies")
     survivors = rows.groupBy(*identity).agg(F.min(rank).alias("_first"), copies)
 
@@ -38,13 +44,13 @@ def deduplicate(table: Table) -> None:
 
 
 def compact_by_year(table: Table, rows_per_file: int = 20_000_000) -> None:
-    """Rewrite the table partitioned by `draw_year`, in as few files as `rows_per_file` allows.
+    """Rewrite the table partitioned by `draw_year`, in files of up to about `rows_per_file` rows.
 
     A large year is written by as many tasks as it gets files. Each year's count and checksum are
     compared with the written files before the table is switched over.
     """
     rows = table.read().drop("draw_year")
-    dated = rows.withColumn("draw_year", F.year(parse_iso_date(F.col("draw_date"))))
+    dated = rows.withColumn("draw_year", iso_year(F.col("draw_date")))
 
     def tally(content: DataFrame) -> set[tuple]:
         # Years have four digits, which bounds what is collected.
@@ -55,9 +61,21 @@ def compact_by_year(table: Table, rows_per_file: int = 20_000_000) -> None:
             raise RowsChanged(f"the compacted files of {table.name} differ from its rows")
 
     expected = tally(dated)
-    files = {year or 0: math.ceil(count / rows_per_file) for year, count, _ in expected} or {0: 1}
-    files_of_year = F.create_map(*(F.lit(item) for entry in files.items() for item in entry))
+    counts = {year or 0: count for year, count, _ in expected} or {0: 1}
+    rows_per_core = sum(counts.values()) // table.spark.sparkContext.defaultParallelism
+    spread = _one_task_per_file(dated, counts, min(rows_per_file, max(rows_per_core, _MIN_FILE_ROWS)))
+    table.replace(spread, partition_by=["draw_year"], check=same_rows)
+
+
+def _one_task_per_file(dated: DataFrame, rows_by_year: dict[int, int], rows_per_file: int) -> DataFrame:
+    """Deal each year's rows out to tasks of its own. Year 0 stands for the rows without one."""
+
+    def of_year(values: list[int]) -> Column:
+        entries = ", ".join(f"{year}, {value}" for year, value in zip(rows_by_year, values))
+        return F.expr(f"map({entries})")[F.zeroifnull("draw_year")]
+
+    files = [math.ceil(count / rows_per_file) for count in rows_by_year.values()]
+    first_task = of_year(list(accumulate(files, initial=0)))
     # The input partition enters the hash so that exact copies of one row are spread too.
-    file_no = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), files_of_year[F.zeroifnull("draw_year")])
-    spread = dated.withColumn("_file_no", file_no).repartition(sum(files.values()), "draw_year", "_file_no")
-    table.replace(spread.drop("_file_no"), partition_by=["draw_year"], check=same_rows)
+    file_no = F.pmod(F.hash(F.spark_partition_id(), *dated.columns), of_year(files))
+    return dated.withColumn("_task", first_task + file_no).repartitionById(sum(files), "_task").drop("_task")

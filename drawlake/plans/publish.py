@@ -72,9 +72,8 @@ def publish_whole_files(lines: DataFrame, topic: Topic, publish_id: str, upload:
     """
     checked = materialize(_encode_lines(lines, upload).drop("line_text"))
     number = F.col("source_line_number")
-    verdicts = checked.groupBy("file_id").agg(
-        F.count(number).alias("data_lines"), F.min(F.when(F.col("reason").isNotNull(), number)).alias("first_bad_line")
-    )
+    first_bad_line = F.min(F.when(F.col("reason").isNotNull(), number)).alias("first_bad_line")
+    verdicts = materialize(checked.groupBy("file_id").agg(F.count(number).alias("data_lines"), first_bad_line))
     has_failed = F.col("first_bad_line").isNotNull()
     failed = verdicts.where(has_failed).select("file_id")
     passing = join_lookup(checked.where(number.isNotNull()), failed, ["file_id"], "left_anti")

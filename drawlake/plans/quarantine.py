@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from drawlake.operators.lines import LENIENT_DATES, STANDARD, UploadFormat, parse_lines, storable_lines
+from drawlake.operators.records import with_bookkeeping
 from drawlake.operators.routing import refuse
 from drawlake.schemas import stored_schema_with
 from drawlake.sources.tables import Table
@@ -34,7 +35,7 @@ def replay_quarantine(quarantine: Table, table: Table, replay_id: str, upload: U
     """
     lines = quarantine.read()
     table.create_if_absent(stored_schema_with(file_id=lines.schema["file_id"].dataType))
-    table.append_once(storable_lines(lines, upload), replay_id)
+    table.append_once(with_bookkeeping(storable_lines(lines, upload)), replay_id)
 
     # Only what the table really holds leaves the quarantine, so a reused id can't lose newer lines.
     place = ["file_id", "source_line_number"]

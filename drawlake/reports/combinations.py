@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from math import comb
 
 from pyspark.sql import DataFrame, Window
@@ -9,7 +10,17 @@ from pyspark.sql import functions as F
 
 from drawlake.functions.arrays import show_numbers
 from drawlake.functions.dates import format_iso_date
-from drawlake.operators.draws import MAINS, ball_columns, distinct_draws, draw_rows, each_ball, each_subset, main_set
+from drawlake.operators.draws import (
+    MAINS,
+    ball_columns,
+    distinct_draws,
+    draw_rows,
+    each_ball,
+    each_subset,
+    game_by_game,
+    main_set,
+)
+from drawlake.operators.skew import per_key
 from drawlake.schemas import BONUS_COLUMN, NUMBER_COLUMNS
 
 
@@ -17,6 +28,7 @@ def _main_sets(draws: DataFrame, *keys: str) -> DataFrame:
     return draws.groupBy(*keys, main_set().alias("mains")).agg(F.count("*").alias("draws"))
 
 
+@game_by_game
 def top_pairs(stored: DataFrame, top: int = 10) -> DataFrame:
     """Each game's most frequent pairs of main numbers, with their `lift` over independent balls."""
     draws = distinct_draws(stored)
@@ -42,24 +54,38 @@ def top_pairs(stored: DataFrame, top: int = 10) -> DataFrame:
 
 def recurring_combinations(stored: DataFrame) -> DataFrame:
     """The sets of main numbers with a bonus that were drawn on more than one game and date."""
-    combination = main_set().alias("mains"), F.col(BONUS_COLUMN).cast("int").alias("bonus")
-    return (
-        draw_rows(stored)
-        .select(*combination, "game_id", "draw_day")
-        .distinct()
-        .groupBy("mains", "bonus")
-        .agg(
-            F.count("*").alias("occasions"),
-            F.count_distinct("game_id").alias("games"),
-            format_iso_date(F.min("draw_day")).alias("first_date"),
-            format_iso_date(F.max("draw_day")).alias("last_date"),
+    combination = ["combination_hash", "mains", "bonus"]
+
+    def count_occasions(rows: DataFrame) -> DataFrame:
+        named = draw_rows(rows, "combination_hash").withColumns({"mains": main_set(), "bonus": F.col(BONUS_COLUMN)})
+        per_game = named.groupBy(*combination, "game_id").agg(
+            F.count_distinct("draw_day").alias("days"),
+            F.min("draw_day").alias("first_day"),
+            F.max("draw_day").alias("last_day"),
+        )
+        return per_game.groupBy(*combination).agg(
+            F.sum("days").alias("occasions"),
+            F.count("*").alias("games"),
+            F.min("first_day").alias("first_day"),
+            F.max("last_day").alias("last_day"),
         )
+
+    hashed = stored.withColumn("combination_hash", F.xxhash64(main_set(), BONUS_COLUMN))
+    return (
+        per_key(hashed, "combination_hash", count_occasions)
         .where(F.col("occasions") > 1)
-        .select(show_numbers(F.col("mains")).alias("main_numbers"), "*")
-        .drop("mains")
+        .select(
+            show_numbers(F.col("mains")).alias("main_numbers"),
+            F.col("bonus").cast("int"),
+            "occasions",
+            "games",
+            format_iso_date(F.col("first_day")).alias("first_date"),
+            format_iso_date(F.col("last_day")).alias("last_date"),
+        )
     )
 
 
+@game_by_game
 def near_matches(stored: DataFrame) -> DataFrame:
     """For every draw, the other draws of its game that share exactly five, four and three main numbers.
 
@@ -98,20 +124,22 @@ def near_matches(stored: DataFrame) -> DataFrame:
 
 
 def frequent_sets(stored: DataFrame, min_draws: int = 5, one_in: int = 2000) -> DataFrame:
-    """The sets of main numbers that at least `min_draws` draws, and one in `one_in` of all, contain."""
-    sets = _main_sets(distinct_draws(stored))
-    balls = ball_columns(MAINS)
-    all_draws = sets.agg(F.sum("draws")).scalar()
+    """The sets of main numbers that at least `min_draws` draws, and one in `one_in` of all, contain.
+
+    Each size is counted from the counts of the next larger one, which are far fewer than the draws. A draw
+    that contains a set of k numbers contains 5 - k of the sets that are one number larger.
+    """
+    levels = [_main_sets(per_key(stored, "game_id", distinct_draws))]
+    for size in range(MAINS - 1, -1, -1):
+        smaller = each_subset(levels[-1], [size], of=size + 1).groupBy(*ball_columns(size))
+        counted = smaller.agg(F.expr(f"sum(draws) div {MAINS - size}").alias("draws"))
+        levels.append(counted.select(F.array(*ball_columns(size)).alias("mains"), "draws"))
+    # Every draw contains the empty set.
+    all_draws = levels.pop().select("draws").scalar()
     return (
-        each_subset(sets, range(1, MAINS + 1))
-        .groupBy(*balls)
-        .agg(F.sum("draws").alias("draws"))
+        reduce(DataFrame.unionByName, levels)
         .where((F.col("draws") >= min_draws) & (F.col("draws") * one_in >= all_draws))
-        .select(
-            F.concat_ws(",", *balls).alias("number_set"),
-            F.array_size(F.array_compact(F.array(*balls))).alias("set_size"),
-            "draws",
-        )
+        .select(show_numbers(F.col("mains")).alias("number_set"), F.array_size("mains").alias("set_size"), "draws")
     )
 
 

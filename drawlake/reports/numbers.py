@@ -9,10 +9,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from drawlake.functions.dates import format_iso_date
-from drawlake.operators.draws import MAINS, dated_rows, distinct_draws, draw_rows, each_ball, each_pool_ball
+from drawlake.operators.draws import (
+    MAINS,
+    dated_rows,
+    distinct_draws,
+    draw_rows,
+    each_ball,
+    each_pool_ball,
+    game_by_game,
+)
 from drawlake.schemas import NUMBER_COLUMNS
 
 
+@game_by_game
 def ball_frequency(stored: DataFrame) -> DataFrame:
     """Each game's balls ranked by the draws that hold them, main numbers and bonus apart."""
     balls = each_pool_ball(distinct_draws(stored), "game_id")
@@ -26,6 +35,7 @@ def ball_frequency(stored: DataFrame) -> DataFrame:
     )
 
 
+@game_by_game
 def absence_streaks(stored: DataFrame) -> DataFrame:
     """For how many of its game's draw days each main number has been absent, now and at its worst."""
     days = (
@@ -51,6 +61,7 @@ def absence_streaks(stored: DataFrame) -> DataFrame:
     )
 
 
+@game_by_game
 def multipliers_by_year(stored: DataFrame) -> DataFrame:
     """Each game's distinct results by year and multiplier. A missing multiplier is a group of its own."""
     results = dated_rows(stored).select("game_id", "draw_day", *NUMBER_COLUMNS, "multiplier").distinct()

@@ -22,15 +22,7 @@ def similar_files(lines: DataFrame, threshold: float = 0.8, bands: int = 12, ban
     min-hashes; with the defaults that misses one pair in 2,500 at similarity 0.9, and fewer above.
     They are measured with theta sketches, which are exact up to 4,096 draws and of bounded size beyond.
     """
-    draws = materialize(storable_lines(lines).select("file_id", F.xxhash64(*_DRAW).alias("draw")).distinct())
-    band_keys = ", ".join(
-        "xxhash64(" + ", ".join(f"min(xxhash64(draw, {band * band_width + row}))" for row in range(band_width)) + ")"
-        for band in range(bands)
-    )
-    by_file = draws.groupBy("file_id")
-    hashed = by_file.agg(set_digest("draw").alias("content"), F.expr(f"array({band_keys})").alias("bands"))
-    files = materialize(hashed.join(by_file.agg(F.theta_sketch_agg("draw").alias("sketch")).hint("merge"), "file_id"))
-
+    files = materialize(_fingerprints(lines, bands, band_width))
     banded = files.select("content", F.explode("bands").alias("band")).distinct()
     sharing = join_members(banded.toDF("content_a", "band"), banded.toDF("content_b", "band"), "band")
     # Digests sort by size first, so `content_a` is the smaller set.
@@ -51,6 +43,20 @@ def similar_files(lines: DataFrame, threshold: float = 0.8, bands: int = 12, ban
     return once.select(F.least("a", "b").alias("file_a"), F.greatest("a", "b").alias("file_b"), "similarity")
 
 
+def _fingerprints(lines: DataFrame, bands: int, band_width: int) -> DataFrame:
+    """Per file, three summaries of its set of draws: the `content` digest, the hashed `bands` and a `sketch`."""
+    draws = materialize(storable_lines(lines).select("file_id", F.xxhash64(*_DRAW).alias("draw")))
+    band_keys = ", ".join(
+        "xxhash64(" + ", ".join(f"min(xxhash64(draw, {band * band_width + row}))" for row in range(band_width)) + ")"
+        for band in range(bands)
+    )
+    # Only the digest minds repeats. The others are taken before any shuffle, where a file's lines lie together.
+    digests = draws.distinct().groupBy("file_id").agg(set_digest("draw").alias("content"))
+    hashes = draws.groupBy("file_id").agg(F.expr(f"array({band_keys})").alias("bands"))
+    sketches = draws.groupBy("file_id").agg(F.theta_sketch_agg("draw").alias("sketch"))
+    return digests.join(hashes.hint("merge"), "file_id").join(sketches.hint("merge"), "file_id")
+
+
 def file_families(lines: DataFrame) -> DataFrame:
     """Each file's family: the files that it is connected with through shared draws, named by the lowest."""
     held = materialize(storable_lines(lines).select("file_id", *_DRAW))

@@ -2,43 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from drawlake.operators.gaps import stretch_starts
 from drawlake.operators.graphs import find_roots
 from drawlake.operators.joins import join_lookup
 from drawlake.operators.messages import decode_messages
 from drawlake.operators.runs import TRANSACTION_TIMEOUT_SECONDS, committed_runs, is_committed
-from drawlake.operators.scans import max_before, scan_blocks
 from drawlake.schemas import FIRST_LINE_NUMBER
 
-_BLOCK_BITS = 16
 _QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 
-def _with_previous(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
-    """Add `previous`: the next lower of each key's distinct numbers."""
-    return scan_blocks(rows, keys, [number], F.shiftright(number, _BLOCK_BITS), previous=max_before(F.col(number)))
-
-
 def offset_audit(messages: DataFrame) -> DataFrame:
     """Each topic partition's size, its share of the topic, and the holes in its offsets."""
     partition = ["topic", "partition_no"]
-    missing = F.col("msg_offset") - F.col("previous") - 1
-    return (
-        _with_previous(messages.select(*partition, "msg_offset"), partition, "msg_offset")
+    sizes = messages.groupBy(*partition).agg(
+        F.count("*").alias("messages"),
+        F.min("msg_offset").alias("first_offset"),
+        F.max("msg_offset").alias("last_offset"),
+    )
+    missing = F.col("start") - F.col("previous") - 1
+    holes = (
+        stretch_starts(messages, partition, "msg_offset")
         .groupBy(*partition)
-        .agg(
-            F.count("*").alias("messages"),
-            F.min("msg_offset").alias("first_offset"),
-            F.max("msg_offset").alias("last_offset"),
-            F.count_if(missing > 0).alias("gaps"),
-            F.zeroifnull(F.max(missing)).alias("largest_gap"),
-        )
-        .withColumn("topic_share", F.col("messages") / F.sum("messages").over(Window.partitionBy("topic")))
+        .agg(F.count("previous").alias("gaps"), F.zeroifnull(F.max(missing)).alias("largest_gap"))
     )
+    share = F.col("messages") / F.sum("messages").over(Window.partitionBy("topic"))
+    return sizes.join(holes, partition).withColumn("topic_share", share)
 
 
 def published_totals(messages: DataFrame) -> DataFrame:
@@ -54,13 +46,12 @@ def published_totals(messages: DataFrame) -> DataFrame:
 def missing_lines(messages: DataFrame, runs: DataFrame) -> DataFrame:
     """The stretches of line numbers, below its highest, that a committed run never delivered readably."""
     sent = join_lookup(messages.select("run_id", "msg_value"), committed_runs(runs), ["run_id"], "left_semi")
-    number = F.col("source_line_number")
-    delivered = decode_messages(sent).where(number >= FIRST_LINE_NUMBER).select("run_id", number).distinct()
-    expected = F.coalesce(F.col("previous") + 1, F.lit(FIRST_LINE_NUMBER))
+    delivered = decode_messages(sent).where(F.col("source_line_number") >= FIRST_LINE_NUMBER)
+    first, last = F.coalesce(F.col("previous") + 1, F.lit(FIRST_LINE_NUMBER)), F.col("start") - 1
     return (
-        _with_previous(delivered, ["run_id"], "source_line_number")
-        .where(number > expected)
-        .select("run_id", expected.alias("first_missing"), (number - 1).alias("last_missing"))
+        stretch_starts(delivered, ["run_id"], "source_line_number")
+        .where(first <= last)
+        .select("run_id", first.cast("int").alias("first_missing"), last.cast("int").alias("last_missing"))
     )
 
 

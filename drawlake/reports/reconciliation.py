@@ -45,31 +45,31 @@ def topic_against_table(messages: DataFrame, runs: DataFrame, stored: DataFrame)
     """For each committed run, how many of its messages the table has, contradicts, lacks or couldn't take."""
     committed = committed_runs(runs)
     sent = join_lookup(messages.select("run_id", "msg_value"), committed, ["run_id"])
-    # A value outside smallint stands for a missing multiplier, so that it joins with itself.
-    multiplier = F.coalesce("multiplier", F.lit(SMALLINT_MAX + 1))
-    offered = storable_messages(sent).withColumn("multiplier", multiplier).groupBy("run_id", *_GAME_RESULT).count()
-
+    offered = materialize(_joinable(storable_messages(sent)).select("run_id", *_GAME_RESULT))
     size = stored.count()
-    matched = materialize(offered)
-    for keys, flag in ((_GAME_RESULT, "has_result"), (_GAME_DATE, "has_date")):
-        held = stored.withColumn("multiplier", multiplier).select(*keys).distinct().withColumn(flag, F.lit(True))
-        matched = join_lookup(matched, held, keys, "left", lookup_rows=size)
-    found = matched.groupBy("run_id").agg(
-        F.sum("count").alias("storable"),
-        F.sum(F.when(F.col("has_date"), F.col("count"))).alias("same_date"),
-        F.sum(F.when(F.col("has_result"), F.col("count"))).alias("same_result"),
-    )
-    totals = sent.groupBy("run_id").agg(F.count("*").alias("sent"))
-    return (
-        committed.join(totals, "run_id", "left")
-        .join(found, "run_id", "left")
-        .fillna(0, ["sent", "storable", "same_date", "same_result"])
-        .select(
-            "run_id",
-            "game_id",
-            (F.col("sent") - F.col("storable")).alias("unstorable"),
-            F.col("same_result").alias("already_stored"),
-            (F.col("same_date") - F.col("same_result")).alias("conflicting"),
-            (F.col("storable") - F.col("same_date")).alias("not_stored"),
-        )
+
+    def held_by(keys: list[str]) -> DataFrame:
+        return join_lookup(offered, _joinable(stored).select(*keys).distinct(), keys, "left_semi", lookup_rows=size)
+
+    nested = {
+        "sent": messages,
+        "storable": offered,
+        "same_date": held_by(_GAME_DATE),
+        "same_result": held_by(_GAME_RESULT),
+    }
+    counts = committed
+    for name, rows in nested.items():
+        counts = counts.join(rows.groupBy("run_id").agg(F.count("*").alias(name)), "run_id", "left")
+    return counts.fillna(0, list(nested)).select(
+        "run_id",
+        "game_id",
+        (F.col("sent") - F.col("storable")).alias("unstorable"),
+        F.col("same_result").alias("already_stored"),
+        (F.col("same_date") - F.col("same_result")).alias("conflicting"),
+        (F.col("storable") - F.col("same_date")).alias("not_stored"),
     )
+
+
+def _joinable(results: DataFrame) -> DataFrame:
+    """A value outside smallint stands for a missing multiplier, so that it joins with itself."""
+    return results.withColumn("multiplier", F.coalesce("multiplier", F.lit(SMALLINT_MAX + 1)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from drawlake.functions.arrays import has_null_element
 from drawlake.functions.dates import iso_weekday
 from drawlake.operators.columns import evaluate_once
-from drawlake.operators.draws import MAINS, dated_rows, distinct_draws, each_ball, with_draw_day
+from drawlake.operators.draws import MAINS, dated_rows, distinct_draws, each_ball, game_by_game, with_draw_day
 from drawlake.operators.rules import (
     WEEKDAYS,
     has_weekday,
@@ -42,6 +42,7 @@ def rule_violations(stored: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+@game_by_game
 def calendar_gaps(stored: DataFrame, rules: DataFrame) -> DataFrame:
     """Each run of scheduled draw days, between a game's first and last stored day, that has no result.
 
@@ -82,6 +83,7 @@ def lawful_draws(stored: DataFrame, rules: DataFrame) -> DataFrame:
     return ruled.where((F.col("main_max") > MAINS) & mains_in_range())
 
 
+@game_by_game
 def uniformity_test(stored: DataFrame, rules: DataFrame) -> DataFrame:
     """Per rule, Pearson's chi-square for equally likely main numbers, corrected for drawing without replacement."""
     rule = ["game_id", "valid_from", "main_max"]

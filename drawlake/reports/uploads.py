@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,10 +13,10 @@ from drawlake.functions.digests import set_digest
 from drawlake.functions.fields import line_shape
 from drawlake.functions.tokens import is_digits, tokenize
 from drawlake.operators.joins import join_lookup
-from drawlake.operators.lines import STANDARD, number_lines, parse_lines, storable_lines, with_fields
+from drawlake.operators.lines import STANDARD, number_lines, parse_lines
 from drawlake.operators.scans import largest_group_size, max_before, scan_groups
-from drawlake.operators.uploads import LANDING_ORDER, filed_uploads
-from drawlake.schemas import NUMBERS_PER_DRAW, RESULT_COLUMNS
+from drawlake.operators.uploads import LANDING_ORDER, date_holdings, filed_uploads
+from drawlake.schemas import NUMBERS_PER_DRAW
 from drawlake.scratch import materialize
 
 
@@ -44,7 +47,8 @@ def file_quality(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 def dropped_tokens(lines: DataFrame) -> DataFrame:
     """The good lines that silently lose a token. `shifted` warns that later numbers moved up a column."""
-    suspects = with_fields(lines).where(F.col("numbers_field").rlike("[^0-9 ]")).select(*lines.columns)
+    # The date of a good line holds no comma, so its numbers follow the first one.
+    suspects = lines.where(F.col("line_text").rlike(r"\A[^,]*+,[0-9 ]*+[^,]"))
     tokens = F.array_remove(tokenize(F.col("numbers_field")), "")
     good = parse_lines(suspects).where(F.col("bad_reason").isNull()).withColumn("tokens", tokens)
 
@@ -90,16 +94,18 @@ def upload_differences(lines: DataFrame, files: DataFrame) -> DataFrame:
         F.col("file_id").alias("compared"),
         F.posexplode(F.array("previous_file_id", "file_id")).alias("side", "file_id"),
     )
-    results = (
-        join_lookup(storable_lines(lines), roles, ["file_id"], lookup_rows=2 * uploads.count())
-        .groupBy("compared", *RESULT_COLUMNS)
-        .agg((F.min("side") == 0).alias("old"), (F.max("side") == 1).alias("new"))
-    )
     old, new, same = F.col("old"), F.col("new"), F.col("same")
-    dates = results.groupBy("compared", "draw_date").agg(
-        F.bool_or(old).alias("old"), F.bool_or(new).alias("new"), F.bool_and(old & new).alias("same")
+    digests_agree = (F.min(part) == F.max(part) for part in ("digest.size", "digest.half_1", "digest.half_2"))
+    dates = (
+        join_lookup(materialize(date_holdings(lines)), roles, ["file_id"], lookup_rows=2 * uploads.count())
+        .groupBy("compared", "draw_day")
+        .agg(
+            (F.min("side") == 0).alias("old"),
+            (F.max("side") == 1).alias("new"),
+            reduce(and_, digests_agree).alias("same"),
+        )
     )
-    kinds = {"dates_added": ~old, "dates_removed": ~new, "dates_changed": old & new & ~same, "dates_same": same}
+    kinds = {"dates_added": ~old, "dates_removed": ~new, "dates_changed": ~same, "dates_same": old & new & same}
     counts = dates.groupBy(F.col("compared").alias("file_id")).agg(
         *(F.count_if(condition).alias(name) for name, condition in kinds.items())
     )

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_OWN_NAME = f"drawlake-{uuid.uuid4().hex}"
+
 
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
@@ -28,8 +30,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path that nothing has used yet. All paths of one application lie under one folder."""
-    return f"{shared_folder(spark)}/drawlake-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+    """A path that nothing has used yet. All paths of one process lie under one folder."""
+    return f"{_own_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def remove_scratch(spark: SparkSession) -> None:
+    """Delete what this process has written to the shared folder. Results that still read it become unusable."""
+    folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(_own_folder(spark))
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def _own_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/{_OWN_NAME}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -7,13 +7,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-BROADCAST_ROWS = "spark.drawlake.broadcastRows"
+BROADCAST_BYTES = "spark.drawlake.broadcastBytes"
 TASK_ROWS = "spark.drawlake.taskRows"
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python line of every column expression costs more than planning the query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -23,14 +25,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def broadcast_rows(spark: SparkSession) -> int:
-    """The most rows that a lookup table may have and still be broadcast."""
-    return int(spark.conf.get(BROADCAST_ROWS, "500000"))
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The most memory that a lookup table may take and still be broadcast."""
+    return int(spark.conf.get(BROADCAST_BYTES, str(64 << 20)))
 
 
 def task_rows(spark: SparkSession) -> int:
     """The most rows of one key that a single task is given before the key is split."""
-    return int(spark.conf.get(TASK_ROWS, "1000000"))
+    return int(spark.conf.get(TASK_ROWS, "100000"))
 
 
 @contextmanager

@@ -18,6 +18,10 @@ from drawlake.schemas import CSV_SCHEMA, FIRST_LINE_NUMBER, HEADER_LABELS, schem
 from drawlake.scratch import materialize
 
 _MIN_PARTITIONS = "spark.sql.files.minPartitionNum"
+# Spark gives a task at most 32 files. Tasks of small files are merged up to this many lines, to write fewer files.
+_TASK_LINES = 1_000_000
+# The CSV parser allocates its buffer anew for every file, by default a million characters.
+_BUFFER_CHARACTERS = 16_384
 
 
 def scan_csv(
@@ -28,7 +32,8 @@ def scan_csv(
     With `header`, each file's first non-blank line is skipped.
     """
     as_text = schema_of(**dict.fromkeys(schema.names, StringType()))
-    fields = spark.read.csv(location, as_text, sep=delimiter, header=header, escape='"', recursiveFileLookup=True)
+    reader = spark.read.options(recursiveFileLookup=True, inputBufferSize=_BUFFER_CHARACTERS)
+    fields = reader.csv(location, as_text, sep=delimiter, header=header, escape='"')
     typed = (parse_as(F.col(field.name), field.dataType).alias(field.name) for field in schema)
     return fields.select(F.col("_metadata.file_path").alias("file_id"), *typed)
 
@@ -72,9 +77,10 @@ def read_data_lines(spark: SparkSession, location: str | list[str], upload: Uplo
 def read_indexed_lines(spark: SparkSession, location: str | list[str], keep: Column | None = None) -> DataFrame:
     """The lines that meet `keep`, with `line_index` counting them from 0 in each file.
 
-    No line is shuffled and a large file stays parallel. A first pass counts the lines of every split;
-    the second adds the count of the earlier splits to a line's place in its own. Files must not change
-    in between, and the job fails rather than misnumber a split that the first pass didn't see.
+    A large file stays parallel, and no line is shuffled while the splits are few enough to broadcast.
+    A first pass counts the lines of every split; the second adds the count of the earlier splits to a
+    line's place in its own. Files must not change in between, and the job fails rather than misnumber
+    a split that the first pass didn't see.
     """
     # Left unset, the split size follows the number of live executors and could differ between the passes.
     if spark.conf.get(_MIN_PARTITIONS, None) is None:
@@ -90,13 +96,16 @@ def read_indexed_lines(spark: SparkSession, location: str | list[str], keep: Col
     )
     lines_so_far = F.sum("_count").over(Window.partitionBy("file_id").orderBy("_start"))
     splits = splits.select("_task", split_key, "_first", "_count", (lines_so_far - F.col("_count")).alias("_earlier"))
+    splits = materialize(splits)
+    split_count, line_count = splits.agg(F.count("*"), F.zeroifnull(F.sum("_count"))).first()
 
     in_split = F.col("_place") - F.col("_first")
     index = F.when((in_split >= 0) & (in_split < F.col("_count")), F.col("_earlier") + in_split).otherwise(
         F.raise_error(F.concat(F.lit("changed while its lines were numbered: "), "file_id"))
     )
-    placed = join_lookup(lines.select("*", split_key), materialize(splits), ["_task", "_split"], "left")
-    return placed.select("file_id", "line_text", index.alias("line_index"))
+    placed = join_lookup(lines.select("*", split_key), splits, ["_task", "_split"], "left", lookup_rows=split_count)
+    tasks = max(spark.sparkContext.defaultParallelism, line_count // _TASK_LINES)
+    return placed.select("file_id", "line_text", index.alias("line_index")).coalesce(tasks)
 
 
 def _read_text(spark: SparkSession, location: str | list[str]) -> DataFrame:

@@ -7,6 +7,9 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+# Spark's readers skip names that start with these.
+_HIDDEN = ("_", ".")
+
 
 class Location:
     """A file or folder. Only names and small notes pass through here; rows are read and written by tasks."""
@@ -37,9 +40,6 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
-    def is_folder(self) -> bool:
-        return self._file_system.isDirectory(self._hadoop_path)
-
     def size(self) -> int:
         """The bytes of everything at and below this path."""
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
@@ -49,7 +49,7 @@ class Location:
         if not self.exists():
             return []
         names = sorted(status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
-        return [self / name for name in names if not name.startswith(("_", "."))]
+        return [self / name for name in names if not name.startswith(_HIDDEN)]
 
     def staging(self) -> Location:
         """An unused path inside this folder that Spark's readers skip."""
@@ -65,6 +65,19 @@ class Location:
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
+    def move_files_to(self, target: Location) -> None:
+        """Move the visible files below this folder to the same places below `target`. Can resume after a crash."""
+        file_system = self._file_system
+        for status in file_system.listStatus(self._hadoop_path):
+            source = status.getPath()
+            name = source.getName()
+            if name.startswith(_HIDDEN):
+                continue
+            if status.isDirectory() and (target / name).exists():
+                (self / name).move_files_to(target / name)
+            elif not file_system.rename(source, target._hadoop_path.suffix(f"/{name}")):
+                raise OSError(f"could not move {self.path}/{name} to {target.path}")
+
     def write_note(self, text: str) -> None:
         """Create a small text file, which must not exist yet."""
         stream = self._file_system.create(self._hadoop_path, False)

@@ -121,9 +121,7 @@ class ParquetTable(Table):
         return self._description().get("partition_columns", [])
 
     def identity(self) -> str:
-        name = self.location().name
-        version = self._VERSION.fullmatch(name)
-        return version[2] if version else name
+        return self._identity_of(self.location())
 
     def files_are_gone(self) -> bool:
         return self.exists() and not self.location().exists()
@@ -155,15 +153,15 @@ class ParquetTable(Table):
     def append_once(self, rows: DataFrame, commit_id: str) -> bool:
         # One rename decides which attempt counts. Its files then move into the table; after a crash the
         # next attempt moves the rest, and the emptied folder stays as the record of the commit.
-        partition_by = self.partition_columns()
-        commits = self.folder / "_commits" / self.identity()
+        partition_by, location = self.partition_columns(), self.location()
+        commits = self.folder / "_commits" / self._identity_of(location)
         decided = commits / checked_id(commit_id)
         is_new = not decided.exists()
         if is_new:
             staging = commits.staging()
             self.conform(rows).write.partitionBy(*partition_by).parquet(staging.path)
             staging.move_to(decided)
-        _move_contents(decided, self.location())
+        decided.move_files_to(location)
         if partition_by:
             self.spark.catalog.recoverPartitions(self.name)
         self.spark.catalog.refreshTable(self.name)
@@ -181,7 +179,7 @@ class ParquetTable(Table):
             check(self.spark.read.schema(rows.schema).parquet(staging.path))
         if old.size() != old_size:
             raise RuntimeError(f"{self.name} was written to during the rewrite; it is left as it is")
-        version = self._next_version(self.identity())
+        version = self._next_version(self._identity_of(old))
         staging.move_to(version)
 
         if not partition_by and not old_partition_by and rows.dtypes == self.read().dtypes:
@@ -215,6 +213,10 @@ class ParquetTable(Table):
     def _description(self) -> dict:
         return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").collect()[0][0])
 
+    def _identity_of(self, location: Location) -> str:
+        version = self._VERSION.fullmatch(location.name)
+        return version[2] if version else location.name
+
     def _versions(self) -> list[Location]:
         return [child for child in self.folder.children() if self._VERSION.fullmatch(child.name)]
 
@@ -223,15 +225,6 @@ class ParquetTable(Table):
         return self.folder / f"v{number + 1:06d}-{identity}"
 
 
-def _move_contents(source: Location, target: Location) -> None:
-    for child in source.children():
-        destination = target / child.name
-        if destination.is_folder():
-            _move_contents(child, destination)
-        else:
-            child.move_to(destination)
-
-
 class IcebergTable(Table):
     """A table in an Iceberg catalog, whose snapshots make appends and rewrites atomic on any store."""
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from drawlake.functions.avro_schema import RecordSchema
 from drawlake.operators.messages import check_messages
-from drawlake.operators.records import to_stored
+from drawlake.operators.records import to_stored, with_bookkeeping
 from drawlake.operators.routing import refuse, routed
 from drawlake.schemas import ENVELOPE_SCHEMA, MESSAGE_SCHEMA, STORED_SCHEMA
 from drawlake.sources.tables import Table
@@ -74,7 +74,7 @@ class TopicLoader:
                 refuse(rejected)
             else:
                 self.dead_letters.append_once(rejected, commit_id)
-            self.table.append_once(to_stored(accepted), commit_id)
+            self.table.append_once(with_bookkeeping(to_stored(accepted)), commit_id)
 
     def _tables(self) -> list[tuple[Table, StructType]]:
         tables = [(self.dead_letters, DEAD_LETTER_SCHEMA), (self.table, self.table_schema)]

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType
 
 from drawlake.operators.messages import storable_messages
+from drawlake.operators.records import with_bookkeeping
 from drawlake.schemas import stored_schema_with
 from drawlake.sources.tables import Table
 from drawlake.sources.topics import Topic
@@ -37,6 +38,6 @@ def load_without_resends(topic: Topic, table: Table, run: StreamRun) -> Streamin
     once = first_sightings(messages.where(in_run)).unionByName(messages.where(~in_run))
 
     def store(batch: Batch) -> None:
-        batch.append_to(table, storable_messages(batch.rows))
+        batch.append_to(table, with_bookkeeping(storable_messages(batch.rows)))
 
     return run.each_batch(once, table, store, "update", large_state=True)

@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from drawlake.session import BROADCAST_ROWS, TASK_ROWS, build_session, temporary_settings
+from drawlake.session import BROADCAST_BYTES, TASK_ROWS, build_session, temporary_settings
 from drawlake.workspace import Workspace
 from tests.extracts import awkward_tables, write_extracts
 
@@ -38,7 +38,7 @@ def work(spark: SparkSession) -> Workspace:
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Make small tables take the paths meant for large ones: no broadcasts, hot keys, many partitions."""
     settings = {
-        BROADCAST_ROWS: "0",
+        BROADCAST_BYTES: "0",
         TASK_ROWS: "4",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
