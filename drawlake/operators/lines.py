@@ -6,7 +6,7 @@ Lines come as `file_id` and `line_text`. Those kept in a table also have a `byte
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,12 +43,17 @@ class UploadFormat:
         return ~(self.is_header() | starts_with_field(line, "", self.delimiter) | is_blank(line))
 
 
-def _read_date_leniently(field: Column) -> Column:
-    return F.coalesce(parse_date(F.trim(field)), parse_iso_date(F.trim(field)))
+def lenient(upload: UploadFormat) -> UploadFormat:
+    """The same format, except that a date may have spaces around it and may also be written as YYYY-MM-DD."""
+
+    def read_date(field: Column) -> Column:
+        return F.coalesce(upload.read_date(F.trim(field)), parse_iso_date(F.trim(field)))
+
+    return replace(upload, read_date=read_date)
 
 
 STANDARD = UploadFormat()
-LENIENT_DATES = UploadFormat(read_date=_read_date_leniently)
+LENIENT_DATES = lenient(STANDARD)
 
 
 def number_lines(lines: DataFrame, upload: UploadFormat = STANDARD) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _OWN_NAME = f"drawlake-{uuid.uuid4().hex}"
+_own_folders: set[str] = set()
 
 
 @cache
@@ -30,18 +31,17 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path that nothing has used yet. All paths of one process lie under one folder."""
-    return f"{_own_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """A path that nothing has used yet, inside a folder that belongs to this process alone."""
+    own_folder = f"{shared_folder(spark)}/{_OWN_NAME}"
+    _own_folders.add(own_folder)
+    return f"{own_folder}/{label}-{uuid.uuid4().hex}"
 
 
 def remove_scratch(spark: SparkSession) -> None:
-    """Delete what this process has written to the shared folder. Results that still read it become unusable."""
-    folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(_own_folder(spark))
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
-
-
-def _own_folder(spark: SparkSession) -> str:
-    return f"{shared_folder(spark)}/{_OWN_NAME}"
+    """Delete the scratch folder that this process made. Results that still read from it become unusable."""
+    while _own_folders:
+        folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(_own_folders.pop())
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

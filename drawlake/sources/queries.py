@@ -80,7 +80,7 @@ def catalog_attach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach a warehouse whose results table the session doesn't list, and read it by its three-part name."""
     work = Workspace(spark)
     table = store_results(work, data_dir)
-    table.drop()
+    spark.sql(f"DROP TABLE {table.name}")
     SessionCatalog(spark, work.catalog.warehouse.path).attach_all()
     return spark.table(table.name)
 

@@ -107,6 +107,7 @@ class ParquetTable(Table):
 
     format = "parquet"
     _DEFINITION = "_definition.sql"
+    _DROPPED = "_dropped"
     _VERSION = re.compile(r"v(\d{6})-(.+)")
 
     def __init__(self, spark: SparkSession, namespace: str, name: str, folder: str):
@@ -130,10 +131,10 @@ class ParquetTable(Table):
         """List the table again if its folder has outlived the catalog. Tells whether it now exists."""
         if self.exists():
             return True
-        versions = self._versions()
-        if versions:
-            self._register(self.name, versions[-1])
-        return bool(versions)
+        latest = self._live_version()
+        if latest is not None:
+            self._register(self.name, latest)
+        return latest is not None
 
     def create_if_absent(self, schema: StructType, partition_by: Sequence[str] = ()) -> None:
         if not self.attach():
@@ -148,6 +149,9 @@ class ParquetTable(Table):
     def drop(self) -> None:
         if self.exists() and self._description()["type"] == "MANAGED" and not self.files_are_gone():
             raise ValueError(f"dropping the managed table {self.name} would delete its files")
+        latest = self._live_version()
+        if latest is not None:
+            (latest / self._DROPPED).write_note("This table was dropped and is not attached again.\n")
         super().drop()
 
     def append_once(self, rows: DataFrame, commit_id: str) -> bool:
@@ -220,6 +224,10 @@ class ParquetTable(Table):
     def _versions(self) -> list[Location]:
         return [child for child in self.folder.children() if self._VERSION.fullmatch(child.name)]
 
+    def _live_version(self) -> Location | None:
+        versions = self._versions()
+        return versions[-1] if versions and not (versions[-1] / self._DROPPED).exists() else None
+
     def _next_version(self, identity: str) -> Location:
         number = max((int(self._VERSION.fullmatch(version.name)[1]) for version in self._versions()), default=0)
         return self.folder / f"v{number + 1:06d}-{identity}"

@@ -47,6 +47,10 @@ class FolderTopic:
     name: str | None = None
     max_batch_bytes: int | None = 256 << 30
 
+    def create_if_absent(self) -> None:
+        """Make the topic readable before anything is published to it."""
+        self._folder.make_folder()
+
     def publish(self, messages: DataFrame, publish_id: str) -> None:
         if not self.is_published(publish_id):
             self.stage(messages, publish_id).move_to(self._folder / publish_id)

@@ -67,14 +67,14 @@ class TopicLoader:
         for table, schema in self._tables():
             table.create_if_absent(schema)
 
-    def store(self, messages: DataFrame, commit_id: str) -> None:
-        """Put each of a bounded set of messages into one of the two tables, once per `commit_id`."""
+    def store(self, messages: DataFrame, commit_id: str) -> bool:
+        """Put each of a bounded set of messages into one of the two tables. False if `commit_id` did before."""
         with routed(check_messages(messages, self.message_schema)) as (accepted, rejected):
             if self.dead_letters is None:
                 refuse(rejected)
             else:
                 self.dead_letters.append_once(rejected, commit_id)
-            self.table.append_once(with_bookkeeping(to_stored(accepted)), commit_id)
+            return self.table.append_once(with_bookkeeping(to_stored(accepted)), commit_id)
 
     def _tables(self) -> list[tuple[Table, StructType]]:
         tables = [(self.dead_letters, DEAD_LETTER_SCHEMA), (self.table, self.table_schema)]

@@ -119,7 +119,7 @@ def stream_deduplicate_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The storable messages without those that their run had sent before."""
     work = Workspace(spark)
     table = work.table("lottery")
-    load_without_resends(message_log(spark, data_dir, DRAW_TOPIC), table, work.run())
+    load_without_resends(message_log(spark, data_dir, DRAW_TOPIC), table, work.table("dead_letters"), work.run())
     return table.read()
 
 

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType
 
-from drawlake.operators.messages import storable_messages
-from drawlake.operators.records import with_bookkeeping
-from drawlake.schemas import stored_schema_with
+from drawlake.schemas import ENVELOPE_SCHEMA, stored_schema_with
 from drawlake.sources.tables import Table
 from drawlake.sources.topics import Topic
+from drawlake.streaming.loader import TopicLoader
 from drawlake.streaming.runs import Batch, StreamRun
 
 
@@ -26,18 +25,21 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     return seen.agg((F.min("_seen") == F.max("_seen")).alias("_is_new")).where("_is_new").drop("_is_new")
 
 
-def load_without_resends(topic: Topic, table: Table, run: StreamRun) -> StreamingQuery:
-    """Append storable messages with their `run_id`, leaving out resends however late they come.
+def load_without_resends(topic: Topic, table: Table, dead_letters: Table | None, run: StreamRun) -> StreamingQuery:
+    """The second job without resends, however late they come. A new `table` also gets each row's `run_id`.
 
     A resend repeats the value of an earlier message of the same run and origin. Messages sent outside
-    a run are all kept. Resends are dropped before decoding, so the state holds only their short keys.
+    a run are all kept. Resends are dropped before decoding, so the state holds only their short keys,
+    and a dead letter has its run, origin and bytes but no offset.
     """
-    table.create_if_absent(stored_schema_with(run_id=LongType()))
+    loader = TopicLoader(topic, table, dead_letters, stored_schema_with(run_id=LongType()))
+    loader.create_tables()
     messages = topic.stream().select("run_id", "origin", "msg_value")
     in_run = F.col("run_id").isNotNull()
     once = first_sightings(messages.where(in_run)).unionByName(messages.where(~in_run))
 
     def store(batch: Batch) -> None:
-        batch.append_to(table, with_bookkeeping(storable_messages(batch.rows)))
+        if not loader.store(batch.rows.to(ENVELOPE_SCHEMA), batch.commit_id):
+            batch.drain()
 
     return run.each_batch(once, table, store, "update", large_state=True)

@@ -34,8 +34,11 @@ class Batch:
     def append_to(self, table: Table, rows: DataFrame) -> None:
         """Append rows computed from this batch, unless an earlier try did."""
         if not table.append_once(rows, self.commit_id):
-            # Stateful operators save their state only when the batch is read.
-            self.rows.write.format("noop").mode("append").save()
+            self.drain()
+
+    def drain(self) -> None:
+        """Read a batch that needs no writing, because stateful operators save their state only when it is read."""
+        self.rows.write.format("noop").mode("append").save()
 
 
 @dataclass(frozen=True)
