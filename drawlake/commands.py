@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from argparse import Namespace
-from functools import partial
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from drawlake.deployment import Deployment
 from drawlake.functions.avro_schema import RecordSchema
-from drawlake.functions.dates import parse_date
-from drawlake.operators.lines import UploadFormat, lenient
+from drawlake.operators.lines import UploadFormat
 from drawlake.operators.messages import decode_messages
 from drawlake.plans import maintenance
 from drawlake.plans.end_to_end import load_files_through_topic
@@ -20,7 +19,7 @@ from drawlake.plans.load_check import list_tables
 from drawlake.plans.publish import publish_files, publish_whole_files
 from drawlake.plans.quarantine import replay_quarantine
 from drawlake.ready_queries import ready_queries
-from drawlake.sources.csv_files import declare_csv_table, read_data_lines
+from drawlake.sources.csv_files import declare_csv_table, read_uploads
 from drawlake.sources.tables import Table
 from drawlake.streaming.archive import archive_messages
 from drawlake.streaming.loader import TopicLoader
@@ -33,7 +32,8 @@ def publish(site: Deployment, options: Namespace) -> DataFrame | None:
     """First job: publish the good lines of CSV files as Avro messages."""
     topic, upload = site.topic(options.topic), _upload_format(options)
     if options.whole_files:
-        return publish_whole_files(read_data_lines(site.spark, options.source, upload), topic, options.id, upload)
+        with read_uploads(site.spark, options.source, upload) as lines:
+            return publish_whole_files(lines, topic, options.id)
     publish_files(site.spark, options.source, topic, options.id, _rejects(site, options, options.quarantine), upload)
     return None
 
@@ -82,7 +82,7 @@ def archive(site: Deployment, options: Namespace) -> None:
 
 def replay(site: Deployment, options: Namespace) -> None:
     """Load the quarantined lines that pass once ISO dates and spaces around dates are let through."""
-    upload = lenient(_upload_format(options))
+    upload = replace(_upload_format(options), lenient_dates=True)
     replay_quarantine(site.table(options.quarantine), site.table(options.table), options.id, upload)
 
 
@@ -132,7 +132,7 @@ def query(site: Deployment, options: Namespace) -> DataFrame:
 
 
 def _upload_format(options: Namespace) -> UploadFormat:
-    return UploadFormat(options.delimiter, options.header_label, partial(parse_date, pattern=options.date_pattern))
+    return UploadFormat(options.delimiter, options.header_label, options.date_pattern)
 
 
 def _rejects(site: Deployment, options: Namespace, name: str) -> Table | None:

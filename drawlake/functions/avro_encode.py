@@ -9,6 +9,9 @@ from drawlake.functions.arrays import has_null_element
 from drawlake.functions.avro_schema import INT, INT_ARRAY, STRING, Field, RecordSchema
 
 _MAX_INT_BYTES = 5
+# From 0 to this number, an int is the one ASCII byte of twice its value.
+_ONE_BYTE_MAX = 63
+_SHORT_ARRAY = 8
 
 
 def missing_field(schema: RecordSchema) -> Column:
@@ -42,13 +45,22 @@ def _string_bytes(text: Column) -> Column:
 
 
 def _int_bytes(number: Column) -> Column:
-    return F.unhex(_int_hex(number))
+    return F.when(number.between(0, _ONE_BYTE_MAX), _one_byte(number)).otherwise(F.unhex(_int_hex(number)))
+
+
+def _one_byte(number: Column) -> Column:
+    return F.char(number * 2).cast("binary")
 
 
 def _array_bytes(numbers: Column) -> Column:
-    end = F.lit(b"\x00")
-    block = F.concat(_int_bytes(F.array_size(numbers)), F.unhex(F.array_join(F.transform(numbers, _int_hex), "")))
-    return F.when(F.array_size(numbers) == 0, end).otherwise(F.concat(block, end))
+    size, end = F.array_size(numbers), F.lit(b"\x00")
+    # A lambda is interpreted element by element, so short arrays of small numbers are spelled out instead.
+    is_short = (size <= _SHORT_ARRAY) & (F.array_min(numbers) >= 0) & (F.array_max(numbers) <= _ONE_BYTE_MAX)
+    spelled_out = F.concat_ws("", *(F.char(F.get(numbers, index) * 2) for index in range(_SHORT_ARRAY)))
+    items = F.when(is_short, spelled_out.cast("binary")).otherwise(
+        F.unhex(F.array_join(F.transform(numbers, _int_hex), ""))
+    )
+    return F.when(size == 0, end).otherwise(F.concat(_int_bytes(size), items, end))
 
 
 def _int_hex(number: Column) -> Column:

@@ -35,6 +35,10 @@ class RecordSchema:
 
     fields: tuple[Field, ...]
 
+    @property
+    def names(self) -> list[str]:
+        return [field.name for field in self.fields]
+
     @classmethod
     def parse(cls, text: str) -> RecordSchema:
         """Read a schema from its JSON text."""

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 def is_blank(line: Column) -> Column:
     """Whether a line is empty or holds only spaces and tabs."""
-    return line.rlike(r"\A[ \t]*+\z")
+    # The comparison spares nearly every line the regular expression.
+    return (line < "!") & line.rlike(r"\A[ \t]*+\z")
 
 
 def starts_with_field(line: Column, value: str, delimiter: str = ",") -> Column:

@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegralType
 
+from drawlake.schemas import NUMBERS_PER_DRAW
+
 ASCII_WHITE_SPACE = " \t\n\v\f\r"
 
 
@@ -33,10 +35,12 @@ def parse_numbers(text: Column) -> Column:
     """The numbers in a space-separated list. Empty, signed, decimal and other tokens vanish.
 
     Equals the three steps above, without the lambda that would take the whole stage out of generated code.
+    The usual six numbers of two digits are cut out by position, at less than half the cost of splitting.
     """
-    is_clean = text.rlike(r"\A[0-9]++(?: [0-9]++)*+\z")
+    is_usual = text.rlike(rf"\A\d\d(?: \d\d){{{NUMBERS_PER_DRAW - 1}}}\z")
+    by_position = F.array(*(text.substr(3 * index + 1, 2).cast("int") for index in range(NUMBERS_PER_DRAW)))
     digits_between_spaces = F.regexp_extract_all(_stripped(text), F.lit("(?<![^ ])[0-9]++(?![^ ])"), 0)
-    return to_ints(F.when(is_clean, F.split(text, " ")).otherwise(digits_between_spaces))
+    return F.when(is_usual, by_position).otherwise(to_ints(digits_between_spaces))
 
 
 def parse_as(text: Column, data_type: DataType) -> Column:

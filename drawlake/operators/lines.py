@@ -5,33 +5,40 @@ Lines come as `file_id` and `line_text`. Those kept in a table also have a `byte
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+from contextlib import AbstractContextManager
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, ShortType
+from pyspark.sql.types import IntegerType
 
 from drawlake.functions.arrays import has_null_element, narrow
-from drawlake.functions.dates import parse_date, parse_iso_date
+from drawlake.functions.dates import UPLOAD_DATE, format_iso_date, parse_date, parse_iso_date
 from drawlake.functions.fields import field_at, is_blank, split_fields, starts_with_field
 from drawlake.functions.tokens import parse_as, parse_numbers
 from drawlake.operators.columns import evaluate_once
 from drawlake.operators.records import to_stored, unstorable_reason
+from drawlake.operators.routing import cached
 from drawlake.operators.scans import count_before, scan_blocks
-from drawlake.schemas import FIRST_LINE_NUMBER, HEADER_LABELS
+from drawlake.schemas import CSV_SCHEMA, FIRST_LINE_NUMBER, HEADER_LABELS
 
 # Files are numbered in blocks of 1 MiB, so no task holds more than a million lines of one block.
 _BLOCK_BITS = 20
 
+# What each column of the declared CSV schema is called while it is still text.
+_FIELD_OF = {"draw_date": "date_field", "winning_numbers": "numbers_field", "multiplier": "multiplier_field"}
+
+REJECTED_LINE_COLUMNS = ("file_id", "source_line_number", "reason", "line_text")
+
 
 @dataclass(frozen=True)
 class UploadFormat:
-    """How an upload is written. `read_date` turns the first field into a day, or null."""
+    """How an upload is written. With `lenient_dates`, a date may also have spaces around it or be YYYY-MM-DD."""
 
     delimiter: str = ","
     header_label: str = HEADER_LABELS[0]
-    read_date: Callable[[Column], Column] = parse_date
+    date_pattern: str = UPLOAD_DATE
+    lenient_dates: bool = False
 
     def is_header(self) -> Column:
         """Headers are known by their first field, wherever they stand."""
@@ -42,18 +49,20 @@ class UploadFormat:
         line = F.col("line_text")
         return ~(self.is_header() | starts_with_field(line, "", self.delimiter) | is_blank(line))
 
+    def read_date(self, field: Column) -> Column:
+        """The day that a first field names, or null."""
+        if self.lenient_dates:
+            return F.coalesce(parse_date(F.trim(field), self.date_pattern), parse_iso_date(F.trim(field)))
+        return parse_date(field, self.date_pattern)
 
-def lenient(upload: UploadFormat) -> UploadFormat:
-    """The same format, except that a date may have spaces around it and may also be written as YYYY-MM-DD."""
-
-    def read_date(field: Column) -> Column:
-        return F.coalesce(upload.read_date(F.trim(field)), parse_iso_date(F.trim(field)))
 
-    return replace(upload, read_date=read_date)
+STANDARD = UploadFormat()
+LENIENT_DATES = UploadFormat(lenient_dates=True)
 
 
-STANDARD = UploadFormat()
-LENIENT_DATES = lenient(STANDARD)
+def line_number(earlier_data_lines: Column) -> Column:
+    """A data line's `source_line_number`. A file with more lines than a message can number fails the job."""
+    return narrow(earlier_data_lines + FIRST_LINE_NUMBER, IntegerType(), "source_line_number")
 
 
 def number_lines(lines: DataFrame, upload: UploadFormat = STANDARD) -> DataFrame:
@@ -70,10 +79,9 @@ def number_lines(lines: DataFrame, upload: UploadFormat = STANDARD) -> DataFrame
         _lines=count_before(),
         _data_lines=count_before(F.col("_is_data")),
     )
-    number = narrow(F.col("_data_lines") + FIRST_LINE_NUMBER, IntegerType(), "source_line_number")
     return counted.select(
         *lines.columns,
-        F.when(F.col("_is_data"), number).alias("source_line_number"),
+        F.when(F.col("_is_data"), line_number(F.col("_data_lines"))).alias("source_line_number"),
         (F.col("_lines") + 1).alias("physical_line"),
     )
 
@@ -84,10 +92,10 @@ def numbered_data_lines(lines: DataFrame, upload: UploadFormat = STANDARD) -> Da
 
 
 def with_fields(lines: DataFrame, upload: UploadFormat = STANDARD) -> DataFrame:
-    """Add the first three fields as text: `date_field`, `numbers_field` and `multiplier_field`."""
+    """Add the columns of `CSV_SCHEMA` as text: `date_field`, `numbers_field` and `multiplier_field`."""
     split = evaluate_once(lines, _fields=split_fields(F.col("line_text"), upload.delimiter))
-    names = ("date_field", "numbers_field", "multiplier_field")
-    return split.select(*lines.columns, *(field_at(F.col("_fields"), i).alias(name) for i, name in enumerate(names)))
+    texts = (field_at(F.col("_fields"), index).alias(_FIELD_OF[name]) for index, name in enumerate(CSV_SCHEMA.names))
+    return split.select(*lines.columns, *texts)
 
 
 def parse_lines(lines: DataFrame, upload: UploadFormat = STANDARD) -> DataFrame:
@@ -109,8 +117,8 @@ def parse_lines(lines: DataFrame, upload: UploadFormat = STANDARD) -> DataFrame:
     )
     return parsed.withColumns(
         {
-            "draw_date": F.col("draw_day").cast("string"),
-            "multiplier": parse_as(F.col("multiplier_field"), ShortType()).cast("int"),
+            "draw_date": format_iso_date(F.col("draw_day")),
+            "multiplier": parse_as(F.col("multiplier_field"), CSV_SCHEMA["multiplier"].dataType).cast("int"),
             "bad_reason": bad_reason,
             "reason": F.coalesce(bad_reason, unstorable_reason(numbers)),
         }
@@ -125,3 +133,22 @@ def parsed_data_lines(lines: DataFrame, upload: UploadFormat = STANDARD) -> Data
 def storable_lines(lines: DataFrame, upload: UploadFormat = STANDARD) -> DataFrame:
     """The lines that give a stored row, with that row's columns. Headers and blank lines never do."""
     return to_stored(parse_lines(lines, upload).where(F.col("reason").isNull()))
+
+
+def check_lines(lines: DataFrame, upload: UploadFormat = STANDARD) -> DataFrame:
+    """`parse_lines`, cut down to what a load needs: the record and the verdicts. Only rejects keep their text."""
+    own = [name for name in lines.columns if name != "line_text"]
+    rejected_text = F.when(F.col("reason").isNotNull(), F.col("line_text")).alias("line_text")
+    return parse_lines(lines, upload).select(*own, *CSV_SCHEMA.names, "bad_reason", "reason", rejected_text)
+
+
+def checked_data_lines(lines: DataFrame, upload: UploadFormat = STANDARD) -> AbstractContextManager[DataFrame]:
+    """The data lines of a table, numbered and checked, for the length of a block that may read them often."""
+    numbered = numbered_data_lines(lines, upload).select("file_id", "source_line_number", "line_text")
+    return cached(check_lines(numbered, upload))
+
+
+def split_lines(checked: DataFrame, verdict: str) -> tuple[DataFrame, DataFrame]:
+    """The checked lines that pass a verdict, and the others in the columns of a quarantine."""
+    passes = F.col(verdict).isNull()
+    return checked.where(passes), checked.where(~passes).select(*REJECTED_LINE_COLUMNS)

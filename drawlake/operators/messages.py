@@ -38,6 +38,16 @@ def encode_records(
     )
 
 
+def to_messages(
+    records: DataFrame, origin: str, schema: RecordSchema = MESSAGE_SCHEMA, key_columns: Sequence[str] = ()
+) -> DataFrame:
+    """What a topic takes: `msg_key`, `msg_value` and the column `origin`. An incomplete record fails the job."""
+    incomplete = F.raise_error(F.concat(F.lit("a message lacks its "), "missing_field"))
+    return encode_records(records, schema, key_columns).select(
+        "msg_key", F.coalesce("msg_value", incomplete).alias("msg_value"), F.col(origin).alias("origin")
+    )
+
+
 def message_key(columns: Sequence[str]) -> Column:
     """The columns' text joined by colons, as UTF-8. Null without columns, or if one of them is null."""
     if not columns:

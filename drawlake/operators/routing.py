@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -24,10 +24,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def routed(checked: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The rows without a `reason` and those with one, computed once for both."""
-    with cached(checked) as rows:
-        yield rows.where(F.col("reason").isNull()).drop("reason"), rows.where(F.col("reason").isNotNull())
+def routed(
+    checked: DataFrame, accepted: Sequence[str], rejected: Sequence[str]
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The `accepted` columns of the rows without a `reason`, and the `rejected` ones of the others with it.
+
+    Both come from one computation. What only rejects need, such as their raw bytes, is kept for them alone.
+    """
+    is_rejected = F.col("reason").isNotNull()
+    evidence = (F.when(is_rejected, F.col(name)).alias(name) for name in rejected if name not in accepted)
+    with cached(checked.select(*accepted, *evidence, "reason")) as rows:
+        yield rows.where(~is_rejected).select(*accepted), rows.where(is_rejected).select(*rejected, "reason")
 
 
 def refuse(rejected: DataFrame) -> None:

@@ -8,32 +8,19 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from drawlake.functions.fields import is_blank
-from drawlake.operators.lines import STANDARD, UploadFormat, parse_lines
+from drawlake.operators.lines import STANDARD, UploadFormat, parse_lines, split_lines
 from drawlake.operators.records import to_stored, with_bookkeeping
-from drawlake.operators.routing import routed
 from drawlake.plans.quarantine import set_aside
-from drawlake.schemas import STORED_SCHEMA
+from drawlake.schemas import CSV_SCHEMA, STORED_SCHEMA
 from drawlake.sources.tables import Table
 
-_PLACE = ("file_id", "source_line_number")
-_RECORD = ("draw_date", "winning_numbers", "multiplier")
-REJECTED_LINE_COLUMNS = (*_PLACE, "reason", "line_text")
 
-
-def checked_lines(lines: DataFrame, verdict: str, upload: UploadFormat = STANDARD) -> DataFrame:
-    """Each numbered line's record, with one verdict of `parse_lines` as `reason`. Only rejects keep their text."""
-    rejected_text = F.when(F.col(verdict).isNotNull(), F.col("line_text")).alias("line_text")
-    return parse_lines(lines, upload).select(*_PLACE, *_RECORD, F.col(verdict).alias("reason"), rejected_text)
-
-
-def store_records(
-    lines: DataFrame, records: Table, quarantine: Table | None, load_id: str, upload: UploadFormat = STANDARD
-) -> None:
-    """Write the typed record of every good numbered line, its numbers as an array, and set the others aside."""
-    with routed(checked_lines(lines, "bad_reason", upload)) as (good, rejected):
-        set_aside(rejected.select(*REJECTED_LINE_COLUMNS), quarantine, load_id)
-        records.create_if_absent(good.select(*_PLACE, *_RECORD).schema)
-        records.append_once(good, load_id)
+def store_records(lines: DataFrame, records: Table, quarantine: Table | None, load_id: str) -> None:
+    """Write the typed record of every good checked line, its numbers as an array, and set the others aside."""
+    good, rejected = split_lines(lines, "bad_reason")
+    set_aside(rejected, quarantine, load_id)
+    records.create_if_absent(good.select("file_id", "source_line_number", *CSV_SCHEMA.names).schema)
+    records.append_once(good, load_id)
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from drawlake.functions.dates import format_upload_date
 from drawlake.operators.draws import dated_rows
 from drawlake.schemas import HEADER_LABELS, NUMBER_COLUMNS, RESULT_COLUMNS
-from drawlake.sources.csv_files import read_indexed_lines
+from drawlake.sources.file_lines import read_indexed_lines
 from drawlake.sources.text_files import write_text_files
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,18 +13,18 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType
 
 from drawlake.operators.joins import join_lookup
-from drawlake.operators.lines import STANDARD, UploadFormat, numbered_data_lines
+from drawlake.operators.lines import STANDARD, UploadFormat, checked_data_lines, split_lines
 from drawlake.operators.records import to_stored, with_bookkeeping
 from drawlake.operators.routing import cached
-from drawlake.plans.direct_load import REJECTED_LINE_COLUMNS, checked_lines
 from drawlake.plans.quarantine import set_aside
 from drawlake.schemas import schema_of, stored_schema_with
-from drawlake.sources.csv_files import read_data_lines
+from drawlake.sources.csv_files import read_uploads
 from drawlake.sources.tables import Table
 from drawlake.streaming.runs import Batch, StreamRun
 
-# Gives the numbered data lines of some listed files.
-LineReader = Callable[[DataFrame], DataFrame]
+# Opens a block with the numbered and checked data lines of some listed files.
+CheckedLines = AbstractContextManager[DataFrame]
+LineReader = Callable[[DataFrame], CheckedLines]
 
 
 @dataclass(frozen=True)
@@ -50,18 +51,18 @@ class UploadLoader:
             .select(F.col("_metadata.file_path").alias("file_id"), F.col("path").alias("object_path"))
         )
 
-        def read_lines(files: DataFrame) -> DataFrame:
+        def read_lines(files: DataFrame) -> CheckedLines:
             paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.object_path) for row in files.collect()]
-            return read_data_lines(spark, paths, self.upload)
+            return read_uploads(spark, paths, self.upload)
 
         return self.start(arrivals, read_lines, run)
 
     def follow_listing(self, listing: DataFrame, lines: DataFrame, run: StreamRun) -> StreamingQuery:
         """Load the files that a stream of `file_id` and `object_path` announces, from a table of their lines."""
 
-        def read_lines(files: DataFrame) -> DataFrame:
+        def read_lines(files: DataFrame) -> CheckedLines:
             wanted = join_lookup(lines, files.select("file_id"), ["file_id"], "left_semi")
-            return numbered_data_lines(wanted, self.upload)
+            return checked_data_lines(wanted, self.upload)
 
         return self.start(listing.select("file_id", "object_path"), read_lines, run)
 
@@ -82,9 +83,10 @@ class UploadLoader:
                 return
             load_no = max(batch.number, loaded.agg(F.max("load_no")).first()[0] or 0) + 1
             is_stored = F.col("reason").isNull()
-            with cached(checked_lines(read_lines(files), "reason", self.upload)) as lines:
-                set_aside(lines.where(~is_stored).select(*REJECTED_LINE_COLUMNS), self.quarantine, batch.commit_id)
-                self.table.append_once(with_bookkeeping(to_stored(lines.where(is_stored))), batch.commit_id)
+            with read_lines(files) as lines:
+                storable, rejected = split_lines(lines, "reason")
+                set_aside(rejected, self.quarantine, batch.commit_id)
+                self.table.append_once(with_bookkeeping(to_stored(storable)), batch.commit_id)
                 counts = lines.groupBy("file_id").agg(
                     F.count_if(is_stored).alias("rows_stored"), F.count_if(~is_stored).alias("lines_rejected")
                 )

@@ -8,15 +8,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from drawlake.functions.avro_encode import missing_field
 from drawlake.functions.avro_schema import RecordSchema
 from drawlake.operators.joins import join_lookup
-from drawlake.operators.lines import STANDARD, UploadFormat, parse_lines
-from drawlake.operators.messages import encode_records
-from drawlake.operators.routing import routed
+from drawlake.operators.lines import STANDARD, UploadFormat, split_lines
+from drawlake.operators.messages import to_messages
 from drawlake.plans.quarantine import set_aside
 from drawlake.schemas import MESSAGE_SCHEMA
 from drawlake.scratch import materialize
-from drawlake.sources.csv_files import read_data_lines
+from drawlake.sources.csv_files import read_uploads
 from drawlake.sources.tables import Table
 from drawlake.sources.topics import Topic
 
@@ -39,14 +39,18 @@ def publish_files(
     if topic.is_published(publish_id):
         log.info("publish %s has finished before", publish_id)
         return
-    publish_lines(read_data_lines(spark, source, upload), topic, publish_id, quarantine, upload)
+    with read_uploads(spark, source, upload) as lines:
+        publish_lines(lines, topic, publish_id, quarantine)
 
 
-def publish_lines(
-    lines: DataFrame, topic: Topic, publish_id: str, quarantine: Table | None, upload: UploadFormat = STANDARD
-) -> None:
-    """Like `publish_files`, for data lines that are numbered already."""
-    _publish_checked(_encode_lines(lines, upload), "file_id", topic, publish_id, quarantine)
+def publish_lines(lines: DataFrame, topic: Topic, publish_id: str, quarantine: Table | None) -> None:
+    """Like `publish_files`, for data lines that are numbered and checked already."""
+    if topic.is_published(publish_id):
+        return
+    good, rejected = split_lines(lines, "bad_reason")
+    # The topic commits last, so a finished publish always has its quarantine.
+    set_aside(rejected, quarantine, publish_id)
+    topic.publish(to_messages(good, "file_id"), publish_id)
 
 
 def publish_records(
@@ -59,25 +63,28 @@ def publish_records(
     schema: RecordSchema = MESSAGE_SCHEMA,
 ) -> None:
     """Publish typed records, keyed by `key_columns` if any. The column `origin` travels beside each value."""
-    reason = F.concat("missing_field", F.lit(":null"))
-    checked = encode_records(records, schema, key_columns).withColumn("reason", reason).drop("missing_field")
-    _publish_checked(checked, origin, topic, publish_id, quarantine)
+    if topic.is_published(publish_id):
+        return
+    missing = missing_field(schema)
+    messages = to_messages(records.where(missing.isNull()), origin, schema, key_columns)
+    rejected = records.where(missing.isNotNull()).withColumn("reason", F.concat(missing, F.lit(":null")))
+    set_aside(rejected, quarantine, publish_id)
+    topic.publish(messages, publish_id)
 
 
-def publish_whole_files(lines: DataFrame, topic: Topic, publish_id: str, upload: UploadFormat = STANDARD) -> DataFrame:
-    """Publish only the files whose data lines are all good. `lines` without a number aren't data lines.
+def publish_whole_files(lines: DataFrame, topic: Topic, publish_id: str) -> DataFrame:
+    """Publish only the files whose data lines are all good. Checked `lines` without a number aren't data lines.
 
     Returns a row per file: its `status`, its `data_lines`, the `messages` that readers now see from it
     and its `first_bad_line`.
     """
-    checked = materialize(_encode_lines(lines, upload).drop("line_text"))
     number = F.col("source_line_number")
-    first_bad_line = F.min(F.when(F.col("reason").isNotNull(), number)).alias("first_bad_line")
-    verdicts = materialize(checked.groupBy("file_id").agg(F.count(number).alias("data_lines"), first_bad_line))
+    first_bad_line = F.min(F.when(F.col("bad_reason").isNotNull(), number)).alias("first_bad_line")
+    verdicts = materialize(lines.groupBy("file_id").agg(F.count(number).alias("data_lines"), first_bad_line))
     has_failed = F.col("first_bad_line").isNotNull()
     failed = verdicts.where(has_failed).select("file_id")
-    passing = join_lookup(checked.where(number.isNotNull()), failed, ["file_id"], "left_anti")
-    topic.publish(passing.withColumn("origin", F.col("file_id")), publish_id)
+    passing = join_lookup(lines.where(number.isNotNull()), failed, ["file_id"], "left_anti")
+    topic.publish(to_messages(passing, "file_id"), publish_id)
 
     visible = topic.read().where(F.col("publish_id") == publish_id).groupBy("origin").count()
     return verdicts.join(visible, F.col("file_id").cast("string") == F.col("origin"), "left").select(
@@ -87,25 +94,3 @@ def publish_whole_files(lines: DataFrame, topic: Topic, publish_id: str, upload:
         F.zeroifnull("count").alias("messages"),
         "first_bad_line",
     )
-
-
-def _encode_lines(lines: DataFrame, upload: UploadFormat) -> DataFrame:
-    """Each line's message, or else its text and the reason why it has none."""
-    reason = F.coalesce("bad_reason", F.concat("missing_field", F.lit(":null")))
-    return encode_records(parse_lines(lines, upload)).select(
-        "file_id",
-        "source_line_number",
-        reason.alias("reason"),
-        F.when(reason.isNotNull(), F.col("line_text")).alias("line_text"),
-        "msg_key",
-        "msg_value",
-    )
-
-
-def _publish_checked(checked: DataFrame, origin: str, topic: Topic, publish_id: str, quarantine: Table | None) -> None:
-    if topic.is_published(publish_id):
-        return
-    # The topic commits last, so a finished publish always has its quarantine.
-    with routed(checked) as (accepted, rejected):
-        set_aside(rejected.drop("msg_key", "msg_value"), quarantine, publish_id)
-        topic.publish(accepted.withColumn("origin", F.col(origin)), publish_id)

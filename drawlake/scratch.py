@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import re
+import secrets
 import tempfile
-import uuid
 from functools import cache
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-_OWN_NAME = f"drawlake-{uuid.uuid4().hex}"
+_OWN_NAME = f"drawlake-{secrets.token_hex(8)}"
 _own_folders: set[str] = set()
+_serial_numbers = count(1)
 
 
 @cache
@@ -34,7 +36,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path that nothing has used yet, inside a folder that belongs to this process alone."""
     own_folder = f"{shared_folder(spark)}/{_OWN_NAME}"
     _own_folders.add(own_folder)
-    return f"{own_folder}/{label}-{uuid.uuid4().hex}"
+    return f"{own_folder}/{label}-{next(_serial_numbers)}"
 
 
 def remove_scratch(spark: SparkSession) -> None:

@@ -2,24 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructType
+from pyspark.sql.types import StringType, StructType
 
-from drawlake.functions.arrays import narrow
 from drawlake.functions.fields import field_at, is_blank, split_fields
 from drawlake.functions.tokens import parse_as
-from drawlake.operators.joins import join_lookup
-from drawlake.operators.lines import STANDARD, UploadFormat
-from drawlake.schemas import CSV_SCHEMA, FIRST_LINE_NUMBER, HEADER_LABELS, schema_of
-from drawlake.scratch import materialize
-
-_MIN_PARTITIONS = "spark.sql.files.minPartitionNum"
-# Spark gives a task at most 32 files. Tasks of small files are merged up to this many lines, to write fewer files.
-_TASK_LINES = 1_000_000
+from drawlake.operators.lines import STANDARD, UploadFormat, check_lines, line_number
+from drawlake.schemas import CSV_SCHEMA, HEADER_LABELS, schema_of
+from drawlake.sources.file_lines import indexed, read_lines, read_marked_lines
+
 # The CSV parser allocates its buffer anew for every file, by default a million characters.
 _BUFFER_CHARACTERS = 16_384
 
@@ -42,7 +39,7 @@ def scan_csv_tolerant(
     spark: SparkSession, location: str, schema: StructType = CSV_SCHEMA, delimiter: str = ","
 ) -> DataFrame:
     """Like `scan_csv`, and `corrupt_line` keeps any line with an unparsable, missing or extra field."""
-    lines = _read_text(spark, location).where(~is_blank(F.col("line_text")))
+    lines = read_lines(spark, location).where(~is_blank(F.col("line_text")))
     split = lines.withColumn("_fields", split_fields(F.col("line_text"), delimiter))
     texts = [field_at(F.col("_fields"), index) for index in range(len(schema))]
     values = [parse_as(text, field.dataType) for text, field in zip(texts, schema)]
@@ -67,51 +64,14 @@ def without_headers(rows: DataFrame, column: str = "draw_date", label: str = HEA
     return rows.where(F.col(column) != label)
 
 
-def read_data_lines(spark: SparkSession, location: str | list[str], upload: UploadFormat = STANDARD) -> DataFrame:
-    """The data lines of files as `file_id`, `line_text` and `source_line_number`."""
-    number = narrow(F.col("line_index") + FIRST_LINE_NUMBER, IntegerType(), "source_line_number")
-    lines = read_indexed_lines(spark, location, upload.is_data())
-    return lines.select("file_id", "line_text", number.alias("source_line_number"))
-
-
-def read_indexed_lines(spark: SparkSession, location: str | list[str], keep: Column | None = None) -> DataFrame:
-    """The lines that meet `keep`, with `line_index` counting them from 0 in each file.
+@contextmanager
+def read_uploads(
+    spark: SparkSession, location: str | list[str], upload: UploadFormat = STANDARD
+) -> Iterator[DataFrame]:
+    """The data lines of files, numbered and checked, for the length of a block that may read them often.
 
-    A large file stays parallel, and no line is shuffled while the splits are few enough to broadcast.
-    A first pass counts the lines of every split; the second adds the count of the earlier splits to a
-    line's place in its own. Files must not change in between, and the job fails rather than misnumber
-    a split that the first pass didn't see.
+    Unlike Spark's CSV reader, this keeps the exact text of a line whose fields parse but make no sense.
     """
-    # Left unset, the split size follows the number of live executors and could differ between the passes.
-    if spark.conf.get(_MIN_PARTITIONS, None) is None:
-        spark.conf.set(_MIN_PARTITIONS, spark.sparkContext.defaultParallelism)
-
-    lines = _read_text(spark, location)
-    lines = (lines if keep is None else lines.where(keep)).withColumns(
-        {"_task": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    )
-    split_key = F.xxhash64("file_id", "_start", "_length").alias("_split")
-    splits = lines.groupBy("file_id", "_start", "_length", "_task").agg(
-        F.min("_place").alias("_first"), F.count("*").alias("_count")
-    )
-    lines_so_far = F.sum("_count").over(Window.partitionBy("file_id").orderBy("_start"))
-    splits = splits.select("_task", split_key, "_first", "_count", (lines_so_far - F.col("_count")).alias("_earlier"))
-    splits = materialize(splits)
-    split_count, line_count = splits.agg(F.count("*"), F.zeroifnull(F.sum("_count"))).first()
-
-    in_split = F.col("_place") - F.col("_first")
-    index = F.when((in_split >= 0) & (in_split < F.col("_count")), F.col("_earlier") + in_split).otherwise(
-        F.raise_error(F.concat(F.lit("changed while its lines were numbered: "), "file_id"))
-    )
-    placed = join_lookup(lines.select("*", split_key), splits, ["_task", "_split"], "left", lookup_rows=split_count)
-    tasks = max(spark.sparkContext.defaultParallelism, line_count // _TASK_LINES)
-    return placed.select("file_id", "line_text", index.alias("line_index")).coalesce(tasks)
-
-
-def _read_text(spark: SparkSession, location: str | list[str]) -> DataFrame:
-    return spark.read.text(location, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_block_start").alias("_start"),
-        F.col("_metadata.file_block_length").alias("_length"),
-        F.col("value").alias("line_text"),
-    )
+    data_lines = read_marked_lines(spark, location, upload.is_data())
+    with indexed(check_lines(data_lines, upload)) as lines:
+        yield lines.withColumn("source_line_number", line_number(F.col("line_index"))).drop("line_index")

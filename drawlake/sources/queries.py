@@ -24,7 +24,7 @@ def topic_read_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = RecordSchema.from_file(MESSAGE_SCHEMA_FILE)
     decoded = decode_messages(message_log(spark, data_dir, DRAW_TOPIC).read(), schema)
     shown = decoded.withColumn("winning_numbers", show_numbers(F.col("winning_numbers")))
-    return shown.select("partition_no", "msg_offset", "status", *(field.name for field in schema.fields))
+    return shown.select("partition_no", "msg_offset", "status", *schema.names)
 
 
 def _publish_and_read(spark: SparkSession, data_dir: str, name: str, key_columns: Sequence[str]) -> DataFrame:

@@ -64,6 +64,10 @@ class Table(ABC):
         """Remove the catalog entry, if there is one. The files stay."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
 
+    def create_view_if_absent(self, suffix: str, query: str) -> None:
+        """Name a query on this table as a view beside it."""
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.sibling_name(suffix)} AS {query}")
+
     def _definition(self, schema: StructType, partition_by: Sequence[str]) -> str:
         columns = StructType([StructField(field.name, field.dataType) for field in schema]).toNullable().toDDL()
         partitions = f" PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
@@ -108,6 +112,7 @@ class ParquetTable(Table):
     format = "parquet"
     _DEFINITION = "_definition.sql"
     _DROPPED = "_dropped"
+    _VIEWS = "_views"
     _VERSION = re.compile(r"v(\d{6})-(.+)")
 
     def __init__(self, spark: SparkSession, namespace: str, name: str, folder: str):
@@ -128,13 +133,22 @@ class ParquetTable(Table):
         return self.exists() and not self.location().exists()
 
     def attach(self) -> bool:
-        """List the table again if its folder has outlived the catalog. Tells whether it now exists."""
+        """List the table and its views again if its folder has outlived the catalog. Tells whether it now exists."""
         if self.exists():
             return True
         latest = self._live_version()
-        if latest is not None:
-            self._register(self.name, latest)
-        return latest is not None
+        if latest is None:
+            return False
+        self._register(self.name, latest)
+        for note in (self.folder / self._VIEWS / self._identity_of(latest)).children():
+            super().create_view_if_absent(note.name.removeprefix("view"), note.read_note())
+        return True
+
+    def create_view_if_absent(self, suffix: str, query: str) -> None:
+        super().create_view_if_absent(suffix, query)
+        note = self.folder / self._VIEWS / self.identity() / f"view{suffix}"
+        if not note.exists():
+            note.write_note(query)
 
     def create_if_absent(self, schema: StructType, partition_by: Sequence[str] = ()) -> None:
         if not self.attach():

@@ -69,7 +69,9 @@ class TopicLoader:
 
     def store(self, messages: DataFrame, commit_id: str) -> bool:
         """Put each of a bounded set of messages into one of the two tables. False if `commit_id` did before."""
-        with routed(check_messages(messages, self.message_schema)) as (accepted, rejected):
+        envelope, wanted = ENVELOPE_SCHEMA.names, self.table.read().columns
+        kept = [*(name for name in envelope if name in wanted), *self.message_schema.names]
+        with routed(check_messages(messages, self.message_schema), kept, envelope) as (accepted, rejected):
             if self.dead_letters is None:
                 refuse(rejected)
             else:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from drawlake.session import temporary_settings
+from drawlake.session import preferred_settings
 from drawlake.sources.tables import Table
 
 _QUERY_ID = "sql.streaming.queryId"
@@ -70,8 +70,7 @@ class StreamRun:
                 raise RuntimeError("the stream's id is unknown; PySpark's pinned thread mode must be on")
             handle(Batch(rows, number, f"{query_id}-{number}"))
 
-        wanted = _LARGE_STATE if large_state else {}
-        with temporary_settings(spark, {key: spark.conf.get(key, value) for key, value in wanted.items()}):
+        with preferred_settings(spark, _LARGE_STATE if large_state else {}):
             writer = self.configure(stream.writeStream.outputMode(output_mode), table)
             query = writer.foreachBatch(on_batch).start()
         return self.finish(query)

@@ -14,6 +14,8 @@ from drawlake.sources.names import quoted
 from drawlake.sources.tables import ParquetTable, Table
 from drawlake.streaming.runs import Batch, StreamRun
 
+_CURRENT = "_current"
+
 
 def append_stream(stream: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
     """Append to a table that may hold rows already and have other writers."""
@@ -60,17 +62,13 @@ class KeyedTable:
     deleted_if: str | None = None
     compact_every: int = 100
 
-    @property
-    def view_name(self) -> str:
-        return self.table.sibling_name("_current")
-
     def create_if_absent(self, schema: StructType) -> None:
         self.table.create_if_absent(schema)
         current = self._merged_sql()
         if self.deleted_if is not None:
             flag = quoted(self.deleted_if)
             current = f"SELECT * EXCEPT ({flag}) FROM ({current}) WHERE NOT {flag}"
-        self.table.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.view_name} AS {current}")
+        self.table.create_view_if_absent(_CURRENT, current)
 
     def apply(self, changes: DataFrame, batch: Batch) -> None:
         """Take in one batch's changes. A replayed batch changes nothing."""
@@ -82,7 +80,7 @@ class KeyedTable:
         self.table.replace(self.table.spark.sql(self._merged_sql()))
 
     def read(self) -> DataFrame:
-        return self.table.spark.table(self.view_name)
+        return self.table.spark.table(self.table.sibling_name(_CURRENT))
 
     def _merged_sql(self) -> str:
         rank = ", ".join(map(quoted, self.newest_by))

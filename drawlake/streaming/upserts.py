@@ -10,7 +10,7 @@ from drawlake.operators.messages import check_messages
 from drawlake.operators.records import to_stored
 from drawlake.operators.routing import routed
 from drawlake.operators.selection import top_row
-from drawlake.schemas import stored_schema_with
+from drawlake.schemas import ENVELOPE_SCHEMA, MESSAGE_SCHEMA, stored_schema_with
 from drawlake.sources.tables import Table
 from drawlake.sources.topics import Topic
 from drawlake.streaming.loader import DEAD_LETTER_SCHEMA
@@ -36,11 +36,12 @@ def upsert_by_key(topic: Topic, current: KeyedTable, dead_letters: Table, run: S
     dead_letters.create_if_absent(DEAD_LETTER_SCHEMA)
     withdrawn = F.col("msg_value").isNull()
     reason = F.when(F.col("msg_key").isNull(), "null_key").when(~withdrawn, F.col("reason"))
+    kept = ["msg_key", *current.newest_by, "withdrawn", *MESSAGE_SCHEMA.names]
 
     def take(batch: Batch) -> None:
-        with routed(check_messages(batch.rows).withColumn("reason", reason)) as (accepted, rejected):
+        checked = check_messages(batch.rows).withColumns({"reason": reason, "withdrawn": withdrawn})
+        with routed(checked, kept, ENVELOPE_SCHEMA.names) as (accepted, rejected):
             dead_letters.append_once(rejected, batch.commit_id)
-            changes = to_stored(accepted).withColumn("withdrawn", withdrawn).select(*KEYED_SCHEMA.names)
-            current.apply(top_row(changes, current.keys, current.newest_by), batch)
+            current.apply(top_row(to_stored(accepted), current.keys, current.newest_by), batch)
 
     return run.each_batch(topic.stream(), current.table, take)
