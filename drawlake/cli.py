@@ -66,6 +66,7 @@ _OPTIONS = {
     "--since": {"type": datetime.fromisoformat, "help": "start at this ISO time, UTC unless it names an offset"},
     "--schema": {"default": MESSAGE_SCHEMA_FILE, "help": "an Avro schema file"},
     "--csv": {**_PAIRS, "help": "name the CSV files at a location as a table"},
+    "--namespace": {"default": "*", "help": "the namespaces to list, with * as a wildcard"},
     "--rows": {"type": int, "default": 20, "help": "how many rows to show"},
     "--output": {"help": "write the whole result to this new Parquet folder instead"},
 }
@@ -115,7 +116,7 @@ def build_parser() -> ArgumentParser:
     add(commands.export, "folder", "--table")
     add(commands.drop).add_argument("name", help="the table")
     add(commands.peek, "--topic", "--since", "--schema", *_RESULT)
-    add(commands.check, *_RESULT)
+    add(commands.check, "--namespace", *_RESULT)
     add(commands.sql, "statement", "--csv", *_RESULT)
 
     queries = ready_queries()

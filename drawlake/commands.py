@@ -97,7 +97,7 @@ def compact(site: Deployment, options: Namespace) -> None:
 
 
 def export(site: Deployment, options: Namespace) -> None:
-    """Write a results table that has a game_id back out as one CSV file per game."""
+    """Write a results table back out as one CSV file per game."""
     export_games(site.table(options.table).read(), options.folder)
 
 
@@ -114,7 +114,7 @@ def peek(site: Deployment, options: Namespace) -> DataFrame:
 
 def check(site: Deployment, options: Namespace) -> DataFrame:
     """List every namespace's tables with their row counts."""
-    return list_tables(site.catalog)
+    return list_tables(site.catalog, options.namespace)
 
 
 def sql(site: Deployment, options: Namespace) -> DataFrame:

@@ -28,50 +28,46 @@ def missing_field(schema: RecordSchema) -> Column:
 
 def to_datum(schema: RecordSchema) -> Column:
     """The row's columns of the schema's names as one datum. Meant for rows without a `missing_field`."""
-    return F.concat(*(_field_bytes(field) for field in schema.fields))
+    return F.concat(*(F.expr(_field_bytes(field)) for field in schema.fields))
 
 
-def _field_bytes(field: Field) -> Column:
-    value = F.col(field.name)
+# The pieces below are SQL text. As column objects they would take thousands of calls into the JVM to build.
+
+
+def _field_bytes(field: Field) -> str:
+    value = f"`{field.name}`"
     body = {STRING: _string_bytes, INT: _int_bytes, INT_ARRAY: _array_bytes}[field.kind](value)
     if field.required:
         return body
-    null_tag, value_tag = (F.lit(bytes([2 * branch])) for branch in (field.null_branch, 1 - field.null_branch))
-    return F.when(value.isNull(), null_tag).otherwise(F.concat(value_tag, body))
-
+    null_tag, value_tag = (f"X'{2 * branch:02x}'" for branch in (field.null_branch, 1 - field.null_branch))
+    return f"if({value} IS NULL, {null_tag}, {value_tag} || {body})"
 
-def _string_bytes(text: Column) -> Column:
-    return F.concat(_int_bytes(F.octet_length(text)), text.cast("binary"))
 
+def _string_bytes(text: str) -> str:
+    return f"{_int_bytes(f'octet_length({text})')} || binary({text})"
 
-def _int_bytes(number: Column) -> Column:
-    return F.when(number.between(0, _ONE_BYTE_MAX), _one_byte(number)).otherwise(F.unhex(_int_hex(number)))
 
-
-def _one_byte(number: Column) -> Column:
-    return F.char(number * 2).cast("binary")
+def _array_bytes(numbers: str) -> str:
+    size = f"array_size({numbers})"
+    # A lambda is interpreted element by element, so short arrays of small numbers are spelled out instead.
+    is_short = f"{size} <= {_SHORT_ARRAY} AND array_min({numbers}) >= 0 AND array_max({numbers}) <= {_ONE_BYTE_MAX}"
+    spelled_out = ", ".join(f"char(2 * get({numbers}, {index}))" for index in range(_SHORT_ARRAY))
+    any_items = f"unhex(array_join(transform({numbers}, item -> {_int_hex('item')}), ''))"
+    items = f"if({is_short}, binary(concat_ws('', {spelled_out})), {any_items})"
+    return f"if({size} = 0, X'00', {_int_bytes(size)} || {items} || X'00')"
 
 
-def _array_bytes(numbers: Column) -> Column:
-    size, end = F.array_size(numbers), F.lit(b"\x00")
-    # A lambda is interpreted element by element, so short arrays of small numbers are spelled out instead.
-    is_short = (size <= _SHORT_ARRAY) & (F.array_min(numbers) >= 0) & (F.array_max(numbers) <= _ONE_BYTE_MAX)
-    spelled_out = F.concat_ws("", *(F.char(F.get(numbers, index) * 2) for index in range(_SHORT_ARRAY)))
-    items = F.when(is_short, spelled_out.cast("binary")).otherwise(
-        F.unhex(F.array_join(F.transform(numbers, _int_hex), ""))
-    )
-    return F.when(size == 0, end).otherwise(F.concat(_int_bytes(size), items, end))
+def _int_bytes(number: str) -> str:
+    is_small = f"{number} >= 0 AND {number} <= {_ONE_BYTE_MAX}"
+    return f"if({is_small}, binary(char(2 * {number})), unhex({_int_hex(number)}))"
 
 
-def _int_hex(number: Column) -> Column:
+def _int_hex(number: str) -> str:
     """The hex of an int's shortest form: zigzag, then seven bits per byte, low bits first."""
-    wide = number.cast("bigint")
-    zigzag = F.shiftleft(wide, 1).bitwiseXOR(F.shiftright(wide, 63))
-    shortest = F.when(number.between(-0x40, 0x3F), F.lpad(F.hex(zigzag), 2, "0"))
-    leading = zigzag.bitwiseAND(0x7F) + 0x80
-    for width in range(2, _MAX_INT_BYTES + 1):
-        rest = F.shiftright(zigzag, 7 * (width - 1))
-        leading = F.shiftleft(leading, 8)
-        shortest = shortest.when(rest < 0x80, F.hex(leading + rest))
-        leading = leading + rest.bitwiseAND(0x7F) + 0x80
-    return shortest
+    zigzag = f"((2L * {number}) ^ shiftright({number}, 31))"
+    cases, leading = [], "0"
+    for place in range(_MAX_INT_BYTES):
+        rest = f"shiftright({zigzag}, {7 * place})"
+        cases.append(f"WHEN {rest} < 128 THEN lpad(hex({leading} + {rest}), {2 * place + 2}, '0')")
+        leading = f"({leading} + {rest} % 128 + 128) * 256"
+    return f"CASE {' '.join(cases)} END"

@@ -49,6 +49,8 @@ class RecordSchema:
                 raise UnsupportedSchema("a message schema must be a record with at least one field")
         if len({field.name.lower() for field in fields}) < len(fields):
             raise UnsupportedSchema("a message schema must not name a field twice")
+        if not all(field.name.isascii() and field.name.isidentifier() for field in fields):
+            raise UnsupportedSchema("a field's name may hold only letters, digits and underscores")
         return cls(fields)
 
     @classmethod

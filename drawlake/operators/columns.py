@@ -26,6 +26,12 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
+def with_defaults(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add those of the columns that the rows lack."""
+    present = rows.columns
+    return rows.withColumns({name: value for name, value in columns.items() if name not in present})
+
+
 def spread_array(rows: DataFrame, column: str, width: int, prefix: str) -> DataFrame:
     """Put the first `width` elements in the array's place, numbered from 1. A shorter array fails the job."""
     spread = [element(F.col(column), index).alias(f"{prefix}{index + 1}") for index in range(width)]

@@ -61,8 +61,8 @@ def decode_messages(messages: DataFrame, schema: RecordSchema = MESSAGE_SCHEMA)
     decoded = evaluate_once(messages, _datum=from_datum(F.col("msg_value"), schema))
     datum = F.col("_datum")
     values = {field.name: datum[field.name].cast(field.kind) for field in schema.fields}
-    valid_texts = (F.is_valid_utf8(values[field.name]) for field in schema.fields if field.kind == STRING)
-    is_ok = reduce(and_, valid_texts, datum.isNotNull())
+    texts = (values[field.name] for field in schema.fields if field.kind == STRING)
+    is_ok = reduce(and_, (text.isNull() | F.is_valid_utf8(text) for text in texts), datum.isNotNull())
     status = F.when(F.col("msg_value").isNull(), "null_value").when(is_ok, "ok").otherwise("undecodable")
     fields = (F.when(F.col("status") == "ok", value).alias(name) for name, value in values.items())
     return evaluate_once(decoded, status=status).select(*messages.columns, "status", *fields)

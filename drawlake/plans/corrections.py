@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from drawlake.functions.dates import format_iso_date
+from drawlake.operators.columns import conform, with_defaults
 from drawlake.operators.joins import join_lookup
 from drawlake.operators.lines import numbered_data_lines
 from drawlake.operators.records import with_bookkeeping
@@ -30,12 +31,12 @@ def merge_corrections(table: Table, lines: DataFrame, files: DataFrame) -> None:
     winners = materialize(top_row(offered.select(*_GAME_DATE, *LANDING_ORDER), _GAME_DATE, LANDING_ORDER))
     size = winners.count()
 
-    table.add_column_if_absent("file_id", "bigint")
+    target = with_defaults(table.read(), file_id=F.lit(None).cast(offered.schema["file_id"].dataType))
     keys = [*_GAME_DATE, "file_id"]
     incoming = join_lookup(offered, winners.select(*keys), keys, "left_semi", lookup_rows=size)
-    staying = join_lookup(table.read(), winners.select(*_GAME_DATE), _GAME_DATE, "left_anti", lookup_rows=size)
+    staying = join_lookup(target, winners.select(*_GAME_DATE), _GAME_DATE, "left_anti", lookup_rows=size)
     incoming = with_bookkeeping(incoming.withColumnRenamed("landed_at", "loaded_at"))
-    table.replace(staying.unionByName(table.conform(incoming)))
+    table.replace(staying.unionByName(conform(incoming, target.schema)))
 
 
 def result_versions(lines: DataFrame, files: DataFrame) -> DataFrame:

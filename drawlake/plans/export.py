@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drawlake.functions.dates import format_upload_date
+from drawlake.operators.columns import with_defaults
 from drawlake.operators.draws import dated_rows
 from drawlake.schemas import HEADER_LABELS, NUMBER_COLUMNS, RESULT_COLUMNS
 from drawlake.sources.file_lines import read_indexed_lines
@@ -16,8 +17,9 @@ def export_games(stored: DataFrame, folder: str) -> None:
     """Write `game-<id>.csv` for each game: a header, then its distinct results, newest first.
 
     Results that wouldn't load again as they are (no real date, a missing or negative number) are left out.
+    A table without `game_id` is written as game 0.
     """
-    loadable = stored.where(" AND ".join(f"{name} >= 0" for name in NUMBER_COLUMNS))
+    loadable = with_defaults(stored, game_id=F.lit(0)).where(" AND ".join(f"{name} >= 0" for name in NUMBER_COLUMNS))
     results = dated_rows(loadable).select("game_id", *RESULT_COLUMNS).distinct()
     line = F.concat_ws(
         ",",

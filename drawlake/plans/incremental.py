@@ -41,7 +41,10 @@ class UploadLoader:
     upload: UploadFormat = STANDARD
 
     def watch_folder(self, location: str, run: StreamRun, files_per_load: int = 100_000) -> StreamingQuery:
-        """Load the CSV files that appear under `location`. A file is known by its path."""
+        """Load the CSV files that appear under `location`. A file is known by its path, and must appear complete.
+
+        Spark's file source skips files of zero bytes, so those get no entry in the ledger.
+        """
         spark = self.table.spark
         arrivals = (
             spark.readStream.format("binaryFile")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from drawlake.functions.dates import iso_year
 from drawlake.functions.digests import checksum
+from drawlake.operators.columns import with_defaults
 from drawlake.schemas import RESULT_COLUMNS
 from drawlake.sources.tables import Table
 
@@ -27,8 +28,7 @@ def deduplicate(table: Table) -> None:
     The column `copies` says how many rows it stands for, over all runs of this job. A table without
     `game_id` or `loaded_at` counts as one game or one load.
     """
-    table.add_column_if_absent("copies", "bigint")
-    rows = table.read()
+    rows = with_defaults(table.read(), copies=F.lit(1))
     identity = [name for name in ("game_id", *RESULT_COLUMNS) if name in rows.columns]
     load_time = [name for name in rows.columns if name == "loaded_at"]
     others = [name for name in rows.columns if name not in (*identity, *load_time, "source_line_number", "copies")]

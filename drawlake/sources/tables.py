@@ -47,10 +47,13 @@ class Table(ABC):
     def partition_columns(self) -> list[str]:
         return [column.name for column in self.spark.catalog.listColumns(self.name) if column.isPartition]
 
-    def add_column_if_absent(self, name: str, data_type: str) -> None:
+    def add_column(self, name: str, data_type: str) -> None:
         """Add a column, which is null in the rows stored so far."""
+        self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({quoted(name)} {data_type})")
+
+    def add_column_if_absent(self, name: str, data_type: str) -> None:
         if name not in self.read().columns:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({quoted(name)} {data_type})")
+            self.add_column(name, data_type)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. Columns are matched by name, and those that the table lacks are left out."""
@@ -110,7 +113,7 @@ class ParquetTable(Table):
     """
 
     format = "parquet"
-    _DEFINITION = "_definition.sql"
+    _DEFINITIONS = "_definitions"
     _DROPPED = "_dropped"
     _VIEWS = "_views"
     _VERSION = re.compile(r"v(\d{6})-(.+)")
@@ -158,7 +161,11 @@ class ParquetTable(Table):
         definition = self._definition(schema, partition_by)
         version = self._next_version(uuid.uuid4().hex)
         self.spark.sql(f"CREATE TABLE {self.name} {definition} LOCATION {literal(version.qualified())}")
-        (version / self._DEFINITION).write_note(definition)
+        self._note_definition(version, definition)
+
+    def add_column(self, name: str, data_type: str) -> None:
+        super().add_column(name, data_type)
+        self._note_definition(self.location(), self._definition(self.read().schema, self.partition_columns()))
 
     def drop(self) -> None:
         if self.exists() and self._description()["type"] == "MANAGED" and not self.files_are_gone():
@@ -192,7 +199,7 @@ class ParquetTable(Table):
 
         staging = self.folder.staging() / "version"
         rows.write.partitionBy(*partition_by).parquet(staging.path)
-        (staging / self._DEFINITION).write_note(self._definition(rows.schema, partition_by))
+        self._note_definition(staging, self._definition(rows.schema, partition_by))
         if check is not None:
             check(self.spark.read.schema(rows.schema).parquet(staging.path))
         if old.size() != old_size:
@@ -200,14 +207,17 @@ class ParquetTable(Table):
         version = self._next_version(self._identity_of(old))
         staging.move_to(version)
 
-        if not partition_by and not old_partition_by and rows.dtypes == self.read().dtypes:
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {literal(version.qualified())}")
-        else:
+        old_columns = self.read().dtypes
+        if partition_by or old_partition_by or rows.dtypes[: len(old_columns)] != old_columns:
             self._swap_entry(version)
+        else:
+            for name, data_type in rows.dtypes[len(old_columns) :]:
+                super().add_column(name, data_type)
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {literal(version.qualified())}")
         self.spark.catalog.refreshTable(self.name)
 
     def _swap_entry(self, version: Location) -> None:
-        """Partitions and columns belong to the catalog entry, so a new one is prepared and takes over the name."""
+        """Partitions and column types belong to the catalog entry, so a new one is prepared and takes over the name."""
         token = uuid.uuid4().hex[:8]
         successor, retired = self.sibling_name(f"_next_{token}"), self.sibling_name(f"_old_{token}")
         self._register(successor, version)
@@ -222,8 +232,13 @@ class ParquetTable(Table):
     def _rename(self, name: str, new_name: str) -> None:
         self.spark.sql(f"ALTER TABLE {name} RENAME TO {new_name.removeprefix(quoted(self.parts[0]) + '.')}")
 
+    def _note_definition(self, version: Location, definition: str) -> None:
+        """Keep the columns and partitioning beside the files, for `attach`. The last note counts."""
+        notes = version / self._DEFINITIONS
+        (notes / f"{len(notes.children()):06d}.sql").write_note(definition)
+
     def _register(self, name: str, version: Location) -> None:
-        definition = (version / self._DEFINITION).read_note()
+        definition = (version / self._DEFINITIONS).children()[-1].read_note()
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition} LOCATION {literal(version.qualified())}")
         if "PARTITIONED BY" in definition:
             self.spark.catalog.recoverPartitions(name)

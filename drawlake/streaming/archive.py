@@ -11,7 +11,7 @@ from drawlake.schemas import ENVELOPE_SCHEMA
 from drawlake.sources.tables import Table
 from drawlake.sources.topics import Topic
 from drawlake.streaming.runs import StreamRun
-from drawlake.streaming.sinks import stream_into_own_table
+from drawlake.streaming.sinks import append_stream
 
 ARCHIVE_SCHEMA = StructType([*ENVELOPE_SCHEMA, StructField("produced_day", DateType())])
 
@@ -20,7 +20,7 @@ def archive_messages(topic: Topic, archive: Table, run: StreamRun) -> StreamingQ
     """Copy every message, unchanged and undecoded, into the folder of its topic and the day it was produced."""
     archive.create_if_absent(ARCHIVE_SCHEMA, partition_by=["topic", "produced_day"])
     dated = topic.stream().withColumn("produced_day", F.col("produced_at").cast("date"))
-    return stream_into_own_table(dated, archive, run)
+    return append_stream(dated, archive, run)
 
 
 def summarize_archive(archived: DataFrame) -> DataFrame:

@@ -32,14 +32,17 @@ def stream_into_own_table(stream: DataFrame, table: Table, run: StreamRun) -> St
     """Append through Spark's own sink, which needs no renames but must be the table's only writer.
 
     Its file log hides rows that others wrote, and skips the batch numbers that it has seen from an
-    earlier checkpoint. A Parquet table with files of unknown origin is therefore refused.
+    earlier checkpoint. A Parquet table with files of unknown origin is therefore refused. So is a
+    partitioned one, whose partition columns the catalog would lose on attaching it again.
     """
     is_first_run = not Location(table.spark, run.progress_folder(table)).exists()
     if isinstance(table, ParquetTable) and is_first_run:
         location = table.location()
+        if table.partition_columns():
+            raise ValueError(f"{table.name} is partitioned; feed it with append_stream")
         if location.children() or (location / "_spark_metadata").children():
             raise ValueError(f"{table.name} was not filled from the checkpoint {run.checkpoint}")
-    writer = table.conform(stream).writeStream.format(table.format).partitionBy(*table.partition_columns())
+    writer = table.conform(stream).writeStream.format(table.format)
     query = run.finish(run.configure(writer, table).toTable(table.name))
     table.spark.catalog.refreshTable(table.name)
     return query

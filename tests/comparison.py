@@ -7,7 +7,9 @@ import os
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
+from drawlake.query_sql import query_sql
 from drawlake.sources.datasets import SCHEMAS, extract_path
 
 
@@ -19,6 +21,14 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def sql_rows(data_dir: str, package: str, name: str) -> list[dict]:
+    return run_sql(data_dir, query_sql(package, name)).to_pylist()
+
+
+def assert_matches_sql(result: DataFrame, data_dir: str, package: str, name: str) -> None:
+    assert_same_table(result.toArrow(), run_sql(data_dir, query_sql(package, name)))
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal column names, types and rows, in any row order. Floating-point values may differ in their last digits."""
     assert [(field.name, field.type) for field in actual.schema] == [

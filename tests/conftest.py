@@ -8,9 +8,10 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from drawlake.session import BROADCAST_BYTES, TASK_ROWS, build_session, temporary_settings
+from drawlake.session import BROADCAST_BYTES, TASK_ROWS, build_session
 from drawlake.workspace import Workspace
 from tests.extracts import awkward_tables, write_extracts
+from tests.helpers import JVM_OPTIONS, temporary_settings
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +21,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -49,6 +51,12 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def larger_dir() -> str:
+    """Enough rows for the error of an estimate, or the accuracy of a model, to mean something."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -62,6 +70,6 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
     return write_extracts(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
+@pytest.fixture(params=["larger_dir", "awkward_dir"])
 def data_dir(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)
