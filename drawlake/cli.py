@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
@@ -52,7 +52,8 @@ _OPTIONS = {
     "--quarantine": {"default": "default.rejected_lines", "help": "the table of rejected lines"},
     "--dead-letters": {"default": "default.dead_letters", "help": "the table of rejected messages"},
     "--ledger": {"default": "default.loaded_files", "help": "the table of loaded files"},
-    "--into": {"default": "default.message_archive", "help": "the archive table"},
+    "--repaired": {"default": "default.repaired_letters", "help": "the table of dead letters loaded since"},
+    "--archive": {"default": "default.message_archive", "help": "the archive table"},
     "--fail-on-reject": {**_SWITCH, "help": "stop at a rejected line or message instead of setting it aside"},
     "--whole-files": {**_SWITCH, "help": "publish nothing of a file with a bad line, and report on each file"},
     "--rebuild": {**_SWITCH, "help": "if the table's files are gone, create it again and replay the topic"},
@@ -64,6 +65,7 @@ _OPTIONS = {
     "--until-caught-up": {**_SWITCH, "help": "stop at the present end of the input"},
     "--commit-every": {"default": StreamRun.commit_interval, "help": "time between commits"},
     "--since": {"type": datetime.fromisoformat, "help": "start at this ISO time, UTC unless it names an offset"},
+    "--first-day": {"type": date.fromisoformat, "default": date.min, "help": "skip what was produced before it"},
     "--schema": {"default": MESSAGE_SCHEMA_FILE, "help": "an Avro schema file"},
     "--csv": {**_PAIRS, "help": "name the CSV files at a location as a table"},
     "--namespace": {"default": "*", "help": "the namespaces to list, with * as a wildcard"},
@@ -109,7 +111,9 @@ def build_parser() -> ArgumentParser:
     add(commands.watch, "source", "--table", "--ledger", *_UPLOAD, "--fail-on-reject", *_STREAM)
     upsert = add(commands.upsert, "--topic", "--table", "--dead-letters", *_STREAM)
     upsert.set_defaults(topic=KEYED_TOPIC, table="default.keyed_draws")
-    add(commands.archive, "--topic", "--into", *_STREAM)
+    add(commands.archive, "--topic", "--archive", *_STREAM)
+    add(commands.restore, "--id", "--archive", *_LOADER, "--first-day")
+    add(commands.repair, "--id", "--table", "--dead-letters", "--repaired")
     add(commands.replay, "--id", "--table", *_UPLOAD)
     add(commands.deduplicate, "--table")
     add(commands.compact, "--table")

@@ -18,6 +18,7 @@ from drawlake.plans.incremental import UploadLoader
 from drawlake.plans.load_check import list_tables
 from drawlake.plans.publish import publish_files, publish_whole_files
 from drawlake.plans.quarantine import replay_quarantine
+from drawlake.plans.recovery import replay_dead_letters, restore_from_archive
 from drawlake.ready_queries import ready_queries
 from drawlake.sources.csv_files import declare_csv_table, read_uploads
 from drawlake.sources.tables import Table
@@ -77,7 +78,19 @@ def upsert(site: Deployment, options: Namespace) -> None:
 
 def archive(site: Deployment, options: Namespace) -> None:
     """Copy the topic's raw messages into a table partitioned by topic and day."""
-    archive_messages(site.topic(options.topic), site.table(options.into), _stream_run(options)).awaitTermination()
+    topic, table = site.topic(options.topic), site.table(options.archive)
+    archive_messages(topic, table, _stream_run(options)).awaitTermination()
+
+
+def restore(site: Deployment, options: Namespace) -> None:
+    """The second job as one batch over the archive of a topic."""
+    restore_from_archive(site.table(options.archive), _loader(site, options), options.id, options.first_day)
+
+
+def repair(site: Deployment, options: Namespace) -> None:
+    """Load the dead letters that are storable without a schema registry's prefix."""
+    dead_letters, repaired = site.table(options.dead_letters), site.table(options.repaired)
+    replay_dead_letters(dead_letters, repaired, site.table(options.table), options.id)
 
 
 def replay(site: Deployment, options: Namespace) -> None:

@@ -1,38 +1,20 @@
 """Inferring the rules of games that have none on file.
 
-Binary segmentation proposes days on which a game's numbers or weekdays seem to change. Games with
-known rules show which proposals are real, a logistic regression learns that, and it judges the rest.
+Segmentation proposes days on which a game seems to change. Games with known rules show which proposals
+are real, a logistic regression learns that, and it decides on the rest.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
-from itertools import pairwise
-
-import numpy as np
-import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from drawlake.operators.draws import distinct_draws, each_pool_ball
+from drawlake.models.segmentation import GAINS, STRAY, TRAITS, segments
 from drawlake.scratch import materialize
 
-_GAINS = ("main_gain", "bonus_gain", "weekday_gain")
-_PROPOSAL_SCHEMA = "game_id bigint, valid_from date, near_from date, near_to date, " + ", ".join(
-    f"{name} double" for name in _GAINS
-)
-_RULE_SCHEMA = "game_id bigint, valid_from date, main_max int, bonus_max int, draw_weekdays array<int>, draw_days int"
-
-# The log-likelihood of a mistyped number outside the range.
-_STRAY = np.log(1e-5)
-# A proposal needs this many draw days on both sides and this gain in log-likelihood.
-_MIN_DAYS = 8
-_MIN_GAIN = 3.0
-# A proposal is right if a listed change lies within this many draw days.
-_NEAR_DAYS = 12
-# A weekday is on the schedule if it has this share of the draws of the busiest one.
+# A weekday is on the schedule if it has this share of the draw days of the busiest one.
 _WEEKDAY_SHARE = 0.3
 
 
@@ -43,53 +25,52 @@ def infer_rules(stored: DataFrame, rules: DataFrame, held_out_share: float = 0.2
     of the games with rules is kept from training and inferred too, marked `held_out`: there
     `listed_change` is the real change that a period found, which shows how far the others can be trusted.
     """
-    balls = each_pool_ball(distinct_draws(stored), "game_id", "draw_day").where(F.col("ball") > 0)
-    # A game's counts are bounded by its days and balls, however many draws it has.
-    counts = materialize(balls.groupBy(*balls.columns).count())
-    held_out = F.pmod(F.xxhash64("game_id"), 1000) < 1000 * held_out_share
-    known = rules.select("game_id").distinct().withColumn("held_out", held_out)
-    training_games = known.where(~F.col("held_out"))
-
-    proposals = counts.groupBy("game_id").applyInPandas(_propose, _PROPOSAL_SCHEMA)
-    is_near = F.filter("changes", lambda day: day.between(F.col("near_from"), F.col("near_to")))
-    proposals = proposals.join(_listed_changes(rules), "game_id", "left").withColumn("listed_change", F.get(is_near, 0))
-    proposals = materialize(proposals.drop("changes"))
-
-    probability = _learn(proposals.join(training_games, "game_id", "left_semi"))
-    changes = (
-        proposals.join(training_games, "game_id", "left_anti")
-        .select("game_id", "valid_from", probability.alias("change_probability"), "listed_change")
-        .where(F.col("change_probability") >= 0.5)
-    )
-    periods = (
-        counts.join(training_games, "game_id", "left_anti")
-        .groupBy("game_id")
-        .cogroup(changes.groupBy("game_id"))
-        .applyInPandas(_describe, _RULE_SCHEMA)
+    has_rules = F.col("changes").isNotNull()
+    is_near = F.filter("changes", lambda day: (day > F.col("near_after")) & (day <= F.col("near_until")))
+    is_cut = F.col(GAINS[0]).isNotNull()
+    labels = {
+        "listed_change": F.when(is_cut, F.get(is_near, 0)),
+        "held_out": has_rules & (F.pmod(F.xxhash64("game_id"), 1000) < 1000 * held_out_share),
+    }
+    labelled = materialize(segments(stored).join(_listed_changes(rules), "game_id", "left").withColumns(labels))
+
+    trains = has_rules & ~F.col("held_out")
+    probability = F.when(is_cut, _learn(labelled.where(trains & is_cut)))
+    opening = F.struct("valid_from", probability.alias("change_probability"), "listed_change")
+    so_far = Window.partitionBy("game_id").orderBy("valid_from")
+    period = F.max(F.when(~is_cut | (probability >= 0.5), opening)).over(so_far)
+    return _describe(labelled.where(~trains).withColumn("period", period), ["game_id", "period", "held_out"]).select(
+        "game_id",
+        "period.valid_from",
+        "main_max",
+        "bonus_max",
+        "draw_weekdays",
+        "draw_days",
+        "period.change_probability",
+        "period.listed_change",
+        "held_out",
     )
-    marked = periods.join(changes, ["game_id", "valid_from"], "left").join(known, "game_id", "left")
-    return marked.fillna({"held_out": False})
 
 
 def _listed_changes(rules: DataFrame) -> DataFrame:
-    """Per game, the days on which a rule altered what draws can show."""
+    """Per game with rules, the days on which one altered what draws can show."""
     visible = F.struct("main_max", "bonus_max", F.array_sort(F.array_distinct("draw_weekdays")).alias("weekdays"))
     differs = visible != F.lag(visible).over(Window.partitionBy("game_id").orderBy("valid_from"))
-    changed = rules.withColumn("differs", differs).where("differs")
-    return changed.groupBy("game_id").agg(F.sort_array(F.collect_list("valid_from")).alias("changes"))
+    changed = rules.withColumn("change", F.when(differs, F.col("valid_from")))
+    return changed.groupBy("game_id").agg(F.sort_array(F.collect_list("change")).alias("changes"))
 
 
 def _features() -> list[Column]:
-    gains = [F.greatest(name, F.lit(0.0)) for name in _GAINS]
+    gains = [F.greatest(name, F.lit(0.0)) for name in GAINS]
     return [F.log1p(gain) for gain in (*gains, sum(gains))]
 
 
-def _learn(proposals: DataFrame) -> Column:
-    """Fit the model, and return its probability that a proposal is a real change as a plain expression."""
-    labelled = proposals.select(F.col("listed_change").isNotNull().cast("double").alias("label"), *_GAINS)
+def _learn(cuts: DataFrame) -> Column:
+    """Fit the model, and return its probability that a cut is a real change as a plain expression."""
+    labelled = cuts.select(F.col("listed_change").isNotNull().cast("double").alias("label"), *GAINS)
     # One plain example of each kind keeps the model sensible when few games, or none, have rules.
-    anchors = proposals.sparkSession.range(2, numPartitions=1).select(
-        F.col("id").cast("double"), *(F.col("id") * 30.0 for _ in _GAINS)
+    anchors = cuts.sparkSession.range(2, numPartitions=1).select(
+        F.col("id").cast("double"), *(F.col("id") * 30.0 for _ in GAINS)
     )
     examples = labelled.union(anchors).select("label", array_to_vector(F.array(*_features())).alias("features"))
     model = LogisticRegression(regParam=0.002, tol=1e-4).fit(examples)
@@ -97,54 +78,31 @@ def _learn(proposals: DataFrame) -> Column:
     return 1 / (1 + F.exp(-log_odds - model.intercept))
 
 
-class _History:
-    """One game's counts, summed along its draw days so that any stretch of them is one subtraction."""
-
-    def __init__(self, counts: pd.DataFrame):
-        self.game_id = counts["game_id"].iat[0]
-        day_no, self.days = pd.factorize(counts["draw_day"], sort=True)
-        self.balls, ball_no = np.unique(counts["ball"], return_inverse=True)
-        drawn = np.zeros((len(self.days) + 1, 2, len(self.balls)))
-        drawn[day_no + 1, (counts["pool"] == "bonus").astype(int), ball_no] = counts["count"]
-        self.at_most = drawn.cumsum(axis=0).cumsum(axis=2)
-        self.weekdays = np.vstack([np.zeros(7), np.eye(7)[[day.weekday() for day in self.days]]]).cumsum(axis=0)
-
-    def range_fit(self, start: int | np.ndarray, stop: int | np.ndarray) -> np.ndarray:
-        """For each pool and ball, the log-likelihood of a stretch if that ball were the pool's highest."""
-        inside = self.at_most[stop] - self.at_most[start]
-        return (inside[..., -1:] - inside) * _STRAY - inside * np.log(self.balls)
-
-    def fit(self, start: int | np.ndarray, stop: int | np.ndarray) -> np.ndarray:
-        """The best log-likelihoods of a stretch's main numbers, bonus numbers and weekdays."""
-        days = self.weekdays[stop] - self.weekdays[start]
-        shares = np.maximum(days, 1) / days.sum(axis=-1, keepdims=True)
-        weekdays = (days * np.log(shares)).sum(axis=-1, keepdims=True)
-        return np.concatenate([self.range_fit(start, stop).max(axis=-1), weekdays], axis=-1)
-
-
-def _propose(counts: pd.DataFrame) -> pd.DataFrame:
-    history = _History(counts)
-    days, rows = history.days, []
-    stretches = [(0, len(days))]
-    while stretches:
-        start, stop = stretches.pop()
-        cuts = np.arange(start + _MIN_DAYS, stop - _MIN_DAYS + 1)
-        gains = history.fit(start, cuts) + history.fit(cuts, stop) - history.fit(start, stop)
-        if gains.sum(axis=1).max(initial=0) >= _MIN_GAIN:
-            best = gains.sum(axis=1).argmax()
-            cut = cuts[best]
-            near = days[max(cut - _NEAR_DAYS, 0)] + timedelta(1), days[min(cut + _NEAR_DAYS, len(days) - 1)]
-            rows.append((history.game_id, days[cut], *near, *gains[best]))
-            stretches += [(start, cut), (cut, stop)]
-    return pd.DataFrame(rows)
-
-
-def _describe(counts: pd.DataFrame, changes: pd.DataFrame) -> pd.DataFrame:
-    history = _History(counts)
-    rows = []
-    for start, stop in pairwise([0, *sorted(history.days.get_indexer(changes["valid_from"])), len(history.days)]):
-        main_max, bonus_max = history.balls[history.range_fit(start, stop).argmax(axis=-1)]
-        days = history.weekdays[stop] - history.weekdays[start]
-        weekdays = np.flatnonzero(days >= _WEEKDAY_SHARE * days.max()) + 1
-        rows.append((history.game_id, history.days[start], main_max, bonus_max, weekdays, stop - start))
-    return pd.DataFrame(rows)
+def _describe(stretches: DataFrame, keys: list[str]) -> DataFrame:
+    """The most likely ranges and the schedule of each group of stretches."""
+    tallies = (
+        stretches.unpivot(keys, list(TRAITS), "trait", "tally")
+        .select(*keys, "trait", F.explode("tally").alias("value", "count"))
+        .groupBy(*keys, "trait", "value")
+        .agg(F.sum("count").alias("count"))
+    )
+    trait = Window.partitionBy(*keys, "trait")
+    inside = F.sum("count").over(trait.orderBy("value"))
+    scores = {
+        "if_highest": (F.sum("count").over(trait) - inside) * STRAY - inside * F.log("value"),
+        "is_usual": F.col("count") >= _WEEKDAY_SHARE * F.max("count").over(trait),
+    }
+
+    def of(name: str, column: str) -> Column:
+        return F.when(F.col("trait") == name, F.col(column))
+
+    return (
+        tallies.withColumns(scores)
+        .groupBy(*keys)
+        .agg(
+            F.max_by("value", of("main", "if_highest")).alias("main_max"),
+            F.max_by("value", of("bonus", "if_highest")).alias("bonus_max"),
+            F.sort_array(F.collect_list(F.when(F.col("is_usual"), of("weekday", "value")))).alias("draw_weekdays"),
+            F.sum(of("weekday", "count")).cast("int").alias("draw_days"),
+        )
+    )

@@ -37,7 +37,7 @@ def replay_quarantine(quarantine: Table, table: Table, replay_id: str, upload: U
     file_id = lines.schema["file_id"].dataType
     table.create_if_absent(stored_schema_with(file_id=file_id))
     table.add_column_if_absent("file_id", file_id.simpleString())
-    table.append_once(with_bookkeeping(storable_lines(lines, upload)), replay_id)
+    table.append_once(with_bookkeeping(storable_lines(lines, upload)), f"replay-{replay_id}")
 
     # Only what the table really holds leaves the quarantine, so a reused id can't lose newer lines.
     place = ["file_id", "source_line_number"]

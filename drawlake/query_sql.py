@@ -12,6 +12,7 @@ from importlib.resources import files
 SHARED_DEFINITIONS = (
     "parsed_lines",
     "storable_lines",
+    "decoded_values",
     "decoded_messages",
     "storable_messages",
     "storable_records",

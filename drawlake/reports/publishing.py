@@ -11,6 +11,7 @@ from drawlake.operators.joins import join_lookup
 from drawlake.operators.messages import decode_messages
 from drawlake.operators.runs import TRANSACTION_TIMEOUT_SECONDS, committed_runs, is_committed
 from drawlake.schemas import FIRST_LINE_NUMBER
+from drawlake.scratch import materialize
 
 _QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
@@ -73,6 +74,27 @@ def commit_delays(
     )
 
 
+def blocked_partitions(
+    messages: DataFrame, runs: DataFrame, timeout_seconds: int = TRANSACTION_TIMEOUT_SECONDS
+) -> DataFrame:
+    """The partitions in which a read-committed consumer has to stop, at the first message of a run that is open.
+
+    `waiting_messages` counts all from that `stable_offset` on. The run has `timed_out` if one of them was
+    produced more than `timeout_seconds` after it began.
+    """
+    partition, blocker = ["topic", "partition_no"], ["stable_offset", "blocking_run_id", "open_since"]
+    open_runs = runs.where(F.col("outcome").isNull()).select("run_id", "started_at")
+    undecided = join_lookup(messages, open_runs, ["run_id"]).select(*partition, "msg_offset", "run_id", "started_at")
+    first = undecided.toDF(*partition, *blocker).groupBy(*partition)
+    blocked = materialize(first.agg(*(F.min_by(name, "stable_offset").alias(name) for name in blocker)))
+    deadline = F.col("open_since") + F.make_dt_interval(secs=F.lit(timeout_seconds))
+    return (
+        join_lookup(messages, blocked, partition, where=F.col("msg_offset") >= F.col("stable_offset"))
+        .groupBy(*partition, *blocker)
+        .agg(F.count("*").alias("waiting_messages"), (F.max("produced_at") > deadline).alias("timed_out"))
+    )
+
+
 def retry_chains(runs: DataFrame) -> DataFrame:
     """Each run's first attempt, its place in that chain, and whether the chain committed. Null in a cycle."""
     roots = find_roots(runs.select("run_id", "retry_of")).toDF("run_id", "root_run_id", "retries")

@@ -30,6 +30,11 @@ def csv_export_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.upload_differences(load(spark, data_dir, "draw_lines"), load(spark, data_dir, "draw_files"))
 
 
+def csv_format_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delimiter and the date pattern with which each upload should be loaded."""
+    return uploads.detect_formats(load(spark, data_dir, "draw_lines"))
+
+
 def approx_frequent_line_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line formats that at least one line in a thousand has."""
     return uploads.frequent_line_shapes(load(spark, data_dir, "draw_lines"))
@@ -55,6 +60,11 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return publishing.offset_audit(load(spark, data_dir, "topic_messages"))
 
 
+def topic_blocked_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The partitions in which an open run holds up read-committed consumers."""
+    return publishing.blocked_partitions(load(spark, data_dir, "topic_messages"), load(spark, data_dir, "publish_runs"))
+
+
 def publish_missing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of source lines that committed runs never delivered readably."""
     return publishing.missing_lines(load(spark, data_dir, "topic_messages"), load(spark, data_dir, "publish_runs"))

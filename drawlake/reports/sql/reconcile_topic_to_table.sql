@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH classified AS (
     SELECT run_id,
            CASE WHEN reason IS NOT NULL THEN 'unstorable'
                 WHEN EXISTS (
@@ -19,6 +19,6 @@ SELECT run_id, game_id,
        count(*) FILTER (verdict = 'already_stored') AS already_stored,
        count(*) FILTER (verdict = 'conflicting') AS conflicting,
        count(*) FILTER (verdict = 'not_stored') AS not_stored
-FROM publish_runs LEFT JOIN judged USING (run_id)
+FROM publish_runs LEFT JOIN classified USING (run_id)
 WHERE outcome = 'committed'
 GROUP BY ALL

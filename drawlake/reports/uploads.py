@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from drawlake.functions.dates import format_iso_date
+from drawlake.functions.dates import ISO_DATE, UPLOAD_DATE, format_iso_date, parse_date
 from drawlake.functions.digests import set_digest
 from drawlake.functions.fields import line_shape
 from drawlake.functions.tokens import is_digits, tokenize
+from drawlake.operators.columns import evaluate_once
 from drawlake.operators.joins import join_lookup
 from drawlake.operators.lines import STANDARD, number_lines, parse_lines
 from drawlake.operators.scans import largest_group_size, max_before, scan_groups
@@ -19,6 +21,8 @@ from drawlake.operators.uploads import LANDING_ORDER, date_holdings, filed_uploa
 from drawlake.schemas import NUMBERS_PER_DRAW
 from drawlake.scratch import materialize
 
+USUAL_DATE_PATTERNS = (UPLOAD_DATE, ISO_DATE, "d/M/yyyy", "d.M.yyyy")
+
 
 def file_quality(lines: DataFrame, files: DataFrame) -> DataFrame:
     """For every file, listed or not: how many of its lines survive each rule, and which dates it covers."""
@@ -112,6 +116,29 @@ def upload_differences(lines: DataFrame, files: DataFrame) -> DataFrame:
     return pairs.join(counts, "file_id", "left").fillna(0, list(kinds))
 
 
+def detect_formats(lines: DataFrame, date_patterns: Sequence[str] = USUAL_DATE_PATTERNS) -> DataFrame:
+    """Per file, the `delimiter` and `date_pattern` under which most of its lines start with a real date.
+
+    They are what an `UploadFormat` needs to load the file, and null if no line matches. Of patterns that
+    match equally often, such as month and day in either order, the earlier one is taken.
+    """
+    day, delimiter = (F.regexp_extract("line_text", r'\A"?([0-9./-]++)"?([,;|\t])', group) for group in (1, 2))
+    real_dates = (F.count(parse_date(F.col("day"), pattern)) for pattern in date_patterns)
+    candidates = (
+        evaluate_once(lines, day=day, delimiter=delimiter)
+        .groupBy("file_id", "delimiter")
+        .agg(F.count("*").alias("lines"), F.array(*real_dates).alias("real_dates"))
+        .select("file_id", "delimiter", "lines", F.posexplode("real_dates").alias("preference", "matching"))
+    )
+    rank = F.when(F.col("matching") > 0, F.struct(-F.col("matching"), "preference", "delimiter"))
+    return candidates.groupBy("file_id").agg(
+        F.min_by("delimiter", rank).alias("delimiter"),
+        F.get(F.lit(list(date_patterns)), F.min_by("preference", rank)).alias("date_pattern"),
+        F.max("matching").alias("matching_lines"),
+        F.sum(F.when(F.col("preference") == 0, F.col("lines"))).alias("total_lines"),
+    )
+
+
 def frequent_line_shapes(lines: DataFrame, one_in: int = 1000) -> DataFrame:
     """The `line_shape`s of at least one in `one_in` lines. Common shapes combine map-side, so counts are exact."""
     shapes = lines.groupBy(line_shape(F.col("line_text")).alias("shape")).agg(F.count("*").alias("approx_lines"))

@@ -7,8 +7,10 @@ from abc import ABC, abstractmethod
 from pyspark.sql import SparkSession
 
 from drawlake.sources.folders import Location
+from drawlake.sources.iceberg_tables import IcebergTable
 from drawlake.sources.names import literal, quoted
-from drawlake.sources.tables import IcebergTable, ParquetTable, Table
+from drawlake.sources.parquet_tables import ParquetTable
+from drawlake.sources.tables import Table
 
 
 class Catalog(ABC):
@@ -81,4 +83,5 @@ def iceberg_rest_settings(name: str, uri: str, warehouse: str, s3_endpoint: str
             "s3.path-style-access": "true",
         }
     prefix = f"spark.sql.catalog.{name}"
-    return {prefix: "org.apache.iceberg.spark.SparkCatalog"} | {f"{prefix}.{key}": text for key, text in options.items()}
+    prefixed = {f"{prefix}.{key}": value for key, value in options.items()}
+    return {prefix: "org.apache.iceberg.spark.SparkCatalog", **prefixed}

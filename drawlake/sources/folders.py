@@ -65,18 +65,25 @@ class Location:
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
-    def move_files_to(self, target: Location) -> None:
-        """Move the visible files below this folder to the same places below `target`. Can resume after a crash."""
-        file_system = self._file_system
+    def merge_into(self, target: Location) -> bool:
+        """Move what is visible below this folder to the same places below `target`. Can resume after a crash.
+
+        A folder that `target` lacks moves in one step. Tells whether there was such a one.
+        """
+        file_system, has_new_folders = self._file_system, False
         for status in file_system.listStatus(self._hadoop_path):
             source = status.getPath()
             name = source.getName()
             if name.startswith(_HIDDEN):
                 continue
-            if status.isDirectory() and (target / name).exists():
-                (self / name).move_files_to(target / name)
-            elif not file_system.rename(source, target._hadoop_path.suffix(f"/{name}")):
+            is_folder = status.isDirectory()
+            if is_folder and (target / name).exists():
+                has_new_folders |= (self / name).merge_into(target / name)
+            elif file_system.rename(source, target._hadoop_path.suffix(f"/{name}")):
+                has_new_folders |= is_folder
+            else:
                 raise OSError(f"could not move {self.path}/{name} to {target.path}")
+        return has_new_folders
 
     def write_note(self, text: str) -> None:
         """Create a small text file, which must not exist yet."""

@@ -22,6 +22,8 @@ _ROW_BITS = 33
 class Topic(Protocol):
     """What the jobs need of a topic. Times are in UTC."""
 
+    name: str | None
+
     def publish(self, messages: DataFrame, publish_id: str) -> None:
         """Send `msg_key`, `msg_value` and `origin`. Does nothing if `publish_id` has finished before."""
 

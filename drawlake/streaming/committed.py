@@ -54,13 +54,13 @@ class CommittedLoader:
             with cached(arrived.distinct().join(earlier, "run_id", "left_anti")) as new:
                 known = earlier.unionByName(new)
                 size = known.count()
-                judged = join_lookup(messages, known, ["run_id"], "left", lookup_rows=size)
+                matched = join_lookup(messages, known, ["run_id"], "left", lookup_rows=size)
                 in_run = F.col("run_id").isNotNull()
                 woken = join_lookup(self.held.read(), new.where(is_committed()), ["run_id"], lookup_rows=size)
 
                 # Each write reads only tables that are written after it, so a replay computes the same rows.
-                self.table.append_once(judged.where(~in_run | is_committed()).unionByName(woken), batch.commit_id)
-                self.held.append_once(judged.where(in_run & F.col("outcome").isNull()), batch.commit_id)
+                self.table.append_once(matched.where(~in_run | is_committed()).unionByName(woken), batch.commit_id)
+                self.held.append_once(matched.where(in_run & F.col("outcome").isNull()), batch.commit_id)
                 self.outcomes.append_once(new, batch.commit_id)
         if (batch.number + 1) % self.prune_every == 0:
             self.held.replace(self.waiting())

@@ -49,7 +49,7 @@ class TopicLoader:
     def backfill(self, load_id: str, since: datetime | None = None) -> None:
         """Load the topic up to its present end as one batch. A repeated `load_id` adds nothing."""
         self.create_tables()
-        self.store(self.topic.read(since), load_id)
+        self.store(self.topic.read(since), f"backfill-{load_id}")
 
     def rebuild(self, run: StreamRun) -> StreamingQuery:
         """Like `start`, but a table whose files are gone is dropped, created again and filled from the start.
@@ -69,7 +69,7 @@ class TopicLoader:
 
     def store(self, messages: DataFrame, commit_id: str) -> bool:
         """Put each of a bounded set of messages into one of the two tables. False if `commit_id` did before."""
-        envelope, wanted = ENVELOPE_SCHEMA.names, self.table.read().columns
+        envelope, wanted = ENVELOPE_SCHEMA.names, self.table.schema().names
         kept = [*(name for name in envelope if name in wanted), *self.message_schema.names]
         with routed(check_messages(messages, self.message_schema), kept, envelope) as (accepted, rejected):
             if self.dead_letters is None:

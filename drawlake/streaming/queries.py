@@ -10,6 +10,7 @@ from pyspark.sql.types import IntegerType, LongType, StructType
 
 from drawlake.functions.arrays import show_bytes
 from drawlake.operators.messages import storable_messages
+from drawlake.plans.recovery import replay_dead_letters, restore_from_archive
 from drawlake.schemas import DRAW_TOPIC, KEYED_TOPIC, STORED_COLUMNS, STORED_SCHEMA, stored_schema_with
 from drawlake.sources.datasets import extract_path, load, load_stream, message_log
 from drawlake.sources.queries import store_results
@@ -59,6 +60,16 @@ def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     return loader.dead_letters.read().select("partition_no", "msg_offset", "run_id", "reason", value_hex)
 
 
+def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows recovered from the second job's dead letters by taking off a schema registry's prefix."""
+    work = Workspace(spark)
+    loader, recovered = _loader(work, data_dir), work.table("recovered")
+    loader.start(work.run())
+    recovered.create(POSITIONED_SCHEMA)
+    replay_dead_letters(loader.dead_letters, work.table("repaired"), recovered, "registry-prefix")
+    return recovered.read()
+
+
 def topic_replay_bounded(spark: SparkSession, data_dir: str, since: datetime = REPLAY_FROM) -> DataFrame:
     """The second job from each partition's first message at or after `since`, with the rows' positions."""
     work = Workspace(spark)
@@ -139,6 +150,15 @@ def stream_topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_archive(archive.read())
 
 
+def topic_archive_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all topics, then fill a new results table from the draw topic's part of the archive."""
+    work = Workspace(spark)
+    archive, loader = work.table("archive"), _loader(work, data_dir)
+    archive_messages(message_log(spark, data_dir), archive, work.run())
+    restore_from_archive(archive, loader, "all-days")
+    return loader.table.read()
+
+
 def stream_ingest_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages, bytes and decoding failures per topic and ten minutes."""
     work = Workspace(spark)

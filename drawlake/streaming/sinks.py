@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 
 from drawlake.sources.folders import Location
 from drawlake.sources.names import quoted
-from drawlake.sources.tables import ParquetTable, Table
+from drawlake.sources.parquet_tables import ParquetTable
+from drawlake.sources.tables import Table
 from drawlake.streaming.runs import Batch, StreamRun
 
 _CURRENT = "_current"
@@ -94,5 +95,5 @@ class KeyedTable:
                 return column
             return f"max_by({column}, struct({rank})) AS {column}" if rank else f"sum({column}) AS {column}"
 
-        columns = ", ".join(map(merged, self.table.read().columns))
+        columns = ", ".join(map(merged, self.table.schema().names))
         return f"SELECT {columns} FROM {self.table.name} GROUP BY {', '.join(map(quoted, self.keys))}"

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from drawlake.schemas import DRAW_TOPIC
 from drawlake.scratch import scratch_folder
 from drawlake.sources.catalogs import SessionCatalog
-from drawlake.sources.tables import ParquetTable
+from drawlake.sources.parquet_tables import ParquetTable
 from drawlake.sources.topics import FolderTopic
 from drawlake.streaming.runs import StreamRun
 

@@ -82,6 +82,7 @@ def _lines(chance: random.Random) -> list[tuple]:
     files[3] = ['"Draw Date","Winning Numbers",Multiplier', *(f"01/03/2020,6 5 4 3 2 1{end}" for end in ODD_ENDINGS)]
     files |= {4: [HEADER], 5: ["", "  "], 6: ["01/04/2020;1 2 3 4 5 6;2", "01/0"], 7: [HEADER], -8: files[3]}
     files |= {26: files[10], 27: files[10], 28: files[10][::-1], 29: files[10] + files[10][-1:], 2**40: files[11]}
+    files |= {30: ["13/01/2020|1 2 3", "02/01/2020|4"], 31: ['"3.1.2020"\t1', "2020-01-03;1", "30.2.2020\t1"]}
     # Files that each share a draw with the next, numbered in no order.
     chain = chance.sample(range(100, 140), 40)
     files |= {file_id: [f"05/05/2005,1 2 3 4 5 {link + end}," for end in (0, 1)] for link, file_id in enumerate(chain)}

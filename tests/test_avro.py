@@ -24,7 +24,8 @@ KNOWN_VALUES = {
     "14323032302d30312d3031000001d804": ("2020-01-01", [], -1, 300),
 }
 # The ints on both sides of every change in encoded width.
-EDGES = [sign * 2**bits + step for bits in (6, 13, 20, 27) for sign in (1, -1) for step in (-1, 0)] + [2**31 - 1, -(2**31)]
+EDGES = [sign * 2**bits + step for bits in (6, 13, 20, 27) for sign in (1, -1) for step in (-1, 0)]
+EDGES += [2**31 - 1, -(2**31)]
 
 ints = st.integers(-(2**31), 2**31 - 1) | st.integers(0, 70)
 records = st.tuples(st.text(max_size=80), st.lists(ints, max_size=12), st.none() | ints, ints)
@@ -81,7 +82,8 @@ def test_randomly_damaged_values_are_read_like_a_byte_by_byte_reader_reads_them(
     for _ in range(20_000):
         value = bytearray(chance.choice([odd for odd in ODD_VALUES if odd and len(odd) < 50]))
         place = chance.randrange(len(value))
-        value[place : place + chance.randrange(3)] = chance.choices([0, 1, 2, 3, 12, 127, 128, 255], k=chance.randrange(3))
+        junk = chance.choices([0, 1, 2, 3, 12, 127, 128, 255], k=chance.randrange(3))
+        value[place : place + chance.randrange(3)] = junk
         values.append(bytes(value))
     expected = [read_datum(value) for value in values]
     assert 1000 < expected.count(None) < 19_000
@@ -89,7 +91,8 @@ def test_randomly_damaged_values_are_read_like_a_byte_by_byte_reader_reads_them(
 
 
 def test_a_record_without_a_required_field_gets_no_value(spark):
-    rows = [(None, None, 1, None), ("d", None, 1, None), ("d", [1, None], 1, 2), ("d", [1], 1, None), ("d", [1], None, 2)]
+    rows = [(None, None, 1, None), ("d", None, 1, None), ("d", [1, None], 1, 2)]
+    rows += [("d", [1], 1, None), ("d", [1], None, 2)]
     encoded = encode_records(frame(spark, RECORD, rows)).collect()
     missing = ["draw_date", "winning_numbers", "winning_numbers", "source_line_number", None]
     assert [(row.missing_field, row.msg_value is None) for row in encoded] == [(name, bool(name)) for name in missing]

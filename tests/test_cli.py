@@ -65,12 +65,14 @@ def test_the_two_jobs_then_repair_and_maintenance(site):
     assert exported.read_text().splitlines()[1:] == ["01/03/2020,01 02 03 04 05 07,2", "01/02/2020,01 02 03 04 05 06,2"]
 
 
-def test_a_folder_is_watched_and_a_topic_archived(site):
+def test_a_folder_is_watched_and_a_topic_archived_and_restored(site):
     progress = "--checkpoint {root}/progress --until-caught-up"
     site.run("watch {root}/uploads --table {ns}.lottery --ledger {ns}.ledger --quarantine {ns}.rejected " + progress)
     site.run("publish {root}/uploads --id first --quarantine {ns}.rejected")
-    site.run("archive --into {ns}.archive " + progress)
-    assert site.counts() == {"lottery": 1, "ledger": 1, "rejected": 3, "archive": 2}
+    site.run("archive --archive {ns}.archive " + progress)
+    site.run("restore --id all --archive {ns}.archive --table {ns}.lottery --dead-letters {ns}.dead")
+    site.run("repair --id all --repaired {ns}.repaired --table {ns}.lottery --dead-letters {ns}.dead")
+    assert site.counts() == {"lottery": 2, "ledger": 1, "rejected": 3, "archive": 2, "dead": 1, "repaired": 0}
 
 
 def test_a_strict_publish_reports_on_each_file(site):
@@ -102,4 +104,5 @@ def test_tables_and_progress_outlive_the_process(tmp_path):
             text=True,
             timeout=300,
         )
-        assert f"stored_rows={loads}, quarantined_lines={loads}, dead_letters={loads}" in finished.stdout, finished.stderr
+        assert finished.returncode == 0, finished.stderr
+        assert f"stored_rows={loads}, quarantined_lines={loads}, dead_letters={loads}" in finished.stdout

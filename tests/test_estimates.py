@@ -52,8 +52,8 @@ def test_sketches_of_a_later_load_merge_without_counting_a_set_twice(spark):
         return spark.range(first, last).withColumns({"game_id": F.lit(1), "draw_date": F.lit("2024-01-01"), **digits})
 
     sketches = combination_sketches(draws(0, 100_000)).union(combination_sketches(draws(50_000, 150_000)))
-    expected = (200_000, pytest.approx(150_000, rel=0.05))
-    assert {row.period: row[1:] for row in estimate_combinations(sketches).collect()} == {"2024": expected, "all": expected}
+    expected = dict.fromkeys(("2024", "all"), (200_000, pytest.approx(150_000, rel=0.05)))
+    assert {row.period: row[1:] for row in estimate_combinations(sketches).collect()} == expected
 
 
 def test_overlap_finds_the_similar_files_and_no_dissimilar_ones(spark, data_dir):
@@ -85,4 +85,5 @@ def test_the_sample_takes_five_data_lines_of_each_file_evenly(spark, data_dir):
 
 def test_the_sample_depends_on_the_seed_and_not_on_the_row_order(spark, awkward_dir):
     lines = load(spark, awkward_dir, "draw_lines")
-    assert bag(sample_lines(lines.repartition(5), seed=1)) == bag(sample_lines(lines, seed=1)) != bag(sample_lines(lines))
+    sample = bag(sample_lines(lines, seed=1))
+    assert bag(sample_lines(lines.repartition(5), seed=1)) == sample != bag(sample_lines(lines, seed=2))

@@ -46,8 +46,8 @@ def test_a_bad_field_costs_neither_its_row_nor_the_other_fields(spark, malformed
 
 
 def test_the_tolerant_scan_keeps_damaged_text(spark, malformed):
-    expected = Counter((*fields, line if corrupt else None) for line, (fields, corrupt, _) in MALFORMED.items() if fields)
-    assert bag(scan_csv_tolerant(spark, malformed).drop("file_id")) == expected
+    expected = [(*fields, line if corrupt else None) for line, (fields, corrupt, _) in MALFORMED.items() if fields]
+    assert bag(scan_csv_tolerant(spark, malformed).drop("file_id")) == Counter(expected)
 
 
 def test_only_data_lines_use_up_a_number(spark, malformed):
@@ -131,7 +131,7 @@ def test_writing_files_never_replaces_a_folder_or_leaves_its_own(spark, tmp_path
 
 
 def test_an_export_is_in_the_upload_format_and_loads_again(spark, tmp_path):
-    results = [("2020-01-02", 1, 2, 3, 4, 5, 100, None), ("2020-01-02", 1, 2, 3, 4, 5, 100, -2), ("0999-12-31", *[0] * 7)]
+    results = [("2020-01-02", 1, 2, 3, 4, 5, 100, multiplier) for multiplier in (None, -2)] + [("0999-12-31", *[0] * 7)]
     left_out = [("1/2/2020", *[1] * 7), ("2020-01-03", -1, *[1] * 6), ("2020-01-03", None, *[1] * 6)]
     stored = [(7, *result, 2, NOON) for result in results * 2] + [(8, *result, 2, NOON) for result in left_out]
     export_games(frame(spark, SCHEMAS["stored_draws"], stored), str(tmp_path / "export"))

@@ -88,7 +88,8 @@ def test_per_key_changes_no_result(spark, as_if_large):
 @pytest.mark.parametrize("way", ["blocks", "ranges", "window"])
 def test_running_measures_agree_with_brute_force(spark, as_if_large, way):
     chance = random.Random(2)
-    given = [(chance.choice("aab"), place, chance.choice([None, *range(30)])) for place in chance.sample(range(900), 200)]
+    places = chance.sample(range(900), 200)
+    given = [(chance.choice("aab"), place, chance.choice([None, *range(30)])) for place in places]
     rows, value = frame(spark, "key string, place int, value int", given), F.col("value")
     measures = {"all": count_before(), "odd": count_before(value % 2 == 1), "most": max_before(value)}
     measures["least"] = min_before(value)

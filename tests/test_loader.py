@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
 from drawlake.operators.messages import storable_messages
 from drawlake.plans.maintenance import compact_by_year, deduplicate
+from drawlake.plans.recovery import replay_dead_letters, restore_from_archive
 from drawlake.schemas import STORED_COLUMNS, STORED_SCHEMA
 from drawlake.sources.names import literal
-from drawlake.sources.tables import ParquetTable
+from drawlake.sources.parquet_tables import ParquetTable
+from drawlake.streaming.archive import archive_messages
 from drawlake.streaming.loader import TopicLoader
 from drawlake.streaming.runs import StreamRun
 from drawlake.streaming.sinks import feed_by_sql, stream_into_own_table
 from tests.datums import datum
+from tests.extracts import NOON
 from tests.helpers import bag, crashing, send
 
 
@@ -138,3 +142,31 @@ def test_the_built_in_sink_resumes_but_refuses_another_checkpoint(work, loader):
     with pytest.raises(ValueError, match="was not filled from the checkpoint"):
         stream_into_own_table(stream, loader.table, StreamRun(work.path("other"), bounded=True))
     assert stored_lines(loader.table) == [2, 3]
+
+
+def test_each_dead_letter_is_repaired_once_over_all_replays(work, loader):
+    repaired, prefix = work.table("repaired"), b"\x00\x00\x00\x00\x07"
+
+    def replay(replay_id: str) -> list[int]:
+        replay_dead_letters(loader.dead_letters, repaired, loader.table, replay_id)
+        return stored_lines(loader.table)
+
+    send(loader.topic, {1: prefix + datum(line=2), 2: prefix + datum(line=2), 3: prefix + datum(numbers=[1])})
+    loader.start(work.run())
+    with crashing(loader.table, "append_once"):
+        replay("one")
+    assert replay("one") == [2, 2]
+    send(loader.topic, {4: prefix + datum(line=3)})
+    loader.start(work.run())
+    assert (replay("one"), replay("two")) == ([2, 2], [2, 2, 3])
+
+
+def test_an_archive_is_restored_from_a_given_day_on(work, loader):
+    archive = work.table("archive")
+    send_lines(loader.topic, 2)
+    archive_messages(loader.topic, archive, work.run())
+    restore_from_archive(archive, loader, "too-late", NOON.date() + timedelta(1))
+    assert stored_lines(loader.table) == []
+    for _ in range(2):
+        restore_from_archive(archive, loader, "in-time", NOON.date())
+    assert (stored_lines(loader.table), loader.dead_letters.count()) == ([2], 1)

@@ -10,7 +10,6 @@ from datetime import date, timedelta
 from statistics import median
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from drawlake.models import queries
@@ -54,8 +53,8 @@ def test_fares_are_predicted_with_under_half_the_error_of_the_median(spark, data
 def test_predictions_depend_neither_on_held_out_fares_nor_on_partitioning(spark, awkward_dir):
     trips = load(spark, awkward_dir, "taxi_trips")
     tampered = trips.withColumn("fare_amount", F.expr("if(trip_id % 5 = 0, 2 * fare_amount, fare_amount)"))
-    first, second = (bag(predict_held_out(rows), "trip_id", "predicted_fare") for rows in (trips, tampered.repartition(7)))
-    assert first == second
+    first, second = predict_held_out(trips), predict_held_out(tampered.repartition(7))
+    assert bag(first, "trip_id", "predicted_fare") == bag(second, "trip_id", "predicted_fare")
 
 
 def test_every_file_lies_in_the_cluster_with_the_nearest_mean(spark, data_dir):

@@ -30,7 +30,8 @@ EXACT = [name for name in QUERIES if name not in INEXACT]
 # Queries that reach the same rows by different ways share a statement.
 SHARED_STATEMENTS = {
     **dict.fromkeys(("table_scan", "table_create_if_absent", "catalog_attach"), "stored_results"),
-    **dict.fromkeys(("job_topic_to_table", "bounded_run", "table_append_stream"), "stored_messages"),
+    **dict.fromkeys(("job_topic_to_table", "table_append_stream"), "stored_messages"),
+    **dict.fromkeys(("bounded_run", "topic_archive_restore"), "stored_messages"),
 }
 
 # Their plans depend on measured sizes.
@@ -49,6 +50,7 @@ SIZE_DEPENDENT = (
     "stream_read_committed",
     "table_merge_corrections",
     "table_result_history",
+    "topic_blocked_partitions",
     "topic_replay_bounded",
 )
 

@@ -89,7 +89,8 @@ def test_offsets_decide_an_upsert_although_the_table_is_compacted_in_between(wor
     rows = current.read().select(show_bytes(F.col("msg_key")).alias("key_hex"), "msg_offset", *STORED_COLUMNS)
     feed.assert_result(rows, "stream_upsert_by_key")
     assert set(bag(dead_letters.read(), "partition_no", "msg_offset").values()) == {1}
-    assert set(bag(dead_letters.read(), "reason")) == {"null_key", "undecodable", "too_few_numbers", "smallint_overflow"}
+    reasons = set(bag(dead_letters.read(), "reason"))
+    assert reasons == {"null_key", "undecodable", "too_few_numbers", "smallint_overflow"}
 
 
 @pytest.mark.parametrize("crash_after", ["marked", "reached"])

@@ -51,7 +51,7 @@ def test_a_commit_id_adds_its_rows_once(table, rows):
     assert content(table) == Counter(ROWS * 3)
 
 
-@pytest.mark.parametrize("step", ["move_to", "move_files_to"])
+@pytest.mark.parametrize("step", ["move_to", "merge_into"])
 def test_an_append_that_crashed_is_finished_by_its_retry(table, rows, step):
     with crashing(Location, step):
         table.append_once(rows, "one")
@@ -60,6 +60,17 @@ def test_an_append_that_crashed_is_finished_by_its_retry(table, rows, step):
     assert content(table) == Counter(ROWS * 2)
 
 
+def test_an_append_is_seen_by_name_at_once_without_listing_the_earlier_files(spark, table, rows):
+    listed = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_FILES_DISCOVERED()
+    assert content(table) == Counter(ROWS)
+    before = listed.getCount()
+    for commit_id in ("one", "two"):
+        table.append_once(rows, commit_id)
+    assert listed.getCount() == before
+    table.append_once(frame(spark, rows.schema, [(9, "new")]), "three")
+    assert bag(spark.sql(f"SELECT part, text FROM {table.name}")) == Counter([*ROWS * 3, (9, "new")])
+
+
 def test_commits_are_remembered_across_rewrites_but_not_by_a_new_table(table, rows):
     table.append_once(rows, "one")
     table.replace(table.read().distinct())

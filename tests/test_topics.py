@@ -71,7 +71,8 @@ def test_kafka_is_read_committed_from_the_start_or_from_a_time(kafka):
 
 def test_labels_travel_in_kafka_headers_and_leave_key_and_value_alone(spark, messages):
     sent = KafkaTopic.to_kafka(messages, "first")
-    assert sent.dtypes == [("key", "binary"), ("value", "binary"), ("headers", "array<struct<key:string,value:binary>>")]
+    headers = "array<struct<key:string,value:binary>>"
+    assert dict(sent.dtypes) == {"key": "binary", "value": "binary", "headers": headers}
     from_broker = {"topic": F.lit("draws"), "partition": F.lit(3), "offset": F.lit(2**40)}
     with temporary_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
         received = KafkaTopic.from_kafka(sent.withColumns({**from_broker, "timestamp": F.timestamp_seconds(F.lit(60))}))
