@@ -74,10 +74,11 @@ class ParquetTable(Table):
             self.create(schema, partition_by)
 
     def create(self, schema: StructType, partition_by: Sequence[str] = ()) -> None:
-        definition = self._definition(schema, partition_by)
+        if self.exists():
+            raise ValueError(f"{self.name} exists already")
         version = self._next_version(uuid.uuid4().hex)
-        self.spark.sql(f"CREATE TABLE {self.name} {definition} LOCATION {literal(version.qualified())}")
-        self._note_definition(version, definition)
+        self._note_definition(version, self._definition(schema, partition_by))
+        self._register(self.name, version)
 
     def add_column(self, name: str, data_type: str) -> None:
         super().add_column(name, data_type)
