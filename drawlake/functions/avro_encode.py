@@ -64,10 +64,10 @@ def _int_bytes(number: str) -> str:
 
 def _int_hex(number: str) -> str:
     """The hex of an int's shortest form: zigzag, then seven bits per byte, low bits first."""
-    zigzag = f"((2L * {number}) ^ shiftright({number}, 31))"
-    cases, leading = [], "0"
+    zigzag = f"(shiftleft(bigint({number}), 1) ^ shiftright(bigint({number}), 63))"
+    cases, leading = [], "0L"
     for place in range(_MAX_INT_BYTES):
         rest = f"shiftright({zigzag}, {7 * place})"
-        cases.append(f"WHEN {rest} < 128 THEN lpad(hex({leading} + {rest}), {2 * place + 2}, '0')")
-        leading = f"({leading} + {rest} % 128 + 128) * 256"
+        cases.append(f"WHEN {rest} < 128L THEN lpad(hex({leading} | {rest}), {2 * place + 2}, '0')")
+        leading = f"shiftleft({leading} | 128L | ({rest} & 127L), 8)"
     return f"CASE {' '.join(cases)} END"

@@ -23,6 +23,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.ui.showConsoleProgress": "false",
+            # The default manager starts a process for every rename unless Hadoop's native library is there.
+            "spark.sql.streaming.checkpointFileManagerClass": (
+                "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+            ),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },

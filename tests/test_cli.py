@@ -13,8 +13,11 @@ import pytest
 import drawlake
 from drawlake.cli import build_parser, execute
 from drawlake.deployment import MissingSetting
-from tests.extracts import HEADER
-from tests.helpers import JVM_OPTIONS, write_files
+from drawlake.schemas import KEYED_TOPIC
+from drawlake.sources.datasets import SCHEMAS
+from tests.datums import datum
+from tests.extracts import HEADER, NOON
+from tests.helpers import JVM_OPTIONS, arrow_table, deliver, write_files
 
 LINES = [HEADER, "01/02/2020,1 2 3 4 5 6,2", "2020-01-03,1 2 3 4 5 7,2", "01/04/2020,1 2 3,2"]
 
@@ -75,6 +78,14 @@ def test_a_folder_is_watched_and_a_topic_archived_and_restored(site):
     assert site.counts() == {"lottery": 2, "ledger": 1, "rejected": 3, "archive": 2, "dead": 1, "repaired": 0}
 
 
+def test_a_keyed_topic_is_kept_as_a_current_view(site):
+    values = [(b"a", datum(line=1)), (b"b", datum(line=2)), (b"a", datum(line=3)), (b"b", None)]
+    rows = [(KEYED_TOPIC, 0, offset, NOON, None, *message) for offset, message in enumerate(values)]
+    deliver(f"{site.root}/topics/{KEYED_TOPIC}", arrow_table(SCHEMAS["topic_messages"], rows))
+    site.run("upsert --table {ns}.keyed --dead-letters {ns}.dead --checkpoint {root}/progress --until-caught-up")
+    assert site.result("sql", "SELECT source_line_number AS line FROM {ns}.keyed_current") == [{"line": 3}]
+
+
 def test_a_strict_publish_reports_on_each_file(site):
     (report,) = site.result("publish {root}/uploads --id first --whole-files")
     assert (report["status"], report["messages"], report["first_bad_line"]) == ("failed", 0, 3)
@@ -90,19 +101,20 @@ def test_a_missing_location_is_named(spark):
         execute(spark, build_parser().parse_args(["peek"]))
 
 
-def test_tables_and_progress_outlive_the_process(tmp_path):
-    site = ["--master=local[2]", f"--warehouse={tmp_path}/tables", f"--topics={tmp_path}/topics"]
-    settings = [f"spark.driver.extraJavaOptions={JVM_OPTIONS}", f"spark.sql.warehouse.dir={tmp_path}/managed"]
-    (tmp_path / "site.args").write_text("\n".join([*site, *(f"--conf={setting}" for setting in settings)]))
-    source = write_files(tmp_path / "uploads", {"draws.csv": LINES})
-    for loads, publish_id in enumerate(("first", "second"), start=1):
-        command = [f"@{tmp_path}/site.args", "run", source, "--id", publish_id, "--checkpoint", f"{tmp_path}/progress"]
-        finished = subprocess.run(
-            [sys.executable, "-m", "drawlake", *command],
-            cwd=Path(drawlake.__file__).parents[1],
-            capture_output=True,
-            text=True,
-            timeout=300,
-        )
-        assert finished.returncode == 0, finished.stderr
-        assert f"stored_rows={loads}, quarantined_lines={loads}, dead_letters={loads}" in finished.stdout
+def test_another_process_carries_on_with_the_same_tables_and_progress(site):
+    tables = "--table {ns}.lottery --quarantine {ns}.rejected --dead-letters {ns}.dead"
+    command = f"run {{root}}/uploads --checkpoint {{root}}/progress {tables}".format(root=site.root, ns=site.namespace)
+    site.run(f"{command} --id first")
+
+    options = ["--master=local[4]", f"--warehouse={site.root}/tables", f"--topics={site.root}/topics"]
+    settings = [f"spark.driver.extraJavaOptions={JVM_OPTIONS}", f"spark.sql.warehouse.dir={site.root}/managed"]
+    (site.root / "site.args").write_text("\n".join([*options, *(f"--conf={setting}" for setting in settings)]))
+    finished = subprocess.run(
+        [sys.executable, "-m", "drawlake", f"@{site.root}/site.args", *command.split(), "--id", "second"],
+        cwd=Path(drawlake.__file__).parents[1],
+        capture_output=True,
+        text=True,
+        timeout=300,
+    )
+    assert finished.returncode == 0 and "Exception" not in finished.stderr, finished.stderr
+    assert "stored_rows=2, quarantined_lines=2, dead_letters=2" in finished.stdout

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from drawlake.operators.messages import storable_messages
+from drawlake.plans.direct_load import observed
 from drawlake.plans.maintenance import compact_by_year, deduplicate
 from drawlake.plans.recovery import replay_dead_letters, restore_from_archive
 from drawlake.schemas import STORED_COLUMNS, STORED_SCHEMA
@@ -17,7 +18,7 @@ from drawlake.sources.parquet_tables import ParquetTable
 from drawlake.streaming.archive import archive_messages
 from drawlake.streaming.loader import TopicLoader
 from drawlake.streaming.runs import StreamRun
-from drawlake.streaming.sinks import feed_by_sql, stream_into_own_table
+from drawlake.streaming.sinks import append_stream, feed_by_sql, stream_into_own_table
 from tests.datums import datum
 from tests.extracts import NOON
 from tests.helpers import bag, crashing, send
@@ -133,6 +134,13 @@ def test_sql_feeds_a_table_that_holds_rows_and_a_replay_adds_nothing(work, loade
     assert stored_lines(loader.table) == [2, 3, 3]
 
 
+def test_a_stream_reports_the_rows_that_pass_a_stage(work, loader):
+    loader.create_tables()
+    send(loader.topic, {1: datum(multiplier=None), 2: datum(), 3: b"broken"})
+    query = append_stream(observed(storable_messages(loader.topic.stream()), "stored"), loader.table, work.run())
+    assert query.lastProgress.observedMetrics["stored"].asDict() == {"row_count": 2, "null_multipliers": 1}
+
+
 def test_the_built_in_sink_resumes_but_refuses_another_checkpoint(work, loader):
     loader.create_tables()
     for line in (2, 3):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
@@ -25,7 +25,7 @@ from drawlake.streaming.watermarks import WatermarkTracker
 from drawlake.workspace import Workspace
 from tests.comparison import assert_matches_sql
 from tests.datums import datum
-from tests.helpers import bag, crashing, deliver, send
+from tests.helpers import bag, crashing, deliver, send, temporary_settings
 
 
 @dataclass
@@ -60,8 +60,10 @@ def third(rows: pa.Table, number: int) -> pa.Table:
 
 
 @pytest.fixture
-def feed(work, awkward_dir) -> Feed:
-    return Feed(work, awkward_dir)
+def feed(work, awkward_dir) -> Iterator[Feed]:
+    # Every restart opens one state store per partition.
+    with temporary_settings(work.spark, {"spark.sql.shuffle.partitions": "3"}):
+        yield Feed(work, awkward_dir)
 
 
 def test_resends_are_recognized_across_batches(work, feed):
