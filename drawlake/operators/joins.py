@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from drawlake.operators.skew import hot_keys
+from drawlake.operators.skew import hot_keys, spread
 from drawlake.session import broadcast_bytes, task_rows
 
 # What one value takes in a broadcast hash table, apart from the characters of a text.
@@ -71,6 +71,7 @@ def join_members(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
     tiles = F.coalesce("_tiles", F.lit(1))
     rows = rows.withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1))).drop("_tiles")
     members = members.withColumn("_tile", F.pmod(own_tile, tiles)).drop("_tiles")
+    rows, members = (spread(side, key, "_tile") for side in (rows, members))
     return _join(rows, members.hint("merge"), [key, "_tile"], "inner").drop("_tile")
 
 

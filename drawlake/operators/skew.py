@@ -28,6 +28,13 @@ def hot_keys(rows: DataFrame, key: Column) -> dict[Any, int]:
     return dict(sizes.where(F.col("tasks") > 1).orderBy(F.desc("tasks")).limit(MAX_HOT_KEYS).collect())
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by `keys` for a step whose work dwarfs its input. Spark would otherwise merge such small tasks."""
+    spark = rows.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *keys)
+
+
 def per_key(rows: DataFrame, key: str, transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """`transform(rows)` with fewer shuffles, for a transform whose groupings and windows all include `key`.
 

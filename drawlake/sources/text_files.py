@@ -17,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from drawlake.operators.skew import spread
 from drawlake.sources.folders import Location
 
 _COPY_BYTES = 16 << 20
@@ -43,7 +44,7 @@ def write_text_files(lines: DataFrame, folder: str, order: Sequence[Column | str
     )
     # A file has one piece per task at most.
     in_order = F.sort_array(F.collect_list(F.struct("task", "piece")))["piece"]
-    files = pieces.groupBy("file_name").agg(in_order.alias("pieces"))
+    files = spread(pieces, "file_name").groupBy("file_name").agg(in_order.alias("pieces"))
     files.mapInArrow(partial(_join_pieces, uri), "file_name string").write.format("noop").mode("append").save()
 
     (staging / "files").move_to(target)

@@ -121,6 +121,14 @@ def test_a_file_written_by_many_tasks_reads_back_in_order(spark, tmp_path, as_if
         assert bag(read, "line_index", "line_text") == Counter(enumerate(expected))
 
 
+def test_many_files_are_finished_by_many_tasks(spark, tmp_path):
+    context, lines = spark.sparkContext, spark.range(200).selectExpr("string(id) AS file_name", "'x' AS line_text")
+    write_text_files(lines, str(tmp_path / "out"), ["line_text"])
+    tracker = context.statusTracker()
+    last_stage = max(tracker.getJobInfo(max(tracker.getJobIdsForGroup())).stageIds)
+    assert tracker.getStageInfo(last_stage).numTasks >= context.defaultParallelism
+
+
 def test_writing_files_never_replaces_a_folder_or_leaves_its_own(spark, tmp_path):
     lines = frame(spark, "file_name string, line_text string", [("../outside", "x")])
     with pytest.raises(FileExistsError):

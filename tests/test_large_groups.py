@@ -28,8 +28,7 @@ def skewed(spark, as_if_large):
 
 
 def largest_task_share(rows) -> float:
-    per_task = bag(rows.select(F.spark_partition_id().alias("task"), F.hash("*")).toDF("task", "content"))
-    tasks = Counter(task for task, _ in per_task.elements())
+    tasks = bag(rows.withColumn("task", F.spark_partition_id()), "task")
     return max(tasks.values()) / tasks.total()
 
 
@@ -64,10 +63,11 @@ def test_joins_that_would_repeat_lookup_rows_are_refused(spark):
         join_lookup(spark.range(1), spark.range(1), ["id"], "full")
 
 
-def test_a_large_group_of_members_is_joined_in_tiles(spark, as_if_large):
+def test_a_large_group_of_members_is_joined_in_tiles_however_few_its_bytes(spark):
     members = frame(spark, "key int, member int", [(int(member > 2), member) for member in range(60)])
     rows = members.toDF("key", "row")
-    joined = join_members(rows, members, "key")
+    with temporary_settings(spark, {TASK_ROWS: "4"}):
+        joined = join_members(rows, members, "key")
     assert bag(joined) == bag(rows.join(members, "key"))
     assert largest_task_share(joined) < 0.35
 
