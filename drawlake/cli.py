@@ -43,7 +43,7 @@ _SITE_OPTIONS = {
 }
 
 _OPTIONS = {
-    "source": {"help": "a CSV file, or a folder of them"},
+    "source": {"help": "a file, or a folder of them"},
     "folder": {"help": "where to write; it must not exist"},
     "statement": {"help": "Spark SQL"},
     "--id": {"required": True, "help": "names this load: repeating an id adds nothing, a new one adds everything"},
@@ -52,6 +52,7 @@ _OPTIONS = {
     "--quarantine": {"default": "default.rejected_lines", "help": "the table of rejected lines"},
     "--dead-letters": {"default": "default.dead_letters", "help": "the table of rejected messages"},
     "--ledger": {"default": "default.loaded_files", "help": "the table of loaded files"},
+    "--prefix": {"default": "default.feed", "help": "how the names of the feed's tables start"},
     "--repaired": {"default": "default.repaired_letters", "help": "the table of dead letters loaded since"},
     "--archive": {"default": "default.message_archive", "help": "the archive table"},
     "--fail-on-reject": {**_SWITCH, "help": "stop at a rejected line or message instead of setting it aside"},
@@ -109,6 +110,7 @@ def build_parser() -> ArgumentParser:
     add(commands.backfill, "--id", *_LOADER, "--since")
     add(commands.run, "source", "--id", "--checkpoint", *_UPLOAD, *_LOADER)
     add(commands.watch, "source", "--table", "--ledger", *_UPLOAD, "--fail-on-reject", *_STREAM)
+    add(commands.feed, "source", "--id", "--prefix", *_RESULT)
     upsert = add(commands.upsert, "--topic", "--table", "--dead-letters", *_STREAM)
     upsert.set_defaults(topic=KEYED_TOPIC, table="default.keyed_draws")
     add(commands.archive, "--topic", "--archive", *_STREAM)
@@ -120,6 +122,8 @@ def build_parser() -> ArgumentParser:
     add(commands.export, "folder", "--table")
     add(commands.drop).add_argument("name", help="the table")
     add(commands.peek, "--topic", "--since", "--schema", *_RESULT)
+    add(commands.audit, "--topic", *_RESULT)
+    add(commands.profile, "--table", *_RESULT)
     add(commands.check, "--namespace", *_RESULT)
     add(commands.sql, "statement", "--csv", *_RESULT)
 

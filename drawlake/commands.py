@@ -12,6 +12,7 @@ from drawlake.functions.avro_schema import RecordSchema
 from drawlake.operators.lines import UploadFormat
 from drawlake.operators.messages import decode_messages
 from drawlake.plans import maintenance
+from drawlake.plans.draw_feed import FEED_LAYOUTS, check_feed, split_fixed_width_files
 from drawlake.plans.end_to_end import load_files_through_topic
 from drawlake.plans.export import export_games
 from drawlake.plans.incremental import UploadLoader
@@ -20,6 +21,8 @@ from drawlake.plans.publish import publish_files, publish_whole_files
 from drawlake.plans.quarantine import replay_quarantine
 from drawlake.plans.recovery import replay_dead_letters, restore_from_archive
 from drawlake.ready_queries import ready_queries
+from drawlake.reports.publishing import offset_audit
+from drawlake.reports.tables import column_profile
 from drawlake.sources.csv_files import declare_csv_table, read_uploads
 from drawlake.sources.tables import Table
 from drawlake.streaming.archive import archive_messages
@@ -70,6 +73,14 @@ def watch(site: Deployment, options: Namespace) -> None:
     loader.watch_folder(options.source, _stream_run(options)).awaitTermination()
 
 
+def feed(site: Deployment, options: Namespace) -> DataFrame:
+    """Split fixed-width feed files into a table per kind of record, and check each file against its trailer."""
+    tables = {layout: site.table(f"{options.prefix}_{layout.name}s") for layout in FEED_LAYOUTS}
+    quarantine = site.table(f"{options.prefix}_rejects")
+    split_fixed_width_files(site.spark, options.source, tables, quarantine, options.id)
+    return check_feed(*(table.read() for table in tables.values()), quarantine.read())
+
+
 def upsert(site: Deployment, options: Namespace) -> None:
     """Keep the latest row of every key on a keyed topic; read it from the view <table>_current."""
     current, dead_letters = current_draws(site.table(options.table)), site.table(options.dead_letters)
@@ -125,6 +136,17 @@ def peek(site: Deployment, options: Namespace) -> DataFrame:
     return decode_messages(messages, RecordSchema.from_file(options.schema)).drop("msg_value")
 
 
+def audit(site: Deployment, options: Namespace) -> DataFrame:
+    """Show each of the topic's partitions with its size, its share and the holes in its offsets."""
+    return offset_audit(site.topic(options.topic).read())
+
+
+def profile(site: Deployment, options: Namespace) -> DataFrame:
+    """Show the nulls, distinct values and extremes of each column of a table."""
+    rows = site.table(options.table).read()
+    return column_profile(rows, rows.columns)
+
+
 def check(site: Deployment, options: Namespace) -> DataFrame:
     """List every namespace's tables with their row counts."""
     return list_tables(site.catalog, options.namespace)

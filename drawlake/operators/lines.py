@@ -68,27 +68,29 @@ def line_number(earlier_data_lines: Column) -> Column:
 def number_lines(lines: DataFrame, upload: UploadFormat = STANDARD) -> DataFrame:
     """Add `physical_line`, counting all lines from 1, and `source_line_number`, counting data lines from 2.
 
-    The latter is null for other lines.
+    The latter is null for other lines, as `is_data` also tells.
     """
     block = F.shiftright("byte_offset", _BLOCK_BITS)
     counted = scan_blocks(
-        lines.withColumn("_is_data", upload.is_data()),
+        lines.withColumn("is_data", upload.is_data()),
         ["file_id"],
         ["byte_offset"],
         block,
         _lines=count_before(),
-        _data_lines=count_before(F.col("_is_data")),
+        _data_lines=count_before(F.col("is_data")),
     )
     return counted.select(
         *lines.columns,
-        F.when(F.col("_is_data"), line_number(F.col("_data_lines"))).alias("source_line_number"),
+        "is_data",
+        F.when(F.col("is_data"), line_number(F.col("_data_lines"))).alias("source_line_number"),
         (F.col("_lines") + 1).alias("physical_line"),
     )
 
 
 def numbered_data_lines(lines: DataFrame, upload: UploadFormat = STANDARD) -> DataFrame:
     """The data lines, numbered as in `number_lines`."""
-    return number_lines(lines, upload).where(F.col("source_line_number").isNotNull())
+    # Filtering on the number instead would make a plan that doesn't need it shuffle all the same.
+    return number_lines(lines, upload).where("is_data").drop("is_data")
 
 
 def with_fields(lines: DataFrame, upload: UploadFormat = STANDARD) -> DataFrame:

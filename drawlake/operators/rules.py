@@ -13,26 +13,22 @@ from drawlake.schemas import MAIN_COLUMNS
 
 WEEKDAYS = range(1, 8)
 
-# Rules are looked up by game and year, so a row meets only the rules of its year. Years outside
-# this span share its ends, which bounds the index and changes no result.
+# Rules are looked up by game, which keeps rows where they lie if they are grouped by game already. If a game
+# has more rules than this, they are looked up by game and year, so that a row meets only those of its year.
+_FEW_RULES = 16
+# Years outside this span share its ends, which bounds that index and changes no result.
 _INDEXED_YEARS = (2000, 2035)
 
 
 def with_rule_in_force(rows: DataFrame, rules: DataFrame, how: str = "left") -> DataFrame:
     """Add the rule that held for `game_id` on `draw_day`. `is_draw_weekday` reads its schedule."""
-    day = F.col("draw_day")
-    in_force = day.between(F.col("valid_from"), F.col("valid_to"))
-    indexed = rows.withColumn("_year", _indexed_year(day))
-    return join_lookup(indexed, _rules_by_year(rules), ["game_id", "_year"], how, where=in_force).drop("_year")
+    return _join_overlapping(rows, F.col("draw_day"), F.col("draw_day"), rules, how)
 
 
 def split_by_rule(stretches: DataFrame, rules: DataFrame) -> DataFrame:
     """Cut each game's stretches of days, `first_day` to `last_day`, into the parts that one rule covers."""
-    first, last = F.greatest("first_day", "valid_from"), F.least("last_day", "valid_to")
-    overlap_starts_here = (first <= last) & (_indexed_year(first) == F.col("_year"))
-    indexed = stretches.withColumn("_year", _each_year(F.col("first_day"), F.col("last_day")))
-    joined = join_lookup(indexed, _rules_by_year(rules), ["game_id", "_year"], where=overlap_starts_here)
-    return joined.withColumns({"first_day": first, "last_day": last}).drop("_year")
+    covered = {"first_day": F.greatest("first_day", "valid_from"), "last_day": F.least("last_day", "valid_to")}
+    return _join_overlapping(stretches, F.col("first_day"), F.col("last_day"), rules, "inner").withColumns(covered)
 
 
 def has_weekday(weekday: Column) -> Column:
@@ -50,11 +46,25 @@ def mains_in_range() -> Column:
     return (F.least(*MAIN_COLUMNS) >= 1) & (F.greatest(*MAIN_COLUMNS) <= F.col("main_max"))
 
 
-def _rules_by_year(rules: DataFrame) -> DataFrame:
+def _join_overlapping(rows: DataFrame, first: Column, last: Column, rules: DataFrame, how: str) -> DataFrame:
+    """Join each row once to every rule of its game that held on a day from `first` to `last`."""
+    valid_from, valid_to = F.col("valid_from"), F.col("valid_to")
+    overlaps = (first <= valid_to) & (last >= valid_from)
+    count, most = rules.groupBy("game_id").count().agg(F.sum("count"), F.max("count")).fillna(0).first()
+    if most <= _FEW_RULES:
+        return join_lookup(rows, _periods(rules), ["game_id"], how, where=overlaps, lookup_rows=count)
+
+    rows = rows.withColumn("_year", _each_year(first, last))
+    indexed = _periods(rules).withColumn("_year", _each_year(valid_from, valid_to))
+    starts_this_year = _indexed_year(F.greatest(first, valid_from)) == F.col("_year")
+    return join_lookup(rows, indexed, ["game_id", "_year"], how, where=overlaps & starts_this_year).drop("_year")
+
+
+def _periods(rules: DataFrame) -> DataFrame:
     successor = F.lead("valid_from").over(Window.partitionBy("game_id").orderBy("valid_from"))
     schedule = sum(F.when(F.array_contains("draw_weekdays", day), 1 << day).otherwise(0) for day in WEEKDAYS)
     periods = rules.withColumns({"valid_to": F.coalesce(successor - 1, F.lit(date.max)), "schedule": schedule})
-    return periods.drop("draw_weekdays").withColumn("_year", _each_year(F.col("valid_from"), F.col("valid_to")))
+    return periods.drop("draw_weekdays")
 
 
 def _indexed_year(day: Column) -> Column:

@@ -43,7 +43,7 @@ def load_with_figures(lines: DataFrame, table: Table, upload: UploadFormat = STA
     """Append the storable ones of the lines from `number_lines`, counting every stage in that same pass."""
     stages = {name: Observation() for name in ("scanned", "filtered", "normalized", "stored")}
     rows = observed(parse_lines(lines.where(~is_blank(F.col("line_text"))), upload), stages["scanned"])
-    rows = observed(rows.where(F.col("source_line_number").isNotNull()), stages["filtered"])
+    rows = observed(rows.where("is_data"), stages["filtered"])
     rows = observed(rows.where(F.col("bad_reason").isNull()), stages["normalized"])
     rows = observed(rows.where(F.col("reason").isNull()), stages["stored"])
     table.create_if_absent(STORED_SCHEMA)

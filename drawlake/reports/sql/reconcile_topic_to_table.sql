@@ -1,18 +1,16 @@
-WITH classified AS (
+WITH held AS (
+    SELECT game_id, draw_date,
+           list(DISTINCT [winning_number_1, winning_number_2, winning_number_3, winning_number_4, winning_number_5,
+                          winning_number_6, multiplier]::VARCHAR) AS results
+    FROM stored_draws
+    GROUP BY ALL
+), classified AS (
     SELECT run_id,
            CASE WHEN reason IS NOT NULL THEN 'unstorable'
-                WHEN EXISTS (
-                    SELECT 1 FROM stored_draws s
-                    WHERE s.game_id = r.game_id AND s.draw_date = m.draw_date
-                      AND s.multiplier IS NOT DISTINCT FROM m.multiplier
-                      AND winning_number_1 = numbers[1] AND winning_number_2 = numbers[2]
-                      AND winning_number_3 = numbers[3] AND winning_number_4 = numbers[4]
-                      AND winning_number_5 = numbers[5] AND winning_number_6 = numbers[6]
-                ) THEN 'already_stored'
-                WHEN EXISTS (SELECT 1 FROM stored_draws s WHERE s.game_id = r.game_id AND s.draw_date = m.draw_date)
-                    THEN 'conflicting'
-                ELSE 'not_stored' END AS verdict
-    FROM decoded_messages m JOIN publish_runs r USING (run_id)
+                WHEN results IS NULL THEN 'not_stored'
+                WHEN list_contains(results, (numbers[1:6] || [multiplier])::VARCHAR) THEN 'already_stored'
+                ELSE 'conflicting' END AS verdict
+    FROM decoded_messages JOIN publish_runs USING (run_id) LEFT JOIN held USING (game_id, draw_date)
 )
 SELECT run_id, game_id,
        count(*) FILTER (verdict = 'unstorable') AS unstorable,

@@ -72,6 +72,7 @@ def test_a_folder_is_watched_and_a_topic_archived_and_restored(site):
     progress = "--checkpoint {root}/progress --until-caught-up"
     site.run("watch {root}/uploads --table {ns}.lottery --ledger {ns}.ledger --quarantine {ns}.rejected " + progress)
     site.run("publish {root}/uploads --id first --quarantine {ns}.rejected")
+    assert sum(row["messages"] for row in site.result("audit")) == 2
     site.run("archive --archive {ns}.archive " + progress)
     site.run("restore --id all --archive {ns}.archive --table {ns}.lottery --dead-letters {ns}.dead")
     site.run("repair --id all --repaired {ns}.repaired --table {ns}.lottery --dead-letters {ns}.dead")
@@ -91,6 +92,14 @@ def test_a_strict_publish_reports_on_each_file(site):
     assert (report["status"], report["messages"], report["first_bad_line"]) == ("failed", 0, 3)
 
 
+def test_a_feed_is_loaded_and_its_draws_profiled(site):
+    write_files(site.root / "feed", {"7.dat": ["H7", "D2024-01-05" + "     1" * 6, "T1"]})
+    (report,) = site.result("feed {root}/feed --id first --prefix {ns}.feed")
+    assert (report["game_id"], report["draws_loaded"], report["is_complete"]) == (7, 1, True)
+    nulls = {row["column_name"]: row["null_count"] for row in site.result("profile --table {ns}.feed_draws")}
+    assert (nulls["draw_date"], nulls["multiplier"]) == (0, 1)
+
+
 def test_sql_reads_files_and_ready_queries_read_extracts(site, sample_dir):
     assert site.result("sql --csv raw={root}/uploads", "SELECT count(multiplier) AS given FROM raw") == [{"given": 3}]
     assert len(site.result("query table_column_profile", sample_dir)) == 9

@@ -6,8 +6,11 @@ import re
 
 import pytest
 
+from drawlake.operators.lines import numbered_data_lines
 from drawlake.ready_queries import ready_queries
-from tests.helpers import physical_plan
+from drawlake.session import BROADCAST_BYTES
+from drawlake.sources.datasets import load
+from tests.helpers import physical_plan, temporary_settings
 
 
 @pytest.fixture
@@ -37,6 +40,17 @@ def test_a_report_on_ordinary_games_shuffles_once_and_reads_only_its_columns(pla
     assert "loaded_at" not in plan
 
 
+def test_rules_too_large_to_broadcast_are_brought_to_the_draws(spark, plan_of):
+    with temporary_settings(spark, {BROADCAST_BYTES: "0"}):
+        plan = plan_of("draw_uniformity_test")
+    # One shuffle of the draws and one of the rules.
+    assert (count_nodes(plan, "SortMergeJoin"), count_nodes(plan, "Exchange")) == (1, 2)
+
+
+def test_lines_are_numbered_only_for_a_plan_that_reads_the_numbers(spark, sample_dir):
+    assert "Exchange" not in physical_plan(numbered_data_lines(load(spark, sample_dir, "draw_lines")).select("file_id"))
+
+
 def test_an_offset_audit_never_reads_the_values(plan_of):
     assert "msg_value" not in plan_of("topic_offset_audit")
 

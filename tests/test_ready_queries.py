@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from datetime import date, timedelta
 
 import pyarrow as pa
 import pytest
@@ -11,6 +12,7 @@ import pytest
 from drawlake.query_sql import query_sql
 from drawlake.ready_queries import ready_queries
 from tests.comparison import assert_same_table, run_sql
+from tests.extracts import awkward_tables, write_extracts
 
 QUERIES = ready_queries()
 
@@ -85,6 +87,16 @@ def test_plan_for_large_tables_gives_the_same_rows(spark, awkward_dir, as_if_lar
     assert_same_table(QUERIES[name](spark, awkward_dir).toArrow(), expected_result(name, awkward_dir))
 
 
+@pytest.mark.parametrize("name", ["draw_calendar_gaps", "draw_rule_violations", "draw_uniformity_test"])
+def test_a_game_may_have_very_many_rules(spark, tmp_path, name):
+    tables = awkward_tables()
+    for number in range(200):
+        rule = date(1996, 1, 1) + timedelta(80 * number), 9 + number % 4, 10, 4, [1 + number % 7]
+        tables["game_rules"] += [(game_id, *rule) for game_id in (5, 6)]
+    data_dir = write_extracts(tmp_path, tables)
+    assert_same_table(QUERIES[name](spark, data_dir).toArrow(), expected_result(name, data_dir))
+
+
 @pytest.mark.parametrize("name", INEXACT)
 def test_inexact_query_finds_nothing_without_input(spark, empty_dir, name):
     expected = [("all", 0, 0)] if name == "approx_distinct_combinations" else []
