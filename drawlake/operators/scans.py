@@ -29,10 +29,14 @@ class Before:
         return F.coalesce(self.aggregate(value).over(window), F.lit(self.empty))
 
 
+def sum_before(value: Column) -> Before:
+    """The total of the earlier values."""
+    return Before(value, F.sum, lambda own, carried: own + F.zeroifnull(carried), empty=0)
+
+
 def count_before(condition: Column | None = None) -> Before:
     """How many earlier rows there are, or how many of them meet `condition`."""
-    counted = F.lit(1) if condition is None else condition.cast("int")
-    return Before(counted, F.sum, lambda own, carried: own + F.zeroifnull(carried), empty=0)
+    return sum_before(F.lit(1) if condition is None else condition.cast("int"))
 
 
 def max_before(value: Column) -> Before:
