@@ -23,27 +23,32 @@ from drawlake.llm.chunks import ChunkMemo
 from drawlake.llm.vocabulary import Vocabulary, byte_characters, read_tokenizer
 
 # Every rank that occurs has a fixed cost, which more text shares.
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 
 # What the linked list holds beside token ids.
 _WORD_BREAK, _MERGED_AWAY = -1, -2
 
 
-def encode_texts(docs: DataFrame, tokenizer: str, text_column: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer: str, decode: bool = False, text_column: str = "text") -> DataFrame:
     """Add `ids`, the tokens of each whole text as `tokenizers` gives them with `add_special_tokens=False`.
 
-    `tokenizer` is the path of a tokenizer file. Null and empty texts have no ids, and a special token's string
-    becomes its id. Each row is encoded on its own, however long or often repeated, and nothing is shuffled.
-    Other columns pass through, but for one named `ids`. An empty table gives an empty one.
+    `tokenizer` is the path of a tokenizer file. With `decode`, the column of `decode_ids` is added in the same
+    pass, which spares each task a second Python worker.
+
+    Null and empty texts have no ids, and a special token's string becomes its id. Each row is encoded on its own,
+    however long or often repeated, and nothing is shuffled. Other columns pass through, but for those named like
+    the new ones. An empty table gives an empty one.
     """
-    encoder = PerWorker(docs.sparkSession, text_encoder, read_tokenizer(tokenizer))
-    return annotate(
-        docs,
-        lambda texts: [list_column(*encoder.get().apply(texts))],
-        [text_of(text_column)],
-        "ids array<int>",
-        _SLICE_BYTES,
-    )
+    definition = read_tokenizer(tokenizer)
+    encoder = PerWorker(docs.sparkSession, text_encoder, definition)
+    decoder = PerWorker(docs.sparkSession, Decoder, definition) if decode else None
+
+    def encode(texts: pa.Array) -> list[pa.Array]:
+        ids = list_column(*encoder.get().apply(texts))
+        return [ids, decoder.get().decode(ids)] if decoder else [ids]
+
+    schema = "ids array<int>, decoded string" if decode else "ids array<int>"
+    return annotate(docs, encode, [text_of(text_column)], schema, _SLICE_BYTES)
 
 
 def decode_ids(docs: DataFrame, tokenizer: str, ids_column: str = "ids") -> DataFrame:
@@ -173,4 +178,7 @@ class Decoder:
         is_known = (ids >= 0) & self._is_known.take(ids, mode="clip")
         bounds = bounds - np.flatnonzero(~is_known).searchsorted(bounds)
         texts = pc.binary_join(list_column(self._pieces.take(ids[is_known]), bounds), self._separator)
-        return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
+        try:
+            return texts.cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())

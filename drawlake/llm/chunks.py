@@ -19,7 +19,7 @@ SPACES = " \t\n\r"
 PUNCTUATION = ".,;:!?)"
 
 # The memory that remembered chunks may take in one worker, and what an entry takes beside its content.
-_MEMO_BYTES = 96 << 20
+_MEMO_BYTES = 48 << 20
 _ENTRY_BYTES = 150
 
 

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drawlake.llm.bpe import decode_ids, encode_texts
+from drawlake.llm.bpe import encode_texts
 from drawlake.llm.corpus import load_corpus
 from drawlake.llm.decontamination import find_contamination
 from drawlake.llm.embeddings import embedding_groups
@@ -98,7 +98,7 @@ def corpus_quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
 
 def encode_and_verify(docs: DataFrame) -> DataFrame:
     """Each document's `ids` and `n_tokens`, with the SHA-256 of the ids and of the text that they decode to."""
-    return decode_ids(encode_texts(docs.select("doc_id", "text"), WORD_TOKENIZER), WORD_TOKENIZER).select(
+    return encode_texts(docs.select("doc_id", "text"), WORD_TOKENIZER, decode=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -46,7 +46,8 @@ def test_any_ids_decode_as_in_the_library(coders, id_lists):
 def test_odd_and_long_texts_with_clashing_columns(spark, name):
     library, texts = library_tokenizer(name), [*ODD_TEXTS, prose(0, 30_000), "ab" * 20_000]
     docs = frame(spark, "text string, IDS int, _result int", [(text, 1, 2) for text in texts]).coalesce(2)
-    coded = decode_ids(encode_texts(docs, name), name)
+    in_one_pass = name == WORD_TOKENIZER
+    coded = encode_texts(docs, name, decode=True) if in_one_pass else decode_ids(encode_texts(docs, name), name)
     rows = coded.collect()
     assert Counter(row.text for row in rows) == Counter(texts) and "Exchange" not in physical_plan(coded)
     for text, ids, other, decoded in rows:
