@@ -19,8 +19,8 @@ GAINS = tuple(f"{trait}_gain" for trait in TRAITS)
 
 # The log-likelihood of a mistyped number outside the range.
 STRAY = math.log(1e-5)
-# No game has this many balls, so all higher numbers are counted as this one.
-_BEYOND_ANY_POOL = 200
+# So many values are tried at a time as the top of a range, which bounds memory however many strays there are.
+_TOPS_AT_ONCE = 128
 # A cut needs this many draw days on both sides and this gain in log-likelihood.
 _MIN_DAYS = 8
 _MIN_GAIN = 3.0
@@ -46,52 +46,77 @@ def segments(stored: DataFrame) -> DataFrame:
     depends on the length of its history but not on how often it draws.
     """
     balls = each_pool_ball(distinct_draws(stored), "game_id", "draw_day").where(F.col("ball") > 0)
-    pool_no, ball = (F.col("pool") == "bonus").cast("int"), F.least("ball", F.lit(_BEYOND_ANY_POOL))
-    counts = balls.groupBy("game_id", "draw_day", pool_no.alias("pool_no"), ball.alias("ball")).count()
+    pool_no = (F.col("pool") == "bonus").cast("int")
+    counts = balls.groupBy("game_id", "draw_day", pool_no.alias("pool_no"), "ball").count()
     return counts.groupBy("game_id").applyInArrow(_cut_game, from_arrow_schema(_SEGMENT))
 
 
 class _History:
-    """One game's counts, summed along its draw days so that any stretch of them is one subtraction."""
+    """One game's counts, as a sparse list of day numbers, values and counts for each trait."""
 
     def __init__(self, counts: pa.Table):
+        counts = counts.sort_by("draw_day")
         days, day_no = np.unique(counts["draw_day"].to_numpy(), return_inverse=True)
         self.days = days.tolist()
-        self.balls, ball_no = np.unique(counts["ball"].to_numpy(), return_inverse=True)
-        drawn = np.zeros((len(days) + 1, 2, len(self.balls)), np.int64)
-        drawn[day_no + 1, counts["pool_no"].to_numpy(), ball_no] = counts["count"].to_numpy()
-        self.at_most = drawn.cumsum(axis=0).cumsum(axis=2)
-        on_weekday = np.zeros((len(days) + 1, 7), np.int64)
-        on_weekday[np.arange(len(days)) + 1, [day.weekday() for day in self.days]] = 1
-        self.weekdays = on_weekday.cumsum(axis=0)
-
-    def fit(self, start: int | np.ndarray, stop: int | np.ndarray) -> np.ndarray:
-        """For each trait, the log-likelihood of a stretch under the rule that suits it best."""
-        inside = self.at_most[stop] - self.at_most[start]
-        if_highest = (inside[..., -1:] - inside) * STRAY - inside * np.log(self.balls)
-        days = self.weekdays[stop] - self.weekdays[start]
-        shares = np.maximum(days, 1) / days.sum(axis=-1, keepdims=True)
-        return np.concatenate([if_highest.max(axis=-1), (days * np.log(shares)).sum(axis=-1, keepdims=True)], axis=-1)
+        balls = np.stack([day_no, counts["ball"].to_numpy(), counts["count"].to_numpy()])
+        weekdays = np.array([(number, day.isoweekday(), 1) for number, day in enumerate(self.days)]).T
+        self.traits = [*(balls[:, counts["pool_no"].to_numpy() == pool_no] for pool_no in (0, 1)), weekdays]
+
+    def stretch(self, start: int, stop: int) -> list[np.ndarray]:
+        """Each trait's entries within a stretch, its days counted from 0."""
+        return [trait[:, slice(*trait[0].searchsorted([start, stop]))] - [[start], [0], [0]] for trait in self.traits]
+
+    def gains(self, start: int, stop: int) -> np.ndarray:
+        """By days before a cut and by trait, how much the cut adds to a stretch's best log-likelihood."""
+        main, bonus, weekdays = self.stretch(start, stop)
+        days = stop - start
+        fits = np.stack([_range_fit(main, days), _range_fit(bonus, days), _schedule_fit(weekdays, days)], axis=-1)
+        return fits.sum(axis=0) - fits[0, -1]
 
     def cuts(self) -> dict[int, list[float]]:
         """Cut every stretch where that gains most, until no cut is worth it. Returns the gains by day number."""
         found, stretches = {}, [(0, len(self.days))]
         while stretches:
             start, stop = stretches.pop()
-            places = np.arange(start + _MIN_DAYS, stop - _MIN_DAYS + 1)
-            gains = self.fit(start, places) + self.fit(places, stop) - self.fit(start, stop)
+            gains = self.gains(start, stop)[_MIN_DAYS:-_MIN_DAYS]
             if gains.sum(axis=1).max(initial=0) >= _MIN_GAIN:
                 best = gains.sum(axis=1).argmax()
-                found[places[best]] = gains[best].tolist()
-                stretches += [(start, places[best]), (places[best], stop)]
+                place = start + _MIN_DAYS + best
+                found[place] = gains[best].tolist()
+                stretches += [(start, place), (place, stop)]
         return found
 
     def tallies(self, start: int, stop: int) -> list[dict[int, int]]:
         """For each trait, how often each of its values occurs in a stretch."""
-        pools = np.diff(self.at_most[stop] - self.at_most[start], prepend=0).tolist()
-        weekdays = enumerate((self.weekdays[stop] - self.weekdays[start]).tolist(), start=1)
-        counted = [*(zip(self.balls.tolist(), pool) for pool in pools), weekdays]
-        return [{value: count for value, count in pairs if count} for pairs in counted]
+        totals = (np.bincount(values, counts) for _, values, counts in self.stretch(start, stop))
+        return [{int(value): int(total[value]) for value in np.flatnonzero(total)} for total in totals]
+
+
+def _both_sides(day_no: np.ndarray, column: np.ndarray, counts: np.ndarray, days: int, columns: int) -> np.ndarray:
+    """The totals of each column before every possible cut, and after it."""
+    daily = np.zeros((days + 1, columns), np.int64)
+    np.add.at(daily, (day_no + 1, column), counts)
+    before = daily.cumsum(axis=0)
+    return np.stack([before, before[-1] - before])
+
+
+def _range_fit(entries: np.ndarray, days: int) -> np.ndarray:
+    """On both sides of every cut, the log-likelihood of the balls under the range that suits them best."""
+    day_no, balls, counts = entries
+    values = np.unique(balls)
+    best = np.full((2, days + 1), -np.inf if len(values) else 0.0)
+    for first in range(0, len(values), _TOPS_AT_ONCE):
+        tops = values[first : first + _TOPS_AT_ONCE]
+        at_most = _both_sides(day_no, tops.searchsorted(balls), counts, days, len(tops) + 1).cumsum(axis=-1)
+        inside, total = at_most[..., :-1], at_most[..., -1:]
+        best = np.maximum(best, ((total - inside) * STRAY - inside * np.log(tops)).max(axis=-1))
+    return best
+
+
+def _schedule_fit(entries: np.ndarray, days: int) -> np.ndarray:
+    """On both sides of every cut, the log-likelihood of the weekdays under their own shares."""
+    seen = _both_sides(*entries, days, 8)
+    return (seen * np.log(np.maximum(seen, 1) / np.maximum(seen.sum(axis=-1, keepdims=True), 1))).sum(axis=-1)
 
 
 def _cut_game(counts: pa.Table) -> pa.Table:

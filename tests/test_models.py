@@ -117,3 +117,12 @@ def test_changes_inferred_for_held_out_games_are_mostly_listed_ones(spark, large
     changes = inferred.where("held_out AND change_probability IS NOT NULL").collect()
     assert len(changes) >= 5
     assert sum(row.listed_change is not None for row in changes) >= 0.75 * len(changes)
+
+
+def test_a_change_between_large_ranges_is_found_among_stray_numbers(spark):
+    stored = draws(1, range(200), 300, 10, [2, 4, 6]) + draws(1, range(200, 400), 500, 10, [2, 4, 6])
+    stored += [(*row[:6], 20_000 + number, *row[7:]) for number, row in enumerate(stored[::40])]
+    inferred = infer_rules(frame(spark, SCHEMAS["stored_draws"], stored), frame(spark, SCHEMAS["game_rules"], []))
+    before, after = inferred.orderBy("valid_from").collect()
+    assert (before.main_max, after.main_max) == (300, 500)
+    assert abs(after.valid_from - MONDAY - timedelta(weeks=200)) <= timedelta(weeks=1)
