@@ -3,20 +3,29 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from drawlake.operators.draws import MAINS, each_ball, game_by_game
+from drawlake.operators.draws import MAINS, distinct_draws, each_ball, game_by_game
 from drawlake.reports.rules import lawful_draws
 from drawlake.schemas import NUMBER_COLUMNS
 from drawlake.scratch import materialize
 
 # Every ball starts as if it had come up this often, exactly as often as expected.
 _PRIOR_COUNT = 5.0
+# Feeds send these numbers in place of a missing result, which any model would learn.
+PLACEHOLDER = (1, 2, 3, 4, 5, 6)
 
 
-def backtest(stored: DataFrame, rules: DataFrame, folds: int = 5, significance: float = 0.01) -> DataFrame:
+def backtest(
+    stored: DataFrame,
+    rules: DataFrame,
+    folds: int = 5,
+    significance: float = 0.01,
+    placeholder: Sequence[int] | None = PLACEHOLDER,
+) -> DataFrame:
     """Per game and model, the main numbers that it guessed right against what chance would give.
 
     A game's history is cut into `folds` equal stretches of time, and again where its rules change. For
@@ -27,22 +36,48 @@ def backtest(stored: DataFrame, rules: DataFrame, folds: int = 5, significance:
     - `overdue`: the balls that have been absent the longest;
     - `random`: a control that learns nothing.
 
-    `p_value` is one-sided. `beats_chance` holds it to `significance` divided by the number of rows.
+    `p_value` is one-sided. `beats_chance` holds it to `significance` divided by the number of tests.
+
+    `draws_left_out` counts a game's distinct draws that fit no rule in force or are the `placeholder`. A game
+    with nothing to test on has one row without a model, whose `untested_reason` says why.
     """
-    results = materialize(_hits(stored, rules, folds))
+    results = materialize(_hits(stored, rules, folds, placeholder))
     hits, expected = F.col("hits"), F.col("expected_hits")
-    return (
+    tested = (
         results.withColumn("z_score", (hits - expected) / F.sqrt("variance"))
         .withColumn("p_value", _upper_tail(hits, expected, F.col("variance")))
         .withColumn("beats_chance", F.col("p_value") * results.count() < significance)
         .drop("variance")
     )
+    with_rules = rules.groupBy("game_id").agg(F.count("*").alias("rules"))
+    games = _draw_counts(stored, rules, placeholder).join(with_rules, "game_id", "left")
+    reason = (
+        F.when(F.col("model").isNotNull(), None)
+        .when(F.col("rules").isNull(), "no_rules")
+        .when(F.col("usable") == 0, "no_usable_draws")
+        .otherwise("too_few_days")
+    )
+    left_out = (F.col("draws") - F.col("usable")).alias("draws_left_out")
+    return games.join(tested, "game_id", "left").select(*tested.columns, left_out, reason.alias("untested_reason"))
+
+
+def _usable_draws(stored: DataFrame, rules: DataFrame, placeholder: Sequence[int] | None) -> DataFrame:
+    lawful, numbers = lawful_draws(stored, rules), F.array(*NUMBER_COLUMNS).cast("array<int>")
+    return lawful.where(numbers != F.lit(list(placeholder))) if placeholder else lawful
+
+
+def _draw_counts(stored: DataFrame, rules: DataFrame, placeholder: Sequence[int] | None) -> DataFrame:
+    """Every game of the table with its distinct `draws`, and how many of them are `usable`."""
+    games = stored.select("game_id").distinct()
+    for name, draws in (("draws", distinct_draws(stored)), ("usable", _usable_draws(stored, rules, placeholder))):
+        games = games.join(draws.groupBy("game_id").agg(F.count("*").alias(name)), "game_id", "left").fillna(0, name)
+    return games
 
 
 @game_by_game
-def _hits(stored: DataFrame, rules: DataFrame, folds: int) -> DataFrame:
+def _hits(stored: DataFrame, rules: DataFrame, folds: int, placeholder: Sequence[int] | None) -> DataFrame:
     """Per game and model, how often its picks came up, and the mean and variance of that in a fair game."""
-    periods = _balls_per_period(stored, rules, folds)
+    periods = _balls_per_period(_usable_draws(stored, rules, placeholder), folds)
     in_time = Window.partitionBy("game_id", "ball").orderBy("fold", "valid_from")
     earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
 
@@ -79,12 +114,10 @@ def _hits(stored: DataFrame, rules: DataFrame, folds: int) -> DataFrame:
     )
 
 
-def _balls_per_period(stored: DataFrame, rules: DataFrame, folds: int) -> DataFrame:
+def _balls_per_period(draws: DataFrame, folds: int) -> DataFrame:
     """For every ball of every period's rule: how often it came up, how often it should have, and when last."""
-    # Feeds send 1 2 3 4 5 6 in place of a missing result, which any model would learn.
-    is_placeholder = F.array(*NUMBER_COLUMNS).cast("array<int>") == F.lit(list(range(1, len(NUMBER_COLUMNS) + 1)))
     rule = ["game_id", "valid_from", "main_max"]
-    balls = each_ball(lawful_draws(stored, rules).where(~is_placeholder), *rule, "draw_day")
+    balls = each_ball(draws, *rule, "draw_day")
     daily = balls.groupBy(*balls.columns).count()
 
     game = Window.partitionBy("game_id")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,15 @@ def list_tables(catalog: Catalog, namespace_pattern: str = "*") -> DataFrame:
     return reduce(DataFrame.unionByName, summaries) if summaries else catalog.spark.createDataFrame([], _SCHEMA)
 
 
+def list_namespaces(catalog: Catalog, pattern: str = "*") -> DataFrame:
+    """Every matching namespace, empty ones too, with its tables and their rows counted."""
+    names = pa.table({"namespace_name": pa.array(catalog.namespaces(pattern), pa.string())})
+    tables = catalog.spark.createDataFrame(names).join(list_tables(catalog, pattern), "namespace_name", "left")
+    return tables.groupBy("namespace_name").agg(
+        F.count("table_name").alias("table_count"), F.zeroifnull(F.sum("row_count")).alias("row_count")
+    )
+
+
 def _summarize(table: Table) -> DataFrame:
     rows = table.read()
     _, namespace, name = table.parts

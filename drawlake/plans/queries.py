@@ -16,7 +16,7 @@ from drawlake.plans.corrections import merge_corrections, write_result_history
 from drawlake.plans.direct_load import load_with_figures, store_records
 from drawlake.plans.export import export_games, read_export
 from drawlake.plans.inserts import append_missing, insert_records
-from drawlake.plans.load_check import list_tables
+from drawlake.plans.load_check import list_namespaces, list_tables
 from drawlake.plans.maintenance import deduplicate
 from drawlake.plans.publish import publish_whole_files
 from drawlake.plans.quarantine import quarantine_lines, replay_quarantine
@@ -78,8 +78,11 @@ def _store_both(spark: SparkSession, data_dir: str) -> Workspace:
 
 
 def _listing(work: Workspace) -> DataFrame:
-    tables = list_tables(work.catalog, f"{work.prefix}*")
-    return tables.withColumn("namespace_name", F.replace("namespace_name", F.lit(work.prefix)))
+    return _plain_names(list_tables(work.catalog, f"{work.prefix}*"), work)
+
+
+def _plain_names(listed: DataFrame, work: Workspace) -> DataFrame:
+    return listed.withColumn("namespace_name", F.replace("namespace_name", F.lit(work.prefix)))
 
 
 def job_load_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,8 +92,8 @@ def job_load_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def show_databases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The namespaces that a load leaves in the catalog, with their tables and rows counted."""
-    by_namespace = _listing(_store_both(spark, data_dir)).groupBy("namespace_name")
-    return by_namespace.agg(F.count("*").alias("table_count"), F.sum("row_count").alias("row_count"))
+    work = _store_both(spark, data_dir)
+    return _plain_names(list_namespaces(work.catalog, f"{work.prefix}*"), work)
 
 
 def show_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -126,3 +126,17 @@ def test_a_change_between_large_ranges_is_found_among_stray_numbers(spark):
     before, after = inferred.orderBy("valid_from").collect()
     assert (before.main_max, after.main_max) == (300, 500)
     assert abs(after.valid_from - MONDAY - timedelta(weeks=200)) <= timedelta(weeks=1)
+
+
+def test_the_backtest_accounts_for_every_game_and_draw(spark):
+    stored = [row for game_id in (1, 2, 3) for row in draws(game_id, range(10), 40, 10, [2])]
+    stored += [*draws(4, range(1), 40, 10, [2]), (1, "2018-02-01", 1, 2, 3, 4, 5, 6, None, 2, NOON)]
+    rules = [(game_id, day, 40, 10, None, [2]) for game_id, day in ((1, MONDAY), (3, date(2030, 1, 1)), (4, MONDAY))]
+    tables = frame(spark, SCHEMAS["stored_draws"], stored), frame(spark, SCHEMAS["game_rules"], rules)
+    assert bag(backtest(*tables), "game_id", "draws_left_out", "untested_reason") == {
+        (1, 1, None): 5,
+        (2, 10, "no_rules"): 1,
+        (3, 10, "no_usable_draws"): 1,
+        (4, 0, "too_few_days"): 1,
+    }
+    assert bag(backtest(*tables, placeholder=None).where("game_id = 1"), "draws_left_out") == {0: 5}

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from drawlake.plans.load_check import list_tables
+from drawlake.plans.load_check import list_namespaces, list_tables
 from drawlake.sources.catalogs import iceberg_rest_settings
 from drawlake.sources.folders import Location
 from tests.helpers import Crash, bag, crashing, frame
@@ -154,6 +154,8 @@ def test_the_listing_counts_stored_tables_only(work, rows):
         [(f"{work.prefix}default", "plain", 4, 2, None), (f"{work.prefix}other", "parted", 0, 2, "part")]
     )
     assert list_tables(work.catalog, f"{work.prefix}unused").isEmpty()
+    counted = [("default", 1, 4), ("other", 1, 0), ("unused", 0, 0)]
+    assert bag(list_namespaces(work.catalog, f"{work.prefix}*")) == {(work.prefix + n, *c): 1 for n, *c in counted}
 
 
 def test_settings_for_an_iceberg_catalog_on_a_self_hosted_store():
