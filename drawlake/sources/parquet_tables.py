@@ -6,6 +6,7 @@ import json
 import re
 import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -19,12 +20,15 @@ class ParquetTable(Table):
     """An external Parquet table under `folder`, on a file system with atomic renames.
 
     The catalog points at one version folder, `v<number>-<identity>`. A rewrite fills the next one and
-    then moves the pointer. Earlier versions are left for running readers and for the operator to expire.
+    then moves the pointer, which is what commits it. Where the pointer stands is noted in the folder before
+    any rows go there, and `attach` follows that note alone. Other versions are left for running readers and
+    for the operator to expire.
     """
 
     format = "parquet"
     _DEFINITIONS = "_definitions"
     _DROPPED = "_dropped"
+    _POINTERS = "_pointers"
     _VIEWS = "_views"
     _VERSION = re.compile(r"v(\d{6})-(.+)")
 
@@ -54,6 +58,7 @@ class ParquetTable(Table):
     def attach(self) -> bool:
         """List the table and its views again if its folder has outlived the catalog. Tells whether it now exists."""
         if self.exists():
+            self._noted_location()
             return True
         latest = self._live_version()
         if latest is None:
@@ -79,6 +84,11 @@ class ParquetTable(Table):
         version = self._next_version(uuid.uuid4().hex)
         self._note_definition(version, self._definition(schema, partition_by))
         self._register(self.name, version)
+        self._note_pointer(version)
+
+    def append(self, rows: DataFrame) -> None:
+        self._noted_location()
+        super().append(rows)
 
     def add_column(self, name: str, data_type: str) -> None:
         super().add_column(name, data_type)
@@ -96,7 +106,7 @@ class ParquetTable(Table):
         # One rename decides which attempt counts. Its content then moves into the table, as one folder if
         # there are no partitions. After a crash the next attempt moves the rest, and the emptied folder
         # stays as the record of the commit.
-        partition_by, location = self.partition_columns(), self.location()
+        partition_by, location = self.partition_columns(), self._noted_location()
         commits = self.folder / "_commits" / self._identity_of(location)
         decided = commits / checked_id(commit_id)
         is_new = not decided.exists()
@@ -105,15 +115,18 @@ class ParquetTable(Table):
             content = staging if partition_by else staging / commit_id
             self.conform(rows).write.partitionBy(*partition_by).parquet(content.path)
             staging.move_to(decided)
+        partitions = [f"PARTITION ({', '.join(values)})" for values in _partition_values(decided, partition_by)]
         has_new_folders = decided.merge_into(location)
-        if partition_by and (has_new_folders or not is_new):
+        if partition_by and not is_new:
             self.spark.catalog.recoverPartitions(self.name)
+        elif partition_by and has_new_folders:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(partitions)}")
         # Altering the entry makes the session forget its list of the files. Refreshing would also list them anew.
         self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({literal(COMMIT_ID)} = {literal(commit_id)})")
         return is_new
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] | None = None, check: Check | None = None) -> None:
-        old_partition_by, old = self.partition_columns(), self.location()
+        old_partition_by, old = self.partition_columns(), self._noted_location()
         partition_by = old_partition_by if partition_by is None else list(partition_by)
         old_size = old.size()
 
@@ -132,10 +145,24 @@ class ParquetTable(Table):
             self._swap_entry(version)
         else:
             for name, data_type in rows.dtypes[len(old_columns) :]:
-                super().add_column(name, data_type)
+                self.add_column(name, data_type)
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {literal(version.qualified())}")
+        self._note_pointer(version)
         self.spark.catalog.refreshTable(self.name)
 
+    def _noted_location(self) -> Location:
+        """`location`, noted now if a rewrite failed between moving the pointer and noting that."""
+        location = self.location()
+        if self._VERSION.fullmatch(location.name):
+            self._note_pointer(location)
+        return location
+
+    def _note_pointer(self, version: Location) -> None:
+        # The pointer only moves forward, so the highest name is the last. Making a folder is one step.
+        note = self.folder / self._POINTERS / version.name
+        if not note.exists():
+            note.make_folder()
+
     def _swap_entry(self, version: Location) -> None:
         """Partitions and column types belong to the catalog entry, so a new one is prepared and takes over the name."""
         token = uuid.uuid4().hex[:8]
@@ -178,9 +205,23 @@ class ParquetTable(Table):
         return [child for child in self.folder.children() if self._VERSION.fullmatch(child.name)]
 
     def _live_version(self) -> Location | None:
-        versions = self._versions()
-        return versions[-1] if versions and not (versions[-1] / self._DROPPED).exists() else None
+        noted = (self.folder / self._POINTERS).children() or self._versions()
+        latest = self.folder / noted[-1].name if noted else None
+        return latest if latest and latest.exists() and not (latest / self._DROPPED).exists() else None
 
     def _next_version(self, identity: str) -> Location:
-        number = max((int(self._VERSION.fullmatch(version.name)[1]) for version in self._versions()), default=0)
+        used = self._versions() + (self.folder / self._POINTERS).children()
+        number = max((int(self._VERSION.fullmatch(version.name)[1]) for version in used), default=0)
         return self.folder / f"v{number + 1:06d}-{identity}"
+
+
+def _partition_values(folder: Location, columns: Sequence[str]) -> list[list[str]]:
+    """For each partition below a folder, its columns with their values in SQL."""
+    if not columns:
+        return [[]]
+    found = []
+    for child in folder.children():
+        text = child.name.partition("=")[2]
+        value = "NULL" if text == "__HIVE_DEFAULT_PARTITION__" else literal(unquote(text))
+        found += [[f"{quoted(columns[0])} = {value}", *rest] for rest in _partition_values(child, columns[1:])]
+    return found

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from collections import Counter
+from contextlib import suppress
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -103,6 +106,34 @@ def test_a_failed_rewrite_leaves_the_old_content(table):
     assert table.attach() and content(table) == Counter(ROWS)
 
 
+def test_a_rewrite_that_fails_at_any_step_loses_no_later_row(spark, table):
+    sql, make_folder, move_to = spark.sql, Location.make_folder, Location.move_to
+    expected, finished = Counter(ROWS), False
+    for failing_step in count():
+        steps = count()
+
+        def step(original, *arguments, changes=True):
+            if changes and next(steps) == failing_step:
+                raise Crash
+            return original(*arguments)
+
+        with (
+            patch.object(spark, "sql", lambda text: step(sql, text, changes=not text.startswith("DESCRIBE"))),
+            patch.object(Location, "make_folder", lambda *arguments: step(make_folder, *arguments)),
+            patch.object(Location, "move_to", lambda *arguments: step(move_to, *arguments)),
+            suppress(Crash),
+        ):
+            table.replace(table.read())
+            finished = True
+        table.append_once(frame(spark, "part bigint, text string", [(1, "later")]), f"after-{failing_step}")
+        expected[1, "later"] += 1
+        end_session(table)
+        assert table.attach() and content(table) == expected
+        if finished:
+            break
+    assert failing_step >= 3
+
+
 def test_a_rewrite_gives_way_to_rows_appended_meanwhile(table, rows):
     with pytest.raises(RuntimeError, match="written to during the rewrite"):
         table.replace(table.read(), check=lambda rewritten: table.append(rows))
