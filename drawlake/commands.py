@@ -24,6 +24,7 @@ from drawlake.ready_queries import ready_queries
 from drawlake.reports.publishing import offset_audit
 from drawlake.reports.tables import column_profile
 from drawlake.sources.csv_files import declare_csv_table, read_uploads
+from drawlake.sources.file_lines import list_files
 from drawlake.sources.tables import Table
 from drawlake.streaming.archive import archive_messages
 from drawlake.streaming.loader import TopicLoader
@@ -36,8 +37,8 @@ def publish(site: Deployment, options: Namespace) -> DataFrame | None:
     """First job: publish the good lines of CSV files as Avro messages."""
     topic, upload = site.topic(options.topic), _upload_format(options)
     if options.whole_files:
-        with read_uploads(site.spark, options.source, upload) as lines:
-            return publish_whole_files(lines, topic, options.id)
+        lines = read_uploads(site.spark, options.source, upload)
+        return publish_whole_files(list_files(site.spark, options.source), lines, topic, options.id)
     publish_files(site.spark, options.source, topic, options.id, _rejects(site, options, options.quarantine), upload)
     return None
 

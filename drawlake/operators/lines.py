@@ -5,7 +5,6 @@ Lines come as `file_id` and `line_text`. Those kept in a table also have a `byte
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +17,6 @@ from drawlake.functions.fields import field_at, is_blank, split_fields, starts_w
 from drawlake.functions.tokens import parse_as, parse_numbers
 from drawlake.operators.columns import evaluate_once
 from drawlake.operators.records import to_stored, unstorable_reason
-from drawlake.operators.routing import cached
 from drawlake.operators.scans import count_before, scan_blocks
 from drawlake.schemas import CSV_SCHEMA, FIRST_LINE_NUMBER, HEADER_LABELS
 
@@ -40,14 +38,14 @@ class UploadFormat:
     date_pattern: str = UPLOAD_DATE
     lenient_dates: bool = False
 
-    def is_header(self) -> Column:
+    def is_header(self, line: Column | None = None) -> Column:
         """Headers are known by their first field, wherever they stand."""
-        return starts_with_field(F.col("line_text"), self.header_label, self.delimiter)
+        return starts_with_field(F.col("line_text") if line is None else line, self.header_label, self.delimiter)
 
-    def is_data(self) -> Column:
+    def is_data(self, line: Column | None = None) -> Column:
         """A data line is not blank, not a header, and has a first field. It may still be invalid."""
-        line = F.col("line_text")
-        return ~(self.is_header() | starts_with_field(line, "", self.delimiter) | is_blank(line))
+        line = F.col("line_text") if line is None else line
+        return ~(self.is_header(line) | starts_with_field(line, "", self.delimiter) | is_blank(line))
 
     def read_date(self, field: Column) -> Column:
         """The day that a first field names, or null."""
@@ -144,10 +142,12 @@ def check_lines(lines: DataFrame, upload: UploadFormat = STANDARD) -> DataFrame:
     return parse_lines(lines, upload).select(*own, *CSV_SCHEMA.names, "bad_reason", "reason", rejected_text)
 
 
-def checked_data_lines(lines: DataFrame, upload: UploadFormat = STANDARD) -> AbstractContextManager[DataFrame]:
-    """The data lines of a table, numbered and checked, for the length of a block that may read them often."""
-    numbered = numbered_data_lines(lines, upload).select("file_id", "source_line_number", "line_text")
-    return cached(check_lines(numbered, upload))
+def checked_data_lines(lines: DataFrame, upload: UploadFormat = STANDARD) -> DataFrame:
+    """The data lines of a table, checked and then numbered, so that a plan shuffles only the columns it needs."""
+    checked = check_lines(lines.where(upload.is_data()).select("file_id", "byte_offset", "line_text"), upload)
+    block = F.shiftright("byte_offset", _BLOCK_BITS)
+    counted = scan_blocks(checked, ["file_id"], ["byte_offset"], block, _earlier=count_before())
+    return counted.withColumn("source_line_number", line_number(F.col("_earlier"))).drop("byte_offset", "_earlier")
 
 
 def split_lines(checked: DataFrame, verdict: str) -> tuple[DataFrame, DataFrame]:

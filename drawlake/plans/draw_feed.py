@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from drawlake.functions.fields import is_blank
 from drawlake.plans.quarantine import set_aside
 from drawlake.schemas import NUMBER_COLUMNS
-from drawlake.sources.file_lines import indexed, read_marked_lines
+from drawlake.sources.file_lines import read_indexed_lines
 from drawlake.sources.fixed_width import FixedField, RecordLayout, parse_records, records_of
 from drawlake.sources.tables import Table
 
@@ -35,16 +35,14 @@ def split_fixed_width_files(
 
     Lines of no known kind, too long, or with a field that is missing or doesn't parse are set aside.
     """
-    parsed = parse_records(read_marked_lines(spark, source), list(tables))
-    is_rejected = F.col("reason").isNotNull()
-    with indexed(parsed.withColumn("line_text", F.when(is_rejected, F.col("line_text")))) as lines:
-        numbered = lines.withColumn("line_no", F.col("line_index") + 1)
-        accepted, rejected = numbered.where(~is_rejected), numbered.where(is_rejected & ~is_blank(F.col("line_text")))
-        set_aside(rejected.select("file_id", "line_no", "line_text", "reason"), quarantine, load_id)
-        for layout, table in tables.items():
-            records = records_of(accepted, layout, keep=["file_id", "line_no"])
-            table.create_if_absent(records.schema)
-            table.append_once(records, load_id)
+    lines = read_indexed_lines(spark, source).withColumn("line_no", F.col("line_index") + 1)
+    parsed, is_rejected = parse_records(lines, list(tables)), F.col("reason").isNotNull()
+    rejected = parsed.where(is_rejected & ~is_blank(F.col("line_text")))
+    set_aside(rejected.select("file_id", "line_no", "line_text", "reason"), quarantine, load_id)
+    for layout, table in tables.items():
+        records = records_of(parsed.where(~is_rejected), layout, keep=["file_id", "line_no"])
+        table.create_if_absent(records.schema)
+        table.append_once(records, load_id)
 
 
 def check_feed(headers: DataFrame, draws: DataFrame, trailers: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
-from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -22,9 +21,8 @@ from drawlake.sources.csv_files import read_uploads
 from drawlake.sources.tables import Table
 from drawlake.streaming.runs import Batch, StreamRun
 
-# Opens a block with the numbered and checked data lines of some listed files.
-CheckedLines = AbstractContextManager[DataFrame]
-LineReader = Callable[[DataFrame], CheckedLines]
+# Gives the numbered and checked data lines of some listed files.
+LineReader = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -54,7 +52,7 @@ class UploadLoader:
             .select(F.col("_metadata.file_path").alias("file_id"), F.col("path").alias("object_path"))
         )
 
-        def read_lines(files: DataFrame) -> CheckedLines:
+        def read_lines(files: DataFrame) -> DataFrame:
             paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.object_path) for row in files.collect()]
             return read_uploads(spark, paths, self.upload)
 
@@ -63,7 +61,7 @@ class UploadLoader:
     def follow_listing(self, listing: DataFrame, lines: DataFrame, run: StreamRun) -> StreamingQuery:
         """Load the files that a stream of `file_id` and `object_path` announces, from a table of their lines."""
 
-        def read_lines(files: DataFrame) -> CheckedLines:
+        def read_lines(files: DataFrame) -> DataFrame:
             wanted = join_lookup(lines, files.select("file_id"), ["file_id"], "left_semi")
             return checked_data_lines(wanted, self.upload)
 
@@ -86,13 +84,13 @@ class UploadLoader:
                 return
             load_no = max(batch.number, loaded.agg(F.max("load_no")).first()[0] or 0) + 1
             is_stored = F.col("reason").isNull()
-            with read_lines(files) as lines:
-                storable, rejected = split_lines(lines, "reason")
-                set_aside(rejected, self.quarantine, batch.commit_id)
-                self.table.append_once(with_bookkeeping(to_stored(storable)), batch.commit_id)
-                counts = lines.groupBy("file_id").agg(
-                    F.count_if(is_stored).alias("rows_stored"), F.count_if(~is_stored).alias("lines_rejected")
-                )
-                # The ledger is written last, so a replayed batch still finds the same files new.
-                entries = files.join(counts, "file_id", "left").fillna(0, ["rows_stored", "lines_rejected"])
-                self.ledger.append_once(entries.withColumn("load_no", F.lit(load_no)), batch.commit_id)
+            lines = read_lines(files)
+            storable, rejected = split_lines(lines, "reason")
+            set_aside(rejected, self.quarantine, batch.commit_id)
+            self.table.append_once(with_bookkeeping(to_stored(storable)), batch.commit_id)
+            counts = lines.groupBy("file_id").agg(
+                F.count_if(is_stored).alias("rows_stored"), F.count_if(~is_stored).alias("lines_rejected")
+            )
+            # The ledger is written last, so a replayed batch still finds the same files new.
+            entries = files.join(counts, "file_id", "left").fillna(0, ["rows_stored", "lines_rejected"])
+            self.ledger.append_once(entries.withColumn("load_no", F.lit(load_no)), batch.commit_id)

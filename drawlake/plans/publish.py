@@ -39,8 +39,8 @@ def publish_files(
     if topic.is_published(publish_id):
         log.info("publish %s has finished before", publish_id)
         return
-    with read_uploads(spark, source, upload) as lines:
-        publish_lines(lines, topic, publish_id, quarantine)
+    lines = read_uploads(spark, source, upload)
+    publish_lines(lines, topic, publish_id, quarantine)
 
 
 def publish_lines(lines: DataFrame, topic: Topic, publish_id: str, quarantine: Table | None) -> None:
@@ -72,25 +72,26 @@ def publish_records(
     topic.publish(messages, publish_id)
 
 
-def publish_whole_files(lines: DataFrame, topic: Topic, publish_id: str) -> DataFrame:
-    """Publish only the files whose data lines are all good. Checked `lines` without a number aren't data lines.
+def publish_whole_files(files: DataFrame, lines: DataFrame, topic: Topic, publish_id: str) -> DataFrame:
+    """Publish only the files whose checked data `lines` are all good.
 
-    Returns a row per file: its `status`, its `data_lines`, the `messages` that readers now see from it
-    and its `first_bad_line`.
+    Returns a row for each `file_id` of `files` or `lines`: its `status`, its `data_lines`, the `messages` that
+    readers now see from it and its `first_bad_line`. A file without data lines is published with none.
     """
     number = F.col("source_line_number")
     first_bad_line = F.min(F.when(F.col("bad_reason").isNotNull(), number)).alias("first_bad_line")
     verdicts = materialize(lines.groupBy("file_id").agg(F.count(number).alias("data_lines"), first_bad_line))
     has_failed = F.col("first_bad_line").isNotNull()
     failed = verdicts.where(has_failed).select("file_id")
-    passing = join_lookup(lines.where(number.isNotNull()), failed, ["file_id"], "left_anti")
+    passing = join_lookup(lines, failed, ["file_id"], "left_anti")
     topic.publish(to_messages(passing, "file_id"), publish_id)
 
     visible = topic.read().where(F.col("publish_id") == publish_id).groupBy("origin").count()
+    verdicts = verdicts.join(files.select("file_id").distinct(), "file_id", "full")
     return verdicts.join(visible, F.col("file_id").cast("string") == F.col("origin"), "left").select(
         "file_id",
         F.when(has_failed, "failed").otherwise("published").alias("status"),
-        "data_lines",
+        F.zeroifnull("data_lines").alias("data_lines"),
         F.zeroifnull("count").alias("messages"),
         "first_bad_line",
     )

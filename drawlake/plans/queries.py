@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from drawlake.functions.arrays import show_numbers
-from drawlake.operators.lines import check_lines, checked_data_lines, number_lines, numbered_data_lines
-from drawlake.operators.routing import cached
+from drawlake.operators.lines import checked_data_lines, number_lines, numbered_data_lines
 from drawlake.plans.corrections import merge_corrections, write_result_history
 from drawlake.plans.direct_load import load_with_figures, store_records
 from drawlake.plans.export import export_games, read_export
@@ -29,17 +28,16 @@ from drawlake.workspace import Workspace
 
 def job_csv_to_topic_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish only the files without a bad line, and report on every file."""
-    numbered = number_lines(load(spark, data_dir, "draw_lines")).select("file_id", "source_line_number", "line_text")
-    with cached(check_lines(numbered)) as lines:
-        return publish_whole_files(lines, Workspace(spark).topic(), "strict")
+    lines = load(spark, data_dir, "draw_lines")
+    return publish_whole_files(lines, checked_data_lines(lines), Workspace(spark).topic(), "strict")
 
 
 def normalize_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the typed record of every good line, quarantine the others, and read the records back."""
     work = Workspace(spark)
     records = work.table("records")
-    with checked_data_lines(load(spark, data_dir, "draw_lines")) as lines:
-        store_records(lines, records, work.table("quarantine"), "load")
+    lines = checked_data_lines(load(spark, data_dir, "draw_lines"))
+    store_records(lines, records, work.table("quarantine"), "load")
     return records.read().withColumn("winning_numbers", show_numbers(F.col("winning_numbers")))
 
 

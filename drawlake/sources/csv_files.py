@@ -2,23 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from drawlake.functions.fields import field_at, is_blank, split_fields
 from drawlake.functions.tokens import parse_as
+from drawlake.operators.columns import evaluate_once
 from drawlake.operators.lines import STANDARD, UploadFormat, check_lines, line_number
-from drawlake.schemas import CSV_SCHEMA, HEADER_LABELS, schema_of
-from drawlake.sources.file_lines import indexed, read_lines, read_marked_lines
-
-# The CSV parser allocates its buffer anew for every file, by default a million characters.
-_BUFFER_CHARACTERS = 16_384
+from drawlake.schemas import CSV_SCHEMA, HEADER_LABELS
+from drawlake.sources.file_lines import read_indexed_lines, read_lines
 
 
 def scan_csv(
@@ -28,19 +24,18 @@ def scan_csv(
 
     With `header`, each file's first non-blank line is skipped.
     """
-    as_text = schema_of(**dict.fromkeys(schema.names, StringType()))
-    reader = spark.read.options(recursiveFileLookup=True, inputBufferSize=_BUFFER_CHARACTERS)
-    fields = reader.csv(location, as_text, sep=delimiter, header=header, escape='"')
-    typed = (parse_as(F.col(field.name), field.dataType).alias(field.name) for field in schema)
-    return fields.select(F.col("_metadata.file_path").alias("file_id"), *typed)
+    return scan_csv_tolerant(spark, location, schema, delimiter, header).drop("corrupt_line")
 
 
 def scan_csv_tolerant(
-    spark: SparkSession, location: str, schema: StructType = CSV_SCHEMA, delimiter: str = ","
+    spark: SparkSession, location: str, schema: StructType = CSV_SCHEMA, delimiter: str = ",", header: bool = False
 ) -> DataFrame:
     """Like `scan_csv`, and `corrupt_line` keeps any line with an unparsable, missing or extra field."""
-    lines = read_lines(spark, location).where(~is_blank(F.col("line_text")))
-    split = lines.withColumn("_fields", split_fields(F.col("line_text"), delimiter))
+    if header:
+        lines = read_indexed_lines(spark, location, lambda line: ~is_blank(line)).where(F.col("line_index") > 0)
+    else:
+        lines = read_lines(spark, location).where(~is_blank(F.col("line_text")))
+    split = evaluate_once(lines, _fields=split_fields(F.col("line_text"), delimiter))
     texts = [field_at(F.col("_fields"), index) for index in range(len(schema))]
     values = [parse_as(text, field.dataType) for text, field in zip(texts, schema)]
     unparsable = (text.isNotNull() & value.isNull() for text, value in zip(texts, values))
@@ -55,7 +50,7 @@ def scan_csv_tolerant(
 def declare_csv_table(
     spark: SparkSession, name: str, location: str, schema: StructType = CSV_SCHEMA, delimiter: str = ","
 ) -> None:
-    """Name files as a temporary table for `spark.sql`. Nothing is loaded, and filters reach the scan."""
+    """Name files as a temporary table for `spark.sql`. Nothing is loaded, and filters run in the reading tasks."""
     scan_csv(spark, location, schema, delimiter).select(*schema.names).createOrReplaceTempView(name)
 
 
@@ -64,14 +59,8 @@ def without_headers(rows: DataFrame, column: str = "draw_date", label: str = HEA
     return rows.where(F.col(column) != label)
 
 
-@contextmanager
-def read_uploads(
-    spark: SparkSession, location: str | list[str], upload: UploadFormat = STANDARD
-) -> Iterator[DataFrame]:
-    """The data lines of files, numbered and checked, for the length of a block that may read them often.
-
-    Unlike Spark's CSV reader, this keeps the exact text of a line whose fields parse but make no sense.
-    """
-    data_lines = read_marked_lines(spark, location, upload.is_data())
-    with indexed(check_lines(data_lines, upload)) as lines:
-        yield lines.withColumn("source_line_number", line_number(F.col("line_index"))).drop("line_index")
+def read_uploads(spark: SparkSession, location: str | list[str], upload: UploadFormat = STANDARD) -> DataFrame:
+    """The data lines of files, numbered and checked. Rejected ones keep their exact text."""
+    lines = read_indexed_lines(spark, location, upload.is_data)
+    numbered = lines.withColumn("source_line_number", line_number(F.col("line_index")))
+    return check_lines(numbered.drop("line_index"), upload)

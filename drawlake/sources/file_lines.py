@@ -2,23 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from drawlake.operators.joins import join_lookup
-from drawlake.operators.routing import cached
 from drawlake.scratch import materialize
-from drawlake.session import preferred_settings
 
-# Opening a file costs about as much as parsing a hundred lines. Spark's default of 4 MB would give a task
-# 32 small files at most, and every task writes files of its own.
-_PACK_SMALL_FILES = {"spark.sql.files.openCostInBytes": "4k"}
+LineTest = Callable[[Column], Column]
+
+# Files up to this size, and that of a split, are read as one value.
+_SMALL_FILE_BYTES = 4 << 20
 
 _SPLIT = ["_task", "_split"]
-_MARKS = [*_SPLIT, "_start", "_place"]
 
 
 def read_lines(spark: SparkSession, location: str | list[str]) -> DataFrame:
@@ -27,47 +24,78 @@ def read_lines(spark: SparkSession, location: str | list[str]) -> DataFrame:
     return text.select(F.col("_metadata.file_path").alias("file_id"), F.col("value").alias("line_text"))
 
 
-def read_marked_lines(spark: SparkSession, location: str | list[str], keep: Column | None = None) -> DataFrame:
-    """The lines that meet `keep`, marked with the split that holds each and its place in the reading task."""
-    lines = read_lines(spark, location)
+def list_files(spark: SparkSession, location: str | list[str]) -> DataFrame:
+    """The `file_id` of each file at or below a location, without opening any. Spark skips those of zero bytes."""
+    files = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
+    return files.select(F.col("_metadata.file_path").alias("file_id"))
+
+
+def read_indexed_lines(spark: SparkSession, location: str | list[str], keep: LineTest | None = None) -> DataFrame:
+    """The lines that pass `keep`, with a `line_index` that counts those of each file from 0.
+
+    No line is cached or copied, so the files must not change while the result is in use. A small file is
+    numbered by the task that reads it, however many there are. Of the larger ones, a first pass counts each
+    split's lines, and the count of a file's earlier splits is added to a line's place in its own.
+    """
+    reader = _with_fixed_splits(spark)
+    split_bytes = reader._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    is_small = F.col("_metadata.file_size") <= min(split_bytes, _SMALL_FILE_BYTES)
+
+    files = reader.read.text(location, wholetext=True, recursiveFileLookup=True).where(is_small)
+    lines = _split_lines(F.col("value"))
+    indexed = F.posexplode(F.filter(lines, lambda line: keep(line)) if keep else lines).alias("line_index", "line_text")
+    of_small = files.select(F.col("_metadata.file_path").alias("file_id"), indexed)
+    of_large = read_lines(reader, location).where(~is_small)
+    of_large = _index_by_split(of_large.where(keep(F.col("line_text"))) if keep else of_large)
+
+    # A union belongs to the session of its first part.
+    own = spark.sql("SELECT '' AS file_id, '' AS line_text, 0L AS line_index WHERE false")
+    return own.unionByName(of_large).unionByName(of_small)
+
+
+def _with_fixed_splits(spark: SparkSession) -> SparkSession:
+    """A session that cuts files as `spark` does now, whatever later becomes of its settings and executors."""
+    settings = {
+        # Opening a file costs about as much as parsing a hundred lines. Spark's default of 4 MB would give a
+        # task 32 small files at most, and every task writes files of its own.
+        "spark.sql.files.openCostInBytes": "4k",
+        "spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism),
+    }
+    settings |= {key: value for key, value in spark.conf.getAll.items() if key.startswith(("spark.sql.files.", "fs."))}
+    reader = spark.newSession()
+    for key, value in settings.items():
+        reader.conf.set(key, value)
+    return reader
+
+
+def _split_lines(content: Column) -> Column:
+    """A file's lines as Spark's line reader gives them, without a byte order mark. Bytes need not be UTF-8."""
+
+    def split(text: Column) -> Column:
+        return F.split(F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n")), "\n")
+
+    raw = content.cast("binary")
+    first = F.when(content.startswith("\ufeff"), 4).otherwise(1)
+    last_end = F.when(content.endswith("\r\n"), 2).when(content.endswith("\n") | content.endswith("\r"), 1).otherwise(0)
+    body = F.substr(raw, first, F.length(raw) - first + 1 - last_end)
+    bytewise = F.transform(split(F.decode(body, "ISO-8859-1")), lambda line: F.encode(line, "ISO-8859-1"))
+    return F.when(F.is_valid_utf8(content), split(body.cast("string"))).otherwise(bytewise.cast("array<string>"))
+
+
+def _index_by_split(lines: DataFrame) -> DataFrame:
+    if lines.isEmpty():
+        return lines.limit(0).withColumn("line_index", F.lit(0))
     start = F.col("_metadata.file_block_start")
-    return (lines if keep is None else lines.where(keep)).select(
+    marked = lines.select(
         "*",
         F.spark_partition_id().alias("_task"),
         F.xxhash64("file_id", start).alias("_split"),
         start.alias("_start"),
         F.monotonically_increasing_id().alias("_place"),
     )
-
-
-@contextmanager
-def indexed(marked: DataFrame) -> Iterator[DataFrame]:
-    """Turn the marks of `read_marked_lines` into `line_index`, which counts each file's lines from 0.
-
-    The lines may have been parsed in between, but not filtered. They are read once and kept for the length
-    of the block. Each split's lines are counted, and the count of the file's earlier splits is added to a
-    line's place in its own, so no line is shuffled while the splits are few enough to broadcast.
-    """
-    with cached(marked) as lines, cached(_shifts(lines)) as shifts:
-        with preferred_settings(lines.sparkSession, _PACK_SMALL_FILES):
-            splits = shifts.count()
-        yield _with_index(lines, shifts, splits)
-
-
-def read_indexed_lines(spark: SparkSession, location: str) -> DataFrame:
-    """All lines with their `line_index`, as in `indexed`, from a scratch copy that outlives any block."""
-    with preferred_settings(spark, _PACK_SMALL_FILES):
-        lines = materialize(read_marked_lines(spark, location))
-    return _with_index(lines, materialize(_shifts(lines)))
-
-
-def _shifts(lines: DataFrame) -> DataFrame:
-    """Per split, what turns the `_place` of its lines into their index."""
-    splits = lines.groupBy("file_id", "_start", *_SPLIT).agg(F.min("_place").alias("first"), F.count("*").alias("size"))
+    splits = marked.groupBy("file_id", "_start", *_SPLIT)
+    splits = splits.agg(F.min("_place").alias("first"), F.count("*").alias("size"))
     earlier = F.sum("size").over(Window.partitionBy("file_id").orderBy("_start")) - F.col("size")
-    return splits.select(*_SPLIT, (earlier - F.col("first")).alias("_shift"))
-
-
-def _with_index(lines: DataFrame, shifts: DataFrame, splits: int | None = None) -> DataFrame:
-    shifted = join_lookup(lines, shifts, _SPLIT, lookup_rows=splits)
-    return shifted.withColumn("line_index", F.col("_place") + F.col("_shift")).drop(*_MARKS, "_shift")
+    shifts = splits.select(*_SPLIT, (earlier - F.col("first")).alias("_shift"))
+    shifted = join_lookup(marked, materialize(shifts), _SPLIT)
+    return shifted.select(*lines.columns, (F.col("_place") + F.col("_shift")).alias("line_index"))

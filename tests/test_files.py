@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import re
 from collections import Counter
 
 import pytest
@@ -12,7 +13,7 @@ from drawlake.plans.export import export_games
 from drawlake.schemas import ARRAY_CSV_SCHEMA
 from drawlake.sources.csv_files import declare_csv_table, read_uploads, scan_csv, scan_csv_tolerant, without_headers
 from drawlake.sources.datasets import SCHEMAS
-from drawlake.sources.file_lines import read_indexed_lines
+from drawlake.sources.file_lines import read_indexed_lines, read_lines
 from drawlake.sources.text_files import write_text_files
 from tests.extracts import HEADER, NOON
 from tests.helpers import bag, file_name, frame, physical_plan, temporary_settings, write_files
@@ -31,6 +32,9 @@ MALFORMED = {
     "01/07/2020,,2": (("01/07/2020", None, 2), False, 7),
     '01/08/2020,"1, 2",40000': (("01/08/2020", "1, 2", None), True, 8),
     "01/09/2020,1 2, 3": (("01/09/2020", "1 2", None), True, 9),
+    "\x0c": (("\x0c", None, None), True, 10),
+    "\x1a": (("\x1a", None, None), True, 11),
+    "wide,1 2,3" + "," * 21_000: (("wide", "1 2", 3), True, 12),
 }
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}
 
@@ -51,17 +55,17 @@ def test_the_tolerant_scan_keeps_damaged_text(spark, malformed):
 
 
 def test_only_data_lines_use_up_a_number(spark, malformed):
-    with read_uploads(spark, malformed) as lines:
-        numbers = dict(lines.select("line_text", "source_line_number").collect())
+    lines = read_uploads(spark, malformed)
+    numbers = dict(lines.select("line_text", "source_line_number").collect())
     assert numbers == {line: number for line, (_, _, number) in MALFORMED.items() if number}
 
 
-def test_the_header_filter_reaches_the_scan_of_a_declared_table(spark, malformed):
+def test_the_header_filter_runs_in_the_scan_stage_of_a_declared_table(spark, malformed):
     declare_csv_table(spark, "declared", malformed)
     selected = spark.sql("SELECT * FROM declared WHERE draw_date <> 'Draw Date'")
     assert bag(selected) == Counter(fields for fields, _, number in MALFORMED.values() if number)
     assert bag(selected) == bag(without_headers(scan_csv(spark, malformed)).drop("file_id"))
-    assert "Not(EqualTo(draw_date,Draw Date))" in physical_plan(selected)
+    assert not re.search("Exchange|Python|InMemoryRelation", physical_plan(selected))
 
 
 def test_each_file_loses_its_first_non_blank_line_as_header(spark, tmp_path):
@@ -83,28 +87,43 @@ def numbered_files(folder) -> str:
 def test_numbers_do_not_depend_on_how_files_are_split(spark, tmp_path, request, setting):
     if setting:
         request.getfixturevalue(setting)
-    with temporary_settings(spark, SMALL_SPLITS), read_uploads(spark, numbered_files(tmp_path)) as lines:
+    with temporary_settings(spark, SMALL_SPLITS):
+        lines = read_uploads(spark, numbered_files(tmp_path))
         assert lines.where(F.col("source_line_number") == F.col("line_text").cast("int")).count() == 3703
         assert lines.count() == 3703
         tasks = lines.where(file_name() == "large.csv").select(F.spark_partition_id()).distinct()
         assert tasks.count() >= 5
 
 
-def test_lines_keep_their_numbers_when_their_cached_copy_is_lost(spark, tmp_path):
-    with temporary_settings(spark, SMALL_SPLITS), read_uploads(spark, numbered_files(tmp_path)) as lines:
+def test_lines_keep_their_numbers_when_read_again_under_other_settings(spark, tmp_path):
+    with temporary_settings(spark, SMALL_SPLITS):
+        lines = read_uploads(spark, numbered_files(tmp_path))
         before = bag(lines, "file_id", "source_line_number", "line_text")
-        for kept in spark.sparkContext._jsc.getPersistentRDDs().values():
-            kept.unpersist(True)
         with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "777"}):
             assert bag(lines, "file_id", "source_line_number", "line_text") == before
 
 
+def test_small_files_are_numbered_without_a_shuffle_a_lookup_or_a_cache(spark, tmp_path, as_if_large):
+    lines = read_uploads(spark, write_files(tmp_path, {f"{number}.csv": [HEADER, "a", "b"] for number in range(50)}))
+    assert not re.search("Exchange|Join|InMemoryRelation", physical_plan(lines))
+    assert bag(lines, "line_text", "source_line_number") == {("a", 2): 50, ("b", 3): 50}
+
+
+def test_a_file_read_whole_has_the_lines_of_the_line_reader(spark, tmp_path):
+    contents = [b"a\rb\r\n\nc\n\r", b"\n", b"a\r\n\r\n", b"\xef\xbb\xbf\xef\xbb\xbfa", b"\xff\xc3\n\xc3\xa9\xe2\r\nb\xf0\n"]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.txt").write_bytes(content)
+    columns = "file_id", F.hex("line_text")
+    whole, by_line = (read(spark, str(tmp_path)).select(*columns) for read in (read_indexed_lines, read_lines))
+    assert bag(whole) == bag(by_line)
+
+
 def test_line_ends_byte_order_marks_and_compression_make_no_difference(spark, tmp_path):
     text = f"{HEADER}\n01/02/2020,1 2,3\n01/03/2020,1 2,4"
     (tmp_path / "windows.csv").write_bytes(text.replace("\n", "\r\n").encode("utf-8-sig"))
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(text.encode()))
-    with read_uploads(spark, str(tmp_path)) as lines:
-        found = bag(lines, "source_line_number", "draw_date", "multiplier")
+    lines = read_uploads(spark, str(tmp_path))
+    found = bag(lines, "source_line_number", "draw_date", "multiplier")
     assert found == {(2, "2020-01-02", 3): 2, (3, "2020-01-03", 4): 2}
 
 
@@ -152,5 +171,5 @@ def test_an_export_is_in_the_upload_format_and_loads_again(spark, tmp_path):
         "01/02/2020,01 02 03 04 05 100,",
         "12/31/0999,00 00 00 00 00 00,0",
     ]
-    with read_uploads(spark, str(written)) as lines:
-        assert {(row.draw_date, *row.winning_numbers, row.multiplier) for row in lines.collect()} == set(results)
+    lines = read_uploads(spark, str(written))
+    assert {(row.draw_date, *row.winning_numbers, row.multiplier) for row in lines.collect()} == set(results)

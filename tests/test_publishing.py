@@ -14,6 +14,7 @@ from drawlake.plans.publish import publish_files, publish_lines, publish_records
 from drawlake.plans.quarantine import replay_quarantine
 from drawlake.sources.csv_files import read_uploads
 from drawlake.sources.datasets import SCHEMAS
+from drawlake.sources.file_lines import list_files
 from drawlake.sources.parquet_tables import ParquetTable
 from drawlake.sources.topics import FolderTopic
 from drawlake.streaming.loader import TopicLoader
@@ -72,7 +73,8 @@ def test_a_repeated_id_adds_nothing_and_a_new_one_sends_everything_again(spark,
 def test_a_publish_that_fails_midway_shows_nothing_and_its_retry_repeats_nothing(spark, work, source):
     topic, quarantine = work.topic(), work.table("quarantine")
     failing = F.when(F.col("source_line_number") == 5, F.raise_error("executor lost")).otherwise(F.col("multiplier"))
-    with read_uploads(spark, source) as lines, pytest.raises(Exception, match="executor lost"):
+    lines = read_uploads(spark, source)
+    with pytest.raises(Exception, match="executor lost"):
         publish_lines(lines.withColumn("multiplier", failing), topic, "first", quarantine)
     assert not visible(topic)
     publish_files(spark, source, topic, "first", quarantine)
@@ -85,10 +87,15 @@ def test_without_a_quarantine_one_bad_line_fails_the_publish(spark, work, source
     assert not work.topic().is_published("first")
 
 
-def test_a_strict_publish_fails_file_by_file(spark, work, source):
-    with read_uploads(spark, source) as lines:
-        report = publish_whole_files(lines, work.topic(), "first").withColumn("file_id", file_name())
-    assert bag(report) == Counter([("clean.csv", "published", 2, 2, None), ("dirty.csv", "failed", 4, 0, 2)])
+def test_a_strict_publish_fails_file_by_file(spark, work, source, tmp_path):
+    write_files(tmp_path, {"header.csv": [HEADER]})
+    lines = read_uploads(spark, source)
+    report = publish_whole_files(list_files(spark, source), lines, work.topic(), "first")
+    assert bag(report.withColumn("file_id", file_name())) == {
+        ("clean.csv", "published", 2, 2, None): 1,
+        ("dirty.csv", "failed", 4, 0, 2): 1,
+        ("header.csv", "published", 0, 0, None): 1,
+    }
     assert visible(work.topic()) == Counter(message for message in MESSAGES if message[0] == "clean.csv")
 
 
