@@ -30,7 +30,8 @@ class UploadLoader:
     """Appends the storable lines of each new file to `table`, and records the file in `ledger`.
 
     The checkpoint makes a load that crashed finish without repeats. The ledger keeps a file from being
-    loaded again when it is announced twice or the checkpoint is lost.
+    loaded again when it is announced twice or the checkpoint is lost. Its `load_no` counts the runs,
+    however many batches each takes.
     """
 
     table: Table
@@ -74,15 +75,23 @@ class UploadLoader:
         self.ledger.create_if_absent(
             schema_of(file_id=file_id, object_path=StringType(), load_no=IntegerType(), **counts)
         )
-        return run.each_batch(arrivals, self.ledger, lambda batch: self._load(batch, read_lines))
+        load_no = 0
 
-    def _load(self, batch: Batch, read_lines: LineReader) -> None:
+        def take(batch: Batch) -> None:
+            nonlocal load_no
+            if not load_no:
+                # An earlier run that found no files shows only in the checkpoint.
+                load_no = (self.ledger.read().agg(F.max("load_no")).first()[0] or min(batch.number, 1)) + 1
+            self._load(batch, read_lines, load_no)
+
+        return run.each_batch(arrivals, self.ledger, take)
+
+    def _load(self, batch: Batch, read_lines: LineReader, load_no: int) -> None:
         loaded = self.ledger.read()
         announced = batch.rows.groupBy("file_id").agg(F.min("object_path").alias("object_path"))
         with cached(announced.join(loaded, "file_id", "left_anti")) as files:
             if files.isEmpty():
                 return
-            load_no = max(batch.number, loaded.agg(F.max("load_no")).first()[0] or 0) + 1
             is_stored = F.col("reason").isNull()
             lines = read_lines(files)
             storable, rejected = split_lines(lines, "reason")

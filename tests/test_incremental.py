@@ -51,3 +51,9 @@ def test_a_listed_file_is_known_by_its_id_and_not_by_its_path(spark, work, loade
         loader.follow_listing(arrivals, frame(spark, SCHEMAS["draw_lines"], lines), work.run())
     assert sorted(bag(loader.ledger.read()).elements()) == [(1, "same.csv", 1, 2, 1), (2, "same.csv", 2, 2, 1)]
     assert bag(loader.table.read(), "file_id") == {1: 2, 2: 2}
+
+
+def test_a_run_has_one_number_however_many_batches_it_takes(work, loader, tmp_path):
+    for names in ("ab", "c"):
+        loader.watch_folder(write_files(tmp_path, dict.fromkeys(names, CONTENT)), work.run(), files_per_load=1)
+    assert [entry[:2] for entry in ledger_of(loader)] == [("a", 1), ("b", 1), ("c", 2)]
