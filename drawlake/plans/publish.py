@@ -17,6 +17,7 @@ from drawlake.plans.quarantine import set_aside
 from drawlake.schemas import MESSAGE_SCHEMA
 from drawlake.scratch import materialize
 from drawlake.sources.csv_files import read_uploads
+from drawlake.sources.names import scoped_id
 from drawlake.sources.tables import Table
 from drawlake.sources.topics import Topic
 
@@ -49,7 +50,7 @@ def publish_lines(lines: DataFrame, topic: Topic, publish_id: str, quarantine: T
         return
     good, rejected = split_lines(lines, "bad_reason")
     # The topic commits last, so a finished publish always has its quarantine.
-    set_aside(rejected, quarantine, publish_id)
+    set_aside(rejected, quarantine, scoped_id(publish_id, topic.name))
     topic.publish(to_messages(good, "file_id"), publish_id)
 
 
@@ -68,7 +69,7 @@ def publish_records(
     missing = missing_field(schema)
     messages = to_messages(records.where(missing.isNull()), origin, schema, key_columns)
     rejected = records.where(missing.isNotNull()).withColumn("reason", F.concat(missing, F.lit(":null")))
-    set_aside(rejected, quarantine, publish_id)
+    set_aside(rejected, quarantine, scoped_id(publish_id, topic.name))
     topic.publish(messages, publish_id)
 
 

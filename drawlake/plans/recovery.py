@@ -53,6 +53,5 @@ def restore_from_archive(archive: Table, loader: TopicLoader, load_id: str, sinc
 
     Only the folders of that topic and those days are read. A repeated `load_id` adds nothing.
     """
-    loader.create_tables()
     wanted = (F.col("topic") == loader.topic.name) & (F.col("produced_day") >= F.lit(str(since)).cast("date"))
-    loader.store(archive.read().where(wanted), f"restore-{load_id}")
+    loader.load_once(archive.read().where(wanted), f"restore-{load_id}")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 
@@ -20,3 +21,8 @@ def checked_id(identifier: str) -> str:
     if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", identifier):
         raise ValueError(f"an id needs a letter or digit first, then those or . _ - only: {identifier!r}")
     return identifier
+
+
+def scoped_id(identifier: str, *scope: str | None) -> str:
+    """A commit id for a table that several jobs share, where the same `identifier` in another scope is another."""
+    return f"{checked_id(identifier)}-{hashlib.sha256(repr(scope).encode()).hexdigest()[:16]}"

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -15,6 +15,7 @@ from drawlake.operators.messages import check_messages
 from drawlake.operators.records import to_stored, with_bookkeeping
 from drawlake.operators.routing import refuse, routed
 from drawlake.schemas import ENVELOPE_SCHEMA, MESSAGE_SCHEMA, STORED_SCHEMA
+from drawlake.sources.names import scoped_id
 from drawlake.sources.tables import Table
 from drawlake.sources.topics import Topic
 from drawlake.streaming.runs import StreamRun
@@ -30,7 +31,8 @@ class TopicLoader:
 
     Messages that can't be stored go to `dead_letters` whole, with a reason; without that table they
     stop the job. Nothing depends on event time, so late messages are kept, and nothing is shuffled.
-    `table_schema` may add envelope columns, such as the offset, to the nine stored ones.
+    `table_schema` may add envelope columns, such as the offset, to the nine stored ones. With
+    `skip_known_letters`, a position that `dead_letters` holds already isn't added again.
     """
 
     topic: Topic
@@ -38,6 +40,7 @@ class TopicLoader:
     dead_letters: Table | None
     table_schema: StructType = STORED_SCHEMA
     message_schema: RecordSchema = MESSAGE_SCHEMA
+    skip_known_letters: bool = False
 
     def start(self, run: StreamRun, since: datetime | None = None) -> StreamingQuery:
         """Follow the topic from where the checkpoint left off; the first time, from its start or `since`."""
@@ -48,24 +51,31 @@ class TopicLoader:
 
     def backfill(self, load_id: str, since: datetime | None = None) -> None:
         """Load the topic up to its present end as one batch. A repeated `load_id` adds nothing."""
+        self.load_once(self.topic.read(since), f"backfill-{load_id}")
+
+    def load_once(self, messages: DataFrame, load_id: str) -> None:
+        """Load a bounded set of the topic's messages. The id counts for this topic and table alone."""
         self.create_tables()
-        self.store(self.topic.read(since), f"backfill-{load_id}")
+        self.store(messages, scoped_id(load_id, self.topic.name, self.table.name))
 
     def rebuild(self, run: StreamRun) -> StreamingQuery:
         """Like `start`, but a table whose files are gone is dropped, created again and filled from the start.
 
         The new table has a new identity and therefore no progress. A healthy table is only caught up.
+        The dead letters, which other jobs may share, stay as they are and aren't doubled.
         """
+        if self.dead_letters is not None and self.dead_letters.files_are_gone():
+            self.dead_letters.drop()
         if self.table.files_are_gone() or not self.table.exists():
             log.warning("creating %s again and replaying its topic", self.table.name)
-            for table, schema in self._tables():
-                table.drop()
-                table.create(schema)
-        return self.start(run)
+            self.table.drop()
+            self.table.create(self.table_schema)
+        return replace(self, skip_known_letters=True).start(run)
 
     def create_tables(self) -> None:
-        for table, schema in self._tables():
-            table.create_if_absent(schema)
+        if self.dead_letters is not None:
+            self.dead_letters.create_if_absent(DEAD_LETTER_SCHEMA)
+        self.table.create_if_absent(self.table_schema)
 
     def store(self, messages: DataFrame, commit_id: str) -> bool:
         """Put each of a bounded set of messages into one of the two tables. False if `commit_id` did before."""
@@ -75,9 +85,10 @@ class TopicLoader:
             if self.dead_letters is None:
                 refuse(rejected)
             else:
-                self.dead_letters.append_once(rejected, commit_id)
+                self.dead_letters.append_once(self._new_letters(rejected), commit_id)
             return self.table.append_once(with_bookkeeping(to_stored(accepted)), commit_id)
 
-    def _tables(self) -> list[tuple[Table, StructType]]:
-        tables = [(self.dead_letters, DEAD_LETTER_SCHEMA), (self.table, self.table_schema)]
-        return [(table, schema) for table, schema in tables if table is not None]
+    def _new_letters(self, rejected: DataFrame) -> DataFrame:
+        if not self.skip_known_letters:
+            return rejected
+        return rejected.join(self.dead_letters.read(), ["topic", "partition_no", "msg_offset"], "left_anti")

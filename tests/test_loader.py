@@ -178,3 +178,17 @@ def test_an_archive_is_restored_from_a_given_day_on(work, loader):
     for _ in range(2):
         restore_from_archive(archive, loader, "in-time", NOON.date())
     assert (stored_lines(loader.table), loader.dead_letters.count()) == ([2], 1)
+
+
+def test_shared_dead_letters_outlast_a_shared_id_and_a_rebuild(work, loader):
+    other = TopicLoader(work.topic("other"), work.table("other"), loader.dead_letters)
+    for each in (other, loader):
+        send_lines(each.topic, 2)
+        each.backfill("march")
+    nowhere = f"{work.path('lost')}/{loader.table.location().name}"
+    work.spark.sql(f"ALTER TABLE {loader.table.name} SET LOCATION {literal(nowhere)}")
+    assert bag(loader.dead_letters.read(), "topic") == {"other": 1, loader.topic.name: 1}
+    send_lines(loader.topic, 3)
+    loader.rebuild(work.run())
+    assert stored_lines(loader.table) == [2, 3]
+    assert bag(loader.dead_letters.read(), "topic") == {"other": 1, loader.topic.name: 2}

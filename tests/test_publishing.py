@@ -156,3 +156,10 @@ def test_a_reused_replay_id_leaves_newer_lines_in_quarantine(spark, work, source
         publish_files(spark, folder, work.topic(), publish_id, quarantine)
         replay_quarantine(quarantine, table, "same")
     assert (table.count(), bag(quarantine.read(), "reason")) == (1, {"no_numbers": 1, "bad_date": 1})
+
+
+def test_two_topics_may_share_a_publish_id_and_a_quarantine(spark, work, source):
+    quarantine = work.table("quarantine")
+    for name in ("one", "two"):
+        publish_files(spark, source, work.topic(name), "march", quarantine)
+    assert quarantined(quarantine) == REJECTED + REJECTED
