@@ -56,6 +56,11 @@ def join_lookup(
     return _join(rows, lookup.hint("merge"), [*keys, "_salt"], how, where).drop("_salt")
 
 
+def matching_rows(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a growing `table` whose keys occur in a `batch`. While those are few, the table isn't shuffled."""
+    return join_lookup(table, batch.select(*keys).distinct(), keys, "left_semi")
+
+
 def join_members(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
     """An inner join in which a key may have very many `members`, so that its output dwarfs its input.
 

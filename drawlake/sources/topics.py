@@ -41,7 +41,8 @@ class Topic(Protocol):
 class FolderTopic:
     """A message log in Parquet files, which may hold several topics. Without `name` it reads them all.
 
-    A publish is written aside and then renamed to its id, so readers see all of it or none.
+    A publish is written aside and then renamed to its id, so readers see all of it or none. A topic that has
+    a folder of its own, as every published one does, is read from there alone.
     """
 
     spark: SparkSession
@@ -78,13 +79,16 @@ class FolderTopic:
 
     def read(self, since: datetime | None = None) -> DataFrame:
         reader = self.spark.read.schema(ENVELOPE_SCHEMA).option("recursiveFileLookup", True)
-        return self._select(reader.parquet(self.location), since)
+        return self._select(reader.parquet(self._own_files()), since)
 
     def stream(self, since: datetime | None = None) -> DataFrame:
         reader = self.spark.readStream.schema(ENVELOPE_SCHEMA).option("recursiveFileLookup", True)
         if self.max_batch_bytes is not None:
             reader = reader.option("maxBytesPerTrigger", self.max_batch_bytes)
-        return self._select(reader.parquet(self.location), since)
+        return self._select(reader.parquet(self._own_files()), since)
+
+    def _own_files(self) -> str:
+        return self._folder.path if self.name is not None and self._folder.exists() else self.location
 
     @property
     def _folder(self) -> Location:

@@ -10,8 +10,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from drawlake.schemas import ENVELOPE_SCHEMA
 from drawlake.sources.tables import Table
 from drawlake.sources.topics import Topic
-from drawlake.streaming.runs import StreamRun
-from drawlake.streaming.sinks import append_stream
+from drawlake.streaming.runs import Batch, StreamRun
 
 ARCHIVE_SCHEMA = StructType([*ENVELOPE_SCHEMA, StructField("produced_day", DateType())])
 
@@ -20,7 +19,12 @@ def archive_messages(topic: Topic, archive: Table, run: StreamRun) -> StreamingQ
     """Copy every message, unchanged and undecoded, into the folder of its topic and the day it was produced."""
     archive.create_if_absent(ARCHIVE_SCHEMA, partition_by=["topic", "produced_day"])
     dated = topic.stream().withColumn("produced_day", F.col("produced_at").cast("date"))
-    return append_stream(dated, archive, run)
+
+    def take(batch: Batch) -> None:
+        # A small day becomes one file, and a large one is still written by many tasks.
+        batch.append_to(archive, batch.rows.hint("rebalance", "topic", "produced_day"))
+
+    return run.each_batch(dated, archive, take)
 
 
 def summarize_archive(archived: DataFrame) -> DataFrame:

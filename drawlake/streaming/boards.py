@@ -2,27 +2,36 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, TimestampNTZType
 
 from drawlake.functions.dates import parse_iso_date
-from drawlake.operators.joins import join_lookup
+from drawlake.operators.joins import join_lookup, matching_rows
 from drawlake.operators.messages import storable_messages
+from drawlake.operators.routing import cached
 from drawlake.operators.runs import committed_runs
 from drawlake.operators.selection import top_row
 from drawlake.schemas import MAIN_COLUMNS, NUMBER_COLUMNS, STORED_COLUMNS, schema_of, stored_schema_with
 from drawlake.sources.tables import Table
 from drawlake.sources.topics import Topic
-from drawlake.streaming.resends import first_sightings
 from drawlake.streaming.runs import Batch, StreamRun
 from drawlake.streaming.sinks import KeyedTable
 
 
-def _committed_draws(topic: Topic, runs: DataFrame) -> DataFrame:
-    messages = join_lookup(topic.stream(), committed_runs(runs), ["run_id"])
-    return storable_messages(messages).where(parse_iso_date(F.col("draw_date")).isNotNull())
+def _dated_draws(topic: Topic) -> DataFrame:
+    return storable_messages(topic.stream()).where(parse_iso_date(F.col("draw_date")).isNotNull())
+
+
+@contextmanager
+def _committed(batch: Batch, runs: DataFrame) -> Iterator[DataFrame]:
+    """A batch's rows of committed runs, with their game. Only the runs that it names are joined."""
+    with cached(batch.rows) as rows, cached(matching_rows(committed_runs(runs), rows, ["run_id"])) as named:
+        yield join_lookup(rows, named, ["run_id"]).drop("run_id")
 
 
 class LatestDraws:
@@ -39,31 +48,46 @@ class LatestDraws:
         self.board.create_if_absent(self._SCHEMA)
 
         def take(batch: Batch) -> None:
-            self.board.apply(top_row(batch.rows, self.board.keys, self.board.newest_by), batch)
+            with _committed(batch, runs) as draws:
+                self.board.apply(top_row(draws, self.board.keys, self.board.newest_by), batch)
 
-        return run.each_batch(_committed_draws(topic, runs).select(*self._SCHEMA.names), self.board.table, take)
+        draws = _dated_draws(topic).select("run_id", "produced_at", "partition_no", "msg_offset", *STORED_COLUMNS)
+        return run.each_batch(draws, self.board.table, take)
 
     def read(self) -> DataFrame:
         return self.board.read().select("game_id", *STORED_COLUMNS)
 
 
 class NumberCounts:
-    """In how many of a game's draws each ball was a main number. A republished draw counts once."""
+    """In how many of a game's draws each ball was a main number. A republished draw counts once.
+
+    `counted` lists the draws so far. A batch reads those of its own span of dates, and doesn't shuffle them.
+    """
 
     _SCHEMA = schema_of(game_id=LongType(), ball=IntegerType(), draws=LongType())
 
-    def __init__(self, table: Table):
+    def __init__(self, table: Table, counted: Table):
         self.counts = KeyedTable(table, ["game_id", "ball"])
+        self.counted = counted
 
     def start(self, topic: Topic, runs: DataFrame, run: StreamRun) -> StreamingQuery:
         self.counts.create_if_absent(self._SCHEMA)
-        new_draws = first_sightings(_committed_draws(topic, runs).select("game_id", "draw_date", *NUMBER_COLUMNS))
-        balls = new_draws.select("game_id", F.explode(F.array_distinct(F.array(*MAIN_COLUMNS))).alias("ball"))
+        draw = ["game_id", "draw_date", *NUMBER_COLUMNS]
+        self.counted.create_if_absent(stored_schema_with(game_id=LongType())[: len(draw)])
+        ball = F.explode(F.array_distinct(F.array(*MAIN_COLUMNS))).alias("ball")
 
         def take(batch: Batch) -> None:
-            self.counts.apply(batch.rows.groupBy(*self.counts.keys).agg(F.count("*").alias("draws")), batch)
-
-        return run.each_batch(balls, self.counts.table, take, "update", large_state=True)
+            with _committed(batch, runs) as rows, cached(rows.distinct()) as draws:
+                first, last = draws.agg(F.min("draw_date"), F.max("draw_date")).first()
+                known = matching_rows(self.counted.read().where(F.col("draw_date").between(first, last)), draws, draw)
+                with cached(draws.join(known, draw, "left_anti")) as new:
+                    # The list is written last, so a replayed batch finds the same draws new or adds nothing.
+                    balls = new.select("game_id", ball).groupBy(*self.counts.keys)
+                    self.counts.apply(balls.agg(F.count("*").alias("draws")), batch)
+                    self.counted.append_once(new, batch.commit_id)
+
+        draws = _dated_draws(topic).select("run_id", "draw_date", *NUMBER_COLUMNS)
+        return run.each_batch(draws, self.counts.table, take)
 
     def read(self) -> DataFrame:
         return self.counts.read()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType
 
-from drawlake.operators.joins import join_lookup
+from drawlake.operators.joins import join_lookup, matching_rows
 from drawlake.operators.messages import storable_messages
 from drawlake.operators.routing import cached
 from drawlake.operators.runs import is_committed
@@ -50,16 +50,20 @@ class CommittedLoader:
         with cached(batch.rows) as rows:
             messages = rows.where(F.col("outcome").isNull()).select(*HELD_SCHEMA.names)
             arrived = rows.where(F.col("outcome").isNotNull()).select(*OUTCOME_SCHEMA.names)
-            earlier = self.outcomes.read()
-            with cached(arrived.distinct().join(earlier, "run_id", "left_anti")) as new:
+            with (
+                cached(matching_rows(self.outcomes.read(), rows, ["run_id"])) as earlier,
+                cached(arrived.distinct().join(earlier, "run_id", "left_anti")) as new,
+            ):
                 known = earlier.unionByName(new)
                 size = known.count()
                 matched = join_lookup(messages, known, ["run_id"], "left", lookup_rows=size)
-                in_run = F.col("run_id").isNotNull()
-                woken = join_lookup(self.held.read(), new.where(is_committed()), ["run_id"], lookup_rows=size)
+                in_run, waking = F.col("run_id").isNotNull(), new.where(is_committed())
+                released = matched.where(~in_run | is_committed())
+                if not waking.isEmpty():
+                    released = released.unionByName(join_lookup(self.held.read(), waking, ["run_id"], lookup_rows=size))
 
                 # Each write reads only tables that are written after it, so a replay computes the same rows.
-                self.table.append_once(matched.where(~in_run | is_committed()).unionByName(woken), batch.commit_id)
+                self.table.append_once(released, batch.commit_id)
                 self.held.append_once(matched.where(in_run & F.col("outcome").isNull()), batch.commit_id)
                 self.outcomes.append_once(new, batch.commit_id)
         if (batch.number + 1) % self.prune_every == 0:

@@ -186,6 +186,6 @@ def stream_latest_draw(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_number_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each main number came up in each game's distinct committed draws."""
     work = Workspace(spark)
-    board = NumberCounts(work.table("number_counts"))
+    board = NumberCounts(work.table("number_counts"), work.table("counted_draws"))
     board.start(message_log(spark, data_dir, DRAW_TOPIC), load(spark, data_dir, "publish_runs"), work.run())
     return board.read()

@@ -126,7 +126,7 @@ def test_monitors_count_late_messages_where_they_belong(work, feed, kind, statem
 )
 def test_boards_ignore_arrival_order_and_republished_draws(work, feed, kind, statement):
     table, runs = work.table("board"), load(work.spark, feed.data_dir, "publish_runs")
-    board = kind(table)
+    board = NumberCounts(table, work.table("counted")) if kind is NumberCounts else kind(table)
     feed.run(lambda: board.start(feed.topic(DRAW_TOPIC), runs, work.run()), table)
     feed.assert_result(board.read(), statement)
 
@@ -141,3 +141,11 @@ def test_the_archive_holds_every_message_unchanged_in_a_later_session_too(work,
     work.catalog.attach_all()
     messages = load(work.spark, feed.data_dir, "topic_messages")
     assert bag(archive.read(), *messages.columns) == bag(messages)
+
+
+def test_a_small_day_is_archived_as_one_file(work):
+    archive = work.table("archive")
+    for offset in range(6):
+        send(work.topic(), {offset: datum()})
+    archive_messages(work.topic(), archive, work.run())
+    assert bag(archive.read().select("_metadata.file_path"), "file_path").most_common()[0][1] == 6

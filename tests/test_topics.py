@@ -47,6 +47,7 @@ def test_topics_of_one_folder_stay_apart(work, messages):
     for name in ("draws", "draws-test"):
         work.topic(name).publish(messages, "first")
     assert bag(work.topic("draws").read(), "topic") == {"draws": 2}
+    assert all("/draws/" in path for path in work.topic("draws").read().inputFiles())
     assert FolderTopic(work.spark, work.topic().location).read().count() == 4
 
 
