@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from typing import Protocol
+from typing import ClassVar, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,9 @@ class Topic(Protocol):
     """What the jobs need of a topic. Times are in UTC."""
 
     name: str | None
+    # Whether a stream brings each partition's messages in offset order, and whether a publish may repeat some.
+    streams_in_order: ClassVar[bool]
+    may_resend: ClassVar[bool]
 
     def publish(self, messages: DataFrame, publish_id: str) -> None:
         """Send `msg_key`, `msg_value` and `origin`. Does nothing if `publish_id` has finished before."""
@@ -48,7 +51,10 @@ class FolderTopic:
     spark: SparkSession
     location: str
     name: str | None = None
-    max_batch_bytes: int | None = 256 << 30
+    max_batch_bytes: int = 256 << 30
+
+    streams_in_order: ClassVar[bool] = False
+    may_resend: ClassVar[bool] = False
 
     def create_if_absent(self) -> None:
         """Make the topic readable before anything is published to it."""
@@ -83,8 +89,7 @@ class FolderTopic:
 
     def stream(self, since: datetime | None = None) -> DataFrame:
         reader = self.spark.readStream.schema(ENVELOPE_SCHEMA).option("recursiveFileLookup", True)
-        if self.max_batch_bytes is not None:
-            reader = reader.option("maxBytesPerTrigger", self.max_batch_bytes)
+        reader = reader.option("maxBytesPerTrigger", self.max_batch_bytes)
         return self._select(reader.parquet(self._own_files()), since)
 
     def _own_files(self) -> str:
@@ -123,6 +128,9 @@ class KafkaTopic:
     max_batch_messages: int = 1_000_000_000
     max_task_messages: int = 2_000_000
 
+    streams_in_order: ClassVar[bool] = True
+    may_resend: ClassVar[bool] = True
+
     def publish(self, messages: DataFrame, publish_id: str) -> None:
         if self.is_published(publish_id):
             return

@@ -12,9 +12,8 @@ from drawlake.functions.arrays import show_bytes
 from drawlake.operators.messages import storable_messages
 from drawlake.plans.recovery import replay_dead_letters, restore_from_archive
 from drawlake.schemas import DRAW_TOPIC, KEYED_TOPIC, STORED_COLUMNS, STORED_SCHEMA, stored_schema_with
-from drawlake.sources.datasets import extract_path, load, load_stream, message_log
+from drawlake.sources.datasets import load, load_stream, message_log
 from drawlake.sources.queries import store_results
-from drawlake.sources.topics import FolderTopic
 from drawlake.streaming.archive import archive_messages, summarize_archive
 from drawlake.streaming.boards import LatestDraws, NumberCounts
 from drawlake.streaming.committed import CommittedLoader
@@ -110,9 +109,7 @@ def stream_table_bridge(
 def stream_watermark_monotonic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message with its partition's zero-delay watermark, and whether it came behind it."""
     work = Workspace(spark)
-    # An extract's files aren't in offset order, so what is there is taken as one batch.
-    log = FolderTopic(spark, extract_path(data_dir, "topic_messages"), max_batch_bytes=None)
-    tracker = WatermarkTracker(log, work.table("marked"), work.table("reached"))
+    tracker = WatermarkTracker(message_log(spark, data_dir), work.table("marked"), work.table("reached"))
     tracker.start(work.run())
     return tracker.marked.read()
 

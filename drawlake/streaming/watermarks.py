@@ -37,13 +37,9 @@ def mark_late(messages: DataFrame, reached: DataFrame) -> DataFrame:
     keys = list(_PARTITION)
     block = F.shiftright("msg_offset", _BLOCK_BITS)
     scanned = scan_blocks(messages, keys, ["msg_offset"], block, in_batch=max_before(F.col("produced_at")))
-    out_of_order = F.raise_error(F.lit("a partition's messages must arrive in offset order"))
-    watermark = F.when(F.col("msg_offset") <= F.col("reached_offset"), out_of_order).otherwise(
-        F.greatest("in_batch", "reached_at")
-    )
     return (
         join_lookup(scanned, reached, keys, "left")
-        .select(*messages.columns, watermark.alias("watermark_at"))
+        .select(*messages.columns, F.greatest("in_batch", "reached_at").alias("watermark_at"))
         .withColumn("is_late", F.coalesce(F.col("produced_at") < F.col("watermark_at"), F.lit(False)))
     )
 
@@ -52,7 +48,9 @@ def mark_late(messages: DataFrame, reached: DataFrame) -> DataFrame:
 class WatermarkTracker:
     """Appends every message's position to `marked` with the watermark that it met. None is dropped.
 
-    `reached` carries each partition's watermark from batch to batch and across restarts.
+    `reached` carries each partition's watermark from batch to batch and across restarts. A batch marks a
+    range of offsets in each partition, up to the highest that it brings. Where a topic cuts its backlog by files,
+    that range is read from the log, so neither the size of batches nor the order of files matters.
     """
 
     topic: Topic
@@ -64,13 +62,25 @@ class WatermarkTracker:
         reached.create_if_absent(REACHED_SCHEMA)
         self.marked.create_if_absent(MARKED_SCHEMA)
 
+        keys, position = reached.keys, [*_PARTITION, "msg_offset"]
+        is_new = F.coalesce(F.col("msg_offset") > F.col("reached_offset"), F.lit(True))
+
         def take(batch: Batch) -> None:
-            before = reached.read()
-            with cached(batch.rows) as messages:
+            brought = batch.rows.groupBy(*keys).agg(F.min("msg_offset").alias("low"), F.max("msg_offset").alias("high"))
+            with cached(brought.join(reached.read(), keys, "left")) as ranges:
+                if not ranges.where(F.col("low") <= F.col("reached_offset")).isEmpty():
+                    passed = join_lookup(batch.rows, ranges, keys).where(~is_new)
+                    if not passed.join(self.marked.read(), position, "left_anti").isEmpty():
+                        raise ValueError("a partition's messages must arrive in offset order")
+
+                log = batch.rows if self.topic.streams_in_order else self.topic.read().select(*batch.rows.columns)
+                lowest = ranges.agg(F.min(F.coalesce("reached_offset", F.lit(-(1 << 63))))).first()[0]
+                due = join_lookup(log.where(F.col("msg_offset") >= lowest), ranges, keys)
+                due = due.where(is_new & (F.col("msg_offset") <= F.col("high")))
+
                 # The watermarks move last, so a replayed batch is marked from the same ones or not at all.
-                self.marked.append_once(mark_late(messages, before), batch.commit_id)
-                seen = messages.toDF(*REACHED_SCHEMA.names).unionByName(before).groupBy(*reached.keys)
-                reached.apply(seen.agg(*(F.max(name).alias(name) for name in ("reached_offset", "reached_at"))), batch)
+                self.marked.append_once(mark_late(due.select(*log.columns), ranges), batch.commit_id)
+                latest = F.max(F.greatest("produced_at", "reached_at"))
+                reached.apply(due.groupBy(*keys).agg(F.max("msg_offset"), latest).toDF(*REACHED_SCHEMA.names), batch)
 
-        positions = self.topic.stream().select(*_PARTITION, "msg_offset", "produced_at")
-        return run.each_batch(positions, self.marked, take)
+        return run.each_batch(self.topic.stream().select(*position, "produced_at"), self.marked, take)

@@ -102,6 +102,15 @@ def test_watermarks_carry_over_from_batch_to_batch(work, feed, crash_after):
     feed.assert_result(tracker.marked.read(), "stream_watermark_monotonic")
 
 
+def test_watermarks_depend_neither_on_batch_size_nor_on_file_order(work, feed):
+    messages = pq.read_table(extract_path(feed.data_dir, "topic_messages")).sort_by("msg_offset")
+    for number in (1, 0, 2):
+        deliver(extract_path(work.folder, "topic_messages"), third(messages, number))
+    tracker = WatermarkTracker(replace(feed.topic(), max_batch_bytes=1), work.table("marked"), work.table("reached"))
+    assert tracker.start(work.run()).lastProgress.batchId == 2
+    feed.assert_result(tracker.marked.read(), "stream_watermark_monotonic")
+
+
 def test_a_watermark_is_never_guessed_for_an_offset_that_comes_out_of_order(work):
     tracker = WatermarkTracker(work.topic(), work.table("marked"), work.table("reached"))
     send(tracker.topic, {5: datum()})
