@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
+from argparse import ArgumentParser, ArgumentTypeError, BooleanOptionalAction, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
@@ -35,6 +35,8 @@ _SITE_OPTIONS = {
     "--warehouse": {"help": "folder of the tables"},
     "--topics": {"help": "folder of the topics; with --kafka, of the receipts of finished publishes"},
     "--kafka": {"help": "bootstrap servers, to keep the topics on Kafka"},
+    "--kafka-setting": {**_PAIRS, "help": "a setting for Kafka's clients, such as client.id or security.protocol"},
+    "--group-prefix": {"default": Deployment.group_prefix, "help": "how the names of consumer groups start"},
     "--catalog-uri": {"help": "an Iceberg REST catalog, to keep the tables there"},
     "--catalog-name": {"default": Deployment.catalog_name, "help": "what to call that catalog in SQL"},
     "--s3-endpoint": {"help": "a self-hosted S3 service"},
@@ -58,7 +60,8 @@ _OPTIONS = {
     "--fail-on-reject": {**_SWITCH, "help": "stop at a rejected line or message instead of setting it aside"},
     "--whole-files": {**_SWITCH, "help": "publish nothing of a file with a bad line, and report on each file"},
     "--rebuild": {**_SWITCH, "help": "if the table's files are gone, create it again and replay the topic"},
-    "--drop-resends": {**_SWITCH, "help": "store a message once although its publish sent it again"},
+    "--drop-resends": {"action": BooleanOptionalAction, "help": "store a resent message once; the default on Kafka"},
+    "--key": {"nargs": "+", "default": (), "metavar": "COLUMN", "help": "key the messages, for example by draw_date"},
     "--delimiter": {"default": ",", "help": "the character between fields"},
     "--header-label": {"default": HEADER_LABELS[0], "help": "the first field of a header line"},
     "--date-pattern": {"default": UPLOAD_DATE, "help": "how dates are written"},
@@ -75,7 +78,7 @@ _OPTIONS = {
 }
 
 _UPLOAD = ("--quarantine", "--delimiter", "--header-label", "--date-pattern")
-_LOADER = ("--topic", "--table", "--dead-letters", "--fail-on-reject")
+_LOADER = ("--topic", "--table", "--dead-letters", "--fail-on-reject", "--drop-resends")
 _STREAM = ("--checkpoint", "--until-caught-up", "--commit-every")
 _RESULT = ("--rows", "--output")
 
@@ -103,10 +106,14 @@ def build_parser() -> ArgumentParser:
                 option.help += " (default: %(default)s)"
         return own
 
-    add(commands.publish, "source", "--id", "--topic", *_UPLOAD, "--fail-on-reject", "--whole-files", *_RESULT)
-    modes = add(commands.load, *_LOADER, *_STREAM).add_mutually_exclusive_group()
-    for name in ("--since", "--rebuild", "--drop-resends"):
-        modes.add_argument(name, **_OPTIONS[name])
+    def one_of(command: ArgumentParser, *names: str) -> None:
+        modes = command.add_mutually_exclusive_group()
+        for name in names:
+            modes.add_argument(name, **_OPTIONS[name])
+
+    publish = add(commands.publish, "source", "--id", "--topic", *_UPLOAD, "--fail-on-reject", *_RESULT)
+    one_of(publish, "--whole-files", "--key")
+    one_of(add(commands.load, *_LOADER, *_STREAM), "--since", "--rebuild")
     add(commands.backfill, "--id", *_LOADER, "--since")
     add(commands.run, "source", "--id", "--checkpoint", *_UPLOAD, *_LOADER)
     add(commands.watch, "source", "--table", "--ledger", *_UPLOAD, "--fail-on-reject", *_STREAM)
@@ -145,6 +152,8 @@ def execute(spark: SparkSession, options: Namespace) -> None:
         catalog_uri=options.catalog_uri,
         catalog_name=options.catalog_name,
         s3_endpoint=options.s3_endpoint,
+        group_prefix=options.group_prefix,
+        kafka_settings=dict(options.kafka_setting),
     )
     result = options.command(site, options)
     if result is not None and options.output:

@@ -39,7 +39,8 @@ def publish(site: Deployment, options: Namespace) -> DataFrame | None:
     if options.whole_files:
         lines = read_uploads(site.spark, options.source, upload)
         return publish_whole_files(list_files(site.spark, options.source), lines, topic, options.id)
-    publish_files(site.spark, options.source, topic, options.id, _rejects(site, options, options.quarantine), upload)
+    quarantine = _rejects(site, options, options.quarantine)
+    publish_files(site.spark, options.source, topic, options.id, quarantine, upload, options.key)
     return None
 
 
@@ -177,7 +178,8 @@ def _rejects(site: Deployment, options: Namespace, name: str) -> Table | None:
 
 def _loader(site: Deployment, options: Namespace) -> TopicLoader:
     dead_letters = _rejects(site, options, options.dead_letters)
-    return TopicLoader(site.topic(options.topic), site.table(options.table), dead_letters)
+    topic, table = site.topic(options.topic), site.table(options.table)
+    return TopicLoader(topic, table, dead_letters, drop_resends=options.drop_resends)
 
 
 def _stream_run(options: Namespace) -> StreamRun:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -22,7 +23,8 @@ class Deployment:
 
     Tables are Parquet folders under `warehouse`, or Iceberg tables if `catalog_uri` names a REST catalog.
     Topics are Parquet logs under `topics`. With `kafka_servers` they are on Kafka, and that folder only
-    keeps the receipts of finished publishes.
+    keeps the receipts of finished publishes. Readers then join consumer groups named after `group_prefix`, and
+    all clients get the `kafka_settings`.
     """
 
     spark: SparkSession
@@ -32,6 +34,8 @@ class Deployment:
     catalog_uri: str | None = None
     catalog_name: str = "lake"
     s3_endpoint: str | None = None
+    group_prefix: str = KafkaTopic.group_prefix
+    kafka_settings: Mapping[str, str] = field(default_factory=dict)
 
     @cached_property
     def catalog(self) -> Catalog:
@@ -52,7 +56,8 @@ class Deployment:
 
     def topic(self, name: str) -> Topic:
         if self.kafka_servers is not None:
-            return KafkaTopic(self.spark, self.kafka_servers, name, receipts=self.topics)
+            clients = {"group_prefix": self.group_prefix, "client_settings": self.kafka_settings}
+            return KafkaTopic(self.spark, self.kafka_servers, name, receipts=self.topics, **clients)
         if self.topics is None:
             raise MissingSetting("topics need a folder or Kafka servers")
         topic = FolderTopic(self.spark, self.topics, name)

@@ -31,27 +31,33 @@ def publish_files(
     publish_id: str,
     quarantine: Table | None,
     upload: UploadFormat = STANDARD,
+    key_columns: Sequence[str] = (),
 ) -> None:
-    """Publish one keyless message for each good line of the CSV files at `source`, then stop.
+    """Publish one message for each good line of the CSV files at `source`, then stop.
 
     Other data lines go to `quarantine` with their file, number and reason; without that table one of
     them fails the publish. A finished `publish_id` adds nothing, and a new one sends everything again.
+    Messages are keyed by `key_columns`, if any, and those of a key are sent in order of file and line.
     """
     if topic.is_published(publish_id):
         log.info("publish %s has finished before", publish_id)
         return
     lines = read_uploads(spark, source, upload)
-    publish_lines(lines, topic, publish_id, quarantine)
+    publish_lines(lines, topic, publish_id, quarantine, key_columns)
 
 
-def publish_lines(lines: DataFrame, topic: Topic, publish_id: str, quarantine: Table | None) -> None:
+def publish_lines(
+    lines: DataFrame, topic: Topic, publish_id: str, quarantine: Table | None, key_columns: Sequence[str] = ()
+) -> None:
     """Like `publish_files`, for data lines that are numbered and checked already."""
     if topic.is_published(publish_id):
         return
     good, rejected = split_lines(lines, "bad_reason")
+    if key_columns:
+        good = good.repartition(*key_columns).sortWithinPartitions("file_id", "source_line_number")
     # The topic commits last, so a finished publish always has its quarantine.
     set_aside(rejected, quarantine, scoped_id(publish_id, topic.name))
-    topic.publish(to_messages(good, "file_id"), publish_id)
+    topic.publish(to_messages(good, "file_id", key_columns=key_columns), publish_id)
 
 
 def publish_records(

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from typing import ClassVar, Protocol
 
@@ -117,7 +118,8 @@ class KafkaTopic:
     """A Kafka topic. Needs the `spark-sql-kafka-0-10` package.
 
     Spark's Kafka sink has no transactions. A finished publish leaves a note in `receipts` and is never sent
-    again, but a retried one repeats what it had sent. `load_without_resends` drops those repeats.
+    again, but a retried one repeats what it had sent. A `TopicLoader` drops those repeats.
+    `client_settings` go to every producer and consumer, with or without their prefix `kafka.`.
     """
 
     spark: SparkSession
@@ -127,6 +129,7 @@ class KafkaTopic:
     group_prefix: str = "drawlake-reader"
     max_batch_messages: int = 1_000_000_000
     max_task_messages: int = 2_000_000
+    client_settings: Mapping[str, str] = field(default_factory=dict)
 
     streams_in_order: ClassVar[bool] = True
     may_resend: ClassVar[bool] = True
@@ -153,6 +156,7 @@ class KafkaTopic:
             "kafka.enable.idempotence": "true",
             "kafka.acks": "all",
             "topic": self.name,
+            **self._client_options(),
         }
 
     def read_options(self, since: datetime | None = None) -> dict[str, str]:
@@ -163,12 +167,16 @@ class KafkaTopic:
             "groupIdPrefix": self.group_prefix,
             "includeHeaders": "true",
             "maxRecordsPerPartition": str(self.max_task_messages),
+            **self._client_options(),
         }
         if since is None:
             return {**options, "startingOffsets": "earliest"}
         millis = int(_aware(since).timestamp() * 1000)
         return {**options, "startingTimestamp": str(millis), "startingOffsetsByTimestampStrategy": "latest"}
 
+    def _client_options(self) -> dict[str, str]:
+        return {f"kafka.{name.removeprefix('kafka.')}": value for name, value in self.client_settings.items()}
+
     def _receipt(self, publish_id: str) -> Location:
         if self.receipts is None:
             raise ValueError("publishing to Kafka needs a folder for receipts")

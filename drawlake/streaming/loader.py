@@ -13,12 +13,13 @@ from pyspark.sql.types import StringType, StructField, StructType
 from drawlake.functions.avro_schema import RecordSchema
 from drawlake.operators.messages import check_messages
 from drawlake.operators.records import to_stored, with_bookkeeping
+from drawlake.operators.resends import without_resends
 from drawlake.operators.routing import refuse, routed
 from drawlake.schemas import ENVELOPE_SCHEMA, MESSAGE_SCHEMA, STORED_SCHEMA
 from drawlake.sources.names import scoped_id
 from drawlake.sources.tables import Table
 from drawlake.sources.topics import Topic
-from drawlake.streaming.runs import StreamRun
+from drawlake.streaming.runs import Batch, StreamRun
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +34,9 @@ class TopicLoader:
     stop the job. Nothing depends on event time, so late messages are kept, and nothing is shuffled.
     `table_schema` may add envelope columns, such as the offset, to the nine stored ones. With
     `skip_known_letters`, a position that `dead_letters` holds already isn't added again.
+
+    With `drop_resends`, what a retried publish sent again is stored once, however late it comes. That takes a
+    shuffle and, in a stream, state for every message. It is the default for topics that may resend.
     """
 
     topic: Topic
@@ -41,13 +45,20 @@ class TopicLoader:
     table_schema: StructType = STORED_SCHEMA
     message_schema: RecordSchema = MESSAGE_SCHEMA
     skip_known_letters: bool = False
+    drop_resends: bool | None = None
 
     def start(self, run: StreamRun, since: datetime | None = None) -> StreamingQuery:
         """Follow the topic from where the checkpoint left off; the first time, from its start or `since`."""
         self.create_tables()
-        return run.each_batch(
-            self.topic.stream(since), self.table, lambda batch: self.store(batch.rows, batch.commit_id)
-        )
+
+        def take(batch: Batch) -> None:
+            if not self.store(batch.rows, batch.commit_id) and self._drops_resends():
+                batch.drain()
+
+        messages = self.topic.stream(since)
+        if self._drops_resends():
+            return run.each_batch(without_resends(messages), self.table, take, "update", large_state=True)
+        return run.each_batch(messages, self.table, take)
 
     def backfill(self, load_id: str, since: datetime | None = None) -> None:
         """Load the topic up to its present end as one batch. A repeated `load_id` adds nothing."""
@@ -56,6 +67,7 @@ class TopicLoader:
     def load_once(self, messages: DataFrame, load_id: str) -> None:
         """Load a bounded set of the topic's messages. The id counts for this topic and table alone."""
         self.create_tables()
+        messages = without_resends(messages) if self._drops_resends() else messages
         self.store(messages, scoped_id(load_id, self.topic.name, self.table.name))
 
     def rebuild(self, run: StreamRun) -> StreamingQuery:
@@ -88,6 +100,9 @@ class TopicLoader:
                 self.dead_letters.append_once(self._new_letters(rejected), commit_id)
             return self.table.append_once(with_bookkeeping(to_stored(accepted)), commit_id)
 
+    def _drops_resends(self) -> bool:
+        return self.topic.may_resend if self.drop_resends is None else self.drop_resends
+
     def _new_letters(self, rejected: DataFrame) -> DataFrame:
         if not self.skip_known_letters:
             return rejected

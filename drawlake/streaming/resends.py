@@ -2,44 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType
 
-from drawlake.schemas import ENVELOPE_SCHEMA, stored_schema_with
+from drawlake.schemas import stored_schema_with
 from drawlake.sources.tables import Table
 from drawlake.sources.topics import Topic
 from drawlake.streaming.loader import TopicLoader
-from drawlake.streaming.runs import Batch, StreamRun
-
-
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch where it first appears. Needs update mode.
-
-    `dropDuplicates` would send all copies of a row to one task. An aggregate combines them before the
-    shuffle, and a row is new if the first and the latest batch that held it started at the same time.
-    """
-    batch_time = F.current_timestamp()
-    seen = stream.withColumn("_seen", batch_time).groupBy(*stream.columns)
-    return seen.agg((F.min("_seen") == F.max("_seen")).alias("_is_new")).where("_is_new").drop("_is_new")
+from drawlake.streaming.runs import StreamRun
 
 
 def load_without_resends(topic: Topic, table: Table, dead_letters: Table | None, run: StreamRun) -> StreamingQuery:
     """The second job without resends, however late they come. A new `table` also gets each row's `run_id`.
 
-    A resend repeats the value of an earlier message of the same run and origin. Messages sent outside
-    a run are all kept. Resends are dropped before decoding, so the state holds only their short keys,
-    and a dead letter has its run, origin and bytes but no offset.
+    A resend repeats the value of an earlier message of the same run and origin.
     """
-    loader = TopicLoader(topic, table, dead_letters, stored_schema_with(run_id=LongType()))
-    loader.create_tables()
-    messages = topic.stream().select("run_id", "origin", "msg_value")
-    in_run = F.col("run_id").isNotNull()
-    once = first_sightings(messages.where(in_run)).unionByName(messages.where(~in_run))
-
-    def store(batch: Batch) -> None:
-        if not loader.store(batch.rows.to(ENVELOPE_SCHEMA), batch.commit_id):
-            batch.drain()
-
-    return run.each_batch(once, table, store, "update", large_state=True)
+    schema = stored_schema_with(run_id=LongType())
+    return TopicLoader(topic, table, dead_letters, schema, drop_resends=True).start(run)

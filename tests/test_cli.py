@@ -87,6 +87,15 @@ def test_a_keyed_topic_is_kept_as_a_current_view(site):
     assert site.result("sql", "SELECT source_line_number AS line FROM {ns}.keyed_current") == [{"line": 3}]
 
 
+def test_a_later_keyed_publish_corrects_an_earlier_one(site):
+    write_files(site.root / "later", {"draws.csv": [f"01/02/2020,1 2 3 4 5 6,{multiplier}" for multiplier in (5, 4)]})
+    for name in ("uploads", "later"):
+        site.run(f"publish {{root}}/{name} --id {name} --topic {KEYED_TOPIC} --quarantine {{ns}}.bad --key draw_date")
+    site.run("upsert --table {ns}.keyed --dead-letters {ns}.dead --checkpoint {root}/progress --until-caught-up")
+    current = site.result("sql", "SELECT msg_key, multiplier FROM {ns}.keyed_current")
+    assert current == [{"msg_key": b"2020-01-02", "multiplier": 4}]
+
+
 def test_a_strict_publish_reports_on_each_file(site):
     (report,) = site.result("publish {root}/uploads --id first --whole-files")
     assert (report["status"], report["messages"], report["first_bad_line"]) == ("failed", 0, 3)

@@ -13,6 +13,7 @@ from drawlake.plans.direct_load import observed
 from drawlake.plans.maintenance import compact_by_year, deduplicate
 from drawlake.plans.recovery import replay_dead_letters, restore_from_archive
 from drawlake.schemas import STORED_COLUMNS, STORED_SCHEMA
+from drawlake.sources.datasets import SCHEMAS
 from drawlake.sources.names import literal
 from drawlake.sources.parquet_tables import ParquetTable
 from drawlake.streaming.archive import archive_messages
@@ -21,7 +22,7 @@ from drawlake.streaming.runs import StreamRun
 from drawlake.streaming.sinks import append_stream, feed_by_sql, stream_into_own_table
 from tests.datums import datum
 from tests.extracts import NOON
-from tests.helpers import bag, crashing, send
+from tests.helpers import arrow_table, bag, crashing, deliver, send
 
 
 @pytest.fixture
@@ -192,3 +193,22 @@ def test_shared_dead_letters_outlast_a_shared_id_and_a_rebuild(work, loader):
     loader.rebuild(work.run())
     assert stored_lines(loader.table) == [2, 3]
     assert bag(loader.dead_letters.read(), "topic") == {"other": 1, loader.topic.name: 2}
+
+
+@pytest.mark.parametrize("way", ["since", "rebuild", "backfill", "restore"])
+def test_every_way_of_loading_can_drop_resends_and_dead_letters_keep_their_offset(work, loader, way):
+    values = [(7, datum(line=2)), (7, b"broken"), (None, datum(line=3))] * 2 + [(8, datum(line=2))]
+    rows = [(loader.topic.name, 0, offset, NOON, run_id, None, value) for offset, (run_id, value) in enumerate(values)]
+    deliver(loader.topic.location, arrow_table(SCHEMAS["topic_messages"], rows))
+    loader = replace(loader, drop_resends=True)
+    if way == "since":
+        loader.start(work.run(), NOON)
+    elif way == "rebuild":
+        loader.rebuild(work.run())
+    elif way == "backfill":
+        loader.backfill("all")
+    else:
+        archive_messages(loader.topic, work.table("archive"), work.run())
+        restore_from_archive(work.table("archive"), loader, "all")
+    assert stored_lines(loader.table) == [2, 2, 3, 3]
+    assert bag(loader.dead_letters.read(), "partition_no", "msg_offset") == {(0, 1): 1}
