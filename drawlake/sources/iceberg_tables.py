@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Sequence
 
@@ -20,13 +21,14 @@ class IcebergTable(Table):
 
     format = "iceberg"
     _IDENTITY = "drawlake.identity"
+    _STREAM_BATCH = re.compile(r"([0-9a-f-]{36})-[0-9]+")
 
     def create(self, schema: StructType, partition_by: Sequence[str] = ()) -> None:
         properties = f"TBLPROPERTIES ({literal(self._IDENTITY)} = {literal(uuid.uuid4().hex)})"
         self.spark.sql(f"CREATE TABLE {self.name} {self._definition(schema, partition_by)} {properties}")
 
     def identity(self) -> str:
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()).get(self._IDENTITY, "original")
+        return self._properties().get(self._IDENTITY, "original")
 
     def files_are_gone(self) -> bool:
         try:
@@ -38,11 +40,18 @@ class IcebergTable(Table):
         return False
 
     def append_once(self, rows: DataFrame, commit_id: str) -> bool:
+        # The snapshot records a commit atomically, and a property remembers it when the snapshot has expired.
+        # A stream can repeat only its last batch, so it needs just one property.
+        stream = self._STREAM_BATCH.fullmatch(commit_id)
+        reminder = f"{COMMIT_ID}.{stream[1] if stream else commit_id}"
         self.spark.catalog.refreshTable(self.name)
+        if self._properties().get(reminder) == commit_id:
+            return False
         snapshots = self.spark.table(f"{self.name}.snapshots")
         is_new = snapshots.where(F.col("summary")[COMMIT_ID] == commit_id).isEmpty()
         if is_new:
             self.conform(rows).writeTo(self.name).option(f"snapshot-property.{COMMIT_ID}", commit_id).append()
+        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({literal(reminder)} = {literal(commit_id)})")
         return is_new
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] | None = None, check: Check | None = None) -> None:
@@ -52,3 +61,6 @@ class IcebergTable(Table):
         partition_by = self.partition_columns() if partition_by is None else partition_by
         writer = rows.writeTo(self.name).using(self.format).tableProperty(self._IDENTITY, self.identity())
         (writer.partitionedBy(*map(F.col, partition_by)) if partition_by else writer).replace()
+
+    def _properties(self) -> dict[str, str]:
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
