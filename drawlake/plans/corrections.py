@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from drawlake.functions.dates import format_iso_date
 from drawlake.operators.columns import conform, with_defaults
 from drawlake.operators.joins import join_lookup
-from drawlake.operators.lines import numbered_data_lines
-from drawlake.operators.records import with_bookkeeping
+from drawlake.operators.lines import checked_data_lines
+from drawlake.operators.records import to_stored, with_bookkeeping
 from drawlake.operators.scans import count_before, largest_group_size, max_before, min_before, scan_groups
 from drawlake.operators.selection import top_row
 from drawlake.operators.uploads import LANDING_ORDER, date_holdings, filed_results, filed_uploads
@@ -24,19 +24,31 @@ def merge_corrections(table: Table, lines: DataFrame, files: DataFrame) -> None:
     """For each game and date in the uploads, replace the table's rows by the lines of the latest file.
 
     `file_id` tells which file a row came from and is null for rows that stay. Readers see the table
-    before or after the merge, never between, and merging the same uploads again changes nothing.
+    before or after the merge, never between, and a merge that changes nothing writes nothing.
     """
-    offered = filed_results(numbered_data_lines(lines), files).select("game_id", *STORED_COLUMNS, *LANDING_ORDER)
-    offered = materialize(offered)
-    winners = materialize(top_row(offered.select(*_GAME_DATE, *LANDING_ORDER), _GAME_DATE, LANDING_ORDER))
+    offered = filed_results(lines, files).select(*_GAME_DATE, *LANDING_ORDER)
+    winners = materialize(top_row(offered, _GAME_DATE, LANDING_ORDER))
     size = winners.count()
 
-    target = with_defaults(table.read(), file_id=F.lit(None).cast(offered.schema["file_id"].dataType))
-    keys = [*_GAME_DATE, "file_id"]
-    incoming = join_lookup(offered, winners.select(*keys), keys, "left_semi", lookup_rows=size)
-    staying = join_lookup(target, winners.select(*_GAME_DATE), _GAME_DATE, "left_anti", lookup_rows=size)
-    incoming = with_bookkeeping(incoming.withColumnRenamed("landed_at", "loaded_at"))
-    table.replace(staying.unionByName(conform(incoming, target.schema)))
+    # Only the files that win some date are numbered, and their text isn't shuffled for that.
+    winning = join_lookup(lines, winners.select("file_id").distinct(), ["file_id"], "left_semi")
+    storable = to_stored(checked_data_lines(winning).where(F.col("reason").isNull()))
+    incoming = join_lookup(storable, winners, ["file_id", "draw_date"], lookup_rows=size)
+    stored = table.read()
+    target = with_defaults(stored, file_id=F.lit(None).cast(winners.schema["file_id"].dataType))
+    incoming = conform(with_bookkeeping(incoming.withColumnRenamed("landed_at", "loaded_at")), target.schema)
+
+    def of_target(how: str) -> DataFrame:
+        return join_lookup(target, winners.select(*_GAME_DATE), _GAME_DATE, how, lookup_rows=size)
+
+    if size and ("file_id" not in stored.columns or _differ(of_target("left_semi"), incoming)):
+        table.replace(of_target("left_anti").unionByName(incoming))
+
+
+def _differ(old: DataFrame, new: DataFrame) -> bool:
+    content = ["game_id", "file_id", *STORED_COLUMNS]
+    signed = old.select(*content, F.lit(-1).alias("sign")).union(new.select(*content, F.lit(1)))
+    return not signed.groupBy(*content).agg(F.sum("sign").alias("surplus")).where("surplus <> 0").isEmpty()
 
 
 def result_versions(lines: DataFrame, files: DataFrame) -> DataFrame:

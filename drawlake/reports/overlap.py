@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from drawlake.functions.digests import set_digest
 from drawlake.operators.graphs import connected_components
-from drawlake.operators.joins import join_lookup, join_members
+from drawlake.operators.joins import join_lookup, join_members, matching_rows
 from drawlake.operators.lines import storable_lines
 from drawlake.schemas import NUMBER_COLUMNS
 from drawlake.scratch import materialize
 
 _DRAW = ["draw_day", *NUMBER_COLUMNS]
+# A sample of 2**9 draws or more puts an error of 0.1 over five standard deviations away, and takes under 8 KB.
+_SKETCH_BITS = 9
 
 
 def similar_files(lines: DataFrame, threshold: float = 0.8, bands: int = 12, band_width: int = 7) -> DataFrame:
@@ -20,7 +22,7 @@ def similar_files(lines: DataFrame, threshold: float = 0.8, bands: int = 12, ban
 
     Files with equal sets are compared as one. Candidates are sets of like size that agree in a band of
     min-hashes; with the defaults that misses one pair in 2,500 at similarity 0.9, and fewer above.
-    They are measured with theta sketches, which are exact up to 4,096 draws and of bounded size beyond.
+    They are measured with theta sketches, which are exact up to 512 draws and of bounded size beyond.
     """
     files = materialize(_fingerprints(lines, bands, band_width))
     banded = files.select("content", F.explode("bands").alias("band")).distinct()
@@ -29,9 +31,12 @@ def similar_files(lines: DataFrame, threshold: float = 0.8, bands: int = 12, ban
     like_size = F.col("content_a.size") >= threshold * F.col("content_b.size")
     candidates = sharing.where((F.col("content_a") < F.col("content_b")) & like_size).drop("band").distinct()
 
-    sketches = files.groupBy("content").agg(F.min_by("sketch", "file_id"))
+    candidates = materialize(candidates)
+    contents = candidates.select(F.explode(F.array("content_a", "content_b")).alias("content"))
+    sketches = matching_rows(files, contents, ["content"]).groupBy("content")
+    sketches = materialize(sketches.agg(F.min_by("sketch", "file_id").alias("sketch")))
     for side in ("a", "b"):
-        candidates = candidates.join(sketches.toDF(f"content_{side}", side).hint("merge"), f"content_{side}")
+        candidates = join_lookup(candidates, sketches.toDF(f"content_{side}", side), [f"content_{side}"])
     shared, either = (F.theta_sketch_estimate(merge("a", "b")) for merge in (F.theta_intersection, F.theta_union))
     near = candidates.select("content_a", "content_b", F.least(shared / either, F.lit(1.0)).alias("similarity"))
     equal = files.groupBy("content").count().where(F.col("count") > 1).select("content", "content", F.lit(1.0))
@@ -53,7 +58,7 @@ def _fingerprints(lines: DataFrame, bands: int, band_width: int) -> DataFrame:
     # Only the digest minds repeats. The others are taken before any shuffle, where a file's lines lie together.
     digests = draws.distinct().groupBy("file_id").agg(set_digest("draw").alias("content"))
     hashes = draws.groupBy("file_id").agg(F.expr(f"array({band_keys})").alias("bands"))
-    sketches = draws.groupBy("file_id").agg(F.theta_sketch_agg("draw").alias("sketch"))
+    sketches = draws.groupBy("file_id").agg(F.theta_sketch_agg("draw", _SKETCH_BITS).alias("sketch"))
     return digests.join(hashes.hint("merge"), "file_id").join(sketches.hint("merge"), "file_id")
 
 

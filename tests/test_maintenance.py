@@ -50,6 +50,17 @@ def test_a_failed_rewrite_changes_nothing_and_neither_does_a_repeated_one(table,
     assert bag(table.read()) == once != before
 
 
+def test_a_merge_writes_a_version_only_if_it_changes_something(table, extract):
+    def merge() -> str:
+        merge_corrections(table, extract("draw_lines"), extract("draw_files"))
+        return table.location().name
+
+    version, count = merge(), table.count()
+    assert merge() == version
+    table.append_once(table.read().where("file_id IS NOT NULL").limit(1), "reload")
+    assert merge() != version and table.count() == count
+
+
 @pytest.mark.parametrize("job", [deduplicate, compact_by_year])
 def test_a_rewrite_that_lost_rows_is_not_adopted(table, job):
     count, replace = table.count(), table.replace
