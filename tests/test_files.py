@@ -110,7 +110,7 @@ def test_small_files_are_numbered_without_a_shuffle_a_lookup_or_a_cache(spark, t
 
 
 def test_a_file_read_whole_has_the_lines_of_the_line_reader(spark, tmp_path):
-    contents = [b"a\rb\r\n\nc\n\r", b"\n", b"a\r\n\r\n", b"\xef\xbb\xbf\xef\xbb\xbfa", b"\xff\xc3\n\xc3\xa9\xe2\r\nb\xf0\n"]
+    contents = [b"a\rb\r\n\nc\n\r", b"\n", b"a\r\n\r\n", "﻿﻿a".encode(), b"\xff\xc3\n\xc3\xa9\xe2\r\nb\xf0\n"]
     for number, content in enumerate(contents):
         (tmp_path / f"{number}.txt").write_bytes(content)
     columns = "file_id", F.hex("line_text")

@@ -96,7 +96,8 @@ def test_a_kafka_publish_with_a_receipt_is_not_sent_again(kafka, messages, tmp_p
 def test_a_deployment_names_its_consumers_and_passes_client_settings_on(spark):
     # The address is made up for the test.
     settings = {"client.id": "loader", "kafka.security.protocol": "SSL"}
-    topic = Deployment(spark, kafka_servers="broker.test:9092", group_prefix="audit", kafka_settings=settings).topic("a")
+    site = Deployment(spark, kafka_servers="broker.test:9092", group_prefix="audit", kafka_settings=settings)
+    topic = site.topic("draws")
     assert topic.may_resend and topic.read_options()["groupIdPrefix"] == "audit"
     for options in (topic.read_options(), topic.write_options()):
         assert (options["kafka.client.id"], options["kafka.security.protocol"]) == ("loader", "SSL")
