@@ -24,6 +24,9 @@ from drawlake.llm.vocabulary import Vocabulary, read_tokenizer
 
 _COUNTS = "n_bytes bigint, n_tokens bigint, over_limit boolean, fit_chars bigint, fit_tokens bigint"
 
+# A chunk is remembered with a step for each of its bytes, and is dear to compute again.
+_MEMO_BYTES = 160 << 20
+
 # Without their last letter, these are two words.
 _LONG_CONTRACTIONS = (b"'re", b"'ve", b"'ll")
 
@@ -83,7 +86,7 @@ class PrefixCounter:
             self._lengths.append(self._lengths[left] + self._lengths[right])
             self._right_parts.append(right)
             self._merges_by_right.setdefault(right, {})[left] = number
-        self._memo = ChunkMemo(self._steps)
+        self._memo = ChunkMemo(self._steps, _MEMO_BYTES)
 
     def tables(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The counts of each text's prefixes by code points, the empty one first, and the bounds of each table."""
