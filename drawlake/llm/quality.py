@@ -27,6 +27,8 @@ _PIECE_BYTES = 1024
 # Every text is judged as if this much ordinary text were added, since a few bytes say little.
 _PRIOR_BYTES = 150
 _FOLDS = 3
+# The spread of a normal prior on the slope, which keeps it finite when the kinds don't overlap.
+_SLOPE_SPREAD = 100
 # The log-odds of a model that has seen only one kind of text.
 _CERTAIN = 20.0
 
@@ -112,9 +114,7 @@ def fit_to_examples(bad: list[bytes], good: list[bytes], good_share: float, dict
 
     weights = np.where(is_good, good_share / len(good), (1 - good_share) / len(bad))
     usual_gain = float(np.average(saved / sizes, weights=is_good))
-    # Platt's targets keep the slope finite when the kinds don't overlap.
-    targets = np.where(is_good, 1 - 1 / (len(good) + 2), 1 / (len(bad) + 2))
-    line = _fit_logistic(_gains(saved, sizes, usual_gain), targets, weights)
+    line = _fit_logistic(_gains(saved, sizes, usual_gain), is_good, weights)
     return QualityModel(_dictionary(bad, dictionary_bytes), _dictionary(good, dictionary_bytes), usual_gain, *line)
 
 
@@ -181,8 +181,9 @@ def _logistic(log_odds: np.ndarray) -> np.ndarray:
 def _fit_logistic(values: np.ndarray, targets: np.ndarray, weights: np.ndarray) -> list[float]:
     """The slope and intercept of a weighted logistic regression, by Newton's method."""
     inputs, line = np.stack((values, np.ones(len(values))), axis=1), np.zeros(2)
+    penalty = np.diag([_SLOPE_SPREAD**-2, 1e-9]) / len(values)
     for _ in range(50):
         fitted = _logistic(inputs @ line)
-        curvature = inputs.T @ (inputs * (weights * fitted * (1 - fitted))[:, None]) + 1e-12 * np.eye(2)
-        line += np.linalg.solve(curvature, inputs.T @ (weights * (targets - fitted)))
+        curvature = inputs.T @ (inputs * (weights * fitted * (1 - fitted))[:, None]) + penalty
+        line += np.linalg.solve(curvature, inputs.T @ (weights * (targets - fitted)) - penalty @ line)
     return line.tolist()

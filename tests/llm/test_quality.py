@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -29,7 +31,6 @@ def models(spark):
     return at_once(
         plain=lambda: fit_quality_model(docs, labels),
         odd=lambda: fit_quality_model(docs.repartition(5), odd_labels),
-        bounded=lambda: fit_quality_model(docs, labels, max_examples=10, max_bytes=5000),
         only_bad=lambda: fit_quality_model(docs, labels.where("quality = 0")),
         untaught=lambda: fit_quality_model(docs.limit(0), labels.limit(0)),
     )
@@ -53,8 +54,14 @@ def test_null_repeated_and_disputed_labels_change_nothing(models):
     assert models["odd"].result() == models["plain"].result()
 
 
-def test_examples_stay_within_their_bounds(models):
-    assert 0 < len(models["bounded"].result().good_dictionary) <= 5010
+def test_examples_are_whole_texts_within_both_bounds(spark):
+    rows = [(n, prose(n, 150) if n % 2 else junk(n, 5), n % 2) for n in range(60)]
+    docs = frame(spark, "doc_id bigint, text string, quality int", rows)
+    with patch("drawlake.llm.quality.fit_to_examples") as fit:
+        fit_quality_model(docs, docs, max_examples=10, max_bytes=5000)
+    bad, good = fit.call_args.args[:2]
+    assert (len(bad), len(good)) == (10, 5) and sum(map(len, good)) <= 5000
+    assert {text.decode() for text in bad + good} <= {text for _, text, _ in rows}
 
 
 def test_odd_texts_long_texts_and_clashing_columns(spark, models):
