@@ -43,6 +43,8 @@ def merge_corrections(table: Table, lines: DataFrame, files: DataFrame) -> None:
 
     if size and ("file_id" not in stored.columns or _differ(of_target("left_semi"), incoming)):
         table.replace(of_target("left_anti").unionByName(incoming))
+    else:
+        table.add_column_if_absent("file_id", target.schema["file_id"].dataType.simpleString())
 
 
 def _differ(old: DataFrame, new: DataFrame) -> bool:

@@ -49,7 +49,7 @@ def read_indexed_lines(spark: SparkSession, location: str | list[str], keep: Lin
     of_large = _index_by_split(of_large.where(keep(F.col("line_text"))) if keep else of_large)
 
     # A union belongs to the session of its first part.
-    own = spark.sql("SELECT '' AS file_id, '' AS line_text, 0L AS line_index WHERE false")
+    own = spark.sql("SELECT string(NULL) AS file_id, string(NULL) AS line_text, bigint(NULL) AS line_index WHERE false")
     return own.unionByName(of_large).unionByName(of_small)
 
 
