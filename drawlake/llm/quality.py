@@ -23,7 +23,7 @@ from drawlake.scratch import materialize
 
 _LEVEL = 3
 # Texts are compressed in pieces. Further into a text, its own past would count for more than the dictionary.
-_PIECE_BYTES = 1024
+_PIECE_BYTES = 512
 # Every text is judged as if this much ordinary text were added, since a few bytes say little.
 _PRIOR_BYTES = 150
 _FOLDS = 3
