@@ -6,6 +6,7 @@ Lines come as `file_id` and `line_text`. Those kept in a table also have a `byte
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -144,9 +145,9 @@ def check_lines(lines: DataFrame, upload: UploadFormat = STANDARD) -> DataFrame:
 
 def checked_data_lines(lines: DataFrame, upload: UploadFormat = STANDARD) -> DataFrame:
     """The data lines of a table, checked and then numbered, so that a plan shuffles only the columns it needs."""
-    checked = check_lines(lines.where(upload.is_data()).select("file_id", "byte_offset", "line_text"), upload)
-    block = F.shiftright("byte_offset", _BLOCK_BITS)
-    counted = scan_blocks(checked, ["file_id"], ["byte_offset"], block, _earlier=count_before())
+    data_lines = lines.where(upload.is_data()).select("file_id", "byte_offset", "line_text")
+    block, check = F.shiftright("byte_offset", _BLOCK_BITS), partial(check_lines, upload=upload)
+    counted = scan_blocks(data_lines, ["file_id"], ["byte_offset"], block, check, _earlier=count_before())
     return counted.withColumn("source_line_number", line_number(F.col("_earlier"))).drop("byte_offset", "_earlier")
 
 

@@ -50,11 +50,17 @@ def min_before(value: Column) -> Before:
 
 
 def scan_blocks(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], block: Column, **measures: Before
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    block: Column,
+    project: Callable[[DataFrame], DataFrame] | None = None,
+    **measures: Before,
 ) -> DataFrame:
     """Add one column per measure. `block` must not fall along `order`, and `keys` must not be null.
 
     The rows are shuffled once. They are read a second time for the summaries, which are combined map-side.
+    `project` changes the columns before the shuffle, and is spared on that second reading.
     """
     block_keys = [*keys, "_block"]
     blocked = rows.withColumn("_block", block)
@@ -67,6 +73,9 @@ def scan_blocks(
         *(m.over(F.col(name), earlier_blocks).alias(f"_carried_{name}") for name, m in measures.items()),
     ).where(F.col("_previous").isNotNull())
 
+    if project:
+        rows = project(rows)
+        blocked = rows.withColumn("_block", block)
     scanned = _scan_whole(blocked, block_keys, order, measures).join(carried, block_keys, "left")
     totals = (m.merge(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, m in measures.items())
     return scanned.select(*rows.columns, *totals)
