@@ -40,6 +40,8 @@ _FOOTER = "<QQ8s"
 _FOOTER_BYTES = struct.calcsize(_FOOTER)
 _FORMAT = b"PFORIDS1"
 
+# Calls of the library are most of the work, so many chunks are remembered.
+_MEMO_BYTES = 192 << 20
 _READ_TOKENS = 1 << 20
 _TASKS_PER_BLOCK = 4096
 
@@ -127,7 +129,8 @@ def _library_encoder(definition: str) -> ChunkMemo:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return ChunkMemo(lambda chunks: (tokenizer.encode(chunk, add_special_tokens=False).ids for chunk in chunks))
+    encode = partial(tokenizer.encode, add_special_tokens=False)
+    return ChunkMemo(lambda chunks: (encode(chunk).ids for chunk in chunks), _MEMO_BYTES)
 
 
 def _write_shards(
