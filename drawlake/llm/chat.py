@@ -103,39 +103,6 @@ def format_chats(
     )
 
 
-def chat_digests(formatted: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
-    """Read the output of `format_chats` back: each conversation's turns and masked text as counts and SHA-256.
-
-    Such a digest can't be had from those of the parts, so this audit brings a long conversation into one row.
-    """
-    read = evaluate_once(formatted, turns=template.read_turns(F.col("text")))
-    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    parts = read.select(
-        "conv_id",
-        "part",
-        "n_parts",
-        F.size("turns").cast("bigint").alias("n_turns"),
-        F.length("text").cast("bigint").alias("formatted_chars"),
-        F.array_join(lines, "").alias("lines"),
-        template.read_masked(F.col("text"), F.col("loss_spans")).alias("masked"),
-    )
-
-    def in_order(name: str) -> Column:
-        return F.array_join(F.sort_array(F.collect_list(F.struct("part", name)))[name], "").alias(name)
-
-    totals = (F.sum(name).alias(name) for name in ("n_turns", "formatted_chars"))
-    joined = parts.where(F.col("n_parts") > 1).groupBy("conv_id").agg(*totals, in_order("lines"), in_order("masked"))
-    whole = parts.where(F.col("n_parts") == 1).drop("part", "n_parts").unionByName(joined)
-    return whole.select(
-        "conv_id",
-        "n_turns",
-        F.sha2("lines", 256).alias("turns_sha256"),
-        F.length("masked").cast("bigint").alias("loss_chars"),
-        F.sha2("masked", 256).alias("loss_sha256"),
-        "formatted_chars",
-    )
-
-
 def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
     """Add `part` and `n_parts`. Only the turns of long conversations have to be numbered for that."""
     one_part = {"part": F.lit(0).cast("bigint"), "n_parts": F.lit(1).cast("bigint")}

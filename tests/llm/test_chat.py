@@ -7,11 +7,14 @@ from collections import Counter
 from hashlib import sha256
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from drawlake.llm.chat import DEFAULT_TEMPLATE, ChatTemplate, chat_digests, format_chats
+from drawlake.llm.chat import DEFAULT_TEMPLATE, ChatTemplate, format_chats
+from drawlake.llm.chat_audit import chat_digests
 from drawlake.llm.corpus import CORPUS_SCHEMAS
-from tests.helpers import bag, frame, physical_plan
+from drawlake.scratch import materialize
+from tests.helpers import bag, frame, physical_plan, temporary_settings
 from tests.llm.samples import ODD_TEXTS
 
 SCHEMA = CORPUS_SCHEMAS["conversations"]
@@ -67,6 +70,18 @@ def test_a_long_conversation_continues_in_bounded_parts(spark, as_if_large):
     assert bag(chat_digests(formatted, template).drop("formatted_chars")) == expected_digests(turns)
 
 
+def test_a_long_conversation_is_digested_across_batches_and_only_when_whole(spark):
+    turns = hostile_turns()
+    formatted = materialize(format_chats(frame(spark, SCHEMA, turns), max_turns=4))
+    digests = chat_digests(formatted).drop("formatted_chars")
+    assert "collect_list" not in physical_plan(digests)
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        assert bag(digests) == expected_digests(turns)
+    for kept in ("part <> 1", "part + 1 < n_parts"):
+        with pytest.raises(PythonException, match="doesn't go on with part"):
+            chat_digests(formatted.where(kept)).collect()
+
+
 def test_an_empty_table(spark):
     assert chat_digests(format_chats(frame(spark, SCHEMA, []))).collect() == []
 
