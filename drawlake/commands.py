@@ -28,7 +28,6 @@ from drawlake.sources.file_lines import list_files
 from drawlake.sources.tables import Table
 from drawlake.streaming.archive import archive_messages
 from drawlake.streaming.loader import TopicLoader
-from drawlake.streaming.resends import load_without_resends
 from drawlake.streaming.runs import StreamRun
 from drawlake.streaming.upserts import current_draws, upsert_by_key
 
@@ -47,12 +46,7 @@ def publish(site: Deployment, options: Namespace) -> DataFrame | None:
 def load(site: Deployment, options: Namespace) -> None:
     """Second job: stream the topic into the results table."""
     loader, stream_run = _loader(site, options), _stream_run(options)
-    if options.drop_resends:
-        query = load_without_resends(loader.topic, loader.table, loader.dead_letters, stream_run)
-    elif options.rebuild:
-        query = loader.rebuild(stream_run)
-    else:
-        query = loader.start(stream_run, options.since)
+    query = loader.rebuild(stream_run) if options.rebuild else loader.start(stream_run, options.since)
     query.awaitTermination()
 
 

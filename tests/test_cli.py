@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import shutil
 import subprocess
 import sys
 import uuid
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -96,6 +98,23 @@ def test_a_later_keyed_publish_corrects_an_earlier_one(site):
     assert current == [{"msg_key": b"2020-01-02", "multiplier": 4}]
 
 
+def test_dropping_resends_goes_with_a_start_time_and_with_a_rebuild(site):
+    later = NOON + timedelta(hours=1)
+    sent = [(NOON, datum(line=1)), (later, datum(line=2)), (later, datum(line=2))]
+    rows = [("draws", 0, offset, time, 7, None, value) for offset, (time, value) in enumerate(sent)]
+    deliver(f"{site.root}/topics/draws", arrow_table(SCHEMAS["topic_messages"], rows))
+
+    def lines_after_load(*options: str) -> list[int]:
+        tables, progress = "--table {ns}.lottery --dead-letters {ns}.dead", "--checkpoint {root}/progress"
+        site.run(f"load --topic draws --drop-resends --until-caught-up {tables} {progress}", *options)
+        return sorted(row["source_line_number"] for row in site.result("sql", "SELECT * FROM {ns}.lottery"))
+
+    assert lines_after_load("--since", later.isoformat()) == [2]
+    (folder,) = (site.root / "tables").glob("*/lottery")
+    shutil.rmtree(folder)
+    assert lines_after_load("--rebuild") == [1, 2]
+
+
 def test_a_strict_publish_reports_on_each_file(site):
     (report,) = site.result("publish {root}/uploads --id first --whole-files")
     assert (report["status"], report["messages"], report["first_bad_line"]) == ("failed", 0, 3)
