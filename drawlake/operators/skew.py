@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from drawlake.session import task_rows
 
+Step = Callable[[DataFrame], DataFrame]
+
 # A key outside the largest ten thousand holds under 0.01% of the rows.
 MAX_HOT_KEYS = 10_000
 # A key of one task's size shows up this often in the estimate, which therefore errs by about a tenth.
@@ -35,13 +37,15 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys)
 
 
-def per_key(rows: DataFrame, key: str, transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def per_key(rows: DataFrame, key: str, transform: Step, project: Step | None = None) -> DataFrame:
     """`transform(rows)` with fewer shuffles, for a transform whose groupings and windows all include `key`.
 
     Ordinary keys are brought together once, and Spark then runs every later step where the rows lie. Hot
     keys skip that: each step combines their rows map-side and spreads them by its own finer grouping.
+    `project` cuts the rows down before the shuffle, and is spared while the keys are counted.
     """
     hot = hot_keys(rows, F.col(key))
+    rows = project(rows) if project else rows
     if not hot:
         return transform(rows.repartition(key))
     if len(hot) == MAX_HOT_KEYS:

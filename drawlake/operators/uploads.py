@@ -29,8 +29,7 @@ def date_holdings(lines: DataFrame) -> DataFrame:
     """Per `file_id` and `draw_day`, a `digest` of the set of results that the file holds for that day."""
     result = (*NUMBER_COLUMNS, "multiplier")
 
-    def digest(some_lines: DataFrame) -> DataFrame:
-        results = storable_lines(some_lines).select("file_id", "draw_day", *result).distinct()
-        return results.groupBy("file_id", "draw_day").agg(set_digest(*result).alias("digest"))
+    def digest(results: DataFrame) -> DataFrame:
+        return results.distinct().groupBy("file_id", "draw_day").agg(set_digest(*result).alias("digest"))
 
-    return per_key(lines, "file_id", digest)
+    return per_key(lines, "file_id", digest, lambda raw: storable_lines(raw).select("file_id", "draw_day", *result))

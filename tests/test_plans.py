@@ -7,6 +7,7 @@ import re
 import pytest
 
 from drawlake.operators.lines import numbered_data_lines
+from drawlake.operators.uploads import date_holdings
 from drawlake.ready_queries import ready_queries
 from drawlake.session import BROADCAST_BYTES
 from drawlake.sources.datasets import load
@@ -51,6 +52,11 @@ def test_lines_are_numbered_only_for_a_plan_that_reads_the_numbers(spark, sample
     assert "Exchange" not in physical_plan(numbered_data_lines(load(spark, sample_dir, "draw_lines")).select("file_id"))
 
 
+def test_lines_are_parsed_before_they_are_shuffled_by_file(spark, sample_dir):
+    shuffled = re.findall(r"Exchange\nInput .*", physical_plan(date_holdings(load(spark, sample_dir, "draw_lines"))))
+    assert len(shuffled) == 1 and "line_text" not in shuffled[0]
+
+
 def test_an_offset_audit_never_reads_the_values(plan_of):
     assert "msg_value" not in plan_of("topic_offset_audit")
 
