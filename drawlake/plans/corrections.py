@@ -38,11 +38,9 @@ def merge_corrections(table: Table, lines: DataFrame, files: DataFrame) -> None:
     target = with_defaults(stored, file_id=F.lit(None).cast(winners.schema["file_id"].dataType))
     incoming = conform(with_bookkeeping(incoming.withColumnRenamed("landed_at", "loaded_at")), target.schema)
 
-    def of_target(how: str) -> DataFrame:
-        return join_lookup(target, winners.select(*_GAME_DATE), _GAME_DATE, how, lookup_rows=size)
-
-    if size and ("file_id" not in stored.columns or _differ(of_target("left_semi"), incoming)):
-        table.replace(of_target("left_anti").unionByName(incoming))
+    dates, is_first_merge = winners.select(*_GAME_DATE), "file_id" not in stored.columns
+    if size and (is_first_merge or _differ(join_lookup(target, dates, _GAME_DATE, "left_semi"), incoming)):
+        table.replace_groups(dates, incoming)
     else:
         table.add_column_if_absent("file_id", target.schema["file_id"].dataType.simpleString())
 

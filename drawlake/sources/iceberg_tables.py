@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from drawlake.scratch import materialize
-from drawlake.sources.names import literal
+from drawlake.sources.names import literal, quoted
 from drawlake.sources.tables import COMMIT_ID, Check, Table
 
 
@@ -62,5 +62,19 @@ class IcebergTable(Table):
         writer = rows.writeTo(self.name).using(self.format).tableProperty(self._IDENTITY, self.identity())
         (writer.partitionedBy(*map(F.col, partition_by)) if partition_by else writer).replace()
 
+    def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
+        # Only the files that hold a group are rewritten. New rows match nothing, so several may share a key.
+        for name, data_type in rows.dtypes:
+            self.add_column_if_absent(name, data_type)
+        old, new = groups.withColumn("_is_new", F.lit(False)), rows.withColumn("_is_new", F.lit(True))
+        same_key = " AND ".join(f"stored.{key} = changes.{key}" for key in map(quoted, groups.columns))
+        columns = [quoted(name) for name in rows.columns]
+        self.spark.sql(
+            f"MERGE INTO {self.name} AS stored USING {{changes}} AS changes ON {same_key} AND NOT changes._is_new "
+            "WHEN MATCHED THEN DELETE WHEN NOT MATCHED AND changes._is_new "
+            f"THEN INSERT ({', '.join(columns)}) VALUES ({', '.join(f'changes.{name}' for name in columns)})",
+            changes=materialize(old.unionByName(new, allowMissingColumns=True)),
+        )
+
     def _properties(self) -> dict[str, str]:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())

@@ -5,10 +5,12 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from drawlake.operators.columns import conform
+from drawlake.operators.columns import conform, with_defaults
+from drawlake.operators.joins import join_lookup
 from drawlake.sources.names import quoted
 
 Check = Callable[[DataFrame], None]
@@ -58,6 +60,19 @@ class Table(ABC):
         """Add rows. Columns are matched by name, and those that the table lacks are left out."""
         self.conform(rows).write.insertInto(self.name)
 
+    def append_or_reject(self, rows: DataFrame, is_rejected: Column, rejects: Table, commit_id: str) -> None:
+        """`append_once` to `rejects` where `is_rejected`, which is never null, and then of the rest to this table."""
+        rejects.append_once(rows.where(is_rejected), commit_id)
+        self.append_once(rows.where(~is_rejected), commit_id)
+
+    def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
+        """In one commit, remove the stored rows that match one of the distinct keys in `groups`, and add `rows`.
+
+        `rows` has the table's columns and may have further ones, which are null in the rows that stay.
+        """
+        stored = with_defaults(self.read(), **{field.name: F.lit(None).cast(field.dataType) for field in rows.schema})
+        self.replace(join_lookup(stored, groups, groups.columns, "left_anti").unionByName(rows))
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Rows in this table's columns, order and types."""
         return conform(rows, self.schema())

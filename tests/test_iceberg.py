@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections import Counter
 from unittest.mock import MagicMock
 
+import duckdb
 import pytest
 from pyspark.sql.types import StructType
 
 from drawlake.sources.iceberg_tables import IcebergTable
+from tests.helpers import frame
 
 NAME = "`lake`.`default`.`lottery`"
 
@@ -63,3 +66,24 @@ def test_a_rewrite_is_one_replacement_that_keeps_the_identity(table):
     writer = rows.writeTo().using("iceberg")
     writer.tableProperty.assert_called_once_with("drawlake.identity", "life")
     writer.tableProperty().partitionedBy().replace.assert_called_once()
+
+
+def test_groups_are_replaced_by_one_row_level_merge(spark, table):
+    table.spark.table().schema = StructType.fromDDL("game int, draw string")
+    stored = [(1, "old"), (1, "old"), (2, "stays"), (None, "stays")]
+    rows = [(1, "new", 7), (1, "new", 7), (3, "new", 8)]
+    groups = frame(spark, "game int", [(1,), (3,)])
+    table.replace_groups(groups, frame(spark, "game int, draw string, file_id int", rows))
+    added, merge = table.spark.sql.call_args_list[-2:]
+    assert added.args == (f"ALTER TABLE {NAME} ADD COLUMNS (`file_id` int)",)
+
+    # Spark parses the statement, and DuckDB shows what it does.
+    statement = merge.args[0].format(changes="given")
+    assert spark._jsparkSession.sessionState().sqlParser().parsePlan(statement).nodeName() == "MergeIntoTable"
+    with duckdb.connect() as database:
+        database.register("given", merge.kwargs["changes"].toArrow())
+        database.execute("CREATE TABLE lottery (game int, draw text, file_id int)")
+        database.executemany("INSERT INTO lottery VALUES (?, ?, NULL)", stored)
+        database.execute(statement.replace(NAME, "lottery").replace("`", '"'))
+        merged = database.sql("FROM lottery").fetchall()
+    assert Counter(merged) == Counter([*rows, (2, "stays", None), (None, "stays", None)])
