@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from drawlake.functions.fields import is_blank
 from drawlake.operators.lines import STANDARD, UploadFormat, parse_lines, split_lines
 from drawlake.operators.records import to_stored, with_bookkeeping
-from drawlake.plans.quarantine import set_aside
+from drawlake.operators.routing import refuse
 from drawlake.schemas import CSV_SCHEMA, STORED_SCHEMA
 from drawlake.sources.tables import Table
 
@@ -18,9 +18,13 @@ from drawlake.sources.tables import Table
 def store_records(lines: DataFrame, records: Table, quarantine: Table | None, load_id: str) -> None:
     """Write the typed record of every good checked line, its numbers as an array, and set the others aside."""
     good, rejected = split_lines(lines, "bad_reason")
-    set_aside(rejected, quarantine, load_id)
     records.create_if_absent(good.select("file_id", "source_line_number", *CSV_SCHEMA.names).schema)
-    records.append_once(good, load_id)
+    if quarantine is None:
+        refuse(rejected)
+        records.append_once(good, load_id)
+    else:
+        quarantine.create_if_absent(rejected.schema)
+        records.append_or_reject(lines, F.col("bad_reason").isNotNull(), quarantine, load_id)
 
 
 @dataclass(frozen=True)

@@ -33,6 +33,9 @@ class Location:
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def parent(self) -> Location:
+        return Location(self.spark, self.qualified().rsplit("/", 1)[0])
+
     def qualified(self) -> str:
         """The absolute path, with its scheme."""
         return self._file_system.makeQualified(self._hadoop_path).toString()

@@ -5,10 +5,11 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from drawlake.sources.folders import Location
@@ -103,17 +104,52 @@ class ParquetTable(Table):
         super().drop()
 
     def append_once(self, rows: DataFrame, commit_id: str) -> bool:
+        def write(folder: Location, partition_by: Sequence[str]) -> None:
+            self.conform(rows).write.partitionBy(*partition_by).parquet(folder.path)
+
+        return self._commit_once(commit_id, write)
+
+    def append_or_reject(self, rows: DataFrame, is_rejected: Column, rejects: Table, commit_id: str) -> None:
+        # One write, partitioned by the verdict, gives each table a folder. Its files have the other's columns as nulls.
+        is_beside = isinstance(rejects, ParquetTable) and rejects.folder.parent().path == self.folder.parent().path
+        if not (is_beside and self._takes_files_of(rows, commit_id) and rejects._takes_files_of(rows, commit_id)):
+            super().append_or_reject(rows, is_rejected, rejects, commit_id)
+            return
+        own, theirs = self.schema().names, rejects.schema().names
+        wanted = {name: F.when(is_rejected, name in theirs).otherwise(name in own) for name in own + theirs}
+        both = rows.select(*(F.when(wanted[name], rows[name]).alias(name) for name in wanted), is_rejected.alias("_to"))
+        staging = self.folder.staging()
+        both.write.partitionBy("_to").parquet(staging.path)
+        rejects._adopt(staging / "_to=true", commit_id)
+        self._adopt(staging / "_to=false", commit_id)
+
+    def _takes_files_of(self, rows: DataFrame, commit_id: str) -> bool:
+        is_decided = (self._commits(self.location()) / checked_id(commit_id)).exists()
+        types = {(field.name, field.dataType.simpleString()) for field in self.schema()}
+        return not is_decided and not self.partition_columns() and types <= set(rows.dtypes)
+
+    def _adopt(self, written: Location, commit_id: str) -> None:
+        def move(folder: Location, _: Sequence[str]) -> None:
+            folder.parent().make_folder()
+            if written.exists():
+                written.move_to(folder)
+
+        self._commit_once(commit_id, move)
+
+    def _commits(self, location: Location) -> Location:
+        return self.folder / "_commits" / self._identity_of(location)
+
+    def _commit_once(self, commit_id: str, fill: Callable[[Location, Sequence[str]], None]) -> bool:
         # One rename decides which attempt counts. Its content then moves into the table, as one folder if
         # there are no partitions. After a crash the next attempt moves the rest, and the emptied folder
         # stays as the record of the commit.
         partition_by, location = self.partition_columns(), self._noted_location()
-        commits = self.folder / "_commits" / self._identity_of(location)
+        commits = self._commits(location)
         decided = commits / checked_id(commit_id)
         is_new = not decided.exists()
         if is_new:
             staging = commits.staging()
-            content = staging if partition_by else staging / commit_id
-            self.conform(rows).write.partitionBy(*partition_by).parquet(content.path)
+            fill(staging if partition_by else staging / commit_id, partition_by)
             staging.move_to(decided)
         partitions = [f"PARTITION ({', '.join(values)})" for values in _partition_values(decided, partition_by)]
         has_new_folders = decided.merge_into(location)

@@ -32,7 +32,7 @@ def write_text_files(lines: DataFrame, folder: str, order: Sequence[Column | str
     target = Location(lines.sparkSession, folder)
     if target.exists():
         raise FileExistsError(folder)
-    staging = Location(lines.sparkSession, target.qualified().rsplit("/", 1)[0]).staging()
+    staging = target.parent().staging()
     for name in ("pieces", "files"):
         (staging / name).make_folder()
     uri = quote(staging.path, safe=":/@").replace("s3a://", "s3://", 1)

@@ -39,6 +39,38 @@ def end_session(table) -> None:
     table.spark.sql(f"DROP TABLE {table.name}")
 
 
+@pytest.mark.parametrize("failing_move", range(5))
+def test_rows_and_their_rejects_arrive_once_whichever_move_fails(work, table, rows, failing_move):
+    checked, is_rejected = rows.withColumn("reason", F.lit("odd")), F.col("part").eqNullSafe(1)
+    rejects = work.table_of("rejects", checked.select("text", "reason").limit(0))
+    move_to, moves = Location.move_to, count()
+
+    def fail_once(source: Location, target: Location) -> None:
+        if next(moves) == failing_move:
+            raise Crash
+        move_to(source, target)
+
+    with patch.object(Location, "move_to", fail_once), suppress(Crash):
+        table.append_or_reject(checked, is_rejected, rejects, "both")
+    table.append_or_reject(checked, is_rejected, rejects, "both")
+    assert content(table) == Counter(ROWS + ROWS[2:]) and bag(rejects.read()) == {("a", "odd"): 2}
+    table.add_column("reason", "string")
+    assert set(bag(table.read(), "reason")) == {None}
+
+
+def test_rows_and_their_rejects_come_from_one_pass(spark, work, rows):
+    table, rejects = (work.table_of(name, rows.limit(0)) for name in ("things", "rejects"))
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    table.append_or_reject(rows.mapInArrow(counted, rows.schema), F.col("part").eqNullSafe(9), rejects, "both")
+    assert seen.value == len(ROWS) and content(table) == Counter(ROWS) and rejects.count() == 0
+
+
 def test_creating_if_absent_keeps_rows_and_definition(table):
     table.create_if_absent(StructType.fromDDL("other int"))
     assert content(table) == Counter(ROWS)
