@@ -27,6 +27,8 @@ _PIECE_BYTES = 512
 # Every text is judged as if this much ordinary text were added, since a few bytes say little.
 _PRIOR_BYTES = 150
 _FOLDS = 3
+# The share of the good pieces on which the good dictionary's supplement is trained, and its share of the size.
+_HARD_PIECES, _SUPPLEMENT_SIZE = 0.05, 0.25
 # The spread of a normal prior on the slope, which keeps it finite when the kinds don't overlap.
 _SLOPE_SPREAD = 100
 # The log-odds of a model that has seen only one kind of text.
@@ -59,7 +61,7 @@ def fit_quality_model(
     labels: DataFrame,
     max_examples: int = 4000,
     max_bytes: int = 16 << 20,
-    dictionary_bytes: int = 256 << 10,
+    dictionary_bytes: int = 512 << 10,
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "quality",
@@ -108,14 +110,14 @@ def fit_to_examples(bad: list[bytes], good: list[bytes], good_share: float, dict
     measured = []
     for fold in range(_FOLDS):
         (bad_check, bad_training), (good_check, good_training) = _split(bad, fold), _split(good, fold)
-        trial = _Compressors(_dictionary(bad_training, dictionary_bytes), _dictionary(good_training, dictionary_bytes))
+        trial = _Compressors(*_dictionaries(bad_training, good_training, dictionary_bytes))
         measured.append([*trial.measure(bad_check + good_check), [0] * len(bad_check) + [1] * len(good_check)])
     saved, sizes, is_good = np.hstack(measured)
 
     weights = np.where(is_good, good_share / len(good), (1 - good_share) / len(bad))
     usual_gain = float(np.average(saved / sizes, weights=is_good))
     line = _fit_logistic(_gains(saved, sizes, usual_gain), is_good, weights)
-    return QualityModel(_dictionary(bad, dictionary_bytes), _dictionary(good, dictionary_bytes), usual_gain, *line)
+    return QualityModel(*_dictionaries(bad, good, dictionary_bytes), usual_gain, *line)
 
 
 class _Compressors:
@@ -165,8 +167,20 @@ def _split(texts: list[bytes], fold: int) -> tuple[list[bytes], list[bytes]]:
     return inside, outside or texts
 
 
-def _dictionary(texts: list[bytes], size: int) -> bytes:
-    pieces = list(dict.fromkeys(piece for text in texts for piece in _pieces(text)))
+def _dictionaries(bad: list[bytes], good: list[bytes], size: int) -> tuple[bytes, bytes]:
+    """The bad and the good dictionary. The latter ends in a supplement for the good pieces that gain the least.
+
+    Passages that texts of both kinds share may find room in the bad dictionary alone, because bad text is scarcer.
+    Without the supplement they would count against every good text that has them.
+    """
+    bad, good = (list(dict.fromkeys(piece for text in texts for piece in _pieces(text))) for texts in (bad, good))
+    of_bad, of_good = _dictionary(bad, size), _dictionary(good, size)
+    saved, _ = _Compressors(of_bad, of_good).measure(good)
+    hardest = np.argsort(saved, kind="stable")[: int(len(good) * _HARD_PIECES)]
+    return of_bad, of_good + _dictionary([good[place] for place in hardest], int(size * _SUPPLEMENT_SIZE))
+
+
+def _dictionary(pieces: list[bytes], size: int) -> bytes:
     try:
         return zstandard.train_dictionary(size, pieces, k=200, d=6, split_point=1.0, level=_LEVEL).as_bytes()
     except zstandard.ZstdError:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from unittest.mock import patch
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from drawlake.llm.corpus import load_corpus
-from drawlake.llm.quality import QualityModel, fit_quality_model, score_quality
+from drawlake.llm.quality import QualityModel, fit_quality_model, fit_to_examples, score_quality
 from drawlake.llm.queries import corpus_quality_model, quality_scores
 from tests.helpers import bag, frame
 from tests.llm.samples import ODD_TEXTS, at_once, prose
@@ -43,6 +44,24 @@ def test_held_out_documents_are_told_apart_with_calibrated_scores(spark, larger_
     assert np.mean((score - label) ** 2) < 0.03
 
 
+def test_the_supplement_saves_good_texts_that_share_a_passage_with_bad_ones(spark):
+    notices = [prose(n, 80, 10**6).replace("w", "notice") for n in range(8)]
+    bad = [junk(n, 100) for n in range(30)] + [f"{notices[n % 8]} {junk(30 + n, 100)}" for n in range(32)]
+    good = [prose(n, 400, 50_000) for n in range(600)] + [f"{notices[n % 8]} {prose(n, 60)}" for n in range(32)]
+    bad, good = ([text.encode() for text in texts] for texts in (bad, good))
+    texts = [(f"{notice} {kind(2000, 100)}", kind is prose) for notice in notices for kind in (prose, junk)]
+    docs = frame(spark, "text string, is_good boolean", texts)
+
+    def kept() -> Counter:
+        model = fit_to_examples(bad, good, good_share=0.9, dictionary_bytes=64 << 10)
+        return bag(score_quality(docs, model).where("predicted = 1"), "is_good")
+
+    with patch("drawlake.llm.quality._HARD_PIECES", 0):
+        assert kept()[True] <= 1
+    supplemented = kept()
+    assert supplemented[True] >= 7 and supplemented[False] == 0
+
+
 def test_held_out_labels_have_no_influence(spark, sample_dir, tmp_path):
     flipped = F.expr("if(crc32(cast(doc_id AS string)) % 4 = 2, 1 - quality, quality)")
     load_corpus(spark, sample_dir, "labels").withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
