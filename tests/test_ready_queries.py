@@ -70,7 +70,7 @@ def data_dir(request) -> str:
 @pytest.fixture(scope="module")
 def results(spark, data_dir, request) -> Iterator[dict[str, Future]]:
     """The results of the selected queries. Small ones spend most of their time planning, so several run at once."""
-    selected = (item for item in request.session.items if item.originalname == "test_query_matches_its_sql")
+    selected = (item for item in request.session.items if item.function is test_query_matches_its_sql)
     names = dict.fromkeys(item.callspec.params["name"] for item in selected)
     pool = ThreadPoolExecutor(5)
     yield {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in names}
