@@ -6,9 +6,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from drawlake.session import task_rows
 from drawlake.sources.folders import Location
 from drawlake.sources.names import quoted
 from drawlake.sources.parquet_tables import ParquetTable
@@ -54,10 +56,11 @@ class KeyedTable:
     """A table with one current row per key, which a stream inserts into, updates and deletes from.
 
     A batch writes only the keys that it changes, so its cost doesn't grow with the table. Readers of
-    `read`, or of the view `<table>_current`, merge the rows of a key, and every `compact_every` batches
-    the table is rewritten in merged form. With `newest_by` the row that ranks highest in those columns
-    wins; without it the rows are added up. A winning row whose `deleted_if` column is true hides its
-    key, and stays so that an older row arriving later can't bring the key back.
+    `read`, or of the view `<table>_current`, merge the rows of a key. With `newest_by` the row that ranks
+    highest in those columns wins; without it the rows are added up. A winning row whose `deleted_if` column
+    is true hides its key, and stays so that an older row arriving later can't bring the key back.
+
+    Every `compact_every` batches, a table that `needs_compaction` is rewritten in merged form.
     """
 
     table: Table
@@ -77,9 +80,19 @@ class KeyedTable:
     def apply(self, changes: DataFrame, batch: Batch) -> None:
         """Take in one batch's changes. A replayed batch changes nothing."""
         batch.append_to(self.table, changes)
-        if (batch.number + 1) % self.compact_every == 0:
+        if (batch.number + 1) % self.compact_every == 0 and self.needs_compaction():
             self.compact()
 
+    def needs_compaction(self) -> bool:
+        """Whether merging would about halve the rows, or the files hold less than a task's rows on average.
+
+        Either takes appends in proportion to the table's size, so a large table that changes little isn't
+        rewritten. Only the keys are read, and no rows are shuffled.
+        """
+        placed = self.table.read().select(F.xxhash64(*self.keys).alias("key"), F.input_file_name().alias("file"))
+        rows, keys, files = placed.agg(F.count("*"), *map(F.approx_count_distinct, placed.columns)).first()
+        return rows > 2 * keys or (files > 1 and rows < files * task_rows(self.table.spark))
+
     def compact(self) -> None:
         self.table.replace(self.table.spark.sql(self._merged_sql()))
 
