@@ -25,9 +25,14 @@ def read_lines(spark: SparkSession, location: str | list[str]) -> DataFrame:
 
 
 def list_files(spark: SparkSession, location: str | list[str]) -> DataFrame:
-    """The `file_id` of each file at or below a location, without opening any. Spark skips those of zero bytes."""
-    files = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
-    return files.select(F.col("_metadata.file_path").alias("file_id"))
+    """The `file_id` of each file at or below a location, also of those of zero bytes. None is opened."""
+    # A scan skips empty files, but the listing that Spark plans it from has them. The names stay in the JVM.
+    listed = spark.read.text(location, recursiveFileLookup=True)._jdf.inputFiles()
+    names = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(listed)
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    files = DataFrame(spark._jsparkSession.createDataset(names, as_text).toDF(), spark)
+    # Without a host, the listing writes `file:///a` where a scan writes `file:/a`.
+    return files.select(F.regexp_replace("value", "^([^:/]+):///", "$1:/").alias("file_id"))
 
 
 def read_indexed_lines(spark: SparkSession, location: str | list[str], keep: LineTest | None = None) -> DataFrame:

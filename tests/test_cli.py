@@ -120,6 +120,15 @@ def test_a_strict_publish_reports_on_each_file(site):
     assert (report["status"], report["messages"], report["first_bad_line"]) == ("failed", 0, 3)
 
 
+def test_a_strict_publish_reports_files_of_zero_bytes_and_odd_names_once(site):
+    write_files(site.root / "uploads" / "late", {"50% of März.csv": LINES[:2]})
+    for name in ("empty.csv", "_SUCCESS"):
+        (site.root / "uploads" / "late" / name).touch()
+    report = site.result("publish {root}/uploads/late --id first --whole-files")
+    outcomes = sorted((row["file_id"].endswith("/empty.csv"), row["status"], row["messages"]) for row in report)
+    assert outcomes == [(False, "published", 1), (True, "published", 0)]
+
+
 def test_a_feed_is_loaded_and_its_draws_profiled(site):
     write_files(site.root / "feed", {"7.dat": ["H7", "D2024-01-05" + "     1" * 6, "T1"]})
     (report,) = site.result("feed {root}/feed --id first --prefix {ns}.feed")
