@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from drawlake.llm.arrays import binary_column, flat_bytes
 
@@ -21,6 +22,8 @@ PUNCTUATION = ".,;:!?)"
 # The memory that remembered chunks may take in one worker, and what an entry takes beside its content.
 _MEMO_BYTES = 48 << 20
 _ENTRY_BYTES = 150
+# A packed memo grows by one piece per call, and joins them when there are this many.
+_MAX_PIECES = 256
 
 
 class ChunkMemo:
@@ -44,8 +47,7 @@ class ChunkMemo:
         data, text_bounds = flat_bytes(texts)
         cuts = self._cuts(data, text_bounds)
         chunks = binary_column(data, cuts).dictionary_encode()
-        distinct = chunks.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        results, bounds = flat_bytes(pa.array(self._look_up(distinct), pa.large_binary()).take(chunks.indices))
+        results, bounds = flat_bytes(self._results(chunks.dictionary.cast(pa.large_string())).take(chunks.indices))
         return results.view(np.int32), bounds[np.searchsorted(cuts, text_bounds)] // 4
 
     def _cuts(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
@@ -58,6 +60,9 @@ class ChunkMemo:
         is_cut[text_bounds] = True
         return np.flatnonzero(is_cut)
 
+    def _results(self, chunks: pa.Array) -> pa.Array:
+        return pa.array(self._look_up(chunks.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+
     def _look_up(self, chunks: list[str]) -> list[bytes]:
         if self._known_bytes > self._max_bytes:
             # Frequent chunks are met early, so the latest ones make room.
@@ -73,5 +78,32 @@ class ChunkMemo:
         return [next(fresh) if result is None else result for result in results]
 
 
+class PackedChunkMemo(ChunkMemo):
+    """Keeps its chunks in Arrow arrays, where about four times as many fit.
+
+    Every call passes over all of them, which pays where `compute` is slow.
+    """
+
+    def __init__(self, compute: Callable[[list[str]], Iterable[Sequence[int]]], max_bytes: int = _MEMO_BYTES):
+        super().__init__(compute, max_bytes)
+        self._packed = pa.schema({"chunk": pa.large_string(), "result": pa.large_binary()}).empty_table()
+
+    def _results(self, chunks: pa.Array) -> pa.Array:
+        places = pc.index_in(self._packed["chunk"], chunks)
+        known, known_places = self._packed["result"].filter(places.is_valid()), places.drop_null().to_numpy()
+        new_places = np.delete(np.arange(len(chunks)), known_places)
+        new = chunks.take(new_places)
+        values = self._compute(new.to_numpy(zero_copy_only=False).tolist())
+        computed = pa.array([array("i", integers).tobytes() for integers in values], pa.large_binary())
+        self._remember(pa.table({"chunk": new, "result": computed}))
+        return pa.concat_arrays([*known.chunks, computed]).take(np.argsort(np.append(known_places, new_places)))
+
+    def _remember(self, entries: pa.Table) -> None:
+        packed = pa.concat_tables([self._packed, entries])
+        while packed.num_rows and packed.nbytes > self._max_bytes:
+            packed = packed.slice(0, packed.num_rows * 3 // 4)
+        self._packed = packed.combine_chunks() if packed["chunk"].num_chunks >= _MAX_PIECES else packed
+
+
 def _table(characters: str) -> np.ndarray:
     return np.isin(np.arange(256), list(characters.encode()))

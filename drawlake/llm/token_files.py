@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 
 from drawlake.llm.arrays import binary_column, list_column
 from drawlake.llm.batches import PerWorker, slices, text_of
-from drawlake.llm.chunks import ChunkMemo
+from drawlake.llm.chunks import PackedChunkMemo
 from drawlake.llm.patched_blocks import BLOCK_ENTRY, BLOCK_VALUES, block_bytes, pack_blocks, unpack_blocks
 from drawlake.llm.vocabulary import read_tokenizer
 from drawlake.operators.scans import scan_blocks, sum_before
@@ -40,8 +40,6 @@ _FOOTER = "<QQ8s"
 _FOOTER_BYTES = struct.calcsize(_FOOTER)
 _FORMAT = b"PFORIDS1"
 
-# Calls of the library are most of the work, so many chunks are remembered.
-_MEMO_BYTES = 192 << 20
 _READ_TOKENS = 1 << 20
 _TASKS_PER_BLOCK = 4096
 
@@ -125,12 +123,12 @@ def _shards_uri(folder: Location) -> str:
     return quote((folder / "shards").qualified(), safe=":/@").replace("s3a://", "s3://", 1)
 
 
-def _library_encoder(definition: str) -> ChunkMemo:
+def _library_encoder(definition: str) -> PackedChunkMemo:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     encode = partial(tokenizer.encode, add_special_tokens=False)
-    return ChunkMemo(lambda chunks: (encode(chunk).ids for chunk in chunks), _MEMO_BYTES)
+    return PackedChunkMemo(lambda chunks: (encode(chunk).ids for chunk in chunks))
 
 
 def _write_shards(
