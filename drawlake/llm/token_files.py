@@ -144,6 +144,8 @@ def _write_shards(
         name = f"{task:06d}-{number:06d}-{uuid.uuid4().hex}.pfor"
         with store.open_output_stream(f"{root}/{name}") as out:
             n_docs, n_tokens = _write_shard(out, chain([first], encoded), percentile, shard_tokens)
+        # The worker outlives the task, and Arrow would keep the freed buffers for itself.
+        pa.default_memory_pool().release_unused()
         yield pa.record_batch({"task": [task], "file": [name], "n_docs": [n_docs], "n_tokens": [n_tokens]})
 
 
