@@ -88,15 +88,32 @@ def extract_main_text(
 def main_text(html: str, wrapper: Slot | None = None, trust_markup: bool = True) -> str:
     """The article of one page."""
     layout = layout_of([parse_html(html)])
-    page = _AlignedPage(layout, match(layout, wrapper)[1] if wrapper else {}, trust_markup)
+    layout, partners = _box_by_box(layout, match(layout, wrapper)[1] if wrapper else {})
+    page = _AlignedPage(layout, partners, trust_markup)
     if wrapper and not page.weights[layout]:
         # Nothing varies, so the host has only copies of this article.
         page = _AlignedPage(layout, {}, trust_markup)
     return "\n".join(page.blocks(page.article(layout)))
 
 
+def _box_by_box(layout: Slot, partners: dict[Slot, Slot]) -> tuple[Slot, dict[Slot, Slot]]:
+    """The layout with a slot for every box, so that no pool can pass for the article. Blocks keep their partners."""
+    if not any(slot.pooled for slot in layout.walk()):
+        return layout, partners
+    known = {node: partner for slot, partner in partners.items() for node in slot.nodes}
+    layout = layout_of(layout.nodes, pool_boxes=False)
+    return layout, {slot: known[slot.nodes[0]] for slot in layout.walk() if slot.nodes[0] in known}
+
+
+def _varying_chars(slot: Slot) -> float:
+    return slot.chars / slot.pages - (sum(slot.constants.values()) if slot.pages > 1 else 0)
+
+
 class _AlignedPage:
-    """A page's slots, weighed by how much varying text the host's pages have in them on average."""
+    """A page's slots, weighed by how much varying text the host's pages have in them on average.
+
+    The average of a pool says nothing about one box, so there the box's own varying text counts.
+    """
 
     def __init__(self, layout: Slot, partners: dict[Slot, Slot], trust_markup: bool):
         self._partners, self._trust_markup = partners, trust_markup
@@ -128,7 +145,7 @@ class _AlignedPage:
         if slot.label == TEXT:
             known = self._partners.get(slot, slot)
             # Where a little varies amid much that doesn't, the pages are versions of one article.
-            is_revised = 0 < self.weights[slot] < sum(known.constants.values())
+            is_revised = 0 < _varying_chars(known) < sum(known.constants.values())
             template = {} if in_title or is_revised or known.pages < _PAGES_FOR_TEMPLATE else known.constants
             yield from (node for node in slot.nodes if not template or checksum(node) not in template)
         elif slot not in self._left_out:
@@ -139,7 +156,11 @@ class _AlignedPage:
         node = slot.nodes[0]
         if slot.label == TEXT:
             known = self._partners.get(slot, slot)
-            weight = known.chars / known.pages - (sum(known.constants.values()) if known.pages > 1 else 0)
+            if known.pooled:
+                constants = known.constants if known.pages > 1 else {}
+                weight = sum(chars for key, chars in slot.constants.items() if key not in constants)
+            else:
+                weight = _varying_chars(known)
         elif self._trust_markup and self._is_furniture(slot, in_article):
             self._left_out.add(slot)
             weight = 0

@@ -9,7 +9,7 @@ from collections.abc import Iterator
 
 from drawlake.llm.dom import BOXES, TEXT, Node
 
-# So many boxes of one label under one parent have slots of their own. Later ones share the last.
+# Boxes of one label under one parent are aligned as one pool from this one on, like paragraphs or items.
 _DISTINCT_BOXES = 16
 # A wrapper with more slots forgets those that the fewest pages have. Pages are then their own evidence there.
 _MAX_SLOTS = 2000
@@ -20,12 +20,13 @@ class Slot:
 
     A text slot has seen `chars` characters outside links. `constants` are the blocks that all its pages hold:
     their lengths by their checksums. In the layout of a single page, `nodes` are the elements in the slot.
+    A slot is `pooled` if it lies in a pool of boxes on any of its pages, so that `chars` isn't the text of one box.
     """
 
-    __slots__ = ("chars", "children", "constants", "label", "nodes", "pages")
+    __slots__ = ("chars", "children", "constants", "label", "nodes", "pages", "pooled")
 
-    def __init__(self, label: str, pages: int = 1, chars: int = 0):
-        self.label, self.pages, self.chars = label, pages, chars
+    def __init__(self, label: str, pages: int = 1, chars: int = 0, pooled: bool = False):
+        self.label, self.pages, self.chars, self.pooled = label, pages, chars, pooled
         self.constants: dict[int, int] = {}
         self.children: list[Slot] = []
         self.nodes: list[Node] = []
@@ -46,11 +47,11 @@ class Slot:
         return cls._from_fields(*json.loads(text))
 
     def _fields(self) -> list:
-        return [self.label, self.pages, self.chars, sorted(self.constants.items()), self.children]
+        return [self.label, self.pages, self.chars, self.pooled, sorted(self.constants.items()), self.children]
 
     @classmethod
-    def _from_fields(cls, label: str, pages: int, chars: int, constants: list, children: list) -> Slot:
-        slot = cls(label, pages, chars)
+    def _from_fields(cls, label: str, pages: int, chars: int, pooled: bool, constants: list, children: list) -> Slot:
+        slot = cls(label, pages, chars, pooled)
         slot.constants, slot.children = dict(constants), [cls._from_fields(*child) for child in children]
         return slot
 
@@ -59,9 +60,12 @@ def checksum(block: Node) -> int:
     return zlib.crc32(block.text.encode(errors="replace"))
 
 
-def layout_of(nodes: list[Node], label: str = "body") -> Slot:
-    """The wrapper of one page. Paragraphs, items and the like share a slot, since their number varies freely."""
-    slot = Slot(label)
+def layout_of(nodes: list[Node], label: str = "body", pooled: bool = False, pool_boxes: bool = True) -> Slot:
+    """The wrapper of one page. Paragraphs, items and the like share a slot, since their number varies freely.
+
+    With `pool_boxes`, so do the later boxes of a long run.
+    """
+    slot = Slot(label, pooled=pooled)
     slot.nodes = nodes
     if label == TEXT:
         slot.constants = {checksum(node): len(node.text) - node.link_chars for node in nodes}
@@ -74,9 +78,13 @@ def layout_of(nodes: list[Node], label: str = "body") -> Slot:
             kind, number = (child.tag, *child.names), 0
             if child.tag in BOXES:
                 boxes = boxes or Counter()
-                number = boxes[kind] = min(boxes[kind] + 1, _DISTINCT_BOXES)
+                boxes[kind] += 1
+                number = min(boxes[kind], _DISTINCT_BOXES) if pool_boxes else boxes[kind]
             groups.setdefault((kind, number), []).append(child)
-    slot.children = [layout_of(members, " ".join(kind)) for (kind, _), members in groups.items()]
+    slot.children = [
+        layout_of(members, " ".join(kind), pooled or (pool_boxes and number == _DISTINCT_BOXES), pool_boxes)
+        for (kind, number), members in groups.items()
+    ]
     return slot
 
 
@@ -130,6 +138,7 @@ def absorb_alike(wrapper: Slot, other: Slot) -> Slot:
 
 def _add_up(slot: Slot, other: Slot) -> None:
     slot.pages, slot.chars = slot.pages + other.pages, slot.chars + other.chars
+    slot.pooled |= other.pooled
     shared = slot.constants.keys() & other.constants.keys()
     slot.constants = {key: min(slot.constants[key], other.constants[key]) for key in shared}
 

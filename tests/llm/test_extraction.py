@@ -61,6 +61,31 @@ def test_copies_and_revisions_of_one_article_keep_it():
     assert main_text(revisions[0], wrapper_of(revisions)).split("\n") == [*lines, "Version 0"]
 
 
+@pytest.mark.parametrize("box", ["<div>{}</div>", "<tr><td>{}</td></tr>"])
+@pytest.mark.parametrize("count", [60, 200])
+def test_a_long_run_of_boxes_comes_back_whole(box, count):
+    lines = [prose(line, 30) for line in range(count)]
+    page = "<h2>Title</h2>" + "".join(map(box.format, lines))
+    assert main_text(page).split("\n") == ["Title", *lines]
+
+
+def test_long_pages_take_nothing_from_the_shorter_ones_of_their_host():
+    counts = [900, 5, 15, 16, 17, 40, 800]
+    articles = [[f"Title {count}", *(prose(1000 * count + line, 30) for line in range(count))] for count in counts]
+    pages = [f"<h2>{title}</h2><div>{'</div><div>'.join(lines)}</div><div>Imprint</div>" for title, *lines in articles]
+    wrapper = Slot.from_json(wrapper_of(pages).to_json())
+    assert [main_text(page, wrapper).split("\n") for page in pages] == articles
+
+
+def test_an_article_is_found_late_in_a_long_run_of_boxes():
+    def page(number: int) -> str:
+        teasers = [f"<div>{number}.{teaser}</div>" for teaser in range(30)]
+        return "".join([*teasers[:20], f"<div><p>{'<p>'.join(article(number))}</div>", *teasers[20:]])
+
+    pages = list(map(page, range(5)))
+    assert [main_text(page, wrapper_of(pages)).split("\n") for page in pages] == list(map(article, range(5)))
+
+
 def test_a_wrapper_stays_bounded_and_forgotten_slots_lose_no_text():
     names = ["".join("abcdefghij"[int(digit)] for digit in str(number)) for number in range(3000)]
     pages = ["".join(f"<p class=x{name}>{name}" for name in names[start::3]) for start in range(3)]
