@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from drawlake.llm.batches import annotate, attach, slices, text_of, unused_name
 from drawlake.llm.dom import BOXES, TEXT, Node, parse_html
 from drawlake.llm.urls import url_host
-from drawlake.llm.wrappers import Slot, absorb, absorb_alike, checksum, layout_of, match
+from drawlake.llm.wrappers import Slot, absorb, absorb_alike, checksum, layout_of, match, without_lone_slots
 from drawlake.scratch import materialize
 
 # Elements, and words in classes, ids and roles, by which pages mark what stands around an article.
@@ -50,7 +50,7 @@ def induce_wrappers(pages: DataFrame, url_column: str = "url", html_column: str
     """Each `host` with its `wrapper` as JSON, learned from all its pages. Their order and partitioning don't matter."""
     layouts = pages.select(url_host(text_of(url_column)), text_of(html_column)).mapInArrow(_layouts, _LAYOUTS)
     parts = _merged(layouts).withColumns({"part": F.lit(0).cast("bigint"), "shape": F.col("part")})
-    return materialize(_merged(parts).select("host", "wrapper"))
+    return materialize(_merged(parts, is_last=True).select("host", "wrapper"))
 
 
 def extract_main_text(
@@ -74,10 +74,13 @@ def extract_main_text(
         wrappers = induce_wrappers(pages, url_column, html_column)
     wrapper = unused_name(pages, "_wrapper")
     known = attach(pages, wrappers.select("host", F.col("wrapper").alias(wrapper)), host=url_host(text_of(url_column)))
+    # A large wrapper fills a slice with few pages, so those of one slice are kept for the next.
+    parsed: dict[str, Slot] = {}
 
     def extract(htmls: pa.Array, stored: pa.Array) -> list[pa.Array]:
+        nonlocal parsed
         stored = stored.to_pylist()
-        parsed = {text: Slot.from_json(text) for text in set(stored) if text}
+        parsed = {text: parsed.get(text) or Slot.from_json(text) for text in set(stored) if text}
         texts = (main_text(html, parsed.get(text), trust_markup) for html, text in zip(htmls.to_pylist(), stored))
         return [pa.array(texts, pa.string())]
 
@@ -217,13 +220,14 @@ def _layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from flush()
 
 
-def _merged(layouts: DataFrame) -> DataFrame:
+def _merged(layouts: DataFrame, is_last: bool = False) -> DataFrame:
     """One layout for each host and part. Shapes are aligned in a fixed order, one at a time."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for (host, part), rows in groupby(_rows(batches), itemgetter(0, 1)):
             alike = (map(itemgetter(3), same) for _, same in groupby(rows, itemgetter(2)))
-            yield host, part, 0, reduce(absorb, (reduce(absorb_alike, map(Slot.from_json, same)) for same in alike))
+            wrapper = reduce(absorb, (reduce(absorb_alike, map(Slot.from_json, same)) for same in alike))
+            yield host, part, 0, without_lone_slots(wrapper) if is_last else wrapper
 
     ordered = layouts.repartition("host", "part").sortWithinPartitions("host", "part", "shape")
     return ordered.mapInArrow(lambda batches: _batches(merge(batches)), _LAYOUTS)

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import json
 import zlib
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from operator import itemgetter
 
 from drawlake.llm.dom import BOXES, TEXT, Node
 
 # Boxes of one label under one parent are aligned as one pool from this one on, like paragraphs or items.
 _DISTINCT_BOXES = 16
-# A wrapper with more slots forgets those that the fewest pages have. Pages are then their own evidence there.
-_MAX_SLOTS = 2000
+
+_PLACE, _SCORE = itemgetter(0), itemgetter(1)
 
 
 class Slot:
@@ -93,24 +95,26 @@ def match(page: Slot, wrapper: Slot) -> tuple[int, dict[Slot, Slot]]:
 
     A matched pair scores 1, and 2 if it shares a block, which tells apart siblings of the same shape.
     """
-    ours, theirs = page.children, wrapper.children
-    if len(ours) > 1 or len(theirs) > 1:
-        common = {slot.label for slot in ours} & {slot.label for slot in theirs}
-        ours, theirs = ([slot for slot in side if slot.label in common] for side in (ours, theirs))
-
-    # best[j] is the score for our children so far against their first j, and its matchings as a linked list.
-    best = [(0, None)] * (len(theirs) + 1)
-    for our in ours:
-        above, best = best, best[:1]
-        for place, their in enumerate(theirs):
-            choice = above[place + 1] if above[place + 1][0] >= best[place][0] else best[place]
-            if our.label == their.label:
-                score, partners = match(our, their)
-                if above[place][0] + score > choice[0]:
-                    choice = above[place][0] + score, (partners, above[place][1])
-            best.append(choice)
-
-    score, chosen = best[-1]
+    places: dict[str, list[int]] = {our.label: [] for our in page.children}
+    for place, their in enumerate(wrapper.children):
+        if their.label in places:
+            places[their.label].append(place)
+
+    # The best score of our children so far against theirs up to a place, and its matchings as a linked list.
+    # Only the places where it changes are held, so children of different labels cost nothing.
+    best = [(-1, 0, None)]
+    for our in page.children:
+        steps = []
+        for place in places[our.label]:
+            score, partners = match(our, wrapper.children[place])
+            _, before, chosen = best[bisect_left(best, place, key=_PLACE) - 1]
+            steps.append((place, before + score, (partners, chosen)))
+        for step in steps:
+            place, score, _ = step
+            if score > _SCORE(best[bisect_right(best, place, key=_PLACE) - 1]):
+                best[bisect_left(best, place, key=_PLACE) : bisect_left(best, score, key=_SCORE)] = [step]
+
+    _, score, chosen = best[-1]
     partners = {page: wrapper}
     while chosen:
         partners.update(chosen[0])
@@ -121,11 +125,6 @@ def match(page: Slot, wrapper: Slot) -> tuple[int, dict[Slot, Slot]]:
 def absorb(wrapper: Slot, other: Slot) -> Slot:
     """Align `other` with `wrapper`, add up the matched slots and put the others in their places."""
     _graft(wrapper, other, match(other, wrapper)[1])
-    slots = list(wrapper.walk())
-    if len(slots) > _MAX_SLOTS:
-        kept = set(sorted(slots, key=lambda slot: -slot.pages)[:_MAX_SLOTS])
-        for slot in kept:
-            slot.children = [child for child in slot.children if child in kept]
     return wrapper
 
 
@@ -136,6 +135,18 @@ def absorb_alike(wrapper: Slot, other: Slot) -> Slot:
     return wrapper
 
 
+def without_lone_slots(wrapper: Slot) -> Slot:
+    """Shrink a wrapper that has absorbed all its pages, by the labels in whose slots no two pages meet.
+
+    Such a slot only repeats what its one page shows, and a page is its own evidence wherever it has no partner.
+    """
+    for slot in wrapper.walk():
+        if slot.pages > 1 or slot is wrapper:
+            shared = {child.label for child in slot.children if child.pages > 1}
+            slot.children = [child for child in slot.children if child.label in shared]
+    return wrapper
+
+
 def _add_up(slot: Slot, other: Slot) -> None:
     slot.pages, slot.chars = slot.pages + other.pages, slot.chars + other.chars
     slot.pooled |= other.pooled

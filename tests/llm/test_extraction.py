@@ -15,7 +15,7 @@ from drawlake.llm.corpus import load_corpus
 from drawlake.llm.dom import parse_html
 from drawlake.llm.extraction import extract_main_text, induce_wrappers, main_text
 from drawlake.llm.queries import page_texts
-from drawlake.llm.wrappers import Slot, absorb, layout_of, match
+from drawlake.llm.wrappers import Slot, absorb, layout_of, match, without_lone_slots
 from tests.helpers import bag, frame
 from tests.llm.samples import prose
 
@@ -37,7 +37,7 @@ def unmarked_page(number: int) -> str:
 
 
 def wrapper_of(pages: list[str]) -> Slot:
-    return reduce(absorb, (layout_of([parse_html(page)]) for page in pages))
+    return without_lone_slots(reduce(absorb, (layout_of([parse_html(page)]) for page in pages)))
 
 
 def test_the_wrapper_alone_tells_template_from_content():
@@ -94,6 +94,16 @@ def test_a_wrapper_stays_bounded_and_forgotten_slots_lose_no_text():
     assert [main_text(page, wrapper).split("\n") for page in pages] == [names[start::3] for start in range(3)]
 
 
+def test_template_is_known_in_every_slot_of_a_host_with_many(spark):
+    def page(number: int) -> tuple[str, str, str]:
+        names = ["".join("abcdefghij"[int(digit)] for digit in str(n)) for n in range(number % 3, 1500, 3)]
+        html = "".join(f"<div class=x{name}><p>Line {name} of page {number}<p>Print</div>" for name in names)
+        return f"http://site.example/{number}", html, "\n".join(f"Line {name} of page {number}" for name in names)
+
+    pages = frame(spark, "url string, html string, expected string", list(map(page, range(12))))
+    assert bag(extract_main_text(pages), "text") == bag(pages, "expected")
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
