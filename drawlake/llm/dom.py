@@ -45,18 +45,19 @@ _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # A numeric reference beyond Unicode, or with zeros in front. Python refuses to read very long numbers.
 _LONG_NUMBER = re.compile(r"&#(?=[0-9]{8})0*+([0-9]{0,8}+)[0-9]*+")
 
-# Elements below this depth still separate blocks, but their text goes to the deepest node above.
-_MAX_DEPTH = 100
-
 
 class Node:
-    """An element with the words of its class, id and role as `names`, or a block of text."""
+    """An element with the words of its class, id and role as `names`, or a block of text.
+
+    An element is `closed` if an end tag of its own ended it.
+    """
 
-    __slots__ = ("children", "link_chars", "names", "tag", "text")
+    __slots__ = ("children", "closed", "link_chars", "names", "tag", "text")
 
     def __init__(self, tag: str, names: tuple[str, ...] = (), text: str = "", link_chars: int = 0):
         self.tag, self.names, self.text, self.link_chars = tag, names, text, link_chars
         self.children: list[Node] = []
+        self.closed = False
 
     def walk(self) -> Iterator[Node]:
         waiting = [self]
@@ -89,13 +90,14 @@ def parse_html(html: str) -> Node:
         if is_end:
             in_link, others = False, open_tags[tag] - 1
             while open_tags[tag] > others >= 0:
-                open_tags[open_elements.pop()[0]] -= 1
+                ended, node = open_elements.pop()
+                open_tags[ended] -= 1
+                node.closed = ended == tag
         elif tag not in _BREAKS:
             while open_elements[-1][0] == "p" or open_elements[-1][0] in _ENDS.get(tag, ()):
                 open_tags[open_elements.pop()[0]] -= 1
-            node = parent = open_elements[-1][1]
-            if len(open_elements) < _MAX_DEPTH:
-                parent.children.append(node := Node(tag, _names(attributes) if attributes else ()))
+            node = Node(tag, _names(attributes) if attributes else ())
+            open_elements[-1][1].children.append(node)
             open_elements.append((tag, node))
             open_tags[tag] += 1
     return root

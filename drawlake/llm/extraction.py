@@ -120,43 +120,72 @@ class _AlignedPage:
 
     def __init__(self, layout: Slot, partners: dict[Slot, Slot], trust_markup: bool):
         self._partners, self._trust_markup = partners, trust_markup
-        self._page_chars = sum(slot.chars for slot in layout.walk())
         self._left_out: set[Slot] = set()
         self._titled: set[Slot] = set()
+        # What each slot holds at any depth: its characters, its tags, and the weight of its titles.
+        self._chars: dict[Slot, int] = {}
+        self._tags: dict[Slot, set[str]] = {}
+        self._titles: dict[Slot, float] = {}
         self.weights: dict[Slot, float] = {}
-        self._weigh(layout, in_article=False)
+        for slot in reversed(list(layout.walk())):
+            self._chars[slot] = slot.chars + sum(map(self._chars.get, slot.children))
+            self._tags[slot] = {slot.nodes[0].tag}.union(*map(self._tags.get, slot.children))
+        self._page_chars = self._chars[layout]
+        for slot in reversed(self._down_to_furniture(layout)):
+            self._weigh(slot)
 
     def article(self, slot: Slot) -> Slot:
         """Descend while one box holds the varying text, but never away from the title or into an `article`."""
+        while box := self._way_down(slot):
+            slot = box
+        return slot
+
+    def blocks(self, article: Slot) -> Iterator[str]:
+        kept = set(self._content(article))
+        return (node.text for top in article.nodes for node in top.walk() if node in kept)
+
+    def _way_down(self, slot: Slot) -> Slot | None:
         boxes = [child for child in slot.children if child.nodes[0].tag in BOXES and self.weights[child]]
         if not boxes or (slot.nodes[0].tag == "article" and self._trust_markup):
-            return slot
+            return None
         titled = [box for box in boxes if box in self._titled and self.weights[box] >= _MUCH * self.weights[slot]]
         best = max(titled or boxes, key=self.weights.get)
         is_whole = self.weights[best] >= _MOST * self.weights[slot]
         if slot in self._titled:
             is_whole = best in titled and (is_whole or self._has_body(best))
+        elif self._starts_unclosed_run(best):
+            return None
         if is_whole and not (best.nodes[0].tag == "section" and self._has_twin(best, boxes)):
-            return self.article(best)
-        return slot
-
-    def blocks(self, article: Slot) -> Iterator[str]:
-        kept = set(self._content(article, in_title=False))
-        return (node.text for top in article.nodes for node in top.walk() if node in kept)
+            return best
+        return None
+
+    def _content(self, article: Slot) -> Iterator[Node]:
+        waiting = [(article, False)]
+        while waiting:
+            slot, in_title = waiting.pop()
+            if slot.label == TEXT:
+                known = self._partners.get(slot, slot)
+                # Where a little varies amid much that doesn't, the pages are versions of one article.
+                is_revised = 0 < _varying_chars(known) < sum(known.constants.values())
+                template = {} if in_title or is_revised or known.pages < _PAGES_FOR_TEMPLATE else known.constants
+                yield from (node for node in slot.nodes if not template or checksum(node) not in template)
+            elif slot not in self._left_out:
+                waiting += ((child, slot.nodes[0].tag == "h1") for child in slot.children)
+
+    def _down_to_furniture(self, layout: Slot) -> list[Slot]:
+        """Leave the furniture out, and list all slots but those inside it, parents first."""
+        slots, waiting = [], [(layout, False)]
+        while waiting:
+            slot, in_article = waiting.pop()
+            slots.append(slot)
+            if self._trust_markup and self._is_furniture(slot, in_article):
+                self._left_out.add(slot)
+            else:
+                waiting += ((child, in_article or slot.nodes[0].tag in _ARTICLE_TAGS) for child in slot.children)
+        return slots
 
-    def _content(self, slot: Slot, in_title: bool) -> Iterator[Node]:
-        if slot.label == TEXT:
-            known = self._partners.get(slot, slot)
-            # Where a little varies amid much that doesn't, the pages are versions of one article.
-            is_revised = 0 < _varying_chars(known) < sum(known.constants.values())
-            template = {} if in_title or is_revised or known.pages < _PAGES_FOR_TEMPLATE else known.constants
-            yield from (node for node in slot.nodes if not template or checksum(node) not in template)
-        elif slot not in self._left_out:
-            for child in slot.children:
-                yield from self._content(child, slot.nodes[0].tag == "h1")
-
-    def _weigh(self, slot: Slot, in_article: bool) -> float:
-        node = slot.nodes[0]
+    def _weigh(self, slot: Slot) -> None:
+        is_title, titles = slot.nodes[0].tag == "h1", 0
         if slot.label == TEXT:
             known = self._partners.get(slot, slot)
             if known.pooled:
@@ -164,15 +193,14 @@ class _AlignedPage:
                 weight = sum(chars for key, chars in slot.constants.items() if key not in constants)
             else:
                 weight = _varying_chars(known)
-        elif self._trust_markup and self._is_furniture(slot, in_article):
-            self._left_out.add(slot)
+        elif slot in self._left_out:
             weight = 0
         else:
-            weight = sum(self._weigh(child, in_article or node.tag in _ARTICLE_TAGS) for child in slot.children)
-            if weight and (node.tag == "h1" or not self._titled.isdisjoint(slot.children)):
+            weight = sum(map(self.weights.get, slot.children))
+            titles = sum(map(self._titles.get, slot.children), weight if is_title else 0)
+            if weight and (is_title or not self._titled.isdisjoint(slot.children)):
                 self._titled.add(slot)
-        self.weights[slot] = weight
-        return weight
+        self.weights[slot], self._titles[slot] = weight, titles
 
     def _is_furniture(self, slot: Slot, in_article: bool) -> bool:
         node = slot.nodes[0]
@@ -182,17 +210,20 @@ class _AlignedPage:
         if not marks:
             return False
         # A class such as `has-sidebar`, or a form, may wrap the article itself.
-        inner = list(slot.walk())
-        tags = {part.nodes[0].tag for part in inner}
-        holds_most = 2 * sum(part.chars for part in inner) > self._page_chars
+        tags, holds_most = self._tags[slot], 2 * self._chars[slot] > self._page_chars
         return not ("main" in tags or ("h1" in tags and ("article" in tags or holds_most) and "header" not in marks))
 
     def _has_body(self, box: Slot) -> bool:
         """Whether a box with the title is an article in itself, rather than the head of one."""
-        if any(slot.nodes[0].tag in _ARTICLE_TAGS for slot in box.walk()):
-            return True
-        titles = sum(self.weights[slot] for slot in box.walk() if slot in self._titled and slot.nodes[0].tag == "h1")
-        return titles < _MUCH * self.weights[box]
+        return not _ARTICLE_TAGS.isdisjoint(self._tags[box]) or self._titles[box] < _MUCH * self.weights[box]
+
+    def _starts_unclosed_run(self, box: Slot) -> bool:
+        """Whether a box with text of its own holds its like, next or next but one, only for want of end tags."""
+        run = [box]
+        while len(run) < 3 and not run[-1].nodes[0].closed and run[-1].children:
+            run.append(run[-1].children[-1])
+        later = (slot for slot in run[1:] if slot.label == box.label and not slot.nodes[0].closed)
+        return any(0 < self.weights[slot] < self.weights[box] for slot in later)
 
     @staticmethod
     def _has_twin(box: Slot, boxes: list[Slot]) -> bool:

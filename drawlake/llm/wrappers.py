@@ -1,4 +1,7 @@
-"""Wrappers: the layout that the pages of a host share, learned by simple tree matching (Yang, 1991)."""
+"""Wrappers: the layout that the pages of a host share, learned by simple tree matching (Yang, 1991).
+
+Unclosed elements nest to any depth, so nothing here recurses on Python's stack.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +9,7 @@ import json
 import zlib
 from bisect import bisect_left, bisect_right
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from operator import itemgetter
 
 from drawlake.llm.dom import BOXES, TEXT, Node
@@ -34,45 +37,56 @@ class Slot:
         self.nodes: list[Node] = []
 
     def walk(self) -> Iterator[Slot]:
-        yield self
-        for child in self.children:
-            yield from child.walk()
+        waiting = [self]
+        while waiting:
+            slot = waiting.pop()
+            yield slot
+            waiting += reversed(slot.children)
 
     def shape(self) -> str:
-        return f"{self.label}({','.join(child.shape() for child in self.children)})"
+        return ",".join(f"{slot.label}:{len(slot.children)}" for slot in self.walk())
 
     def to_json(self) -> str:
-        return json.dumps(self, separators=(",", ":"), default=Slot._fields)
+        """A flat list of the slots, parents first, each with its number of children."""
+        return json.dumps([slot._fields() for slot in self.walk()], separators=(",", ":"))
 
     @classmethod
     def from_json(cls, text: str) -> Slot:
-        return cls._from_fields(*json.loads(text))
+        built = []
+        for *fields, constants, children in reversed(json.loads(text)):
+            slot = cls(*fields)
+            slot.constants, slot.children = dict(constants), [built.pop() for _ in range(children)]
+            built.append(slot)
+        return built.pop()
 
     def _fields(self) -> list:
-        return [self.label, self.pages, self.chars, self.pooled, sorted(self.constants.items()), self.children]
-
-    @classmethod
-    def _from_fields(cls, label: str, pages: int, chars: int, pooled: bool, constants: list, children: list) -> Slot:
-        slot = cls(label, pages, chars, pooled)
-        slot.constants, slot.children = dict(constants), [cls._from_fields(*child) for child in children]
-        return slot
+        return [self.label, self.pages, self.chars, self.pooled, sorted(self.constants.items()), len(self.children)]
 
 
 def checksum(block: Node) -> int:
     return zlib.crc32(block.text.encode(errors="replace"))
 
 
-def layout_of(nodes: list[Node], label: str = "body", pooled: bool = False, pool_boxes: bool = True) -> Slot:
+def layout_of(nodes: list[Node], pool_boxes: bool = True) -> Slot:
     """The wrapper of one page. Paragraphs, items and the like share a slot, since their number varies freely.
 
     With `pool_boxes`, so do the later boxes of a long run.
     """
-    slot = Slot(label, pooled=pooled)
-    slot.nodes = nodes
-    if label == TEXT:
-        slot.constants = {checksum(node): len(node.text) - node.link_chars for node in nodes}
-        slot.chars = sum(slot.constants.values())
-        return slot
+    root = Slot("body")
+    root.nodes = nodes
+    for slot in root.walk():
+        if slot.label == TEXT:
+            slot.constants = {checksum(node): len(node.text) - node.link_chars for node in slot.nodes}
+            slot.chars = sum(slot.constants.values())
+            continue
+        for (kind, number), members in _grouped_children(slot.nodes, pool_boxes).items():
+            child = Slot(" ".join(kind), pooled=slot.pooled or (pool_boxes and number == _DISTINCT_BOXES))
+            child.nodes = members
+            slot.children.append(child)
+    return root
+
+
+def _grouped_children(nodes: list[Node], pool_boxes: bool) -> dict[tuple, list[Node]]:
     groups: dict[tuple, list[Node]] = {}
     for node in nodes:
         boxes = None
@@ -83,11 +97,7 @@ def layout_of(nodes: list[Node], label: str = "body", pooled: bool = False, pool
                 boxes[kind] += 1
                 number = min(boxes[kind], _DISTINCT_BOXES) if pool_boxes else boxes[kind]
             groups.setdefault((kind, number), []).append(child)
-    slot.children = [
-        layout_of(members, " ".join(kind), pooled or (pool_boxes and number == _DISTINCT_BOXES), pool_boxes)
-        for (kind, number), members in groups.items()
-    ]
-    return slot
+    return groups
 
 
 def match(page: Slot, wrapper: Slot) -> tuple[int, dict[Slot, Slot]]:
@@ -95,6 +105,27 @@ def match(page: Slot, wrapper: Slot) -> tuple[int, dict[Slot, Slot]]:
 
     A matched pair scores 1, and 2 if it shares a block, which tells apart siblings of the same shape.
     """
+    running, result = [_match_children(page, wrapper)], None
+    while running:
+        try:
+            running.append(_match_children(*running[-1].send(result)))
+            result = None
+        except StopIteration as finished:
+            running.pop()
+            result = finished.value
+
+    score, chosen = result
+    partners, waiting = {page: wrapper}, [chosen]
+    while waiting:
+        if chosen := waiting.pop():
+            our, their, below, earlier = chosen
+            partners[our] = their
+            waiting += below, earlier
+    return score, partners
+
+
+def _match_children(page: Slot, wrapper: Slot) -> Generator[tuple[Slot, Slot], tuple, tuple]:
+    """The score of two slots and the pairs chosen below them. Yields pairs of children, to be sent the same of them."""
     places: dict[str, list[int]] = {our.label: [] for our in page.children}
     for place, their in enumerate(wrapper.children):
         if their.label in places:
@@ -106,25 +137,24 @@ def match(page: Slot, wrapper: Slot) -> tuple[int, dict[Slot, Slot]]:
     for our in page.children:
         steps = []
         for place in places[our.label]:
-            score, partners = match(our, wrapper.children[place])
+            their = wrapper.children[place]
+            score, below = yield our, their
             _, before, chosen = best[bisect_left(best, place, key=_PLACE) - 1]
-            steps.append((place, before + score, (partners, chosen)))
+            steps.append((place, before + score, (our, their, below, chosen)))
         for step in steps:
             place, score, _ = step
             if score > _SCORE(best[bisect_right(best, place, key=_PLACE) - 1]):
                 best[bisect_left(best, place, key=_PLACE) : bisect_left(best, score, key=_SCORE)] = [step]
 
     _, score, chosen = best[-1]
-    partners = {page: wrapper}
-    while chosen:
-        partners.update(chosen[0])
-        chosen = chosen[1]
-    return score + (1 if page.constants.keys().isdisjoint(wrapper.constants) else 2), partners
+    return score + (1 if page.constants.keys().isdisjoint(wrapper.constants) else 2), chosen
 
 
 def absorb(wrapper: Slot, other: Slot) -> Slot:
     """Align `other` with `wrapper`, add up the matched slots and put the others in their places."""
-    _graft(wrapper, other, match(other, wrapper)[1])
+    partners = match(other, wrapper)[1]
+    for slot, partner in partners.items():
+        _graft(partner, slot, partners)
     return wrapper
 
 
@@ -160,7 +190,6 @@ def _graft(slot: Slot, other: Slot, partners: dict[Slot, Slot]) -> None:
     for child in other.children:
         if child in partners:
             place = slot.children.index(partners[child], place)
-            _graft(partners[child], child, partners)
         else:
             slot.children.insert(place, child)
         place += 1

@@ -104,6 +104,26 @@ def test_template_is_known_in_every_slot_of_a_host_with_many(spark):
     assert bag(extract_main_text(pages), "text") == bag(pages, "expected")
 
 
+@pytest.mark.parametrize("depth", [100, 5000])
+def test_furniture_and_template_are_told_at_any_depth(depth):
+    def page(number: int) -> str:
+        title, *lines = article(number)
+        advert = f"<div class=ad>Buy {number}</div>" * (number % 2)
+        return f"{'<div>' * depth}<nav>Menu {number}</nav><h1>{title}</h1><p>{'<p>'.join(lines)}<p>Print{advert}"
+
+    pages = list(map(page, range(4)))
+    wrapper = Slot.from_json(wrapper_of(pages).to_json())
+    assert wrapper.shape() == layout_of([parse_html(pages[1])]).shape()
+    assert [main_text(page, wrapper).split("\n") for page in pages] == list(map(article, range(4)))
+
+
+@pytest.mark.parametrize("boxes", [("<div>", "<div>"), ("<div class=even><p>", "<div class=odd><p>")])
+def test_a_deep_run_of_unclosed_boxes_comes_back_whole(boxes):
+    lines = [prose(line, 30) for line in range(200)]
+    page = "<h2>Title</h2>" + "".join(boxes[number % 2] + line for number, line in enumerate(lines))
+    assert main_text(f"{page}<nav>Menu</nav>").split("\n") == ["Title", *lines]
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
