@@ -17,6 +17,8 @@ from drawlake.scratch import materialize
 
 _MESSAGES = "array<struct<role: string, texts: array<string>>>"
 _SPANS = "array<struct<start: int, stop: int>>"
+# The roles of the turns just outside a part.
+_NEIGHBOURS = ("role_before", "role_after")
 
 
 @dataclass(frozen=True)
@@ -48,12 +50,18 @@ class ChatTemplate:
     def unescape(self, text: Column) -> Column:
         return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
-    def read_turns(self, text: Column) -> Column:
-        """The `role` and `text` of each turn of a formatted text, as they were given."""
+    def read_turns(self, text: Column, open_role: Column | None = None) -> Column:
+        """The `role` and `text` of each turn of a formatted text, as they were given.
+
+        A part that begins inside a message doesn't name that message's role, which is then `open_role`.
+        """
 
         def turns(fields: Column) -> Column:
-            role = self.unescape(F.substr(fields[0], F.lit(len(self.start) + 1))).alias("role")
-            texts = F.split(fields[1], _literal(self.between))
+            has_header = F.size(fields) > 1
+            named = self.unescape(F.substr(fields[0], F.lit(len(self.start) + 1)))
+            role = F.when(has_header, named).otherwise(open_role).alias("role")
+            body = F.when(has_header, fields[1]).otherwise(F.substr(fields[0], F.lit(len(self.between) + 1)))
+            texts = F.split(body, _literal(self.between))
             return F.transform(texts, lambda own: F.struct(role, self.unescape(own).alias("text")))
 
         messages = F.array_remove(F.split(text, _literal(self.end)), "")
@@ -77,11 +85,12 @@ def format_chats(
     trained_roles: Sequence[str] = ("assistant",),
     max_turns: int = 1024,
 ) -> DataFrame:
-    """From rows of `conv_id`, `turn`, `role` and `text`: `conv_id`, `part`, `n_parts`, `text` and `loss_spans`.
+    """From `conv_id`, `turn`, `role` and `text`: `conv_id`, `part`, `n_parts`, `text`, `loss_spans`, `open_role`.
 
     Adjacent turns of one role merge into one message. `loss_spans` are the code points, from 0 and without the
     stop, of each text of the `trained_roles`. A conversation is one row, `part` 0 of 1. One with more than
-    `max_turns` turns continues in further parts, which are formatted by different tasks.
+    `max_turns` turns continues in further parts, which are formatted by different tasks and, joined, equal the unsplit
+    text. Where a message runs on from the part before, `open_role` is its role; otherwise it is null.
 
     Null and empty roles and texts are empty, and long texts stay whole. Null turn numbers come last, and rows with
     equal ones, repeated rows too, are all kept, in order of role and text. Rows without a `conv_id` form one
@@ -94,26 +103,49 @@ def format_chats(
     # Inside a struct, a null id joins like any other.
     turns = turns.select(F.struct("conv_id").alias("key"), turn.alias("turn"))
     grouped = _in_parts(turns, max_turns).groupBy("key", "part", "n_parts")
-    collected = grouped.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    neighbours = (F.max(name).alias(name) for name in _NEIGHBOURS)
+    collected = grouped.agg(F.sort_array(F.collect_list("turn")).alias("turns"), *neighbours)
+    collected = collected.withColumns(
+        {
+            "open_role": F.when(F.col("role_before") == F.element_at("turns", 1)["role"], F.col("role_before")),
+            "stays_open": F.col("role_after").eqNullSafe(F.element_at("turns", -1)["role"]),
+        }
+    )
 
     pieces = _pieces(_merge_adjacent(F.col("turns")), template, trained_roles)
+    pieces = _across_parts(pieces, F.size("turns"), F.isnotnull("open_role"), F.col("stays_open"), template)
     whole = F.array_join(F.transform("pieces", lambda piece: F.concat(piece.before, piece.text, piece.after)), "")
+    spans = _loss_spans(F.col("pieces"))
     return evaluate_once(collected, pieces=pieces).select(
-        "key.conv_id", "part", "n_parts", whole.alias("text"), _loss_spans(F.col("pieces")).alias("loss_spans")
+        "key.conv_id", "part", "n_parts", whole.alias("text"), spans.alias("loss_spans"), "open_role"
     )
 
 
 def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
-    """Add `part` and `n_parts`. Only the turns of long conversations have to be numbered for that."""
+    """Add `part` and `n_parts`. Only the turns of long conversations have to be numbered for that.
+
+    A turn next to a cut also tells the part beyond it its role, in a row without a `turn`.
+    """
     one_part = {"part": F.lit(0).cast("bigint"), "n_parts": F.lit(1).cast("bigint")}
+    one_part |= dict.fromkeys(_NEIGHBOURS, F.lit(None).cast("string"))
     long_ones = materialize(turns.groupBy("key").count().where(F.col("count") > max_turns))
     longest = long_ones.agg(F.max("count")).first()[0]
     if longest is None:
         return turns.withColumns(one_part)
     sized = join_lookup(turns, long_ones, ["key"], "left")
     numbered = scan_groups(sized.where(F.col("count").isNotNull()), ["key"], ["turn"], longest, place=count_before())
-    parts = {"part": F.floor(F.col("place") / max_turns), "n_parts": F.ceil(F.col("count") / max_turns)}
-    return sized.where(F.isnull("count")).withColumns(one_part).unionByName(numbered.withColumns(parts).drop("place"))
+    place = F.col("place")
+    own, before, after = (F.floor((place + step) / max_turns) for step in (0, -1, 1))
+    reached = F.array(own, F.when(place > 0, before), F.when(place + 1 < F.col("count"), after))
+    parts = numbered.withColumn("part", F.explode(F.array_distinct(F.array_compact(reached)))).select(
+        "key",
+        "part",
+        F.ceil(F.col("count") / max_turns).alias("n_parts"),
+        F.when(F.col("part") == own, F.col("turn")).alias("turn"),
+        F.when(F.col("part") > own, F.col("turn.role")).alias("role_before"),
+        F.when(F.col("part") < own, F.col("turn.role")).alias("role_after"),
+    )
+    return sized.where(F.isnull("count")).drop("count").withColumns(one_part).unionByName(parts)
 
 
 def _merge_adjacent(turns: Column) -> Column:
@@ -145,6 +177,17 @@ def _pieces(messages: Column, template: ChatTemplate, trained_roles: Sequence[st
     return F.flatten(F.transform(messages, of_message))
 
 
+def _across_parts(pieces: Column, size: Column, is_open: Column, stays_open: Column, template: ChatTemplate) -> Column:
+    """Take the header off a message that `is_open` from the part before, and the end off one that `stays_open`."""
+
+    def at_edges(piece: Column, number: Column) -> Column:
+        before = F.when(is_open & (number == 0), template.between).otherwise(piece.before)
+        after = F.when(stays_open & (number == size - 1), "").otherwise(piece.after)
+        return piece.withField("before", before).withField("after", after)
+
+    return F.transform(pieces, at_edges)
+
+
 def _loss_spans(pieces: Column) -> Column:
     def add(state: Column, piece: Column) -> Column:
         start = state["chars"] + F.length(piece.before)

@@ -38,7 +38,8 @@ def chat_digests(formatted: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE
 
 def _read_parts(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
     text, spans = F.col("text"), F.col("loss_spans")
-    read = evaluate_once(formatted, turns=template.read_turns(text), masked=template.read_masked(text, spans))
+    turns = template.read_turns(text, F.col("open_role"))
+    read = evaluate_once(formatted, turns=turns, masked=template.read_masked(text, spans))
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     return read.select(
         "conv_id",

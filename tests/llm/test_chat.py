@@ -82,6 +82,24 @@ def test_a_long_conversation_is_digested_across_batches_and_only_when_whole(spar
             chat_digests(formatted.where(kept)).collect()
 
 
+@pytest.mark.parametrize("max_turns", [1, 5])
+def test_the_parts_joined_equal_the_unsplit_text(spark, max_turns):
+    turns = frame(spark, SCHEMA, hostile_turns())
+    whole, split = (materialize(format_chats(turns, max_turns=most)) for most in (1024, max_turns))
+    joined = {}
+    for part in sorted(split.collect(), key=lambda row: row.part):
+        joined[part.conv_id] = joined.get(part.conv_id, "") + part.text
+    assert bag(chat_digests(split)) == bag(chat_digests(whole))
+    assert joined == dict(whole.select("conv_id", "text").collect())
+
+
+def test_a_run_of_one_role_is_one_message_through_all_parts(spark):
+    turns = frame(spark, SCHEMA, [(1, number, "assistant", "a") for number in range(2500)])
+    message = f"<|im_start|>assistant<|im_sep|>{'<|im_more|>'.join('a' * 2500)}<|im_end|>"
+    (row,) = chat_digests(format_chats(turns)).collect()
+    assert (row.formatted_chars, row.loss_chars) == (len(message), 2500)
+
+
 def test_an_empty_table(spark):
     assert chat_digests(format_chats(frame(spark, SCHEMA, []))).collect() == []
 
