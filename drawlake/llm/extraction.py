@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from drawlake.llm.batches import annotate, attach, slices, text_of, unused_name
 from drawlake.llm.dom import BOXES, TEXT, Node, parse_html
 from drawlake.llm.urls import url_host
-from drawlake.llm.wrappers import Slot, absorb, absorb_alike, checksum, layout_of, match, without_lone_slots
+from drawlake.llm.wrappers import Slot, absorb, absorb_alike, align, checksum, layout_of, without_lone_slots
 from drawlake.scratch import materialize
 
 # Elements, and words in classes, ids and roles, by which pages mark what stands around an article.
@@ -91,7 +91,7 @@ def extract_main_text(
 def main_text(html: str, wrapper: Slot | None = None, trust_markup: bool = True) -> str:
     """The article of one page."""
     layout = layout_of([parse_html(html)])
-    layout, partners = _box_by_box(layout, match(layout, wrapper)[1] if wrapper else {})
+    layout, partners = _box_by_box(layout, align(layout, wrapper) if wrapper else {})
     page = _AlignedPage(layout, partners, trust_markup)
     if wrapper and not page.weights[layout]:
         # Nothing varies, so the host has only copies of this article.
@@ -223,7 +223,7 @@ class _AlignedPage:
         while len(run) < 3 and not run[-1].nodes[0].closed and run[-1].children:
             run.append(run[-1].children[-1])
         later = (slot for slot in run[1:] if slot.label == box.label and not slot.nodes[0].closed)
-        return any(0 < self.weights[slot] < self.weights[box] for slot in later)
+        return any(0 < self.weights.get(slot, 0) < self.weights[box] for slot in later)
 
     @staticmethod
     def _has_twin(box: Slot, boxes: list[Slot]) -> bool:

@@ -150,9 +150,29 @@ def _match_children(page: Slot, wrapper: Slot) -> Generator[tuple[Slot, Slot], t
     return score + (1 if page.constants.keys().isdisjoint(wrapper.constants) else 2), chosen
 
 
+def align(page: Slot, wrapper: Slot) -> dict[Slot, Slot]:
+    """Each page slot's partner by `match`, and then by label for the slots left over that have a class, id or role.
+
+    Slots that no page has together stand in a wrapper in an order of chance, which must not split their counts.
+    """
+    partners = match(page, wrapper)[1]
+    for slot in page.walk():
+        ours = [child for child in slot.children if child not in partners and " " in child.label]
+        if not ours or slot not in partners:
+            continue
+        taken, free = set(map(partners.get, slot.children)), {our.label: [] for our in ours}
+        for their in reversed(partners[slot].children):
+            if their.label in free and their not in taken:
+                free[their.label].append(their)
+        for our in ours:
+            if free[our.label]:
+                partners.update(match(our, free[our.label].pop())[1])
+    return partners
+
+
 def absorb(wrapper: Slot, other: Slot) -> Slot:
     """Align `other` with `wrapper`, add up the matched slots and put the others in their places."""
-    partners = match(other, wrapper)[1]
+    partners = align(other, wrapper)
     for slot, partner in partners.items():
         _graft(partner, slot, partners)
     return wrapper
@@ -186,10 +206,11 @@ def _add_up(slot: Slot, other: Slot) -> None:
 
 def _graft(slot: Slot, other: Slot, partners: dict[Slot, Slot]) -> None:
     _add_up(slot, other)
-    place = 0
+    places = {child: place for place, child in enumerate(slot.children)}
+    place = inserted = 0
     for child in other.children:
         if child in partners:
-            place = slot.children.index(partners[child], place)
+            place = max(place, places[partners[child]] + 1)
         else:
-            slot.children.insert(place, child)
-        place += 1
+            slot.children.insert(place + inserted, child)
+            inserted += 1

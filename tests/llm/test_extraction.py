@@ -104,6 +104,17 @@ def test_template_is_known_in_every_slot_of_a_host_with_many(spark):
     assert bag(extract_main_text(pages), "text") == bag(pages, "expected")
 
 
+def test_a_named_slot_keeps_one_count_in_whatever_order_its_pages_come():
+    def page(name: str, number: int) -> str:
+        return f"<h1>Title {number}</h1><div class={name}><p>Line of page {number}<p>Print</div>"
+
+    orders = enumerate(["abcd", "dcba", "badc", "cdab"])
+    parts = (reduce(absorb, (layout_of([parse_html(page(name, n))]) for name in names)) for n, names in orders)
+    wrapper = without_lone_slots(reduce(absorb, parts))
+    assert sorted(slot.pages for slot in wrapper.children) == [4, 4, 4, 4, 16]
+    assert {main_text(page(name, 0), wrapper) for name in "abcd"} == {"Title 0\nLine of page 0"}
+
+
 @pytest.mark.parametrize("depth", [100, 5000])
 def test_furniture_and_template_are_told_at_any_depth(depth):
     def page(number: int) -> str:
@@ -145,6 +156,7 @@ def test_a_deep_run_of_unclosed_boxes_comes_back_whole(boxes):
         ("<form><div class=has-sidebar><h1>Title</h1><p>Body</p></div></form>", "Title\nBody"),
         (f"<div><div><h1>Title</h1></div><div><p>{'long ' * 50}</div></div>", "Title\n" + " ".join(["long"] * 50)),
         ("<nav>Only a menu</nav>", ""),
+        ("<div>Body<nav><div>Menu", "Body"),
     ],
     ids=lambda value: value[:20],
 )
