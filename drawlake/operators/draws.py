@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from drawlake.functions.dates import parse_iso_date
 from drawlake.operators.columns import evaluate_once
 from drawlake.operators.skew import per_key
-from drawlake.schemas import BONUS_COLUMN, MAIN_COLUMNS, NUMBER_COLUMNS
+from drawlake.schemas import BONUS_COLUMN, MAIN_COLUMNS, NUMBER_COLUMNS, NUMBERS_PER_DRAW
 
 MAINS = len(MAIN_COLUMNS)
 
@@ -23,7 +23,7 @@ def game_by_game(report: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
     @wraps(report)
     def run(stored: DataFrame, *args, **kwargs) -> DataFrame:
-        return per_key(stored, "game_id", lambda games: report(games, *args, **kwargs))
+        return per_key(stored, "game_id", lambda games: report(games, *args, **kwargs), fan_out=NUMBERS_PER_DRAW)
 
     return run
 

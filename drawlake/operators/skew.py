@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from drawlake.operators.sizing import tasks_for, with_sized_shuffles
 from drawlake.session import task_rows
 
 Step = Callable[[DataFrame], DataFrame]
@@ -37,18 +38,27 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys)
 
 
-def per_key(rows: DataFrame, key: str, transform: Step, project: Step | None = None) -> DataFrame:
+def per_key(rows: DataFrame, key: str, transform: Step, project: Step | None = None, fan_out: int = 1) -> DataFrame:
     """`transform(rows)` with fewer shuffles, for a transform whose groupings and windows all include `key`.
 
     Ordinary keys are brought together once, and Spark then runs every later step where the rows lie. Hot
     keys skip that: each step combines their rows map-side and spreads them by its own finer grouping.
     `project` cuts the rows down before the shuffle, and is spared while the keys are counted.
+
+    Both kinds get more tasks as they get more rows. `fan_out` is how many rows the transform holds for each one.
     """
-    hot = hot_keys(rows, F.col(key))
+    spark = rows.sparkSession
+    size, hot = rows.count(), hot_keys(rows, F.col(key))
     rows = project(rows) if project else rows
+
+    def gathered(ordinary: DataFrame) -> DataFrame:
+        tasks = tasks_for(spark, size * fan_out)
+        return ordinary.repartition(tasks, key) if tasks else ordinary.repartition(key)
+
     if not hot:
-        return transform(rows.repartition(key))
+        return transform(gathered(rows))
     if len(hot) == MAX_HOT_KEYS:
-        return transform(rows)
+        return with_sized_shuffles(transform(rows), size, fan_out)
     is_spread = F.col(key).isNull() | F.col(key).isin([value for value in hot if value is not None])
-    return transform(rows.where(~is_spread).repartition(key)).unionByName(transform(rows.where(is_spread)))
+    of_hot = with_sized_shuffles(transform(rows.where(is_spread)), sum(hot.values()) * task_rows(spark), fan_out)
+    return transform(gathered(rows.where(~is_spread))).unionByName(of_hot)

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.drawlake.broadcastBytes"
 TASK_ROWS = "spark.drawlake.taskRows"
+PARTITION_ROWS = "spark.drawlake.partitionRows"
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -36,6 +37,11 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS, "100000"))
 
 
+def partition_rows(spark: SparkSession) -> int:
+    """About how many rows, of all its keys together, one task groups or sorts."""
+    return int(spark.conf.get(PARTITION_ROWS, "1000000"))
+
+
 @contextmanager
 def preferred_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """For the length of a block, apply those of the settings that the session hasn't set itself."""
