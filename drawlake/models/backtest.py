@@ -66,6 +66,7 @@ def _usable_draws(stored: DataFrame, rules: DataFrame, placeholder: Sequence[int
     return lawful.where(numbers != F.lit(list(placeholder))) if placeholder else lawful
 
 
+@game_by_game
 def _draw_counts(stored: DataFrame, rules: DataFrame, placeholder: Sequence[int] | None) -> DataFrame:
     """Every game of the table with its distinct `draws`, and how many of them are `usable`."""
     games = stored.select("game_id").distinct()

@@ -9,12 +9,13 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
+from drawlake.models.backtest import backtest
 from drawlake.models.segmentation import segments
 from drawlake.operators.skew import per_key
 from drawlake.session import PARTITION_ROWS, TASK_ROWS
 from drawlake.sources.datasets import SCHEMAS
 from tests.helpers import bag, frame, temporary_settings
-from tests.test_models import draws
+from tests.test_models import MONDAY, draws
 
 GAMES, WEEKS = 30, 20
 DRAWS = GAMES * WEEKS
@@ -69,3 +70,13 @@ def test_a_hot_key_is_held_in_small_tasks(spark, many):
         assert bag(found, "value") == dict.fromkeys(range(values), 1)
         assert max(bag(found, "task").values()) <= 400
     assert spark.conf.getAll == settings
+
+
+def test_the_backtest_counts_draws_in_as_many_tasks_as_they_need(spark, stored, many):
+    rules = frame(spark, SCHEMAS["game_rules"], [(game_id, MONDAY, 12, 5, None, [2]) for game_id in range(1, GAMES)])
+    with tasks_of(spark, 6 * DRAWS // many):
+        results = backtest(stored, rules)
+        with stage_widths(spark) as widths:
+            found = bag(results, "test_draws", "draws_left_out", "untested_reason")
+    assert found == {(16, 0, None): 5 * (GAMES - 1), (None, WEEKS, "no_rules"): 1}
+    assert max(widths) >= many
