@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from drawlake.operators.sizing import deal
 from drawlake.operators.skew import hot_keys, spread
 from drawlake.session import broadcast_bytes, task_rows
 
@@ -30,12 +31,14 @@ def join_lookup(
     *,
     where: Column | None = None,
     lookup_rows: int | None = None,
+    size: int = 0,
 ) -> DataFrame:
     """Join `rows` to a `lookup` that has few rows per key and no arrays or maps.
 
     The lookup is measured, unless `lookup_rows` already bounds it, and broadcast only if it is small.
     Otherwise the hot keys of `rows` are salted, so that each is joined by many tasks. `how` is
-    `inner`, `left`, `left_semi` or `left_anti`; `where` is a further join condition.
+    `inner`, `left`, `left_semi` or `left_anti`; `where` is a further join condition. Given the `size`
+    of `rows`, a shuffled join takes as many tasks as they need.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup can't be joined as {how!r}")
@@ -49,9 +52,9 @@ def join_lookup(
         hashes = F.xxhash64(*keys), F.xxhash64(*(_typed_like(rows, lookup, key) for key in keys))
         row_salts, lookup_salts = (F.when(key_hash.isin(list(hot)), salts).otherwise(1) for key_hash in hashes)
     else:
-        return _join(rows, lookup.hint("merge"), keys, how, where)
+        return _join(deal(rows, size, *keys), lookup.hint("merge"), keys, how, where)
     # Salting by input partition also splits exact copies, and a retried task salts its rows as before.
-    rows = rows.withColumn("_salt", F.spark_partition_id() % row_salts)
+    rows = deal(rows.withColumn("_salt", F.spark_partition_id() % row_salts), size, *keys, "_salt")
     lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), lookup_salts - 1)))
     return _join(rows, lookup.hint("merge"), [*keys, "_salt"], how, where).drop("_salt")
 

@@ -23,6 +23,12 @@ def tasks_for(spark: SparkSession, size: int) -> int | None:
     return cores * math.ceil(tasks / cores) if tasks > min(cores, _shuffle_partitions(spark)) else None
 
 
+def deal(rows: DataFrame, size: int, *keys: str) -> DataFrame:
+    """Ahead of a step that shuffles by `keys` and holds `size` rows, partition them into the tasks that it needs."""
+    tasks = tasks_for(rows.sparkSession, size)
+    return rows.repartition(tasks, *keys) if tasks else rows
+
+
 def with_sized_shuffles(rows: DataFrame, size: int, fan_out: int = 1) -> DataFrame:
     """`rows`, with the shuffles that Spark adds to their plan cut for `size` rows that each become `fan_out`.
 

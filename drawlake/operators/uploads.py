@@ -32,4 +32,8 @@ def date_holdings(lines: DataFrame) -> DataFrame:
     def digest(results: DataFrame) -> DataFrame:
         return results.distinct().groupBy("file_id", "draw_day").agg(set_digest(*result).alias("digest"))
 
-    return per_key(lines, "file_id", digest, lambda raw: storable_lines(raw).select("file_id", "draw_day", *result))
+    def parse(raw: DataFrame) -> DataFrame:
+        return storable_lines(raw).select("file_id", "draw_day", *result)
+
+    # A task holds each line twice: as a distinct result and as a digest.
+    return per_key(lines, "file_id", digest, parse, fan_out=2)

@@ -17,6 +17,7 @@ from drawlake.operators.columns import evaluate_once
 from drawlake.operators.joins import join_lookup
 from drawlake.operators.lines import STANDARD, number_lines, parse_lines
 from drawlake.operators.scans import largest_group_size, max_before, scan_groups
+from drawlake.operators.sizing import deal
 from drawlake.operators.uploads import LANDING_ORDER, date_holdings, filed_uploads
 from drawlake.schemas import NUMBERS_PER_DRAW
 from drawlake.scratch import materialize
@@ -100,8 +101,12 @@ def upload_differences(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
     old, new, same = F.col("old"), F.col("new"), F.col("same")
     digests_agree = (F.min(part) == F.max(part) for part in ("digest.size", "digest.half_1", "digest.half_2"))
+    holdings = materialize(date_holdings(lines))
+    size = holdings.count()
+    sides = join_lookup(holdings, roles, ["file_id"], lookup_rows=2 * uploads.count(), size=size)
+    # A comparison has two rows per calendar day at most, however many lines its files have.
     dates = (
-        join_lookup(materialize(date_holdings(lines)), roles, ["file_id"], lookup_rows=2 * uploads.count())
+        deal(sides, 2 * size, "compared")
         .groupBy("compared", "draw_day")
         .agg(
             (F.min("side") == 0).alias("old"),

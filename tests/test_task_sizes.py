@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import SparkSession
@@ -12,9 +14,11 @@ from pyspark.sql import SparkSession
 from drawlake.models.backtest import backtest
 from drawlake.models.segmentation import segments
 from drawlake.operators.skew import per_key
-from drawlake.session import PARTITION_ROWS, TASK_ROWS
+from drawlake.reports.uploads import upload_differences
+from drawlake.session import BROADCAST_BYTES, PARTITION_ROWS, TASK_ROWS
 from drawlake.sources.datasets import SCHEMAS
-from tests.helpers import bag, frame, temporary_settings
+from tests.extracts import NOON
+from tests.helpers import bag, frame, physical_plan, temporary_settings
 from tests.test_models import MONDAY, draws
 
 GAMES, WEEKS = 30, 20
@@ -27,6 +31,18 @@ def stored(spark):
     return frame(spark, SCHEMAS["stored_draws"], rows)
 
 
+@pytest.fixture
+def uploads(spark):
+    """The lines and the listing of two files per game. The second, a day later, corrects the first date."""
+    files = [(file_id, file_id // 2, "a.csv", NOON + timedelta(file_id % 2)) for file_id in range(2 * GAMES)]
+    lines = [
+        (file_id, 40 * day, f"01/{day:02}/2020,1 2 3 4 5 {6 + (day == 1) * (file_id % 2)},2")
+        for file_id in range(2 * GAMES)
+        for day in range(1, WEEKS + 1)
+    ]
+    return frame(spark, SCHEMAS["draw_lines"], lines), frame(spark, SCHEMAS["draw_files"], files)
+
+
 @pytest.fixture
 def many(spark) -> int:
     """More tasks than Spark gives any stage of these tests by itself."""
@@ -80,3 +96,14 @@ def test_the_backtest_counts_draws_in_as_many_tasks_as_they_need(spark, stored,
             found = bag(results, "test_draws", "draws_left_out", "untested_reason")
     assert found == {(16, 0, None): 5 * (GAMES - 1), (None, WEEKS, "no_rules"): 1}
     assert max(widths) >= many
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_uploads_are_compared_in_as_many_tasks_as_their_dates_need(spark, uploads, many, broadcast_bytes):
+    with tasks_of(spark, 4 * DRAWS // many), temporary_settings(spark, {BROADCAST_BYTES: str(broadcast_bytes)}):
+        differences = upload_differences(*uploads)
+        with stage_widths(spark) as widths:
+            found = bag(differences)
+    assert found == {(2 * game_id + 1, game_id, 2 * game_id, 0, 0, 1, WEEKS - 1): 1 for game_id in range(GAMES)}
+    assert max(widths) >= many
+    assert not re.search(r"Exchange\nInput .*draw_day.*\n.*ENSURE_REQUIREMENTS", physical_plan(differences))
