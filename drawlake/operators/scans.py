@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from drawlake.operators.sizing import deal, deal_ranges, with_sized_shuffles
 from drawlake.scratch import materialize
 from drawlake.session import task_rows
 
@@ -82,17 +83,23 @@ def scan_blocks(
 
 
 def scan_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], largest_group: int, **measures: Before
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    largest_group: int,
+    size: int = 0,
+    **measures: Before,
 ) -> DataFrame:
     """Like `scan_blocks`, for a unique order with no natural blocks. `largest_group` bounds a group's rows.
 
     Groups that fit a task get a plain window. Otherwise Spark's range partitioning chooses the blocks.
+    Given the `size` of all groups together, either way takes as many tasks as they need.
     """
     if largest_group <= task_rows(rows.sparkSession):
-        return _scan_whole(rows, keys, order, measures)
+        return _scan_whole(deal(rows, size, *keys), keys, order, measures)
     # Range bounds come from a sample, so they are frozen before the rows are read twice.
-    ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
-    return scan_blocks(ranged, keys, order, F.col("_range"), **measures).drop("_range")
+    ranged = materialize(deal_ranges(rows, size, *keys, *order).withColumn("_range", F.spark_partition_id()))
+    return with_sized_shuffles(scan_blocks(ranged, keys, order, F.col("_range"), **measures).drop("_range"), size)
 
 
 def largest_group_size(rows: DataFrame, keys: Sequence[str]) -> int:

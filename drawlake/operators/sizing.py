@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from drawlake.scratch import materialize
 from drawlake.session import partition_rows, preferred_settings
@@ -29,6 +29,12 @@ def deal(rows: DataFrame, size: int, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys) if tasks else rows
 
 
+def deal_ranges(rows: DataFrame, size: int, *order: Column | str) -> DataFrame:
+    """Partition into ranges of `order`, as many as `size` rows need."""
+    tasks = tasks_for(rows.sparkSession, size)
+    return rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
+
+
 def with_sized_shuffles(rows: DataFrame, size: int, fan_out: int = 1) -> DataFrame:
     """`rows`, with the shuffles that Spark adds to their plan cut for `size` rows that each become `fan_out`.
 

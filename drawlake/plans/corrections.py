@@ -57,16 +57,19 @@ def result_versions(lines: DataFrame, files: DataFrame) -> DataFrame:
     A version is valid from its file's landing until the next version's. Files without the date change nothing.
     """
     uploads, day = filed_uploads(files), ["game_id", "draw_day"]
-    holdings = join_lookup(materialize(date_holdings(lines)), uploads, ["file_id"])
+    holdings = materialize(date_holdings(lines))
+    # A task holds each row twice: sorted by landing, and in reverse.
+    size = 2 * holdings.count()
+    holdings = join_lookup(holdings, uploads, ["file_id"], size=size)
     most_files = largest_group_size(uploads, ["game_id"])
     newest_first = [F.desc(name) for name in LANDING_ORDER]
 
     holding = max_before(F.struct(*LANDING_ORDER, "digest"))
-    compared = scan_groups(holdings, day, LANDING_ORDER, most_files, previous=holding)
+    compared = scan_groups(holdings, day, LANDING_ORDER, most_files, size, previous=holding)
     opening = compared.where(~F.col("digest").eqNullSafe(F.col("previous.digest")))
     opening = opening.select(*day, *LANDING_ORDER, F.col("digest.size").alias("result_count"))
-    numbered = scan_groups(opening, day, LANDING_ORDER, most_files, earlier=count_before())
-    closed = scan_groups(numbered, day, newest_first, most_files, valid_to=min_before(F.col("landed_at")))
+    numbered = scan_groups(opening, day, LANDING_ORDER, most_files, size, earlier=count_before())
+    closed = scan_groups(numbered, day, newest_first, most_files, size, valid_to=min_before(F.col("landed_at")))
     return closed.select(
         "game_id",
         format_iso_date(F.col("draw_day")).alias("draw_date"),

@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 from drawlake.models.backtest import backtest
 from drawlake.models.segmentation import segments
 from drawlake.operators.skew import per_key
+from drawlake.plans.corrections import result_versions
 from drawlake.reports.uploads import upload_differences
 from drawlake.session import BROADCAST_BYTES, PARTITION_ROWS, TASK_ROWS
 from drawlake.sources.datasets import SCHEMAS
@@ -107,3 +108,18 @@ def test_uploads_are_compared_in_as_many_tasks_as_their_dates_need(spark, upload
     assert found == {(2 * game_id + 1, game_id, 2 * game_id, 0, 0, 1, WEEKS - 1): 1 for game_id in range(GAMES)}
     assert max(widths) >= many
     assert not re.search(r"Exchange\nInput .*draw_day.*\n.*ENSURE_REQUIREMENTS", physical_plan(differences))
+
+
+@pytest.mark.parametrize("files_per_task", [1, 100])
+def test_versions_are_found_in_as_many_tasks_as_their_dates_need(spark, uploads, many, files_per_task):
+    later, expected = NOON + timedelta(1), []
+    for game_id in range(GAMES):
+        expected += [(game_id, f"2020-01-{day:02}", 1, 2 * game_id, 1, NOON, None) for day in range(2, WEEKS + 1)]
+        expected.append((game_id, "2020-01-01", 1, 2 * game_id, 1, NOON, later))
+        expected.append((game_id, "2020-01-01", 2, 2 * game_id + 1, 1, later, None))
+    # A file to a task shows how stored rows were dealt when they were written.
+    settings = {TASK_ROWS: str(files_per_task), "spark.sql.files.openCostInBytes": "1g"}
+    with tasks_of(spark, 4 * DRAWS // many), temporary_settings(spark, settings):
+        found = result_versions(*uploads).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted(row[:-1] for row in found) == sorted(expected)
+    assert len({row.task for row in found}) > many / 3
