@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce, wraps
+from functools import partial, reduce, wraps
 from itertools import combinations
 from operator import and_
 
@@ -18,12 +18,17 @@ from drawlake.schemas import BONUS_COLUMN, MAIN_COLUMNS, NUMBER_COLUMNS, NUMBERS
 MAINS = len(MAIN_COLUMNS)
 
 
-def game_by_game(report: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Mark a report of stored rows that never mixes games, so that it runs through `per_key`."""
+def game_by_game(report: Callable[..., DataFrame] | None = None, *, fan_out: int = NUMBERS_PER_DRAW) -> Callable:
+    """Mark a report of stored rows that never mixes games, so that it runs through `per_key`.
+
+    A report that makes more rows of a draw than one per number names its `fan_out`.
+    """
+    if report is None:
+        return partial(game_by_game, fan_out=fan_out)
 
     @wraps(report)
     def run(stored: DataFrame, *args, **kwargs) -> DataFrame:
-        return per_key(stored, "game_id", lambda games: report(games, *args, **kwargs), fan_out=NUMBERS_PER_DRAW)
+        return per_key(stored, "game_id", lambda games: report(games, *args, **kwargs), fan_out=fan_out)
 
     return run
 

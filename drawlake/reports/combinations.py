@@ -28,7 +28,7 @@ def _main_sets(draws: DataFrame, *keys: str) -> DataFrame:
     return draws.groupBy(*keys, main_set().alias("mains")).agg(F.count("*").alias("draws"))
 
 
-@game_by_game
+@game_by_game(fan_out=comb(MAINS, 2))
 def top_pairs(stored: DataFrame, top: int = 10) -> DataFrame:
     """Each game's most frequent pairs of main numbers, with their `lift` over independent balls."""
     draws = distinct_draws(stored)

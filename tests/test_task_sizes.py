@@ -15,6 +15,7 @@ from drawlake.models.backtest import backtest
 from drawlake.models.segmentation import segments
 from drawlake.operators.skew import per_key
 from drawlake.plans.corrections import result_versions
+from drawlake.reports.combinations import top_pairs
 from drawlake.reports.uploads import upload_differences
 from drawlake.session import BROADCAST_BYTES, PARTITION_ROWS, TASK_ROWS
 from drawlake.sources.datasets import SCHEMAS
@@ -123,3 +124,10 @@ def test_versions_are_found_in_as_many_tasks_as_their_dates_need(spark, uploads,
         found = result_versions(*uploads).selectExpr("*", "spark_partition_id() AS task").collect()
     assert sorted(row[:-1] for row in found) == sorted(expected)
     assert len({row.task for row in found}) > many / 3
+
+
+def test_pairs_are_counted_in_as_many_tasks_as_ten_per_draw_need(spark, stored, many):
+    expected = bag(top_pairs(stored))
+    with tasks_of(spark, 10 * DRAWS // many), stage_widths(spark) as widths:
+        assert bag(top_pairs(stored)) == expected
+    assert max(widths) >= many
