@@ -20,6 +20,7 @@ from drawlake.operators.draws import (
     game_by_game,
     main_set,
 )
+from drawlake.operators.sizing import with_sized_shuffles
 from drawlake.operators.skew import per_key
 from drawlake.schemas import BONUS_COLUMN, NUMBER_COLUMNS
 
@@ -85,7 +86,6 @@ def recurring_combinations(stored: DataFrame) -> DataFrame:
     )
 
 
-@game_by_game
 def near_matches(stored: DataFrame) -> DataFrame:
     """For every draw, the other draws of its game that share exactly five, four and three main numbers.
 
@@ -93,6 +93,12 @@ def near_matches(stored: DataFrame) -> DataFrame:
     follow from how many draws contain each subset, at fifteen rows per distinct set. The sets that
     contain one subset are bounded by the game's balls, not by its draws.
     """
+    # Joining the counts back shuffles and sorts both the draws and their sets.
+    return with_sized_shuffles(_count_matches(stored), 2 * stored.count())
+
+
+@game_by_game(fan_out=comb(MAINS, 3) + comb(MAINS, 4))
+def _count_matches(stored: DataFrame) -> DataFrame:
     draws = distinct_draws(stored)
     is_triple = F.col("ball_4").isNull()
     containing = F.sum("draws").over(Window.partitionBy("game_id", *ball_columns(4)))

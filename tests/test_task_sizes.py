@@ -15,7 +15,7 @@ from drawlake.models.backtest import backtest
 from drawlake.models.segmentation import segments
 from drawlake.operators.skew import per_key
 from drawlake.plans.corrections import result_versions
-from drawlake.reports.combinations import top_pairs
+from drawlake.reports.combinations import near_matches, top_pairs
 from drawlake.reports.uploads import upload_differences
 from drawlake.session import BROADCAST_BYTES, PARTITION_ROWS, TASK_ROWS
 from drawlake.sources.datasets import SCHEMAS
@@ -131,3 +131,12 @@ def test_pairs_are_counted_in_as_many_tasks_as_ten_per_draw_need(spark, stored,
     with tasks_of(spark, 10 * DRAWS // many), stage_widths(spark) as widths:
         assert bag(top_pairs(stored)) == expected
     assert max(widths) >= many
+
+
+@pytest.mark.parametrize("hot_above", [WEEKS // 2, WEEKS])
+def test_near_matches_are_counted_in_as_many_tasks_as_their_subsets_need(spark, stored, many, hot_above):
+    expected = bag(near_matches(stored))
+    with tasks_of(spark, 15 * DRAWS // many), temporary_settings(spark, {TASK_ROWS: str(hot_above)}):
+        with stage_widths(spark) as widths:
+            assert bag(near_matches(stored)) == expected
+    assert max(widths) >= many
