@@ -17,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from drawlake.operators.sizing import deal_ranges
 from drawlake.operators.skew import spread
 from drawlake.sources.folders import Location
 
@@ -37,7 +38,7 @@ def write_text_files(lines: DataFrame, folder: str, order: Sequence[Column | str
         (staging / name).make_folder()
     uri = quote(staging.path, safe=":/@").replace("s3a://", "s3://", 1)
 
-    ordered = lines.repartitionByRange("file_name", *order).sortWithinPartitions("file_name", *order)
+    ordered = deal_ranges(lines, lines.count(), "file_name", *order).sortWithinPartitions("file_name", *order)
     content = F.concat("line_text", F.lit("\n")).cast("binary")
     pieces = ordered.select("file_name", content).mapInArrow(
         partial(_write_pieces, uri), "file_name string, task int, piece string"

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from typing import ClassVar, Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from drawlake.operators.joins import join_lookup
 from drawlake.schemas import ENVELOPE_SCHEMA
@@ -18,6 +20,11 @@ from drawlake.sources.names import checked_id
 
 # `monotonically_increasing_id` counts the rows of a task in this many low bits.
 _ROW_BITS = 33
+# Decoded messages take several times their bytes on disk, and a consumer caches those of a task as one block.
+# So a task reads an eighth of Spark's usual bytes, from as many small files as usual.
+_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.openCostInBytes": "512k"}
+# Readers can split a file only between its row groups.
+_ROW_GROUP_BYTES = 8 << 20
 
 
 class Topic(Protocol):
@@ -78,20 +85,32 @@ class FolderTopic:
                 "produced_at": _utc(datetime.now(UTC)),
                 **_labels(publish_id),
             }
-        ).select(*ENVELOPE_SCHEMA.names).write.parquet(staging.path)
+        ).select(*ENVELOPE_SCHEMA.names).write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(staging.path)
         return staging
 
     def is_published(self, publish_id: str) -> bool:
         return (self._folder / checked_id(publish_id)).exists()
 
     def read(self, since: datetime | None = None) -> DataFrame:
-        reader = self.spark.read.schema(ENVELOPE_SCHEMA).option("recursiveFileLookup", True)
-        return self._select(reader.parquet(self._own_files()), since)
+        return self._select(self._scan(lambda session: session.read), since)
 
     def stream(self, since: datetime | None = None) -> DataFrame:
-        reader = self.spark.readStream.schema(ENVELOPE_SCHEMA).option("recursiveFileLookup", True)
-        reader = reader.option("maxBytesPerTrigger", self.max_batch_bytes)
-        return self._select(reader.parquet(self._own_files()), since)
+        log = self._scan(lambda session: session.readStream.option("maxBytesPerTrigger", self.max_batch_bytes))
+        return self._select(log, since)
+
+    def _scan(self, reader_of: Callable[[SparkSession], DataFrameReader | DataStreamReader]) -> DataFrame:
+        """The log in small splits, unless the session has chosen their size itself."""
+        # Files are split by the settings of the session that opened them, whichever one runs the query.
+        session, view = self.spark.newSession(), f"topic_{uuid.uuid4().hex}"
+        for key, value in (_SPLITS | self.spark.conf.getAll).items():
+            if not key.startswith("spark.") or session.conf.isModifiable(key):
+                session.conf.set(key, value)
+        reader = reader_of(session).schema(ENVELOPE_SCHEMA).option("recursiveFileLookup", True)
+        reader.parquet(self._own_files()).createGlobalTempView(view)
+        try:
+            return self.spark.sql(f"SELECT * FROM {session.conf.get('spark.sql.globalTempDatabase')}.{view}")
+        finally:
+            session.catalog.dropGlobalTempView(view)
 
     def _own_files(self) -> str:
         return self._folder.path if self.name is not None and self._folder.exists() else self.location

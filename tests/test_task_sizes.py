@@ -19,6 +19,8 @@ from drawlake.reports.combinations import near_matches, top_pairs
 from drawlake.reports.uploads import upload_differences
 from drawlake.session import BROADCAST_BYTES, PARTITION_ROWS, TASK_ROWS
 from drawlake.sources.datasets import SCHEMAS
+from drawlake.sources.text_files import write_text_files
+from drawlake.streaming.loader import TopicLoader
 from tests.extracts import NOON
 from tests.helpers import bag, frame, physical_plan, temporary_settings
 from tests.test_models import MONDAY, draws
@@ -140,3 +142,28 @@ def test_near_matches_are_counted_in_as_many_tasks_as_their_subsets_need(spark,
         with stage_widths(spark) as widths:
             assert bag(near_matches(stored)) == expected
     assert max(widths) >= many
+
+
+@pytest.mark.parametrize("as_stream", [True, False])
+def test_what_one_task_published_is_loaded_in_small_parts_even_by_one_core(spark, work, as_stream):
+    # Made-up noise of 4 KB a message, 40 MB in all, which neither compresses nor decodes.
+    noise = "unhex(array_join(transform(sequence(1, 64), part -> sha2(concat(id, ':', part), 512)), ''))"
+    columns = "binary(NULL) AS msg_key", f"{noise} AS msg_value", "id AS origin"
+    loader = TopicLoader(work.topic(), work.table("lottery"), work.table("dead_letters"))
+    loader.topic.publish(spark.range(10_000, numPartitions=1).selectExpr(*columns), "noise")
+    with temporary_settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        if as_stream:
+            loader.start(work.run())
+        else:
+            loader.backfill("all")
+    letters = loader.dead_letters.read().selectExpr("msg_offset", "input_file_name() AS written_by")
+    assert bag(letters, "msg_offset") == dict.fromkeys(range(10_000), 1)
+    assert max(bag(letters, "written_by").values()) < 6_500
+
+
+def test_text_files_are_written_by_as_many_tasks_as_their_lines_need(spark, many, tmp_path):
+    lines = spark.range(10 * many).selectExpr("id", "'a.csv' AS file_name", "string(id) AS line_text")
+    with tasks_of(spark, 10), stage_widths(spark) as widths:
+        write_text_files(lines, str(tmp_path / "out"), ["id"])
+    assert (tmp_path / "out" / "a.csv").read_text() == "".join(f"{number}\n" for number in range(10 * many))
+    assert max(widths) >= many
